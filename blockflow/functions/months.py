@@ -9,12 +9,13 @@ from datetime import date
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_MONTH_IN_NAME = "[0-9]{4}-[0-9]{2}-01"
+# Spark would accept the year 0, so that is matched without being captured.
+_MONTH_IN_NAME = "0000-[0-9]{2}-01|([0-9]{4}-[0-9]{2}-01)"
 
 
 def file_month(name: Column) -> Column:
     """The first ``yyyy-MM-01`` in a file name; null if there is none or it is no real date."""
-    return F.try_to_date(F.regexp_extract(name, _MONTH_IN_NAME, 0))
+    return F.try_to_date(F.regexp_extract(name, _MONTH_IN_NAME, 1))
 
 
 def month_of_name(name: str) -> date | None:

@@ -26,7 +26,10 @@ SUBSCRIBED_MONTHS = Period(date(2024, 1, 1), date(2024, 5, 1))
 
 @dataclass(frozen=True)
 class LoadedTable:
-    """A feed's lines under ``path``, divided by month and file, with a journal of the files that are complete."""
+    """A feed's lines under ``path``, divided by month and file, with a journal of the files that are complete.
+
+    Kept as ``<data folder>/<feed>.parquet``, it is the archive that the queries read.
+    """
 
     spark: SparkSession
     path: str

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 
 from blockflow.operators.place_counts import COUNT_COLUMNS, across_categories
 from blockflow.plans.dataset import Dataset
-from blockflow.scratch import materialize, scratch_folder
+from blockflow.scratch import materialize_measured, scratch_folder
 from blockflow.sources.versioned import VersionedTable
 
-# Mixes are summarised on a lattice of this many steps per share, which has fewer than 5,000 cells.
+# The range of the mixes is summarised on a lattice of this many steps per share, which has fewer than 5,000 cells.
 _LATTICE_STEPS = 16
 _RESTARTS = 30
 _SETTLED = 1e-3
@@ -40,9 +40,10 @@ def learn_types(mixes: DataFrame, n_types: int, means_table: VersionedTable) ->
     Many starts are tried on a lattice summary of bounded size, and Lloyd's algorithm then refines the best on all
     rows. Sums are decimal, so the result does not depend on the partitioning.
     """
-    mixes = materialize(mixes)
+    mixes, least = materialize_measured(mixes, **{name: F.coalesce(F.min(name), F.lit(0.0)) for name in COUNT_COLUMNS})
+    spread = max(1 - sum(least[name] for name in COUNT_COLUMNS), _SAME_MIX / _SETTLED)
     mean_mix = [F.avg(F.col(name).cast("decimal(20,18)")).cast("double").alias(name) for name in COUNT_COLUMNS]
-    cell = [F.floor(F.col(name) * _LATTICE_STEPS) for name in COUNT_COLUMNS[1:]]
+    cell = [F.floor((F.col(name) - least[name]) / spread * _LATTICE_STEPS) for name in COUNT_COLUMNS[1:]]
     summary = mixes.groupBy(*cell).agg(F.count("*").alias("weight"), *mean_mix).select(*COUNT_COLUMNS, "weight")
     cells = np.array(sorted(summary.collect())).reshape(-1, len(COUNT_COLUMNS) + 1)
     centres = _best_start(cells[:, :-1], cells[:, -1], n_types)
@@ -56,7 +57,7 @@ def learn_types(mixes: DataFrame, n_types: int, means_table: VersionedTable) ->
         gap, *outlier = max((row.outlier for row in types), default=[0.0])
         if len(types) < n_types and gap > _SAME_MIX:
             centres = [*means, np.array(outlier)]
-        elif any(np.linalg.norm(mean - centres[row.slot]) > _SETTLED for row, mean in zip(types, means)):
+        elif any(np.linalg.norm(mean - centres[row.slot]) > _SETTLED * spread for row, mean in zip(types, means)):
             centres = means
         else:
             break
@@ -91,7 +92,7 @@ def _best_start(points: np.ndarray, weights: np.ndarray, k: int) -> list[np.ndar
             slots = squared_gaps(centres).argmin(axis=1)
             shares = (slots == np.unique(slots)[:, None]) * weights
             centres, before = shares @ points / shares.sum(axis=1)[:, None], centres
-            if centres.shape == before.shape and np.allclose(centres, before, rtol=0, atol=_SETTLED / 10):
+            if centres.shape == before.shape and np.abs(centres - before).max() <= _SETTLED * points.std(axis=0).max():
                 return centres
 
     return list(min((run() for _ in range(_RESTARTS)), key=lambda centres: weights @ squared_gaps(centres).min(axis=1)))

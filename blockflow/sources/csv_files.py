@@ -33,6 +33,7 @@ WRITE_OPTIONS = {
 READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false"}
 
 _PARTS_PREFIX = "source_file="
+_PROVENANCE = {"source_file": "string", "landed_at": "timestamp_ntz"}
 _HEADER_THREADS = 32
 
 
@@ -62,7 +63,7 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[CsvFile]:
 def read_csv_files(
     spark: SparkSession, files: Sequence[CsvFile], schema: Schema, optional: Collection[str] = ()
 ) -> DataFrame:
-    """Read ``schema``'s columns, in any order and header case, after ``source_file`` and ``row_seq``.
+    """Read ``schema``'s columns, in any order and header case, with the :func:`provenance` and ``row_seq``.
 
     Other columns are ignored. Missing cells, numbers that cannot be read and absent ``optional`` columns become
     null. ``row_seq`` orders a file's lines; it is the file's own column of that name if there is one.
@@ -82,10 +83,10 @@ def read_csv_files(
         paths_by_layout[header, parent_of_parts].append(file.entry.path)
 
     if not paths_by_layout:
-        return empty_frame(spark, {"source_file": "string", **columns})
+        return empty_frame(spark, {**_PROVENANCE, **columns})
     scans = [
         _scan(spark, paths, header, parent_of_parts).select(
-            "source_file", *[_cell(name, kind, header).alias(name) for name, kind in columns.items()]
+            *_PROVENANCE, *[_cell(name, kind, header).alias(name) for name, kind in columns.items()]
         )
         for (header, parent_of_parts), paths in paths_by_layout.items()
     ]
@@ -102,9 +103,12 @@ def typed_cell(text: Column, kind: str) -> Column:
     return F.regexp_replace(text, r"\.0*\z", "").try_cast(kind)
 
 
-def scanned_file_name() -> Column:
-    """The name of the file that a row is read from, without the escapes of its URI."""
-    return F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+def provenance() -> dict[str, Column]:
+    """``source_file``, the name of the file that a row is read from, and ``landed_at``, when that was written."""
+    return {
+        "source_file": F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))),
+        "landed_at": F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time")),
+    }
 
 
 def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
@@ -129,17 +133,18 @@ def _header(spark: SparkSession, file: CsvFile) -> tuple[str, ...]:
 
 
 def _scan(spark: SparkSession, paths: list[str], header: tuple[str, ...], parent_of_parts: str | None) -> DataFrame:
-    """The files' cells as text, with ``source_file``. Unnamed and repeated columns get placeholder names."""
+    """The files' cells as text, with their provenance. Unnamed and repeated columns get placeholder names."""
     names = tuple(
-        name if name.isidentifier() and name not in ("source_file", *header[:index]) else f"_c{index}"
+        name if name.isidentifier() and name not in (*_PROVENANCE, *header[:index]) else f"_c{index}"
         for index, name in enumerate(header)
     )
     cells = dict.fromkeys(names, "string")
     reader = spark.read.options(**READ_OPTIONS).option("enforceSchema", names != header)
     paths = [literal_path(path) for path in paths]
-    if parent_of_parts:
-        return reader.schema(ddl({**cells, "source_file": "string"})).option("basePath", parent_of_parts).csv(paths)
-    return reader.schema(ddl(cells)).csv(paths).withColumn("source_file", scanned_file_name())
+    if not parent_of_parts:
+        return reader.csv(paths, ddl(cells)).withColumns(provenance())
+    parts = reader.option("basePath", parent_of_parts).csv(paths, ddl({**cells, "source_file": "string"}))
+    return parts.withColumn("landed_at", provenance()["landed_at"])
 
 
 def _cell(name: str, kind: str, header: tuple[str, ...]) -> Column:

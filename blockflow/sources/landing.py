@@ -24,10 +24,9 @@ def landed_files(spark: SparkSession, folder: str, feed: Feed, period: Period |
 def read_lines(
     spark: SparkSession, files: Sequence[CsvFile], feed: Feed, columns: Sequence[str] | None = None
 ) -> DataFrame:
-    """The files' lines: ``source_file``, ``row_seq``, ``month`` and the feed's ``columns``, by default all."""
+    """The feed's ``columns``, by default all, with ``source_file``, ``row_seq``, ``landed_at`` and ``month``."""
     schema = {name: feed.columns[name] for name in columns or feed.columns}
-    month = file_month(F.col("source_file")).alias("month")
-    return read_csv_files(spark, files, schema).select("source_file", "row_seq", month, *schema)
+    return read_csv_files(spark, files, schema).withColumn("month", file_month(F.col("source_file")))
 
 
 def feed_lines(archive: DataFrame, feed: Feed, period: Period | None = None) -> DataFrame:

@@ -18,7 +18,7 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     parquet, sheet = (filesystem.join(data_dir, f"{name}.{extension}") for extension in ("parquet", "csv"))
     if not filesystem.exists(spark, parquet) and filesystem.exists(spark, sheet):
         return read_csv_files(spark, list_csv_files(spark, sheet), schema).select(*schema)
-    return spark.read.schema(ddl(schema)).parquet(parquet)
+    return spark.read.schema(ddl(schema)).parquet(parquet).select(*schema)
 
 
 def read_table_spread(spark: SparkSession, data_dir: str, name: str, *row_key: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from blockflow.session import temporary_settings
 from blockflow.sources import filesystem
-from blockflow.sources.csv_files import READ_OPTIONS, scanned_file_name, typed_cell
+from blockflow.sources.csv_files import READ_OPTIONS, provenance, typed_cell
 from blockflow.sources.schemas import Feed, ddl
 
 # Running aggregates have a row per delivered file or per block group, which a few state stores hold easily.
@@ -26,11 +26,10 @@ def watch_vendor_files(spark: SparkSession, folder: str, feed: Feed, files_per_b
 
     A stream cannot number a file's lines, so ``row_seq`` is absent and only jobs that add lines up can use this.
     """
-    reader = spark.readStream.schema(ddl(dict.fromkeys(feed.columns, "string")))
-    files = reader.options(maxFilesPerTrigger=files_per_batch, pathGlobFilter=f"*{feed.name_contains}*", **READ_OPTIONS).csv(folder)
-    landed_at = F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time"))
-    cells = [typed_cell(F.col(name), kind).alias(name) for name, kind in feed.columns.items()]
-    return files.select(*cells, scanned_file_name().alias("source_file"), landed_at.alias("landed_at"))
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **READ_OPTIONS)
+    texts = reader.csv(folder, ddl(dict.fromkeys(feed.columns, "string")), pathGlobFilter=f"*{feed.name_contains}*")
+    cells = {name: typed_cell(F.col(name), kind) for name, kind in feed.columns.items()}
+    return texts.withColumns({**cells, **provenance()})
 
 
 def for_each_batch(lines: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:
