@@ -1,7 +1,7 @@
 """Planar geometry of GeoJSON shapes.
 
 A shape is an array of polygons, a polygon an array of rings (the outer one first, then its holes), and a ring an
-array of ``[longitude, latitude]`` positions that ends where it starts.
+array of ``[longitude, latitude]`` positions that ends where it starts. Arguments name columns.
 """
 
 from __future__ import annotations
@@ -9,106 +9,91 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blockflow.functions.expressions import bind
-
 SHAPE_TYPE = "array<array<array<array<double>>>>"
+EXTENT_TYPE = "struct<min_lon: double, min_lat: double, max_lon: double, max_lat: double>"
 KM_PER_DEGREE = 111.195
 # Added to a ring's count of crossings when the point lies on the ring; no count gets that high.
 _ON_RING = 1 << 32
 
 
-def decode_shape(geojson: Column) -> Column:
+def decode_shape(geojson: str) -> Column:
     """The shape of a Polygon or MultiPolygon text; null unless it has a polygon and every ring is sound."""
-
-    def as_multipolygon(geometry: Column) -> Column:
-        kind, coordinates = geometry["type"], geometry["coordinates"]
-        return F.when(kind == "MultiPolygon", coordinates).when(
-            kind == "Polygon", F.concat(F.lit("["), coordinates, F.lit("]"))
+    without_trailing_text = rf"IF(substring_index({geojson}, '}}', -1) RLIKE '^\\s*$', {geojson}, NULL)"
+    decoded = f"""transform(
+        array(from_json({without_trailing_text}, 'type string, coordinates string')),
+        object -> from_json(
+            CASE object.type
+                WHEN 'MultiPolygon' THEN object.coordinates
+                WHEN 'Polygon' THEN concat('[', object.coordinates, ']')
+            END,
+            '{SHAPE_TYPE}'
         )
-
-    whole = F.when(F.substring_index(geojson, "}", -1).rlike(r"\A\s*\z"), geojson)
-    coordinates = bind(F.from_json(whole, "type string, coordinates string"), as_multipolygon)
-    return bind(F.from_json(coordinates, SHAPE_TYPE), lambda shape: F.when(_is_sound(shape), shape))
-
-
-def _is_sound(shape: Column) -> Column:
-    def is_position(position: Column) -> Column:
-        return F.abs(F.get(position, 0)) + F.abs(F.get(position, 1)) < float("inf")
-
-    def is_ring(ring: Column) -> Column:
-        closed = F.get(ring, 0) == F.get(ring, F.size(ring) - 1)
-        return (F.size(ring) >= 4) & closed & F.forall(ring, is_position)
-
-    return (F.size(shape) > 0) & F.forall(shape, lambda rings: (F.size(rings) > 0) & F.forall(rings, is_ring))
-
-
-def all_positions(shape: Column) -> Column:
-    """Every position of every ring, closing ones included."""
-    return F.flatten(F.flatten(shape))
+    )"""
+    sound_ring = """
+        size(ring) >= 4 AND get(ring, 0) = get(ring, size(ring) - 1)
+        AND forall(ring, xy -> abs(get(xy, 0)) + abs(get(xy, 1)) < double('Infinity'))
+    """
+    sound = f"size(polygons) > 0 AND forall(polygons, rings -> size(rings) > 0 AND forall(rings, ring -> {sound_ring}))"
+    return F.expr(f"get(filter({decoded}, polygons -> {sound}), 0)")
 
 
-def extent(positions: Column) -> Column:
-    """The struct ``(min_lon, min_lat, max_lon, max_lat)`` around an array of positions."""
-    latitudes = F.transform(positions, lambda position: position[1])
-    return F.struct(
-        F.array_min(positions)[0].alias("min_lon"),
-        F.array_min(latitudes).alias("min_lat"),
-        F.array_max(positions)[0].alias("max_lon"),
-        F.array_max(latitudes).alias("max_lat"),
-    )
+def polygon_extents(shape: str) -> Column:
+    """For each polygon, the struct ``(min_lon, min_lat, max_lon, max_lat)`` around all its rings."""
+    longitudes, latitudes = (f"transform(corners, xy -> xy[{index}])" for index in (0, 1))
+    extent = _extent(longitudes, latitudes, longitudes, latitudes)
+    return F.expr(f"transform(transform({shape}, rings -> flatten(rings)), corners -> {extent})")
 
 
-def ring_edges(ring: Column) -> Column:
-    """The ring's segments, as structs ``(x1, y1, x2, y2)``."""
-    n_edges = F.size(ring) - 1
-    return F.zip_with(
-        F.slice(ring, 1, n_edges),
-        F.slice(ring, 2, n_edges),
-        lambda a, b: F.struct(a[0].alias("x1"), a[1].alias("y1"), b[0].alias("x2"), b[1].alias("y2")),
-    )
+def overall_extent(extents: str) -> Column:
+    """The extent around several, with no wrapping at the 180th meridian."""
+    return F.expr(_extent(*[f"{extents}.{side}" for side in ("min_lon", "min_lat", "max_lon", "max_lat")]))
 
 
-def planar_area(shape: Column) -> Column:
+def planar_area(shape: str) -> Column:
     """Square degrees inside the outer rings and outside the holes, whichever way the rings run."""
+    trapezoid = "(ring[i][0] - ring[i - 1][0]) * ((ring[i][1] - ring[0][1]) + (ring[i - 1][1] - ring[0][1])) / 2"
+    ring_area = f"abs(aggregate(sequence(1, size(ring) - 1), 0D, (area, i) -> area + {trapezoid}))"
+    signed = f"transform({shape}, rings -> transform(rings, (ring, nth) -> IF(nth = 0, 1, -1) * {ring_area}))"
+    return F.expr(f"aggregate(flatten({signed}), 0D, (total, area) -> total + area)")
 
-    def signed_area(ring: Column, index: Column) -> Column:
-        doubled = _total(F.transform(ring_edges(ring), lambda edge: _side(edge, ring[0][0], ring[0][1])))
-        return F.abs(doubled) * F.when(index == 0, 0.5).otherwise(-0.5)
 
-    return _total(F.flatten(F.transform(shape, lambda rings: F.transform(rings, signed_area))))
+def shape_edges(shape: str) -> Column:
+    """The shape with each ring as its segments ``(x1, y1, x2, y2)``.
 
-
-def covers(edges: Column, x: Column, y: Column) -> Column:
-    """Whether a point lies inside a shape or on its boundary, by casting a ray to the east.
-
-    ``edges`` is nested like the shape, with each ring as its :func:`ring_edges`. Edges that do not reach the
-    point's latitude may be left out.
+    Each runs from south to north, so two neighbours compute exactly the same for the edge that they share.
     """
+    edge = "struct({0}[0] AS x1, {0}[1] AS y1, {1}[0] AS x2, {1}[1] AS y2)"
+    northward = f"IF(a[1] <= b[1], {edge.format('a', 'b')}, {edge.format('b', 'a')})"
+    edges = f"zip_with(slice(ring, 1, size(ring) - 1), slice(ring, 2, size(ring)), (a, b) -> {northward})"
+    return F.expr(f"transform({shape}, rings -> transform(rings, ring -> {edges}))")
 
-    def score(edge: Column) -> Column:
-        x1, y1, x2, y2 = edge["x1"], edge["y1"], edge["x2"], edge["y2"]
-        side = _side(edge, x, y)
-        return (
-            F.when(~y.between(F.least(y1, y2), F.greatest(y1, y2)), 0)
-            .when((side == 0) & x.between(F.least(x1, x2), F.greatest(x1, x2)), _ON_RING)
-            .when(((y1 > y) != (y2 > y)) & ((side > 0) == (y2 > y1)), 1)
-            .otherwise(0)
-        )
-
-    def crossings(ring: Column) -> Column:
-        return F.aggregate(ring, F.lit(0).cast("long"), lambda count, edge: count + score(edge))
 
-    def is_covered(counts: Column) -> Column:
-        in_hole = F.exists(F.slice(counts, 2, F.size(counts)), lambda count: count % 2 == 1)
-        return (F.array_max(counts) >= _ON_RING) | ((counts[0] % 2 == 1) & ~in_hole)
+def edges_between(edges: str, south: str, north: str) -> Column:
+    """Of :func:`shape_edges`, only those that reach between two latitudes."""
+    reaching = f"filter(ring, edge -> edge.y2 >= {south} AND edge.y1 <= {north})"
+    return F.expr(f"transform({edges}, rings -> transform(rings, ring -> {reaching}))")
 
-    return F.exists(F.transform(edges, lambda rings: F.transform(rings, crossings)), is_covered)
-
-
-def _side(edge: Column, x: Column, y: Column) -> Column:
-    """Twice the signed area of the triangle of an edge and a point: positive if the point is on its left."""
-    return (edge["x2"] - edge["x1"]) * (y - edge["y1"]) - (edge["y2"] - edge["y1"]) * (x - edge["x1"])
 
+def covers(edges: str, x: str, y: str) -> Column:
+    """Whether a point lies inside a shape or on its boundary, by casting a ray to the east.
 
-def _total(numbers: Column) -> Column:
-    return F.aggregate(numbers, F.lit(0.0), lambda total, number: total + number)
+    ``edges`` holds :func:`shape_edges`; those that do not reach the point's latitude may be left out.
+    """
+    leftness = f"(edge.x2 - edge.x1) * ({y} - edge.y1) - (edge.y2 - edge.y1) * ({x} - edge.x1)"
+    crossings = f"""aggregate(ring, 0L, (n, edge) -> n + CASE
+        WHEN {y} < edge.y1 OR {y} > edge.y2 THEN 0
+        WHEN {leftness} > 0 THEN IF({y} < edge.y2, 1, 0)
+        WHEN {leftness} = 0 AND {x} >= least(edge.x1, edge.x2) AND {x} <= greatest(edge.x1, edge.x2) THEN {_ON_RING}
+        ELSE 0
+    END)"""
+    return F.expr(f"""exists(
+        transform({edges}, rings -> transform(rings, ring -> {crossings})),
+        counts -> array_max(counts) >= {_ON_RING} OR (counts[0] % 2 = 1 AND size(filter(counts, n -> n % 2 = 1)) = 1)
+    )""")
+
+
+def _extent(wests: str, souths: str, easts: str, norths: str) -> str:
+    return f"""struct(
+        array_min({wests}) AS min_lon, array_min({souths}) AS min_lat,
+        array_max({easts}) AS max_lon, array_max({norths}) AS max_lat
+    )"""

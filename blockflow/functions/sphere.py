@@ -2,7 +2,7 @@
 
 A position is a struct ``(x, y, z)`` in kilometres from the Earth's centre. The straight chord between two positions
 grows with their great-circle distance, so searches can use plain boxes and cubes, and neither the poles nor the
-180th meridian is a special case.
+180th meridian is a special case. Arguments of type ``str`` name columns.
 """
 
 from __future__ import annotations
@@ -12,25 +12,22 @@ import math
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blockflow.functions.expressions import add_up
-
-EARTH_RADIUS_KM = 6371.0
+EARTH_RADIUS_KM = 6371
 AXES = ("x", "y", "z")
 
 
-def usable_point(longitude: Column, latitude: Column) -> Column:
+def usable_point(longitude: str = "longitude", latitude: str = "latitude") -> Column:
     """Whether both coordinates are present and possible. Never null."""
-    return F.coalesce(longitude.between(-180, 180) & latitude.between(-90, 90), F.lit(False))
+    return F.expr(f"coalesce(abs({longitude}) <= 180 AND abs({latitude}) <= 90, false)")
 
 
-def to_position(longitude: Column, latitude: Column) -> Column:
+def to_position(longitude: str = "longitude", latitude: str = "latitude") -> Column:
     """The position of a point given in degrees."""
-    east, north = F.radians(longitude), F.radians(latitude)
-    return F.struct(
-        (EARTH_RADIUS_KM * F.cos(north) * F.cos(east)).alias("x"),
-        (EARTH_RADIUS_KM * F.cos(north) * F.sin(east)).alias("y"),
-        (EARTH_RADIUS_KM * F.sin(north)).alias("z"),
-    )
+    return F.expr(f"""struct(
+        {EARTH_RADIUS_KM} * cos(radians({latitude})) * cos(radians({longitude})) AS x,
+        {EARTH_RADIUS_KM} * cos(radians({latitude})) * sin(radians({longitude})) AS y,
+        {EARTH_RADIUS_KM} * sin(radians({latitude})) AS z
+    )""")
 
 
 def chord_of(distance_km: float) -> float:
@@ -38,9 +35,9 @@ def chord_of(distance_km: float) -> float:
     return 2 * EARTH_RADIUS_KM * math.sin(min(distance_km / (2 * EARTH_RADIUS_KM), math.pi / 2))
 
 
-def chord(a: Column, b: Column) -> Column:
+def chord(a: str, b: str) -> Column:
     """The straight-line kilometres between two positions."""
-    return _length([a[axis] - b[axis] for axis in AXES])
+    return _length([f"{a}.{axis} - {b}.{axis}" for axis in AXES])
 
 
 def arc_km(chord_km: Column) -> Column:
@@ -48,29 +45,26 @@ def arc_km(chord_km: Column) -> Column:
     return 2 * EARTH_RADIUS_KM * F.nanvl(F.asin(chord_km / (2 * EARTH_RADIUS_KM)), F.lit(math.pi / 2))
 
 
-def bounding_box(position: Column) -> Column:
+def bounding_box(position: str) -> Column:
     """Aggregate: the struct ``(low, high)`` of the corners of the box around a group's positions."""
-    low = F.struct(*[F.min(position[axis]).alias(axis) for axis in AXES])
-    high = F.struct(*[F.max(position[axis]).alias(axis) for axis in AXES])
-    return F.struct(low.alias("low"), high.alias("high"))
+    low, high = (", ".join(f"{extreme}({position}.{axis}) AS {axis}" for axis in AXES) for extreme in ("min", "max"))
+    return F.expr(f"struct(struct({low}) AS low, struct({high}) AS high)")
 
 
-def point_box(position: Column) -> Column:
-    """The box of a single position."""
-    return F.struct(position.alias("low"), position.alias("high"))
+def point_box(position: str) -> str:
+    """A single position as a box, for :func:`shortest_chord` and :func:`longest_chord`."""
+    return f"struct({position} AS low, {position} AS high)"
 
 
-def shortest_chord(a: Column, b: Column) -> Column:
+def shortest_chord(a: str, b: str) -> Column:
     """A lower bound for the chord between any positions in two boxes."""
-    a_low, a_high, b_low, b_high = a["low"], a["high"], b["low"], b["high"]
-    return _length([F.greatest(a_low[axis] - b_high[axis], b_low[axis] - a_high[axis], F.lit(0.0)) for axis in AXES])
+    return _length([f"greatest({a}.low.{i} - {b}.high.{i}, {b}.low.{i} - {a}.high.{i}, 0)" for i in AXES])
 
 
-def longest_chord(a: Column, b: Column) -> Column:
+def longest_chord(a: str, b: str) -> Column:
     """An upper bound for the chord between any positions in two boxes."""
-    a_low, a_high, b_low, b_high = a["low"], a["high"], b["low"], b["high"]
-    return _length([F.greatest(a_high[axis] - b_low[axis], b_high[axis] - a_low[axis]) for axis in AXES])
+    return _length([f"greatest({a}.high.{i} - {b}.low.{i}, {b}.high.{i} - {a}.low.{i})" for i in AXES])
 
 
-def _length(sides: list[Column]) -> Column:
-    return F.sqrt(add_up(side * side for side in sides))
+def _length(sides: list[str]) -> Column:
+    return F.expr("sqrt({})".format(" + ".join(f"pow({side}, 2)" for side in sides)))

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from blockflow.functions.expressions import add_up, sum_where
 from blockflow.functions.sphere import arc_km, chord, chord_of, longest_chord, point_box, shortest_chord
 from blockflow.operators import tiles
-from blockflow.operators.joins import broadcast_if_small
+from blockflow.operators.joins import broadcast_if_small, spread_by
 from blockflow.scratch import materialize, materialize_measured
 
 _SITES_PER_PACK = 256
@@ -29,25 +29,24 @@ def count_within(centres: DataFrame, places: DataFrame, radii_km: Mapping[str, f
     sites = materialize(tiles.to_sites(places, "category")).withColumn("tile", tiles.tile_at(level))
     n_packs = F.ceil(F.count("*") / _SITES_PER_PACK).alias("n_packs")
     crowded = sites.groupBy("category", "tile").agg(n_packs).where(F.col("n_packs") > 1)
-    packs = (
-        sites.join(crowded, ["category", "tile"], "left")
-        .groupBy("category", "tile", F.pmod(F.xxhash64("site"), F.col("n_packs")).alias("pack"))
-        .agg(*tiles.outline(), F.collect_list(F.struct(F.col("position").alias("spot"), "n_places")).alias("members"))
-    )
+    pack = ["category", "tile", "pack"]
+    dealt = sites.join(crowded, ["category", "tile"], "left").withColumn("pack", F.expr("pmod(xxhash64(site), n_packs)"))
+    members = F.expr("collect_list(struct(position AS spot, n_places)) AS members")
+    packs = spread_by(dealt, *pack).groupBy(*pack).agg(*tiles.outline(), members)
 
     reach_km = max(radii_km.values()) + tiles.tile_diameter_km(level)
     seekers = broadcast_if_small(tiles.with_cubes_near(centres, "position", reach_km), centres.count() * _CENTRE_CUBES_BYTES)
     limits = {name: chord_of(radius) for name, radius in radii_km.items()}
-    centre, nearest, farthest = point_box(F.col("position")), F.col("nearest"), F.col("farthest")
-    is_cut = add_up(((nearest <= limit) & (farthest > limit)).cast("int") for limit in limits.values()) > 0
+    centre, at_least, at_most = point_box("position"), F.col("at_least"), F.col("at_most")
+    is_cut = add_up(((at_least <= limit) & (at_most > limit)).cast("int") for limit in limits.values()) > 0
     as_one = F.array(F.struct(F.col("sample").alias("spot"), "n_places"))
     return (
         tiles.with_own_cube(packs, "sample", reach_km)
         .join(seekers, "cube")
-        .withColumns({"nearest": shortest_chord(centre, F.col("box")), "farthest": longest_chord(centre, F.col("box"))})
-        .where(nearest <= max(limits.values()))
+        .withColumns({"at_least": shortest_chord(centre, "box"), "at_most": longest_chord(centre, "box")})
+        .where(at_least <= max(limits.values()))
         .select("geoid", "category", "position", F.inline(F.when(is_cut, F.col("members")).otherwise(as_one)))
-        .withColumn("chord", chord(F.col("position"), F.col("spot")))
+        .withColumn("chord", chord("position", "spot"))
         .groupBy("geoid", "category")
         .agg(*[sum_where(F.col("chord") <= limit, F.col("n_places")).alias(name) for name, limit in limits.items()])
     )
@@ -61,17 +60,16 @@ def nearest(centres: DataFrame, places: DataFrame) -> DataFrame:
     """
     sites, measured = materialize_measured(tiles.to_sites(places, "category"), categories=F.collect_set("category"))
     categories = F.lit(sorted(measured["categories"])).cast("array<string>")
-    searches = centres.select(
+    searches = spread_by(centres, "geoid").select(
         "geoid",
         F.col("position").alias("centre"),
         F.explode(categories).alias("category"),
         tiles.tile_at(0).alias("parent"),
         F.lit(float("inf")).alias("bound"),
-    ).repartition(int(centres.sparkSession.conf.get("spark.sql.shuffle.partitions")), "geoid")
+    )
 
-    centre = F.col("centre")
     promising = F.col("at_least") <= F.col("bound")
-    chords = {"at_least": shortest_chord(point_box(centre), F.col("box")), "to_sample": chord(centre, F.col("sample"))}
+    chords = {"at_least": shortest_chord(point_box("centre"), "box"), "to_sample": chord("centre", "sample")}
     best_sample = F.min("to_sample").over(Window.partitionBy("geoid", "category"))
     outline = tiles.outline()
     for above, level in zip((0, *_DESCENT_LEVELS), _DESCENT_LEVELS):
@@ -88,7 +86,7 @@ def nearest(centres: DataFrame, places: DataFrame) -> DataFrame:
         )
 
     leaves = sites.select("category", tiles.tile_at(_DESCENT_LEVELS[-1]).alias("parent"), "site", "position")
-    best = F.min(F.struct(chord(centre, F.col("position")).alias("chord"), "site"))
+    best = F.min(F.struct(chord("centre", "position").alias("chord"), "site"))
     return (
         searches.join(broadcast_if_small(leaves, measured["rows"] * _TILE_BYTES), ["category", "parent"])
         .groupBy("geoid", "category")

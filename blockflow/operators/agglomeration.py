@@ -7,6 +7,8 @@ to that size by passes in which Spark makes many good merges at once.
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
+from itertools import count
 from types import SimpleNamespace
 from typing import Any
 
@@ -16,9 +18,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockflow.operators.graphs import relabel
-from blockflow.scratch import materialize, materialize_measured
+from blockflow.operators.joins import spread_by
+from blockflow.scratch import materialize
+from blockflow.session import run_together
 
-MAX_GROUPS_PER_TASK = 2500
+# Two square matrices of this size take 256 MB.
+MAX_GROUPS_PER_TASK = 4000
 
 # The merit of merging two groups; they merge only if it is positive, and a pair without merit must not gain any when
 # one side merges with a third group that has none either. The pair has ``weight`` and ``contact`` (sums over the links
@@ -35,12 +40,14 @@ def modularity_gain() -> Merit:
 
 
 def compact_districts(max_size: int) -> Merit:
-    """Visits per pair of members, for groups that are in contact and have at most ``max_size`` members together."""
+    """Visits per pair of members, for groups that are in contact and have at most ``max_size`` members together.
+
+    A longer common border and more room to spare count in favour, which keeps districts compact and even.
+    """
 
     def merit(pair: SimpleNamespace) -> Any:
-        room = max_size + 0.5 - pair.size_a - pair.size_b
-        contact = pair.contact / (pair.contact + 1)
-        return contact * (pair.weight + 1) / (pair.size_a * pair.size_b) * room
+        room = max_size + 1 - pair.size_a - pair.size_b
+        return (pair.weight + 1) / (pair.size_a * pair.size_b) * room * pair.contact / (pair.contact + 1)
 
     return merit
 
@@ -50,26 +57,26 @@ def agglomerate(links: DataFrame, merit: Merit, max_groups_per_task: int = MAX_G
 
     ``links`` is a stored table with one row per ``graph`` and pair of nodes ``a < b``, with ``weight`` and ``contact``.
     """
-    links = links.select("graph", "a", "b", F.col("weight").cast("double"), F.col("contact").cast("double"))
-    ends = links.select("graph", F.explode(F.array("a", "b")).alias("node"), "weight")
-    members = ends.groupBy("graph", "node").agg(F.sum("weight").alias("degree")).withColumn("group", F.col("node"))
-    members, seed = materialize(members), 0
-    while True:
-        pairs = _with_group_figures(links, members).withColumn("merit", merit(_pair_columns()))
-        open_groups = pairs.where("merit > 0").select("graph", F.explode(F.array("a", "b")).alias("group")).distinct()
-        oversized, measured = materialize_measured(open_groups.groupBy("graph").count().where(F.col("count") > max_groups_per_task))
-        if not measured["rows"]:
+    links = links.selectExpr("graph", "a", "b", "double(weight) AS weight", "double(contact) AS contact")
+    ends = links.selectExpr("graph", "explode(array(a, b)) AS node", "weight")
+    members = materialize(ends.groupBy("graph", "node").agg(F.sum("weight").alias("degree"), F.col("node").alias("group")))
+    pairs, open_groups = _with_group_figures(links, members), members
+    for seed in count():
+        oversized = open_groups.groupBy("graph").count().where(F.col("count") > max_groups_per_task)
+        if oversized.isEmpty():
             break
         merges = materialize(_parallel_merges(pairs.join(oversized, "graph", "left_semi"), merit, seed))
-        members = materialize(relabel(members, "group", merges))
-        links = materialize(_contracted(links, merges))
-        seed += 1
+        members, links = run_together(
+            links.sparkSession, partial(materialize, relabel(members, "group", merges)), partial(materialize, _contracted(pairs, merges))
+        )
+        pairs = _with_group_figures(links, members)
+        worthy = pairs.where(merit(_pair_columns()) > 0)
+        open_groups = materialize(worthy.selectExpr("graph", "explode(array(a, b)) AS group").distinct())
+        for end in "ab":
+            pairs = pairs.join(open_groups.select(F.col("group").alias(end)), end, "left_semi")
 
-    for end in "ab":
-        pairs = pairs.join(open_groups.select(F.col("group").alias(end)), end, "left_semi")
-    merges = pairs.groupBy("graph").applyInArrow(_greedy_merging(merit), "group long, into long")
-    members = materialize(relabel(members, "group", merges).select("graph", "node", "group"))
-    return relabel(members, "group", members.groupBy("group").agg(F.min("node")))
+    merges = spread_by(pairs, "graph").groupBy("graph").applyInArrow(_greedy_merging(merit), "group long, into long")
+    return materialize(relabel(members, "group", merges).select("graph", "node", "group"))
 
 
 def _pair_columns(**replacements: Any) -> SimpleNamespace:
@@ -90,7 +97,7 @@ def _parallel_merges(pairs: DataFrame, merit: Merit, seed: int) -> DataFrame:
     Those that join one group queue up by merit, and each must still have merit after all before it have joined.
     """
     swapped = {f"{name}{end}": f"{name}{other}" for name in ("", "degree_", "size_") for end, other in ("ab", "ba")}
-    pairs = pairs.where("merit > 0")
+    pairs = pairs.withColumn("merit", merit(_pair_columns())).where("merit > 0")
     both_ways = pairs.unionByName(pairs.toDF(*[swapped.get(name, name) for name in pairs.columns]))
     favourite = F.max_by(F.struct("b", "merit", *_PAIR), F.struct("merit", "b"))
     stays = {end: F.xxhash64(end, F.lit(seed)) < 0 for end in "ab"}
@@ -98,7 +105,9 @@ def _parallel_merges(pairs: DataFrame, merit: Merit, seed: int) -> DataFrame:
 
     ahead = Window.partitionBy("b").orderBy(F.desc("merit"), "a").rowsBetween(Window.unboundedPreceding, -1)
     grown = {f"{name}_b": F.col(f"{name}_b") + F.coalesce(F.sum(f"{name}_a").over(ahead), F.lit(0.0)) for name in ("degree", "size")}
-    return joining.withColumn("merit", merit(_pair_columns(**grown))).where("merit > 0").select("a", "b")
+    accepted = joining.withColumn("merit", merit(_pair_columns(**grown))).where("merit > 0")
+    smallest = F.least("b", F.min("a").over(Window.partitionBy("b")))
+    return accepted.withColumn("into", smallest).select(F.explode(F.array("a", "b")), "into").distinct()
 
 
 def _contracted(links: DataFrame, merges: DataFrame) -> DataFrame:
@@ -130,6 +139,7 @@ def _greedy_merging(merit: Merit) -> Callable[[pa.Table], pa.Table]:
             if merits[j] < ceiling[i]:
                 ceiling[i] = merits[j]
                 continue
+            i, j = sorted((i, j))
             for matrix in (weight, contact):
                 matrix[i] += matrix[j]
                 matrix[:, i] = matrix[i]

@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockflow.functions.sphere import chord, chord_of, shortest_chord
@@ -24,7 +24,7 @@ def density_clusters(places: DataFrame, radius_km: float, min_places: int) -> Da
     """
     max_chord = chord_of(radius_km)
     places = materialize(places.select("place_id", "longitude", "latitude"))
-    sites = tiles.to_sites(places).withColumn("cell", tiles.cube_at(F.col("position"), 0.999 * max_chord / math.sqrt(3)))
+    sites = tiles.to_sites(places).withColumn("cell", tiles.cube_at("position", 0.999 * max_chord / math.sqrt(3)))
     cells = sites.groupBy("cell").agg(F.min("site").alias("first"), (F.sum("n_places") >= min_places).alias("dense"))
     unit = F.when(F.col("dense"), F.col("first")).otherwise(F.col("site"))
     sites = materialize(sites.join(cells, "cell").withColumn("unit", unit).drop("cell", "first"))
@@ -60,7 +60,7 @@ def _thin_links(sites: DataFrame, max_chord: float) -> DataFrame:
     return (
         tiles.with_cubes_near(thin, "position", max_chord)
         .join(tiles.with_own_cube(others, "spot", max_chord), "cube")
-        .where(chord(F.col("position"), F.col("spot")) <= max_chord)
+        .where(chord("position", "spot") <= max_chord)
         .groupBy("unit", "other")
         .agg(F.sum("n_places").alias("n_places"))
     )
@@ -74,16 +74,18 @@ def _dense_links(sites: DataFrame, max_chord: float) -> DataFrame:
     pairs = (
         tiles.with_cubes_near(tiles.suffixed(units, "a"), "sample_a", 3 * max_chord)
         .join(tiles.with_own_cube(tiles.suffixed(units, "b"), "sample_b", 3 * max_chord), "cube")
-        .where((F.col("unit_a") < F.col("unit_b")) & (shortest_chord(F.col("box_a"), F.col("box_b")) <= max_chord))
+        .where((F.col("unit_a") < F.col("unit_b")) & (shortest_chord("box_a", "box_b") <= max_chord))
     )
     ends = ["unit_a", "unit_b"]
-    is_witness = (chord(F.col("sample_a"), F.col("sample_b")) <= max_chord).alias("witness")
+    is_witness = chord("sample_a", "sample_b") <= max_chord
     parent, level, found = whole_unit, tiles.level_within(max_chord / 4), []
     while True:
-        pairs = materialize(pairs.select(*ends, "tile_a", "tile_b", is_witness))
-        found.append(pairs.where("witness").select(*ends).distinct())
-        undecided, measured = materialize_measured(pairs.where(~F.col("witness")).join(found[-1], ends, "left_anti"))
-        if not measured["rows"]:
+        # A window holds the open pairs of tiles of two cubes, which geometry bounds and not the number of places.
+        marked = pairs.select(*ends, "tile_a", "tile_b", F.bool_or(is_witness).over(Window.partitionBy(*ends)).alias("linked"))
+        open_tiles = {tile: F.when(~F.col("linked"), F.col(tile)) for tile in ("tile_a", "tile_b")}
+        pairs, measured = materialize_measured(marked.withColumns(open_tiles).distinct(), undecided=F.count("tile_a"))
+        found.append(pairs.where("linked").select(*ends))
+        if not measured["undecided"]:
             return reduce(DataFrame.union, found)
-        pairs = tiles.split_pairs(undecided, dense, parent, level, max_chord)
+        pairs = tiles.split_pairs(pairs.where("NOT linked"), dense, parent, level, max_chord)
         parent, level = tiles.tile_at(level), level + 1

@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from blockflow.functions.sphere import chord_of, longest_chord, shortest_chord
 from blockflow.operators import tiles
-from blockflow.operators.ordered import counts_before, even_limits
+from blockflow.operators.ordered import counts_before, materialize_in_ranges
 from blockflow.scratch import materialize, materialize_measured
+from blockflow.session import run_together
 
-_ID_RANGES = 64
+PLACES_PER_RANGE = 20_000
 
 
 def comparable_name(name: Column) -> Column:
@@ -20,27 +21,38 @@ def comparable_name(name: Column) -> Column:
     return F.regexp_replace(F.lower(name), r"[ \t\n\x0b\f\r]+", "")
 
 
-def earlier_matches(places: DataFrame, radius_km: float, max_edits: int) -> DataFrame:
+def earlier_matches(
+    places: DataFrame, radius_km: float, max_edits: int, places_per_range: int = PLACES_PER_RANGE
+) -> DataFrame:
     """Each ``place_id`` that matches places with smaller ids: the smallest as ``duplicate_of``, and ``n_matches``.
 
     Two places match if they are within ``radius_km`` and their ``name`` within ``max_edits``. Pairs of places are
     never listed. Places with one name in one small tile form a *unit*; matches are found between whole units or
     tiles of them, and counted by running totals over the ids.
     """
-    places, measured = materialize_measured(
-        places.select("place_id", "name", "longitude", "latitude"), limits=even_limits("place_id", _ID_RANGES)
-    )
-    level = tiles.level_within(radius_km)
+    level, max_chord = tiles.level_within(radius_km), chord_of(radius_km)
+    places = places.select("place_id", "name", "longitude", "latitude")
+    places, id_limits = materialize_in_ranges(places, "place_id", places_per_range)
     sites = tiles.to_sites(places, "name").withColumn("tile", tiles.tile_at(level))
     units = materialize(sites.groupBy("name", "tile").agg(F.min("site").alias("unit"), *tiles.outline()))
     sites = sites.join(units.select("name", "tile", "unit"), ["name", "tile"]).drop("tile")
+    similar = _similar_units(units, radius_km + 2 * tiles.tile_diameter_km(level), max_chord, max_edits)
+    sites, (pairs, undecided) = run_together(
+        places.sparkSession, lambda: materialize(sites), lambda: _sort_out(similar, max_chord)
+    )
+
+    blocks = {level: _whole_blocks(pairs, level)}
+    while undecided:
+        depth = max(blocks) + 1
+        parts = tiles.split_pairs(pairs.where("NOT whole"), sites, tiles.tile_at(depth - 1), depth, max_chord)
+        pairs, undecided = _sort_out(parts, max_chord)
+        blocks[depth] = _whole_blocks(pairs, depth)
 
-    similar = _similar_units(units, radius_km + 2 * tiles.tile_diameter_km(level), chord_of(radius_km), max_edits)
-    blocks, levels = _matching_blocks(similar, sites, level, chord_of(radius_km))
-    own_blocks = F.array(*[_block(F.col("unit"), depth, tiles.tile_at(depth)) for depth in levels])
+    own_blocks = F.array(*[_block("unit", depth, tiles.tile_at(depth)) for depth in blocks])
     members = places.join(sites, ["name", "longitude", "latitude"]).select("place_id", F.explode(own_blocks).alias("block"))
-    shared_units = units.where(F.col("n_places") > 1).select(_block(F.col("unit"), level, F.col("tile")).alias("host"))
-    return _count_earlier(materialize(members), blocks, shared_units, level, measured["limits"] or [])
+    shared_units = units.where("n_places > 1").select(_block("unit", level, F.col("tile")))
+    matches = reduce(DataFrame.union, blocks.values())
+    return _count_earlier(members, matches, shared_units, level, id_limits)
 
 
 def _similar_units(units: DataFrame, reach_km: float, max_chord: float, max_edits: int) -> DataFrame:
@@ -49,10 +61,9 @@ def _similar_units(units: DataFrame, reach_km: float, max_chord: float, max_edit
     A name cut into ``max_edits + 1`` segments keeps one of them intact, and near its place, under that many edits
     (Li et al., Pass-Join, 2011). So units meet only if they share a segment as well as a cube.
     """
-    length = F.length("name")
-    own_segments = [_segment(length, index, 0, max_edits) for index in range(max_edits + 1)]
+    own_segments = [_segment(0, index, 0, max_edits) for index in range(max_edits + 1)]
     possible_segments = [
-        _segment(length - shorter_by, index, shift, max_edits)
+        _segment(shorter_by, index, shift, max_edits)
         for shorter_by in range(max_edits + 1)
         for index in range(max_edits + 1)
         for shift in range(-index, index + 1)
@@ -61,70 +72,66 @@ def _similar_units(units: DataFrame, reach_km: float, max_chord: float, max_edit
     shorter = tiles.with_cubes_near(units.withColumn("segment", F.explode(F.array(*own_segments))), "sample", reach_km)
     longer = tiles.with_own_cube(units, "sample", reach_km).withColumn("segment", F.explode(F.array(*possible_segments)))
     key = ["cube", "segment"]
-    length_a, length_b = F.length("name_a"), F.length("name_b")
     return (
         tiles.suffixed(shorter, "a", key)
         .join(tiles.suffixed(longer, "b", key).hint("merge"), key)
         .where(
-            (F.col("unit_a") != F.col("unit_b"))
-            & (shortest_chord(F.col("box_a"), F.col("box_b")) <= max_chord)
-            & ((length_a < length_b) | ((length_a == length_b) & (F.col("unit_a") < F.col("unit_b"))))
+            F.expr("IF(length(name_a) = length(name_b), unit_a < unit_b, length(name_a) < length(name_b))")
+            & (shortest_chord("box_a", "box_b") <= max_chord)
             & (F.levenshtein("name_a", "name_b", max_edits) >= 0)
         )
     )
 
 
-def _segment(length: Column, index: int, shift: int, max_edits: int) -> Column:
-    """A hash of segment ``index`` of a name of ``length``, as read from ``name`` ``shift`` characters further on."""
-    start, end = (F.floor(length * part / (max_edits + 1)).cast("int") for part in (index, index + 1))
-    return F.xxhash64(length, F.lit(index), F.substring(F.col("name"), start + shift + 1, end - start))
+def _segment(shorter_by: int, index: int, shift: int, max_edits: int) -> Column:
+    """A hash of segment ``index`` of a name that much shorter, as read from ``name`` ``shift`` characters further on."""
+    length = f"(length(name) - {shorter_by})"
+    start, end = (f"({length} * {part} div {max_edits + 1})" for part in (index, index + 1))
+    return F.expr(f"xxhash64({length}, {index}, substring(name, {start} + {shift + 1}, {end} - {start}))")
 
 
-def _block(unit: Column, level: int, tile: Column) -> Column:
-    return F.struct(unit.alias("unit"), F.lit(level).alias("level"), tile.alias("tile"))
+def _block(unit: str, level: int, tile: Column) -> Column:
+    """The name of a block: the places of one unit in one tile."""
+    return F.struct(F.col(unit).alias("unit"), F.lit(level).alias("level"), tile.alias("tile"))
 
 
-def _matching_blocks(pairs: DataFrame, sites: DataFrame, level: int, max_chord: float) -> tuple[DataFrame, list[int]]:
-    """Split pairs of units into pairs of tiles that match place for place: the larger as ``host``, and its ``guest``."""
-    found, levels = [], []
-    all_in_reach = (longest_chord(F.col("box_a"), F.col("box_b")) <= max_chord).alias("whole")
-    a_is_larger = (F.col("n_places_a") >= F.col("n_places_b")).alias("a_hosts")
-    while True:
-        pairs, measured = materialize_measured(
-            pairs.select("unit_a", "tile_a", "unit_b", "tile_b", all_in_reach, a_is_larger).distinct(),
-            undecided=F.count_if(~F.col("whole")),
-        )
-        a, b = (_block(F.col(f"unit_{side}"), level, F.col(f"tile_{side}")) for side in "ab")
-        roles = F.when(F.col("a_hosts"), a).otherwise(b).alias("host"), F.when(F.col("a_hosts"), b).otherwise(a).alias("guest")
-        found.append(pairs.where("whole").select(*roles))
-        levels.append(level)
-        if not measured["undecided"]:
-            return reduce(DataFrame.union, found), levels
-        pairs = tiles.split_pairs(pairs.where(~F.col("whole")), sites, tiles.tile_at(level), level + 1, max_chord)
-        level += 1
+def _sort_out(pairs: DataFrame, max_chord: float) -> tuple[DataFrame, int]:
+    """Store the pairs, marked ``whole`` where all their places are in reach, and count the others."""
+    whole = (longest_chord("box_a", "box_b") <= max_chord).alias("whole")
+    marked = pairs.select("unit_a", "tile_a", "unit_b", "tile_b", whole, F.expr("n_places_a >= n_places_b AS a_is_larger"))
+    stored, measured = materialize_measured(marked.distinct(), undecided=F.expr("count_if(NOT whole)"))
+    return stored, measured["undecided"]
+
+
+def _whole_blocks(pairs: DataFrame, level: int) -> DataFrame:
+    """The pairs of blocks that match place for place: the larger as ``host``, and its ``guest``."""
+    a, b = (_block(f"unit_{side}", level, F.col(f"tile_{side}")) for side in "ab")
+    host, guest = (F.when(F.col("a_is_larger"), first).otherwise(second) for first, second in ((a, b), (b, a)))
+    return pairs.where("whole").select(host.alias("host"), guest.alias("guest"))
 
 
 def _count_earlier(
-    members: DataFrame, blocks: DataFrame, shared_units: DataFrame, unit_level: int, id_limits: list[int]
+    members: DataFrame, matches: DataFrame, shared_units: DataFrame, unit_level: int, id_limits: list[int]
 ) -> DataFrame:
     """Line up each host's places with its guests' by id, so that each can count the other side's before it.
 
     Only the smaller side of a pair is copied. The places of a whole unit also match one another.
     """
-    hosts = blocks.select("host").union(shared_units)
-    residents = members.toDF("place_id", "host").join(hosts, "host", "left_semi").withColumn("resident", F.lit(True))
-    guests = members.toDF("place_id", "guest").join(blocks, "guest").select("host", "place_id", F.lit(False).alias("resident"))
-    lined_up = materialize(residents.unionByName(guests))
+    hosts = matches.select("host").union(shared_units).distinct().selectExpr("host", "host AS block", "true AS resident")
+    seats = hosts.union(matches.selectExpr("host", "guest", "false"))
+    lined_up = materialize(members.join(seats, "block").drop("block"))
 
-    resident, place_id = F.col("resident"), F.col("place_id")
+    resident = F.col("resident")
     partners = {"of_guests": resident, "of_residents": ~resident | (F.col("host.level") == unit_level)}
-    firsts = lined_up.groupBy("host").agg(*[F.min(F.when(side, place_id)).alias(f"first_{name}") for name, side in partners.items()])
-    n_earlier = F.when(resident, F.col("of_residents")).otherwise(F.col("of_guests"))
-    first = F.when(resident, F.col("first_of_residents")).otherwise(F.col("first_of_guests"))
+    smallest = [F.min(F.when(side, F.col("place_id"))).alias(f"first_{name}") for name, side in partners.items()]
     return (
         counts_before(lined_up, ["host"], "place_id", id_limits, partners)
-        .where(n_earlier > 0)
-        .join(firsts, "host")
+        .withColumn("n_earlier", F.expr("IF(resident, of_residents, of_guests)"))
+        .where("n_earlier > 0")
+        .join(lined_up.groupBy("host").agg(*smallest), "host")
         .groupBy("place_id")
-        .agg(F.min(first).alias("duplicate_of"), F.sum(n_earlier).alias("n_matches"))
+        .agg(
+            F.expr("min(IF(resident, first_of_residents, first_of_guests)) AS duplicate_of"),
+            F.sum("n_earlier").alias("n_matches"),
+        )
     )

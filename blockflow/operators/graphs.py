@@ -14,8 +14,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockflow.operators.ordered import even_limits, range_bucket
+from blockflow.operators.ordered import materialize_in_ranges, range_bucket
 from blockflow.scratch import materialize, materialize_measured
+from blockflow.session import run_together
 
 LINKS_PER_TASK = 100_000
 
@@ -48,12 +49,12 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         ranks = F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed))
         shares = links.repartitionByRange(n_tasks, F.least(*ranks), F.greatest(*ranks))
         roots = materialize(shares.mapInArrow(contract, "node long, root long"))
+        if n_tasks == 1:
+            return roots.toDF("node", "component") if labels is None else relabel(labels, "component", roots)
         step = roots.groupBy("node").agg(F.min("root").alias("component"))
         labels = step if labels is None else materialize(relabel(labels, "component", step))
-        ties = roots.join(step, "node").where(F.col("root") != F.col("component")).select("root", "component")
+        ties = roots.join(step, "node").where("root != component").select("root", "component")
         links, measured = materialize_measured(ties.distinct().toDF("a", "b"))
-        if not measured["rows"]:
-            return labels
         seed += 1
 
 
@@ -101,10 +102,12 @@ def hops_to_sources(links: DataFrame, sources: DataFrame, links_per_task: int =
         hops, rank = np.divmod(label[reached], one_hop)
         return pa.table({"node": nodes[reached], "hops": hops, "source": source_ids[rank]})
 
-    links, measured = materialize_measured(links.toDF("node", "next"))
-    n_ranges = max(1, math.ceil(measured["rows"] / links_per_task))
-    links = links.withColumn("range", range_bucket("next", links.agg(even_limits("next", n_ranges)).first()[0] or []))
-    labels = materialize(sources.toDF("node").withColumns({"hops": F.lit(0).cast("long"), "source": F.col("node")}))
+    (links, limits), labels = run_together(
+        links.sparkSession,
+        lambda: materialize_in_ranges(links.toDF("node", "next"), "next", links_per_task),
+        lambda: materialize(sources.toDF("node").selectExpr("node", "0L AS hops", "node AS source")),
+    )
+    links = links.withColumn("range", range_bucket("next", limits))
     while True:
         found = links.join(labels, "node", "left").groupBy("range").applyInArrow(search, "node long, hops long, source long")
         both = labels.withColumn("is_new", F.lit(False)).unionByName(found.withColumn("is_new", F.lit(True)))

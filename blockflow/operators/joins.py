@@ -1,4 +1,4 @@
-"""Broadcasting behind a check of size."""
+"""Steering how the sides of a join are distributed."""
 
 from __future__ import annotations
 
@@ -8,9 +8,14 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_BYTES = 128 << 20
 
 
-def broadcast_if_small(frame: DataFrame, size_in_bytes: int) -> DataFrame:
+def broadcast_if_small(frame: DataFrame, size_in_bytes: float) -> DataFrame:
     """Mark ``frame`` for broadcast if its measured size allows it.
 
     Otherwise its joins shuffle both sides, and adaptive execution splits the partitions of busy keys.
     """
     return F.broadcast(frame) if size_in_bytes <= MAX_BROADCAST_BYTES else frame.hint("merge")
+
+
+def spread_by(frame: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle into all partitions, which Spark would otherwise merge: for few rows that each cause much work."""
+    return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)

@@ -6,14 +6,16 @@ the buckets' totals meet in one place, and each bucket is sorted on its own.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blockflow.scratch import materialize
+from blockflow.scratch import materialize, materialize_measured
 
 _BUCKETS_PER_E_FOLD = 32
+_MAX_RANGES = 512
 
 
 def weighted_percentiles(
@@ -66,15 +68,23 @@ def range_bucket(column: str, limits: Sequence[int]) -> Column:
     return F.expr(search(0, len(limits)))
 
 
-def even_limits(column: str, n_buckets: int) -> Column:
-    """Aggregate: limits for :func:`range_bucket` that give buckets of about equally many rows."""
-    return F.percentile_approx(column, [bucket / n_buckets for bucket in range(n_buckets)])
+def materialize_in_ranges(
+    frame: DataFrame, column: str, rows_per_range: int, min_ranges: int = 1
+) -> tuple[DataFrame, list[int]]:
+    """Store ``frame``, and find limits for :func:`range_bucket` that leave about ``rows_per_range`` in each bucket."""
+    steps = f"array({', '.join(str(step / _MAX_RANGES) for step in range(_MAX_RANGES))})"
+    stored, measured = materialize_measured(frame, quantiles=F.expr(f"percentile_approx({column}, {steps})"))
+    n_ranges = min(max(min_ranges, math.ceil(measured["rows"] / rows_per_range)), _MAX_RANGES, measured["rows"])
+    return stored, [measured["quantiles"][index * _MAX_RANGES // n_ranges] for index in range(1, n_ranges)]
 
 
 def counts_before(
     rows: DataFrame, group: Sequence[str], order: str, limits: Sequence[int], conditions: Mapping[str, Column]
 ) -> DataFrame:
-    """Add, for each named condition, how many rows of the group meet it and have a smaller ``order``."""
+    """Add, for each named condition, how many rows of the group meet it and come earlier by ``order``.
+
+    ``order`` must be unique within a group, and ``limits`` cut it into buckets.
+    """
     bucketed = rows.withColumn("bucket", range_bucket(order, limits))
     earlier_buckets = Window.partitionBy(*group).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = (

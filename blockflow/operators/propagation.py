@@ -6,52 +6,79 @@ sums per node, and the links never move.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import reduce
+from itertools import count
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockflow.scratch import materialize, materialize_measured
+from blockflow.scratch import cached, materialize, materialize_measured
 from blockflow.session import fixed_partitioning
 
-_STEPS_PER_JOB = 20
+_STEPS_PER_JOB = 12
+_JOBS_REMEMBERED = 5
 
 
 def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -> DataFrame:
     """The ``score`` of each ``node`` of links with ``origin``, ``destination`` and ``visitors``. Loops are no links.
 
     Solves ``x = 1 + damping * P'x``, which differs from PageRank only by a factor, so nodes without outgoing links
-    need no special care. ``tolerance`` is the relative error that may remain in each score.
+    need no special care. Nodes that nobody visits stay at 1 and take no part in the iteration. ``tolerance`` is the
+    relative error that may remain in each score.
     """
-    weight = F.when(F.col("origin") != F.col("destination"), F.col("visitors"))
-    links, measured = materialize_measured(links.select(F.col("origin").alias("node"), "destination", weight.alias("weight")))
-    nodes = links.select("node", "weight").unionByName(links.select(F.col("destination").alias("node")), True)
-    nodes = nodes.groupBy("node").agg(F.sum("weight").alias("sent"))
-    # Each node also has a link to itself that carries only the constant 1 of the equation.
-    moves = links.dropna(subset="weight").join(nodes, "node")
-    matrix = materialize(
-        moves.selectExpr("node", "destination", f"{damping}D * weight / sent AS share", "0D AS constant").union(
-            nodes.selectExpr("node", "node", "0D", "1D")
+    links = materialize(links.selectExpr("origin AS node", "destination", "IF(origin = destination, 0, visitors) AS weight"))
+    ends = links.selectExpr("stack(2, node, weight, false, destination, 0L, true) AS (node, weight, visited)")
+    nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("sent"), F.bool_or("visited").alias("visited")))
+    moves = links.join(nodes, "node").withColumn("share", damping * F.col("weight") / F.greatest("sent", F.lit(1)))
+    # A node's link to itself carries the constant part of its equation: 1, and what the unvisited nodes send it.
+    constants = moves.groupBy("destination").agg(F.expr("1 + sum(IF(visited, 0, share)) AS constant"))
+    between = moves.where("visited AND weight > 0").selectExpr("node", "destination", "share", "0D AS constant")
+    matrix, measured = materialize_measured(between.union(constants.selectExpr("destination", "destination", "0D", "constant")))
+
+    with fixed_partitioning(links.sparkSession, measured["rows"]), cached(matrix.repartition("node")) as by_sender:
+        solved = _fixed_point(by_sender, damping, tolerance).select("node", "score")
+    unvisited = nodes.where("NOT visited").selectExpr("node", "1D")
+    scores, measured = materialize_measured(solved.union(unvisited), total=F.sum("score"))
+    return scores.withColumn("score", F.col("score") / F.lit(measured["total"]))
+
+
+def _fixed_point(matrix: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Iterate ``score = constant + share * score`` along the links.
+
+    Each job starts from the blend of the last results whose changes cancel best (Anderson acceleration), which
+    saves about a third of the steps.
+    """
+    receiver, received = F.col("destination").alias("node"), F.expr("sum(constant + share * score) AS score")
+    shrinkage = damping**_STEPS_PER_JOB
+    state = matrix.where("constant > 0").selectExpr("node", "constant AS start")
+    for job in count():
+        scores = state.selectExpr("node", "start AS score")
+        for _ in range(_STEPS_PER_JOB):
+            scores = scores.hint("shuffle_hash").join(matrix, "node").groupBy(receiver).agg(received)
+
+        recent = range(max(0, job + 1 - _JOBS_REMEMBERED), job + 1)
+        earlier = [f"{name}_{past}" for past in recent[:-1] for name in ("result", "change")]
+        latest = [f"score AS result_{job}", f"score - start AS change_{job}"]
+        products = ", ".join(f"sum(change_{a} * change_{b} / (score * score))" for a in recent for b in recent)
+        state, measured = materialize_measured(
+            scores.join(state, "node").selectExpr("node", "greatest(score, 1) AS score", *earlier, *latest),
+            largest=F.expr(f"coalesce(max(abs(change_{job}) / score), 0)"),
+            products=F.expr(f"array({products})"),
         )
-    )
+        if measured["largest"] * shrinkage / (1 - shrinkage) <= tolerance:
+            return state
+        weights = _cancelling_blend(np.reshape(measured["products"], (len(recent), len(recent))))
+        blend = " + ".join(f"{weight!r}D * result_{past}" for weight, past in zip(weights, recent))
+        state = state.drop("score").withColumn("start", F.expr(blend))
 
-    scores = matrix.where("constant = 1").selectExpr("node", "constant AS score")
-    shrinkage = damping**_STEPS_PER_JOB
-    received = F.sum(F.col("score") * F.col("share") + F.col("constant")).alias("score")
-    receiver = F.col("destination").alias("node")
-    with fixed_partitioning(links.sparkSession, measured["rows"]), _cached_by(matrix, "node") as by_sender:
-        while True:
-            before = scores.withColumnRenamed("score", "before")
-            for _ in range(_STEPS_PER_JOB):
-                scores = scores.hint("shuffle_hash").join(by_sender, "node").groupBy(receiver).agg(received)
-            scores, measured = materialize_measured(
-                scores.join(before, "node"), change=F.max(F.abs(1 - F.col("before") / F.col("score"))), total=F.sum("score")
-            )
-            scores = scores.drop("before")
-            if (measured["change"] or 0) * shrinkage / (1 - shrinkage) <= tolerance:
-                return scores.withColumn("score", F.col("score") / F.lit(measured["total"]))
+
+def _cancelling_blend(products: np.ndarray) -> list[float]:
+    """The weights with sum 1 that give the shortest blend of vectors with these inner products."""
+    lengths = np.sqrt(products.diagonal())
+    cosines = products / np.outer(lengths, lengths)
+    weights = np.linalg.solve(cosines + 1e-12 * np.eye(len(lengths)), 1 / lengths) / lengths
+    return (weights / weights.sum()).tolist()
 
 
 def balance(cells: DataFrame, sweeps: int) -> DataFrame:
@@ -64,15 +91,15 @@ def balance(cells: DataFrame, sweeps: int) -> DataFrame:
         raise ValueError("Balancing takes at least one sweep")
 
     def fit(matrix: DataFrame, factors: DataFrame, fixed: str, fitted: str) -> DataFrame:
-        factor = F.max(f"{fitted}_target") / F.sum(F.col("seed") * F.col(f"{fixed}_factor"))
-        return factors.hint("shuffle_hash").join(matrix, fixed).groupBy(fitted).agg(factor.alias(f"{fitted}_factor"))
+        factor = F.expr(f"max({fitted}_target) / sum(seed * {fixed}_factor) AS {fitted}_factor")
+        return factors.hint("shuffle_hash").join(matrix, fixed).groupBy(fitted).agg(factor)
 
     cells, measured = materialize_measured(cells)
     columns = cells.groupBy("destination").agg(F.lit(1.0).alias("destination_factor"))
     with (
         fixed_partitioning(cells.sparkSession, measured["rows"]),
-        _cached_by(cells, "origin") as by_origin,
-        _cached_by(cells, "destination") as by_destination,
+        cached(cells.repartition("origin")) as by_origin,
+        cached(cells.repartition("destination")) as by_destination,
     ):
         for sweep in range(1, sweeps + 1):
             rows = fit(by_destination, columns, "destination", "origin")
@@ -108,12 +135,3 @@ def embed(links: DataFrame, dimensions: int = 32, steps: int = 3, seed: int = 0)
         sent = matrix.join(layers[-1], "node")
     all_steps = reduce(DataFrame.union, layers).withColumn("weight", F.lit(1.0))
     return unit_sum(all_steps, "node").select("node", F.array(*axes).alias("embedding"))
-
-
-@contextmanager
-def _cached_by(frame: DataFrame, key: str) -> Iterator[DataFrame]:
-    cached = frame.repartition(key).persist()
-    try:
-        yield cached
-    finally:
-        cached.unpersist()

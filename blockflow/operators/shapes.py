@@ -7,38 +7,36 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockflow.functions.expressions import add_up
-from blockflow.functions.polygons import all_positions, covers, decode_shape, extent, ring_edges
+from blockflow.functions import polygons
+from blockflow.functions.expressions import or_empty
 from blockflow.functions.sphere import usable_point
 from blockflow.operators.joins import broadcast_if_small
 from blockflow.scratch import materialize_measured
 
 # Shapes measure from a city block to a desert. Each is filed in the finest of these grids whose cells are as large
 # as its largest polygon, so it touches few cells, and a cell holds few shapes.
-_FINEST_CELL_DEGREES = 1 / 128
-_GRID_STEP_BITS = 2
-_GRIDS = 5
+_CELL_DEGREES = (1 / 128, 1 / 32, 1 / 8, 1 / 2, 2.0)
 # A long outline is cut into horizontal bands, and a point is tested against the edges of its own band only.
 _POSITIONS_PER_BAND = 32
-_MAX_BANDS = 128
-_INDEX_ROW_BYTES = 96
+_MAX_BANDS = 64
+_BAND_OVERLAP_DEGREES = 1e-9
+_CELL_BYTES = 96
 _EDGE_BYTES = 48
 
 
 def decode_boundaries(block_groups: DataFrame) -> DataFrame:
-    """Add ``shape``, null where the GeoJSON in ``geometry`` is unusable, and its ``extent`` and ``n_positions``."""
-    decoded = block_groups.withColumn("shape", decode_shape(F.col("geometry")))
-    positions = F.col("positions")
-    return (
-        decoded.withColumn("positions", all_positions(F.col("shape")))
-        .withColumns({"extent": extent(positions), "n_positions": F.array_size(positions)})
-        .drop("positions")
-    )
+    """Add ``shape``, its polygons' ``extents`` and ``n_positions``; all are null where ``geometry`` is unusable."""
+    decoded = block_groups.withColumn("shape", polygons.decode_shape("geometry"))
+    n_positions = F.array_size(F.flatten(F.flatten("shape")))
+    return decoded.withColumns({"extents": polygons.polygon_extents("shape"), "n_positions": n_positions})
 
 
 @dataclass(frozen=True)
 class ShapeIndex:
-    """Boundaries prepared once for any number of point-in-polygon joins."""
+    """Boundaries prepared once for any number of point-in-polygon joins.
+
+    The light ``cells`` find the few shapes whose extent holds a point, and only then do the heavy ``bands`` come in.
+    """
 
     cells: DataFrame
     bands: DataFrame
@@ -47,19 +45,26 @@ class ShapeIndex:
     @classmethod
     def build(cls, decoded: DataFrame) -> ShapeIndex:
         """Index the result of :func:`decode_boundaries`."""
-        n_bands = F.least(F.ceil(F.col("n_positions") / _POSITIONS_PER_BAND), F.lit(_MAX_BANDS))
-        prepared = decoded.withColumns({"n_bands": n_bands, "extents": _polygon_extents()})
-        prepared = prepared.withColumn("grid", _grid_of_shape())
+        prepared = decoded.withColumns(
+            {
+                "extent": polygons.overall_extent("extents"),
+                "n_bands": F.expr(f"least(ceil(n_positions / {_POSITIONS_PER_BAND}), {_MAX_BANDS})"),
+                "cell_side": _fitting_cell_side(),
+                "edges": polygons.shape_edges("shape"),
+            }
+        ).withColumn("band_height", F.expr(f"(extent.max_lat - extent.min_lat + {_BAND_OVERLAP_DEGREES}) / n_bands"))
+        # An edge is copied into each band that it spans, and at most two that it only reaches into.
+        edge_copies = "aggregate(flatten(flatten(edges)), 0D, (n, edge) -> n + 2 + (edge.y2 - edge.y1) / band_height)"
         stored, measured = materialize_measured(
-            prepared.select("geoid", "shape", "extent", "n_bands", "n_positions", _cells_of_shape().alias("cells")),
-            unusable=F.count_if(F.col("shape").isNull()),
-            cells=F.sum(F.array_size("cells")),
-            edges=F.sum(F.col("n_positions") * F.col("n_bands")),
+            prepared.select("geoid", "extent", "n_bands", "band_height", "edges", _cells_of_shape().alias("cells")),
+            unusable=F.expr("count_if(edges IS NULL)"),
+            cells=F.expr("coalesce(sum(array_size(cells)), 0)"),
+            edges=F.expr(f"coalesce(sum({edge_copies}), 0)"),
         )
-        cells = stored.select(F.explode("cells").alias("cell"), "geoid", "extent", "n_bands")
+        cells = stored.select(F.explode("cells").alias("cell"), "geoid", "extent.*", "band_height")
         return cls(
-            broadcast_if_small(cells, (measured["cells"] or 0) * _INDEX_ROW_BYTES),
-            broadcast_if_small(_bands(stored), (measured["edges"] or 0) * _EDGE_BYTES),
+            broadcast_if_small(cells, measured["cells"] * _CELL_BYTES),
+            broadcast_if_small(_bands(stored), measured["edges"] * _EDGE_BYTES),
             measured["unusable"],
         )
 
@@ -69,18 +74,16 @@ class ShapeIndex:
         The test is planar and includes the boundary, so a point on a shared border is in both block groups. A
         point meets each shape in one cell at most, so repeated rows stay apart and nothing needs deduplicating.
         """
-        x, y = F.col("longitude"), F.col("latitude")
-        grids = [F.lit(grid) for grid in range(_GRIDS)]
-        own_cells = F.array(*[_cell(grid, _cell_index(x, grid), _cell_index(y, grid)) for grid in grids])
-        box = F.col("extent")
+        sides = [f"{side}D" for side in _CELL_DEGREES]
+        own_cells = ", ".join(_cell(side, f"floor(longitude / {side})", f"floor(latitude / {side})") for side in sides)
         return (
-            points.where(usable_point(x, y))
-            .withColumn("cell", F.explode(own_cells))
+            points.where(usable_point())
+            .withColumn("cell", F.expr(f"explode(array({own_cells}))"))
             .join(self.cells, "cell")
-            .where(x.between(box["min_lon"], box["max_lon"]) & y.between(box["min_lat"], box["max_lat"]))
-            .withColumn("band", _band(y))
+            .where("longitude >= min_lon AND longitude <= max_lon AND latitude >= min_lat AND latitude <= max_lat")
+            .withColumn("band", F.expr("floor((latitude - min_lat) / band_height)"))
             .join(self.bands, ["geoid", "band"])
-            .where(covers(F.col("edges"), x, y))
+            .where(polygons.covers("edges", "longitude", "latitude"))
             .select(*points.columns, "geoid")
         )
 
@@ -90,77 +93,54 @@ def touching(decoded: DataFrame) -> DataFrame:
 
     Shapes meet on the exact position, so the join makes no pair that is not in the result.
     """
-    ring, at = F.col("ring"), F.col("at")
-    n_corners = F.size(ring) - 1
-
-    def corner(index: Column) -> Column:
-        return F.struct(ring[index][0].alias("x"), ring[index][1].alias("y"))
-
+    here, before, after = (
+        f"struct(ring[{index}][0] AS x, ring[{index}][1] AS y)" for index in ("i", "i - 1", "i % (size(ring) - 1) + 1")
+    )
     corners = (
-        decoded.select("geoid", F.explode(F.flatten("shape")).alias("ring"))
-        .withColumn("at", F.explode(F.sequence(F.lit(0), n_corners - 1)))
-        .select("geoid", corner(at).alias("here"), F.array(corner(at + 1), corner(F.pmod(at - 1, n_corners))).alias("ends"))
-        .select("geoid", "here.*", F.array_remove("ends", F.col("here")).alias("ends"))
+        decoded.select("geoid", F.explode(or_empty(F.flatten("shape"))).alias("ring"))
+        .withColumn("i", F.expr("explode(sequence(1, size(ring) - 1))"))
+        .selectExpr("geoid", "ring[i][0] AS x", "ring[i][1] AS y", f"array_remove(array({before}, {after}), {here}) AS ends")
     )
     return (
         corners.hint("merge")
         .join(corners.toDF("neighbour", "x", "y", "neighbour_ends"), ["x", "y"])
-        .where(F.col("geoid") != F.col("neighbour"))
+        .where("geoid != neighbour")
         .groupBy("geoid", "neighbour")
         .agg(F.bool_or(F.arrays_overlap("ends", "neighbour_ends")).alias("shares_edge"))
     )
 
 
-def _polygon_extents() -> Column:
-    several = F.transform("shape", lambda rings: extent(F.flatten(rings)))
-    return F.when(F.size("shape") == 1, F.array("extent")).otherwise(several)
-
-
-def _grid_of_shape() -> Column:
-    def grid(box: Column) -> Column:
-        side = F.greatest(box["max_lon"] - box["min_lon"], box["max_lat"] - box["min_lat"], F.lit(_FINEST_CELL_DEGREES))
-        return F.least(F.ceil(F.log2(side / _FINEST_CELL_DEGREES) / _GRID_STEP_BITS), F.lit(_GRIDS - 1)).cast("int")
-
-    return F.array_max(F.transform("extents", grid))
+def _fitting_cell_side() -> Column:
+    largest = "array_max(transform(extents, box -> greatest(box.max_lon - box.min_lon, box.max_lat - box.min_lat)))"
+    choices = " ".join(f"WHEN {largest} <= {side}D THEN {side}D" for side in _CELL_DEGREES[:-1])
+    return F.expr(f"CASE {choices} ELSE {_CELL_DEGREES[-1]}D END")
 
 
 def _cells_of_shape() -> Column:
     """The cells that the shape's polygons touch. Taken one by one, those across the 180th meridian stay small."""
-    grid = F.col("grid")
-
-    def indexes(low: Column, high: Column, limit: float) -> Column:
-        return F.sequence(*[_cell_index(F.greatest(F.least(end, F.lit(limit)), F.lit(-limit)), grid) for end in (low, high)])
-
-    def cells(box: Column) -> Column:
-        columns, rows = indexes(box["min_lon"], box["max_lon"], 180.0), indexes(box["min_lat"], box["max_lat"], 90.0)
-        return F.flatten(F.transform(columns, lambda column: F.transform(rows, lambda row: _cell(grid, column, row))))
-
-    return F.array_distinct(F.flatten(F.transform("extents", cells)))
 
+    def span(axis: str, limit: int) -> str:
+        on_globe = [f"greatest(least(box.{end}_{axis}, {limit}), -{limit})" for end in ("min", "max")]
+        return "sequence(floor({} / cell_side), floor({} / cell_side))".format(*on_globe)
 
-def _cell_index(degrees: Column, grid: Column) -> Column:
-    return F.call_function("shiftright", F.floor((degrees + 180) / _FINEST_CELL_DEGREES), grid * _GRID_STEP_BITS)
+    cells = f"transform({span('lon', 180)}, i -> transform({span('lat', 90)}, j -> {_cell('cell_side', 'i', 'j')}))"
+    return F.expr(f"array_distinct(flatten(flatten(transform(extents, box -> {cells}))))")
 
 
-def _cell(grid: Column, column: Column, row: Column) -> Column:
-    return add_up([grid * (1 << 40), column * (1 << 20), row])
-
-
-def _band(latitude: Column) -> Column:
-    south, north, n_bands = F.col("extent.min_lat"), F.col("extent.max_lat"), F.col("n_bands")
-    return F.least(F.floor(F.try_divide(latitude - south, north - south) * n_bands), n_bands - 1)
+def _cell(side: str, column: str, row: str) -> str:
+    """One number for a grid and a cell in it."""
+    return f"shiftleft(bigint({side} / {_CELL_DEGREES[0]}D), 40) + shiftleft({column}, 20) + {row}"
 
 
 def _bands(shapes: DataFrame) -> DataFrame:
     """One row per shape and band, with the edges that reach into it."""
-
-    def in_band(edge: Column) -> Column:
-        return F.col("band").between(_band(F.least(edge["y1"], edge["y2"])), _band(F.greatest(edge["y1"], edge["y2"])))
-
-    sliced = F.transform("edges", lambda rings: F.transform(rings, lambda ring: F.filter(ring, in_band)))
+    limits = {
+        "south": F.expr(f"extent.min_lat + band * band_height - {_BAND_OVERLAP_DEGREES}"),
+        "north": F.expr(f"extent.min_lat + (band + 1) * band_height + {_BAND_OVERLAP_DEGREES}"),
+    }
     return (
-        shapes.dropna(subset="shape")
-        .withColumn("edges", F.transform("shape", lambda rings: F.transform(rings, ring_edges)))
-        .withColumn("band", F.explode(F.sequence(F.lit(0), F.col("n_bands") - 1)))
-        .select("geoid", "band", F.when(F.col("n_bands") == 1, F.col("edges")).otherwise(sliced).alias("edges"))
+        shapes.where("edges IS NOT NULL")
+        .withColumn("band", F.expr("explode(sequence(0, n_bands - 1))"))
+        .withColumns(limits)
+        .select("geoid", "band", polygons.edges_between("edges", "south", "north").alias("edges"))
     )

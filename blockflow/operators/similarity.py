@@ -9,8 +9,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blockflow.operators.ordered import even_limits, range_bucket
-from blockflow.scratch import materialize, materialize_measured
+from blockflow.operators.ordered import materialize_in_ranges, range_bucket
+from blockflow.scratch import materialize
 
 ENTRIES_PER_BLOCK = 2_000_000
 _MIN_BLOCKS = 4
@@ -46,9 +46,8 @@ def most_similar(links: DataFrame, k: int, entries_per_block: int = ENTRIES_PER_
             found["similarity"].append(cosines[best])
         return pa.table({name: np.concatenate(parts) for name, parts in found.items()})
 
-    links, measured = materialize_measured(links)
-    n_blocks = max(_MIN_BLOCKS, math.ceil(measured["rows"] / entries_per_block))
-    block = range_bucket("destination", links.agg(even_limits("destination", n_blocks)).first()[0] or [])
+    links, limits = materialize_in_ranges(links, "destination", entries_per_block, _MIN_BLOCKS)
+    block, n_blocks = range_bucket("destination", limits), len(limits) + 1
     lengths = links.groupBy("destination").agg(F.sqrt(F.sum(F.pow("visitors", 2))).alias("length"))
     value = (F.col("visitors") / F.col("length")).alias("value")
     entries = materialize(links.join(lengths, "destination").select("origin", "destination", value, block.alias("own")))

@@ -24,15 +24,15 @@ _MIN_CUBE_KM = 0.01
 def to_sites(places: DataFrame, *also_by: str) -> DataFrame:
     """One row per position: ``site`` (its smallest ``place_id``), ``n_places`` and ``position``."""
     sites = places.groupBy(*also_by, "longitude", "latitude").agg(F.min("place_id").alias("site"), F.count("*").alias("n_places"))
-    return sites.withColumn("position", to_position(F.col("longitude"), F.col("latitude")))
+    return sites.withColumn("position", to_position())
 
 
 def tile_at(level: int) -> Column:
     """The number of a site's tile."""
     if level >= SITE_LEVEL:
         return F.col("site")
-    column, row = (F.floor((F.col(name) + 180) / (360 / 4**level)) for name in ("longitude", "latitude"))
-    return column * (1 << 31) + row if level else F.lit(0).cast("long")
+    column, row = (f"floor(({name} + 180) / {360 / 4**level}D)" for name in ("longitude", "latitude"))
+    return F.expr(f"shiftleft({column}, 31) + {row}" if level else "0L")
 
 
 def tile_diameter_km(level: int) -> float:
@@ -47,16 +47,15 @@ def level_within(diameter_km: float) -> int:
 
 def outline() -> list[Column]:
     """Aggregates over a tile's sites: their ``box``, the position of one as ``sample``, and ``n_places``."""
-    position = F.col("position")
-    sample = F.struct(*[F.min_by(position[axis], "site").alias(axis) for axis in AXES])
-    return [bounding_box(position).alias("box"), sample.alias("sample"), F.sum("n_places").alias("n_places")]
+    sample = F.struct(*[F.expr(f"min_by(position.{axis}, site) AS {axis}") for axis in AXES])
+    return [bounding_box("position").alias("box"), sample.alias("sample"), F.sum("n_places").alias("n_places")]
 
 
-def cube_at(position: Column, side_km: float) -> Column:
+def cube_at(position: str, side_km: float) -> Column:
     """The number of the cube that holds a position, in a grid of cubes through the whole globe."""
     if side_km < _MIN_CUBE_KM:
         raise ValueError(f"Cubes must be at least {_MIN_CUBE_KM} km wide")
-    return _cube_number([F.floor(position[axis] / side_km) for axis in AXES])
+    return _cube_number(*[f"floor({position}.{axis} / {side_km}D)" for axis in AXES])
 
 
 def with_cubes_near(frame: DataFrame, position: str, reach_km: float) -> DataFrame:
@@ -64,14 +63,14 @@ def with_cubes_near(frame: DataFrame, position: str, reach_km: float) -> DataFra
     side_km = _search_cube_km(reach_km)
     indexes = [f"cube_{axis}" for axis in AXES]
     for axis, index in zip(AXES, indexes):
-        ends = [F.floor((F.col(position)[axis] + offset) / side_km) for offset in (-reach_km, reach_km)]
-        frame = frame.withColumn(index, F.explode(F.sequence(*ends)))
-    return frame.withColumn("cube", _cube_number([F.col(index) for index in indexes])).drop(*indexes)
+        first, last = (f"floor(({position}.{axis} {sign} {reach_km}D) / {side_km}D)" for sign in "-+")
+        frame = frame.withColumn(index, F.expr(f"explode(sequence({first}, {last}))"))
+    return frame.withColumn("cube", _cube_number(*indexes)).drop(*indexes)
 
 
 def with_own_cube(frame: DataFrame, position: str, reach_km: float) -> DataFrame:
     """Add ``cube``. Joined on it with :func:`with_cubes_near`, each pair in reach meets exactly once."""
-    return frame.withColumn("cube", cube_at(F.col(position), _search_cube_km(reach_km)))
+    return frame.withColumn("cube", cube_at(position, _search_cube_km(reach_km)))
 
 
 def suffixed(frame: DataFrame, side: str, except_for: Sequence[str] = ()) -> DataFrame:
@@ -90,7 +89,7 @@ def split_pairs(pairs: DataFrame, sites: DataFrame, parent: Column, level: int,
         pairs.select("unit_a", "unit_b", F.col("tile_a").alias("parent_a"), F.col("tile_b").alias("parent_b"))
         .join(suffixed(parts, "a"), ["unit_a", "parent_a"])
         .join(suffixed(parts, "b"), ["unit_b", "parent_b"])
-        .where(shortest_chord(F.col("box_a"), F.col("box_b")) <= max_chord)
+        .where(shortest_chord("box_a", "box_b") <= max_chord)
     )
 
 
@@ -98,6 +97,5 @@ def _search_cube_km(reach_km: float) -> float:
     return max(2 * reach_km, _MIN_CUBE_KM)
 
 
-def _cube_number(indexes: Sequence[Column]) -> Column:
-    x, y, z = indexes
-    return (x * (1 << 21) + y) * (1 << 21) + z
+def _cube_number(x: str, y: str, z: str) -> Column:
+    return F.expr(f"shiftleft({x}, 42) + shiftleft({y}, 21) + {z}")

@@ -84,7 +84,7 @@ class Dataset:
 
     def centres(self) -> DataFrame:
         """Each block group's ``geoid`` and the ``position`` of its internal point."""
-        position = to_position(F.col("intptlon"), F.col("intptlat")).alias("position")
+        position = to_position("intptlon", "intptlat").alias("position")
         return self.table("block_groups").select(F.col("geoid").cast("long"), position)
 
     def with_distance(self, some_flows: DataFrame, keep_unknown: bool = False) -> DataFrame:
@@ -94,9 +94,9 @@ class Dataset:
         how = "left" if keep_unknown else "inner"
         return (
             some_flows.join(centres.toDF("origin", "start"), "origin", how)
-            .join(centres.toDF("destination", "end"), "destination", how)
-            .withColumn("km", arc_km(chord(F.col("start"), F.col("end"))))
-            .drop("start", "end")
+            .join(centres.toDF("destination", "finish"), "destination", how)
+            .withColumn("km", arc_km(chord("start", "finish")))
+            .drop("start", "finish")
         )
 
     def boundaries(self) -> DataFrame:
@@ -111,6 +111,10 @@ class Dataset:
         """The boundaries, indexed for point-in-polygon joins."""
         return ShapeIndex.build(self.boundaries())
 
+    def all_place_lines(self) -> DataFrame:
+        """The place archive, spread out for point-in-polygon tests."""
+        return read_table_spread(self.spark, self.data_dir, "places", "source_file", "row_seq")
+
     def place_lines(self) -> DataFrame:
         """The lines of the place files, with their ``month``."""
         return feed_lines(self.table("places"), PLACES)
@@ -123,14 +127,14 @@ class Dataset:
         """The current places that have a ``category`` and a usable ``longitude`` and ``latitude``."""
         places = self.current_places("naics_code", "longitude", "latitude")
         places = places.withColumn("category", PUBLISHED.category(F.col("naics_code"))).drop("naics_code")
-        return places.where(F.col("category").isNotNull() & usable_point(F.col("longitude"), F.col("latitude")))
+        return places.where(F.col("category").isNotNull() & usable_point())
 
     def place_counts(self) -> DataFrame:
         """Place lines per block group, one column per category; ``geoid`` is text."""
-        return count_places(locate_places(self.table("places"), self.shape_index()))
+        return count_places(locate_places(self.all_place_lines(), self.shape_index()))
 
     def supply(self) -> DataFrame:
         """The same counts as ``n_places`` per ``destination`` and ``category`` that has any."""
-        located = locate_places(self.table("places"), self.shape_index())
+        located = locate_places(self.all_place_lines(), self.shape_index())
         destination = F.col("geoid").cast("long").alias("destination")
         return located.groupBy(destination, "category").agg(F.count("*").alias("n_places"))

@@ -12,19 +12,28 @@ from pyspark.sql import functions as F
 
 from blockflow.functions.months import Period
 from blockflow.functions.sphere import EARTH_RADIUS_KM
-from blockflow.operators.metros import with_metro
+from blockflow.operators.flows import links
+from blockflow.operators.metros import with_metro, within_one_metro
 from blockflow.plans.dataset import STUDY_MONTHS, Dataset
-from blockflow.scratch import materialize_measured
-from blockflow.session import partitions_for
+from blockflow.scratch import cached, materialize, materialize_measured
+from blockflow.session import partitions_for, run_together
 
 _ORIGINS_PER_PACK = 128
 _PAIRS_PER_TASK = 2_000_000
 _FIRST_GUESS = (1.0, -1.0)
-_STEP_TOLERANCE = 1e-7
+# Newton's method squares the error, so far less than this is left after such a step.
+_LAST_STEP = 1e-6
+_ROUNDING_PER_VISITOR = 1e-10
 _MAX_PASSES = 200
-# The log likelihood, its two slopes and the three entries of its negated curvature, and the visitors behind them.
-_SUMS = ("value", "by_supply", "by_distance", "supply_supply", "supply_distance", "distance_distance", "visitors")
-_RESULT = "category string, visitors bigint, supply_coef double, distance_coef double, mean_log_likelihood double"
+_RESULT = pa.schema(
+    {
+        "category": pa.string(),
+        "visitors": pa.int64(),
+        "supply_coef": pa.float64(),
+        "distance_coef": pa.float64(),
+        "mean_log_likelihood": pa.float64(),
+    }
+)
 
 
 def destination_choice_model(spark: SparkSession, data_dir: str, period: Period = STUDY_MONTHS) -> DataFrame:
@@ -34,9 +43,14 @@ def destination_choice_model(spark: SparkSession, data_dir: str, period: Period
     proportional to ``A ** supply_coef * (1 + D) ** distance_coef``.
     """
     data = Dataset(spark, data_dir)
-    supply = with_metro(data.supply(), data.metro_lookup(), "destination").dropna(subset="msa")
-    options, _ = materialize_measured(supply.join(data.centres().toDF("destination", "position"), "destination"))
-    chosen = data.metro_flow_parts(period).join(options.drop("msa", "position"), ["destination", "category"])
+    flows, supply, lookup = run_together(
+        spark,
+        lambda: materialize(links(data.flow_parts(period), "category")),
+        lambda: materialize(data.supply()),
+        lambda: materialize(data.metro_lookup()),
+    )
+    options = with_metro(supply, lookup, "destination").join(data.centres().toDF("destination", "position"), "destination")
+    chosen = within_one_metro(flows, lookup).join(supply, ["destination", "category"])
     visitors = F.col("visitors")
     choosers = (
         data.with_distance(chosen)
@@ -53,20 +67,19 @@ def destination_choice_model(spark: SparkSession, data_dir: str, period: Period
 def fit_choices(choosers: DataFrame, options: DataFrame) -> DataFrame:
     """Maximise each category's log likelihood, less half its squared coefficients, by Newton's method.
 
-    One job per pass evaluates all categories and returns seven sums for each.
+    One job per pass evaluates all categories and each task returns seven sums for each.
     """
     packs, categories = _packs(choosers, options)
-    searches = {category: _Search(np.array(_FIRST_GUESS)) for category in categories}
-    results = []
-    for _ in range(_MAX_PASSES):
-        if not searches:
-            return packs.sparkSession.createDataFrame(results, _RESULT)
-        for sums in _likelihood_sums(packs, {category: search.trial for category, search in searches.items()}).collect():
-            search = searches[sums.category]
-            if search.advance(sums):
-                results.append((sums.category, round(sums.visitors), *search.trial.tolist(), search.likelihood / sums.visitors))
-                del searches[sums.category]
-    raise RuntimeError(f"The choice model did not converge for {sorted(searches)}")
+    searches = {category: _Search(np.array(_FIRST_GUESS)) for category in sorted(categories)}
+    with cached(packs):
+        while trials := {category: search.trial for category, search in searches.items() if not search.converged}:
+            for category, sums in _likelihood_sums(packs, trials).items():
+                searches[category].advance(sums)
+    rows = [
+        dict(zip(_RESULT.names, (category, search.visitors, *search.trial, search.likelihood / search.visitors)))
+        for category, search in searches.items()
+    ]
+    return packs.sparkSession.createDataFrame(pa.Table.from_pylist(rows, _RESULT))
 
 
 @dataclass
@@ -77,19 +90,24 @@ class _Search:
     accepted: np.ndarray | None = None
     objective: float = -np.inf
     likelihood: float = np.nan
-
-    def advance(self, sums) -> bool:
-        """Take in the sums at ``trial`` and move it on. True once it is the maximum."""
-        objective = sums.value - self.trial @ self.trial / 2
-        if objective < self.objective - 1e-10 * sums.visitors:
+    visitors: int = 0
+    passes: int = 0
+    converged: bool = False
+
+    def advance(self, sums: np.ndarray) -> None:
+        """Take in the :func:`_likelihood_sums` at ``trial``, and move it on."""
+        self.passes += 1
+        if self.passes > _MAX_PASSES:
+            raise RuntimeError("The choice model does not converge")
+        likelihood, slopes, curvature, self.visitors = sums[0], sums[1:3], sums[[[3, 4], [4, 5]]], round(sums[6])
+        objective = likelihood - self.trial @ self.trial / 2
+        if objective < self.objective - _ROUNDING_PER_VISITOR * self.visitors:
             self.trial = (self.trial + self.accepted) / 2
-            return False
-        slopes = np.array([sums.by_supply, sums.by_distance])
-        curvature = np.array([[sums.supply_supply, sums.supply_distance], [sums.supply_distance, sums.distance_distance]])
+            return
         step = np.linalg.solve(curvature + np.eye(2), slopes - self.trial)
-        self.accepted, self.objective, self.likelihood = self.trial, objective, float(sums.value + slopes @ step)
-        self.trial = self.trial + step
-        return bool(np.abs(step).max() < _STEP_TOLERANCE)
+        self.accepted, self.objective, self.trial = self.trial, objective, self.trial + step
+        self.likelihood = likelihood + slopes @ step - step @ curvature @ step / 2
+        self.converged = np.abs(step).max() < _LAST_STEP
 
 
 def _packs(choosers: DataFrame, options: DataFrame) -> tuple[DataFrame, list[str]]:
@@ -114,7 +132,9 @@ def _packs(choosers: DataFrame, options: DataFrame) -> tuple[DataFrame, list[str
     return packs.repartition(n_tasks, *market, "pack"), measured["categories"]
 
 
-def _likelihood_sums(packs: DataFrame, coefficients: dict[str, np.ndarray]) -> DataFrame:
+def _likelihood_sums(packs: DataFrame, coefficients: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
+    """Per category: the log likelihood, its two slopes, the three entries of its negated curvature, and the visitors."""
+
     def pack_sums(origins: np.ndarray, options: np.ndarray, beta: np.ndarray) -> np.ndarray:
         visitors, chosen, supply = origins[:, 3], origins[:, 4:].sum(axis=0), options[:, 3]
         chords = np.sqrt(sum((origins[:, axis, None] - options[:, axis]) ** 2 for axis in range(3)))
@@ -137,13 +157,13 @@ def _likelihood_sums(packs: DataFrame, coefficients: dict[str, np.ndarray]) -> D
         return np.array(expected) @ visitors + [chosen @ beta, *chosen, 0, 0, 0, 0]
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        totals = {category: np.zeros(7) for category in coefficients}
         for batch in batches:
-            sums = [
-                pack_sums(origins.values.to_numpy().reshape(-1, 6), options.values.to_numpy().reshape(-1, 4), coefficients[category])
-                for category, origins, options in zip(batch["category"].to_pylist(), batch["origins"], batch["options"])
-            ]
-            yield pa.record_batch([batch["category"], *np.reshape(sums, (-1, len(_SUMS))).T], ["category", *_SUMS])
-
-    schema = ", ".join(["category string", *[f"{name} double" for name in _SUMS]])
-    per_pack = packs.where(F.col("category").isin(list(coefficients))).mapInArrow(evaluate, schema)
-    return per_pack.groupBy("category").agg(*[F.sum(name).alias(name) for name in _SUMS])
+            for category, origins, options in zip(batch["category"].to_pylist(), batch["origins"], batch["options"]):
+                pack = origins.values.to_numpy().reshape(-1, 6), options.values.to_numpy().reshape(-1, 4)
+                totals[category] += pack_sums(*pack, coefficients[category])
+        yield pa.record_batch({"category": list(totals), "sums": list(totals.values())})
+
+    wanted = packs.where(F.col("category").isin(list(coefficients)))
+    per_task = wanted.mapInArrow(evaluate, "category string, sums array<double>").collect()
+    return {category: np.sum([sums for name, sums in per_task if name == category], axis=0) for category in coefficients}

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockflow.functions.geoid import padded
-from blockflow.functions.polygons import SHAPE_TYPE
+from blockflow.functions.polygons import EXTENT_TYPE, SHAPE_TYPE, overall_extent
 from blockflow.plans.dataset import Dataset
 from blockflow.scratch import scratch_folder
 from blockflow.sources import filesystem
@@ -15,7 +15,7 @@ from blockflow.sources.schemas import ddl
 _STORED = {
     "geoid": "string",
     "shape": SHAPE_TYPE,
-    "extent": "struct<min_lon: double, min_lat: double, max_lon: double, max_lat: double>",
+    "extents": f"array<{EXTENT_TYPE}>",
     "n_positions": "int",
     "rejected_text": "string",
     "status": "string",
@@ -41,7 +41,8 @@ def scan_boundaries(spark: SparkSession, data_dir: str, output: str | None = Non
     output = output or scratch_folder(spark)
     store_boundaries(Dataset(spark, data_dir).boundaries(), output)
     n_polygons = F.array_size("shape")
-    return load_boundaries(spark, output).select(
+    stored = load_boundaries(spark, output).withColumn("extent", overall_extent("extents"))
+    return stored.select(
         "geoid",
         (F.col("status") == "usable").alias("usable"),
         n_polygons.alias("n_polygons"),

@@ -80,13 +80,13 @@ def point_in_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place line with each block group that holds its coordinates, boundary included."""
     data = Dataset(spark, data_dir)
     category = PUBLISHED.category(F.col("naics_code")).alias("category")
-    return data.shape_index().locate(data.table("places")).select("source_file", "row_seq", "geoid", "place_id", category)
+    return data.shape_index().locate(data.all_place_lines()).select("source_file", "row_seq", "geoid", "place_id", category)
 
 
 def place_density(spark: SparkSession, data_dir: str) -> DataFrame:
     """Places per square kilometre in each block group, and how evenly they mix the categories, from 0 to 1."""
     data = Dataset(spark, data_dir)
-    area = planar_area(F.col("shape")) * KM_PER_DEGREE**2 * F.cos(F.radians("intptlat"))
+    area = planar_area("shape") * KM_PER_DEGREE**2 * F.cos(F.radians("intptlat"))
     n_places = place_counts.across_categories()
     terms = [F.when(F.col(name) > 0, F.col(name) * F.log(n_places / F.col(name))).otherwise(0.0) for name in COUNT_COLUMNS]
     return (

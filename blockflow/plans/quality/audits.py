@@ -65,11 +65,11 @@ def place_row_audit(spark: SparkSession, data_dir: str, quarantine: str | None =
     Lines that are lost for their coordinates go to the ``quarantine`` folder.
     """
     data = Dataset(spark, data_dir)
-    places = data.table("places")
+    places = data.all_place_lines()
     hits = locate_places(places, data.shape_index()).groupBy(*_LINE).agg(F.count("*").alias("n_counted"))
     outcome = (
         F.when(PUBLISHED.category(F.col("naics_code")).isNull(), "no_category")
-        .when(~usable_point(F.col("longitude"), F.col("latitude")), "bad_point")
+        .when(~usable_point(), "bad_point")
         .when(F.col("n_counted") == 0, "outside")
         .when(F.col("n_counted") == 1, "single")
         .otherwise("shared")
@@ -150,7 +150,7 @@ def duplicate_places(spark: SparkSession, data_dir: str, radius_km: float = 0.1,
     """Places that seem to be listed under an earlier id too, which inflates the place counts. Matches do not chain."""
     places = Dataset(spark, data_dir).current_places("location_name", "longitude", "latitude")
     named = places.withColumn("name", comparable_name(F.col("location_name"))).where(F.col("name") != "")
-    return earlier_matches(named.where(usable_point(F.col("longitude"), F.col("latitude"))), radius_km, max_edits)
+    return earlier_matches(named.where(usable_point()), radius_km, max_edits)
 
 
 def visitor_anomalies(spark: SparkSession, data_dir: str, factor: float = 3.0, min_months: int = 4) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -36,7 +38,7 @@ def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch table and read that, which cuts its lineage."""
     spark = frame.sparkSession
     folder = scratch_folder(spark)
-    frame.write.mode("append").parquet(folder)
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder, "append")
     return spark.read.schema(frame.schema).parquet(folder)
 
 
@@ -45,3 +47,13 @@ def materialize_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFr
     counters = Counters()
     stored = materialize(counters.attach(frame, rows=F.count("*"), **aggregates))
     return stored, counters.values()
+
+
+@contextmanager
+def cached(frame: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``frame`` in the executors' memory inside the block. A lost part is computed again from its source."""
+    frame.persist()
+    try:
+        yield frame
+    finally:
+        frame.unpersist()

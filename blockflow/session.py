@@ -16,6 +16,10 @@ DEFAULT_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # These let jobs and streams share generated code, which is then compiled once and stays warm.
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 ROWS_PER_TASK = 100_000
 
@@ -51,12 +55,16 @@ def fixed_partitioning(spark: SparkSession, rows: int) -> AbstractContextManager
     """Settings for a long chain of joins against one cached table of ``rows`` rows.
 
     With one partition count throughout, the cached table is never shuffled again and each link of the chain is a
-    single stage. Adaptive execution would replan the whole chain after every one of them.
+    single stage. Adaptive execution would replan the whole chain after every one of them, and numbered class names
+    would have the same code compiled anew for each.
     """
-    return temporary_settings(
-        spark,
-        {"spark.sql.adaptive.enabled": "false", "spark.sql.shuffle.partitions": str(partitions_for(spark, rows))},
-    )
+    settings = {
+        "spark.sql.shuffle.partitions": str(partitions_for(spark, rows)),
+        "spark.sql.adaptive.enabled": "false",
+        "spark.sql.codegen.useIdInClassName": "false",
+        "spark.sql.constraintPropagation.enabled": "false",
+    }
+    return temporary_settings(spark, settings)
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

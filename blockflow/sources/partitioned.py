@@ -22,13 +22,9 @@ _RESERVED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 
 
 def replace_partitions(frame: DataFrame, path: str, columns: list[str], file_format: str = "parquet") -> None:
-    """Write ``frame`` by ``columns``, replacing the partitions for which it has rows.
-
-    Rebalancing gives a small partition one file and splits a large one over many tasks.
-    """
+    """Write ``frame`` by ``columns``, replacing the partitions for which it has rows."""
     options = WRITE_OPTIONS if file_format == "csv" else {}
-    writer = frame.hint("rebalance", *columns).write.options(partitionOverwriteMode="dynamic", **options)
-    writer.save(path, file_format, "overwrite", columns)
+    frame.write.save(path, file_format, "overwrite", columns, partitionOverwriteMode="dynamic", **options)
 
 
 @dataclass(frozen=True)
@@ -63,6 +59,9 @@ class PartitionedTable:
         """Replace the folders for which ``frame`` has rows. Those of ``keys`` without any are left empty."""
         counters = Counters()
         rows = frame.select(*self.schema)
+        if self.key != "month":
+            # Input files are many. This gives a small one a single part, and still splits a large one over tasks.
+            rows = rows.hint("rebalance", self.key)
         if keys:
             rows = counters.attach(rows, written=F.collect_set(self.key))
         replace_partitions(rows, self.path, [self.key], self.file_format)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from itertools import pairwise
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockflow.scratch import materialize_measured
 from blockflow.sources.csv_files import WRITE_OPTIONS
 from blockflow.sources.schemas import Feed
 
@@ -26,16 +27,15 @@ def restore_files(archive: DataFrame, feed: Feed, folder: str) -> None:
 
 
 def in_arrival_order(archive: DataFrame, waves: int = WAVES) -> list[DataFrame]:
-    """Split the archive into waves of whole files, about equally many each, from the earliest to land."""
-    arrivals, measured = materialize_measured(
-        archive.groupBy("source_file").agg(F.min(F.col("landed_at").cast("timestamp").cast("long")).alias("arrived")),
-        ends=F.percentile_approx("arrived", [(wave + 1) / waves for wave in range(waves)]),
-    )
-    limits = [float("-inf"), *sorted(set((measured["ends"] or [])[:-1])), float("inf")]
-    return [
-        archive.join(arrivals.where((F.col("arrived") > start) & (F.col("arrived") <= end)), "source_file", "left_semi")
-        for start, end in zip(limits, limits[1:])
-    ]
+    """Split the archive by ``landed_at`` into waves of about equally many files, never in the middle of one."""
+    spans = F.min("landed_at").cast("string"), F.max("landed_at").cast("string")
+    # One row per file, like the listing of a landing folder.
+    files = archive.groupBy("source_file").agg(*spans).collect()
+    ends = sorted(end for _, _, end in files)
+    wanted = {ends[len(ends) * wave // waves] for wave in range(1, waves) if ends}
+    cuts = [cut for cut in sorted(wanted) if cut < ends[-1] and not any(start <= cut < end for _, start, end in files)]
+    landed_by = ["false", *[f"landed_at <= TIMESTAMP_NTZ '{cut}'" for cut in cuts], "true"]
+    return [archive.where(f"NOT {before} AND {now}") for before, now in pairwise(landed_by)]
 
 
 def out_of_order(archive: DataFrame, waves: int = WAVES) -> list[DataFrame]:

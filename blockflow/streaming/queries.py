@@ -42,7 +42,7 @@ def stream_place_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place counts per block group, kept current as place files land."""
     data = Dataset(spark, data_dir)
     job = partial(jobs.keep_place_counts, index=data.shape_index())
-    return _backfill(spark, in_arrival_order(data.table("places")), PLACES, job)
+    return _backfill(spark, in_arrival_order(data.all_place_lines()), PLACES, job)
 
 
 def stream_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

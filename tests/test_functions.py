@@ -14,7 +14,7 @@ from blockflow.functions.origin_maps import decode_map, strip_inner_braces
 from blockflow.functions.polygons import decode_shape, planar_area
 from blockflow.functions.sphere import arc_km, chord, to_position
 from blockflow.functions.taxonomy import CORRECTED, PUBLISHED, Taxonomy, naics_prefix
-from tests.support import frame, geojson, haversine_km, ring
+from tests.support import frame, geojson, haversine_km, ring, rows_of
 
 
 def evaluate(spark, function, texts):
@@ -140,17 +140,19 @@ def test_unsound_shapes_are_unusable(spark):
         json.dumps({"type": "MultiLineString", "coordinates": [square]}),
     ]
     usable = {geojson([square]): [[square]], geojson([square], [square[::-1]]) + "\n": [[square], [square[::-1]]]}
-    check(spark, decode_shape, {**dict.fromkeys(unusable), **usable})
+    check(spark, lambda _: decode_shape("text"), {**dict.fromkeys(unusable), **usable})
 
 
 def test_area_subtracts_holes_whatever_their_direction(spark):
     shapes = [geojson([ring(0, 0, 4, 4)[::step], ring(1, 1, 2, 2)], [ring(9, 9, 11, 10)]) for step in (1, -1)]
-    check(spark, lambda text: planar_area(decode_shape(text)), dict.fromkeys(shapes, 17.0))
+    decoded = frame(spark, zip(shapes), text="string").withColumn("shape", decode_shape("text"))
+    assert rows_of(decoded, planar_area("shape")) == [(17.0,), (17.0,)]
 
 
 def test_distances_are_great_circles(spark):
     pairs = [(0, 0, 0, 0), (179.99, 52, -179.99, 52), (10, 90, -70, 89), (-87, 33.5, -87.000001, 33.5), (30, 10, -150, -10)]
     ends = frame(spark, pairs, a="double", b="double", c="double", d="double")
-    km = arc_km(chord(to_position(F.col("a"), F.col("b")), to_position(F.col("c"), F.col("d"))))
+    ends = ends.withColumns({"start": to_position("a", "b"), "finish": to_position("c", "d")})
+    km = arc_km(chord("start", "finish"))
     expected = [haversine_km([pair[:2]], [pair[2:]]).item() for pair in pairs]
     assert [row[0] for row in ends.select(km).collect()] == pytest.approx(expected, rel=1e-7, abs=1e-10)

@@ -46,7 +46,7 @@ def search(spark):
     rows = [(place_id, category, *point) for place_id, category, point in zip(ids.tolist(), categories.tolist(), points)]
     places = frame(spark, rows, place_id="bigint", category="string", longitude="double", latitude="double")
     seekers = frame(spark, [(geoid, *centre) for geoid, centre in enumerate(centres)], geoid="bigint", x="double", y="double")
-    seekers = seekers.select("geoid", to_position(F.col("x"), F.col("y")).alias("position"))
+    seekers = seekers.select("geoid", to_position("x", "y").alias("position"))
     km = haversine_km(centres, points)
     truth = {
         (geoid, category): (km[geoid, categories == category], ids[categories == category])
@@ -137,4 +137,4 @@ def test_duplicates(spark, max_edits):
         for i, near in enumerate(haversine_km(points, points) <= 0.1)
     }
     expected = sorted((place_id, min(others), len(others)) for place_id, others in earlier.items() if others)
-    assert rows_of(earlier_matches(places, 0.1, max_edits)) == expected
+    assert rows_of(earlier_matches(places, 0.1, max_edits, places_per_range=50)) == expected
