@@ -2,18 +2,13 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def bind(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)`` with ``value`` evaluated once, even where ``body`` uses it inside an array lambda."""
-    return F.transform(F.array(value), lambda bound: body(bound))[0]
-
-
 def or_empty(array: Column) -> Column:
     """The array, or an empty one for null.
 

@@ -1,8 +1,9 @@
 """Decoding visitor maps such as ``{"040120007011":9,"CA:70010037":4}``.
 
 A map is valid if the whole text is one JSON object, single quotes allowed, whose values are plain integers from 1
-to 2147483647. ``from_json`` is too lenient for that (it accepts null values and trailing text) and spends most of
-its time interning keys. So a pattern checks the text, which is then cut into ``"key":count`` tokens.
+to 2147483647. ``from_json`` is too lenient for that (it accepts null values and trailing text) and several times
+slower. So a pattern checks the text, which is then cut at its quotes into *pieces*. Keys land at the odd positions,
+each followed by its count between two punctuation marks: ``{``, ``040120007011``, ``:9,``, ``CA:70010037``, ``:4}``.
 """
 
 from __future__ import annotations
@@ -10,74 +11,80 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from blockflow.functions.expressions import bind
-
 MAX_COUNT = 2_147_483_647
 # The vendor hides lone visitors and reports every count from 2 up to this one as this one.
 PRIVACY_FLOOR = 4
 
 _SPACE = r"[ \t\r\n]*+"
 _ESCAPE = r"""\\(?:["'\\/bfnrt]|u[0-9a-fA-F]{4})"""
-_KEY = rf"""("(?:[^"\\\x00-\x1f]++|{_ESCAPE})*+"|'(?:[^'\\\x00-\x1f]++|{_ESCAPE})*+')"""
-_ENTRY = rf"{_KEY}{_SPACE}:{_SPACE}([1-9][0-9]{{0,9}}+)"
-_ANY_MAP = rf"\A{_SPACE}\{{{_SPACE}(?:{_ENTRY}{_SPACE}(?:,{_SPACE}{_ENTRY}{_SPACE})*+)?\}}{_SPACE}\z"
+_KEY = rf"""(?:"((?:[^"\\\x00-\x1f]++|{_ESCAPE})*+)"|'((?:[^'\\\x00-\x1f]++|{_ESCAPE})*+)')"""
+_ENTRY = rf"{_KEY}{_SPACE}:{_SPACE}([1-9][0-9]{{0,9}}+){_SPACE}"
+_ANY_MAP = rf"\A{_SPACE}\{{{_SPACE}(?:{_ENTRY}(?:,{_SPACE}{_ENTRY})*+)?\}}{_SPACE}\z"
 
-# Nearly all maps are written like this, and can simply be split at their commas.
+# Nearly all maps are written like this, and can be cut as they are.
 _COMPACT_ENTRY = '"[0-9:A-Z]*+":[1-9][0-9]{0,8}+'
 _COMPACT_MAP = rf"\A\{{{_COMPACT_ENTRY}(?:,{_COMPACT_ENTRY})*+\}}\z"
+# Stands in for the quotes of all other maps, whose keys may hold quotes but no control characters.
+_CUT = "\x01"
 
 
-def map_tokens(text: Column) -> Column:
-    """One token per entry, in written order and with repeats; null if the map is missing or malformed."""
-    counts = F.regexp_extract_all(text, F.lit(_ENTRY), 2).cast("array<bigint>")
+def map_pieces(text: Column) -> Column:
+    """The pieces of a map; null if it is missing or malformed."""
+    counts = F.regexp_extract_all(text, F.lit(_ENTRY), 3).cast("array<bigint>")
     in_range = F.coalesce(F.array_max(counts) <= MAX_COUNT, F.lit(True))
-    tokens = F.regexp_extract_all(F.regexp_replace(text, _ENTRY, "$1:$2"), F.lit(_ENTRY), 0)
-    between_braces = F.substring_index(F.substring_index(text, "}", 1), "{", -1)
-    return F.when(text.rlike(_COMPACT_MAP), F.split(between_braces, ",")).when(text.rlike(_ANY_MAP) & in_range, tokens)
+    tidied = F.regexp_replace(text, f"{_ENTRY}[,}}]{_SPACE}", f"{_CUT}$1$2{_CUT}:$3,")
+    compact = F.when(text.rlike(_COMPACT_MAP), F.split(text, '"'))
+    return compact.when(text.rlike(_ANY_MAP) & in_range, F.split(tidied, _CUT))
+
 
+def entry_count(pieces: str) -> Column:
+    """How many entries the map in the column ``pieces`` has, repeats included."""
+    return F.expr(f"array_size({pieces}) div 2")
 
-def token_key(token: Column) -> Column:
-    """The origin key of a token, without its quotes."""
-    quoted_length = F.length(token) - F.octet_length(F.substring_index(token, ":", -1)) - 1
-    as_json_list = F.concat(F.lit("["), F.substring(token, 1, quoted_length), F.lit("]"))
-    plain = F.substring(token, 2, quoted_length - 2)
-    return F.when(token.contains("\\"), F.get_json_object(as_json_list, "$[0]")).otherwise(plain)
 
+def all_positions(pieces: str) -> Column:
+    """The position of every key in written order; null if there are none."""
+    return F.expr(_all_positions(pieces))
 
-def token_count(token: Column) -> Column:
-    """The visitors of a token."""
-    return F.substring_index(token, ":", -1).cast("long")
 
+def winning_positions(pieces: str) -> Column:
+    """The last position of each distinct key, in the order in which the keys first appear; null if there are none."""
+    plain_keys = rf"filter({pieces}, (piece, at) -> at % 2 = 1 AND NOT contains(piece, '\\'))"
+    all_distinct = f"size(array_distinct({plain_keys})) = size({pieces}) div 2"
+    by_key = f"sort_array(transform({_all_positions(pieces)}, at -> struct({_key(pieces, 'at')} AS key, at AS at)))"
+    firsts, lasts = (f"filter(run, (entry, i) -> NOT entry.key <=> get(run, i {step}).key)" for step in ("- 1", "+ 1"))
+    spans = f"sort_array(zip_with({firsts}, {lasts}, (earliest, latest) -> array(earliest.at, latest.at)))"
+    winners = f"transform(array({by_key}), run -> transform({spans}, span -> span[1]))[0]"
+    return F.expr(f"IF({all_distinct}, {_all_positions(pieces)}, {winners})")
 
-def decode_map(text: Column) -> Column:
-    """The map as ``array<struct<key, visitors>>``; null if it is missing or malformed.
 
-    A repeated key stands where it first appears, with its last count.
-    """
-    entries = F.transform(
-        map_tokens(text), lambda token: F.struct(token_key(token).alias("key"), token_count(token).alias("visitors"))
-    )
-    return bind(entries, _without_repeats)
+def entry_at(pieces: str, position: str) -> dict[str, Column]:
+    """The ``key`` at a position, with any JSON escapes resolved, and its ``visitors``."""
+    return {"key": F.expr(_key(pieces, position)), "visitors": F.expr(_count(pieces, position))}
 
 
-def total_visitors(entries: Column) -> Column:
-    """The sum of a decoded map's counts."""
-    return F.aggregate(entries["visitors"], F.lit(0).cast("long"), lambda total, count: total + count)
+def entries_at(pieces: str, positions: str) -> dict[str, Column]:
+    """The keys at a list of positions as ``origins``, and their visitors as ``counts``."""
+    parts = {"origins": _key(pieces, "at"), "counts": _count(pieces, "at")}
+    return {name: F.expr(f"transform({positions}, at -> {part})") for name, part in parts.items()}
 
 
 def strip_inner_braces(text: Column) -> Column:
     """Remove every brace that is neither the first nor the last character, which fuses comma-joined maps."""
-    return F.regexp_replace(text, r"(?!\A)[{}](?!\z)", "")
+    return F.regexp_replace(text, r"[{}](?<!\A.)(?!\z)", "")
+
+
+def _all_positions(pieces: str) -> str:
+    return f"IF(size({pieces}) > 1, sequence(1, size({pieces}) - 2, 2), NULL)"
 
 
-def _without_repeats(entries: Column) -> Column:
-    numbered = F.transform(entries, lambda entry, at: F.struct(entry["key"].alias("key"), at.alias("at")))
+def _key(pieces: str, position: str) -> str:
+    written = f"{pieces}[{position}]"
+    quotes_escaped = rf"""regexp_replace({written}, r'\G((?:[^"\\]|\\.)*+)"', r'$1\\"')"""
+    resolved = f"""get_json_object(concat('["', {quotes_escaped}, '"]'), '$[0]')"""
+    return rf"IF(contains({written}, '\\'), {resolved}, {written})"
 
-    def first_and_last(by_key: Column) -> Column:
-        firsts = F.filter(by_key, lambda entry, i: ~F.get(by_key, i - 1)["key"].eqNullSafe(entry["key"]))
-        lasts = F.filter(by_key, lambda entry, i: ~F.get(by_key, i + 1)["key"].eqNullSafe(entry["key"]))
-        return F.zip_with(firsts, lasts, lambda first, last: F.array(first["at"], last["at"]))
 
-    spans = F.sort_array(bind(F.sort_array(numbered), first_and_last))
-    all_distinct = F.size(F.array_distinct(entries["key"])) == F.size(entries)
-    return F.when(all_distinct, entries).otherwise(F.transform(spans, lambda span: entries[span[1]]))
+def _count(pieces: str, position: str) -> str:
+    punctuated = f"{pieces}[{position} + 1]"
+    return f"bigint(substring({punctuated}, 2, octet_length({punctuated}) - 2))"

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from blockflow.functions.expressions import add_up, sum_where
 from blockflow.functions.sphere import arc_km, chord, chord_of, longest_chord, point_box, shortest_chord
 from blockflow.operators import tiles
-from blockflow.operators.joins import broadcast_if_small, spread_by
+from blockflow.operators.joins import broadcast_if_small, join_figures, spread_by
 from blockflow.scratch import materialize, materialize_measured
 
 _SITES_PER_PACK = 256
@@ -30,19 +30,19 @@ def count_within(centres: DataFrame, places: DataFrame, radii_km: Mapping[str, f
     n_packs = F.ceil(F.count("*") / _SITES_PER_PACK).alias("n_packs")
     crowded = sites.groupBy("category", "tile").agg(n_packs).where(F.col("n_packs") > 1)
     pack = ["category", "tile", "pack"]
-    dealt = sites.join(crowded, ["category", "tile"], "left").withColumn("pack", F.expr("pmod(xxhash64(site), n_packs)"))
+    dealt = join_figures(sites, crowded, pack[:2], "left").withColumn("pack", F.expr("pmod(xxhash64(site), n_packs)"))
     members = F.expr("collect_list(struct(position AS spot, n_places)) AS members")
     packs = spread_by(dealt, *pack).groupBy(*pack).agg(*tiles.outline(), members)
 
     reach_km = max(radii_km.values()) + tiles.tile_diameter_km(level)
-    seekers = broadcast_if_small(tiles.with_cubes_near(centres, "position", reach_km), centres.count() * _CENTRE_CUBES_BYTES)
+    seekers = tiles.with_cubes_near(centres, "position", reach_km)
     limits = {name: chord_of(radius) for name, radius in radii_km.items()}
     centre, at_least, at_most = point_box("position"), F.col("at_least"), F.col("at_most")
     is_cut = add_up(((at_least <= limit) & (at_most > limit)).cast("int") for limit in limits.values()) > 0
     as_one = F.array(F.struct(F.col("sample").alias("spot"), "n_places"))
     return (
         tiles.with_own_cube(packs, "sample", reach_km)
-        .join(seekers, "cube")
+        .join(broadcast_if_small(seekers, centres.count() * _CENTRE_CUBES_BYTES), "cube")
         .withColumns({"at_least": shortest_chord(centre, "box"), "at_most": longest_chord(centre, "box")})
         .where(at_least <= max(limits.values()))
         .select("geoid", "category", "position", F.inline(F.when(is_cut, F.col("members")).otherwise(as_one)))

@@ -7,7 +7,6 @@ to that size by passes in which Spark makes many good merges at once.
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import partial
 from itertools import count
 from types import SimpleNamespace
 from typing import Any
@@ -19,8 +18,7 @@ from pyspark.sql import functions as F
 
 from blockflow.operators.graphs import relabel
 from blockflow.operators.joins import spread_by
-from blockflow.scratch import materialize
-from blockflow.session import run_together
+from blockflow.scratch import materialize, materialize_all
 
 # Two square matrices of this size take 256 MB.
 MAX_GROUPS_PER_TASK = 4000
@@ -59,17 +57,16 @@ def agglomerate(links: DataFrame, merit: Merit, max_groups_per_task: int = MAX_G
     """
     links = links.selectExpr("graph", "a", "b", "double(weight) AS weight", "double(contact) AS contact")
     ends = links.selectExpr("graph", "explode(array(a, b)) AS node", "weight")
-    members = materialize(ends.groupBy("graph", "node").agg(F.sum("weight").alias("degree"), F.col("node").alias("group")))
-    pairs, open_groups = _with_group_figures(links, members), members
+    nodes = materialize(ends.groupBy("graph", "node").agg(F.sum("weight").alias("degree")))
+    members = nodes.withColumn("group", F.col("node"))
+    pairs, open_groups = _described_pairs(links, members), members
     for seed in count():
         oversized = open_groups.groupBy("graph").count().where(F.col("count") > max_groups_per_task)
         if oversized.isEmpty():
             break
         merges = materialize(_parallel_merges(pairs.join(oversized, "graph", "left_semi"), merit, seed))
-        members, links = run_together(
-            links.sparkSession, partial(materialize, relabel(members, "group", merges)), partial(materialize, _contracted(pairs, merges))
-        )
-        pairs = _with_group_figures(links, members)
+        members, links = materialize_all(relabel(members, "group", merges), _links_after(pairs, merges))
+        pairs = _described_pairs(links, members)
         worthy = pairs.where(merit(_pair_columns()) > 0)
         open_groups = materialize(worthy.selectExpr("graph", "explode(array(a, b)) AS group").distinct())
         for end in "ab":
@@ -83,7 +80,7 @@ def _pair_columns(**replacements: Any) -> SimpleNamespace:
     return SimpleNamespace(**{**{name: F.col(name) for name in _PAIR}, **replacements})
 
 
-def _with_group_figures(links: DataFrame, members: DataFrame) -> DataFrame:
+def _described_pairs(links: DataFrame, members: DataFrame) -> DataFrame:
     groups = members.groupBy("group").agg(F.sum("degree"), F.count("*").cast("double"))
     totals = members.groupBy("graph").agg((F.sum("degree") / 2).alias("total"))
     for end in "ab":
@@ -103,14 +100,17 @@ def _parallel_merges(pairs: DataFrame, merit: Merit, seed: int) -> DataFrame:
     stays = {end: F.xxhash64(end, F.lit(seed)) < 0 for end in "ab"}
     joining = both_ways.groupBy("a").agg(favourite.alias("best")).select("a", "best.*").where(~stays["a"] & stays["b"])
 
-    ahead = Window.partitionBy("b").orderBy(F.desc("merit"), "a").rowsBetween(Window.unboundedPreceding, -1)
-    grown = {f"{name}_b": F.col(f"{name}_b") + F.coalesce(F.sum(f"{name}_a").over(ahead), F.lit(0.0)) for name in ("degree", "size")}
+    queue = Window.partitionBy("b").orderBy(F.desc("merit"), "a")
+    grown = {
+        f"{name}_b": F.col(f"{name}_b") + F.sum(f"{name}_a").over(queue) - F.col(f"{name}_a")
+        for name in ("degree", "size")
+    }
     accepted = joining.withColumn("merit", merit(_pair_columns(**grown))).where("merit > 0")
     smallest = F.least("b", F.min("a").over(Window.partitionBy("b")))
     return accepted.withColumn("into", smallest).select(F.explode(F.array("a", "b")), "into").distinct()
 
 
-def _contracted(links: DataFrame, merges: DataFrame) -> DataFrame:
+def _links_after(links: DataFrame, merges: DataFrame) -> DataFrame:
     between = relabel(relabel(links, "a", merges), "b", merges).where("a != b")
     pair = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
     return between.groupBy("graph", *pair).agg(F.sum("weight").alias("weight"), F.sum("contact").alias("contact"))

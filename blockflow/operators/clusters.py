@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from blockflow.functions.sphere import chord, chord_of, shortest_chord
 from blockflow.operators import tiles
 from blockflow.operators.graphs import connected_components
+from blockflow.operators.joins import with_group_figures
 from blockflow.scratch import materialize, materialize_measured
 from blockflow.session import run_together
 
@@ -24,35 +25,38 @@ def density_clusters(places: DataFrame, radius_km: float, min_places: int) -> Da
     """
     max_chord = chord_of(radius_km)
     places = materialize(places.select("place_id", "longitude", "latitude"))
-    sites = tiles.to_sites(places).withColumn("cell", tiles.cube_at("position", 0.999 * max_chord / math.sqrt(3)))
-    cells = sites.groupBy("cell").agg(F.min("site").alias("first"), (F.sum("n_places") >= min_places).alias("dense"))
-    unit = F.when(F.col("dense"), F.col("first")).otherwise(F.col("site"))
-    sites = materialize(sites.join(cells, "cell").withColumn("unit", unit).drop("cell", "first"))
-
+    sites = materialize(_with_units(tiles.to_sites(places), max_chord, min_places))
     thin_links, dense_links = run_together(
         places.sparkSession, lambda: materialize(_thin_links(sites, max_chord)), lambda: _dense_links(sites, max_chord)
     )
+
     thin_cores = thin_links.groupBy("unit").agg(F.sum("n_places").alias("n")).where(F.col("n") >= min_places)
-    cores = thin_cores.select("unit").unionByName(sites.where(F.col("dense") & (F.col("site") == F.col("unit"))).select("unit"))
+    cores = materialize(thin_cores.select("unit").union(sites.where("dense AND site = unit").select("unit")))
     to_cores = thin_links.join(cores.toDF("other"), "other", "left_semi").select("unit", "other")
-    components = connected_components(to_cores.join(thin_cores, "unit", "left_semi").union(dense_links))
-
-    cluster_id = F.coalesce("component", "unit").alias("cluster_id")
-    core_units = cores.join(components.withColumnRenamed("node", "unit"), "unit", "left").select("unit", cluster_id)
+    among_cores = to_cores.join(cores, "unit", "left_semi").union(dense_links).union(cores.select("unit", "unit"))
+    core_units = connected_components(among_cores).toDF("unit", "cluster_id")
     border_units = (
-        thin_links.join(thin_cores, "unit", "left_anti")
-        .join(core_units.withColumnRenamed("unit", "other"), "other")
+        thin_links.join(cores, "unit", "left_anti")
+        .join(core_units.toDF("other", "cluster_id"), "other")
         .groupBy("unit")
         .agg(F.min("cluster_id").alias("cluster_id"))
     )
-    units = core_units.withColumn("role", F.lit("core")).unionByName(border_units.withColumn("role", F.lit("border")))
+
+    units = core_units.withColumn("role", F.lit("core")).union(border_units.withColumn("role", F.lit("border")))
     clustered = materialize(sites.join(units, "unit").select("longitude", "latitude", "n_places", "role", "cluster_id"))
-    sizes = clustered.groupBy("cluster_id").agg(F.sum("n_places").alias("cluster_size"))
-    return places.join(clustered.join(sizes, "cluster_id"), ["longitude", "latitude"], "left").select(
+    sized = with_group_figures(clustered, ["cluster_id"], cluster_size=F.sum("n_places"))
+    return places.join(sized, ["longitude", "latitude"], "left").select(
         "place_id", F.coalesce("role", F.lit("noise")).alias("role"), "cluster_id", "cluster_size"
     )
 
 
+def _with_units(sites: DataFrame, max_chord: float, min_places: int) -> DataFrame:
+    """Add whether a site's cube is ``dense``, and its ``unit``. A cube's diagonal is just under ``max_chord``."""
+    in_cubes = sites.withColumn("cell", tiles.cube_at("position", 0.999 * max_chord / math.sqrt(3)))
+    counted = with_group_figures(in_cubes, ["cell"], leader=F.min("site"), dense=F.sum("n_places") >= min_places)
+    return counted.withColumn("unit", F.expr("IF(dense, leader, site)")).drop("cell", "leader")
+
+
 def _thin_links(sites: DataFrame, max_chord: float) -> DataFrame:
     """For each ``unit`` outside the dense cubes, how many places of each ``other`` unit, or itself, are in reach."""
     thin = sites.where(~F.col("dense")).select("unit", "position")
@@ -77,12 +81,12 @@ def _dense_links(sites: DataFrame, max_chord: float) -> DataFrame:
         .where((F.col("unit_a") < F.col("unit_b")) & (shortest_chord("box_a", "box_b") <= max_chord))
     )
     ends = ["unit_a", "unit_b"]
-    is_witness = chord("sample_a", "sample_b") <= max_chord
+    # This window holds the open pairs of tiles of two cubes, which geometry bounds and not the number of places.
+    has_witness = F.bool_or(chord("sample_a", "sample_b") <= max_chord).over(Window.partitionBy(*ends))
+    open_tiles = {tile: F.when(~F.col("linked"), F.col(tile)) for tile in ("tile_a", "tile_b")}
     parent, level, found = whole_unit, tiles.level_within(max_chord / 4), []
     while True:
-        # A window holds the open pairs of tiles of two cubes, which geometry bounds and not the number of places.
-        marked = pairs.select(*ends, "tile_a", "tile_b", F.bool_or(is_witness).over(Window.partitionBy(*ends)).alias("linked"))
-        open_tiles = {tile: F.when(~F.col("linked"), F.col(tile)) for tile in ("tile_a", "tile_b")}
+        marked = pairs.select(*ends, "tile_a", "tile_b", has_witness.alias("linked"))
         pairs, measured = materialize_measured(marked.withColumns(open_tiles).distinct(), undecided=F.count("tile_a"))
         found.append(pairs.where("linked").select(*ends))
         if not measured["undecided"]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from blockflow.functions.sphere import chord_of, longest_chord, shortest_chord
 from blockflow.operators import tiles
+from blockflow.operators.joins import join_figures
 from blockflow.operators.ordered import counts_before, materialize_in_ranges
 from blockflow.scratch import materialize, materialize_measured
 from blockflow.session import run_together
@@ -48,8 +49,8 @@ def earlier_matches(
         pairs, undecided = _sort_out(parts, max_chord)
         blocks[depth] = _whole_blocks(pairs, depth)
 
-    own_blocks = F.array(*[_block("unit", depth, tiles.tile_at(depth)) for depth in blocks])
-    members = places.join(sites, ["name", "longitude", "latitude"]).select("place_id", F.explode(own_blocks).alias("block"))
+    own_blocks = F.explode(F.array(*[_block("unit", depth, tiles.tile_at(depth)) for depth in blocks]))
+    members = places.join(sites, ["name", "longitude", "latitude"]).select("place_id", own_blocks.alias("block"))
     shared_units = units.where("n_places > 1").select(_block("unit", level, F.col("tile")))
     matches = reduce(DataFrame.union, blocks.values())
     return _count_earlier(members, matches, shared_units, level, id_limits)
@@ -69,12 +70,12 @@ def _similar_units(units: DataFrame, reach_km: float, max_chord: float, max_edit
         for shift in range(-index, index + 1)
         if abs(shorter_by - shift) <= max_edits - index
     ]
-    shorter = tiles.with_cubes_near(units.withColumn("segment", F.explode(F.array(*own_segments))), "sample", reach_km)
-    longer = tiles.with_own_cube(units, "sample", reach_km).withColumn("segment", F.explode(F.array(*possible_segments)))
+    shorter = units.withColumn("segment", F.explode(F.array(*own_segments)))
+    longer = units.withColumn("segment", F.explode(F.array(*possible_segments)))
     key = ["cube", "segment"]
     return (
-        tiles.suffixed(shorter, "a", key)
-        .join(tiles.suffixed(longer, "b", key).hint("merge"), key)
+        tiles.suffixed(tiles.with_cubes_near(shorter, "sample", reach_km), "a", key)
+        .join(tiles.suffixed(tiles.with_own_cube(longer, "sample", reach_km), "b", key).hint("merge"), key)
         .where(
             F.expr("IF(length(name_a) = length(name_b), unit_a < unit_b, length(name_a) < length(name_b))")
             & (shortest_chord("box_a", "box_b") <= max_chord)
@@ -84,7 +85,7 @@ def _similar_units(units: DataFrame, reach_km: float, max_chord: float, max_edit
 
 
 def _segment(shorter_by: int, index: int, shift: int, max_edits: int) -> Column:
-    """A hash of segment ``index`` of a name that much shorter, as read from ``name`` ``shift`` characters further on."""
+    """A hash of segment ``index`` of a name that much shorter, as read from ``name`` at an offset of ``shift``."""
     length = f"(length(name) - {shorter_by})"
     start, end = (f"({length} * {part} div {max_edits + 1})" for part in (index, index + 1))
     return F.expr(f"xxhash64({length}, {index}, substring(name, {start} + {shift + 1}, {end} - {start}))")
@@ -98,7 +99,8 @@ def _block(unit: str, level: int, tile: Column) -> Column:
 def _sort_out(pairs: DataFrame, max_chord: float) -> tuple[DataFrame, int]:
     """Store the pairs, marked ``whole`` where all their places are in reach, and count the others."""
     whole = (longest_chord("box_a", "box_b") <= max_chord).alias("whole")
-    marked = pairs.select("unit_a", "tile_a", "unit_b", "tile_b", whole, F.expr("n_places_a >= n_places_b AS a_is_larger"))
+    a_is_larger = F.expr("n_places_a >= n_places_b AS a_is_larger")
+    marked = pairs.select("unit_a", "tile_a", "unit_b", "tile_b", whole, a_is_larger)
     stored, measured = materialize_measured(marked.distinct(), undecided=F.expr("count_if(NOT whole)"))
     return stored, measured["undecided"]
 
@@ -117,18 +119,19 @@ def _count_earlier(
 
     Only the smaller side of a pair is copied. The places of a whole unit also match one another.
     """
-    hosts = matches.select("host").union(shared_units).distinct().selectExpr("host", "host AS block", "true AS resident")
-    seats = hosts.union(matches.selectExpr("host", "guest", "false"))
+    hosts = matches.select("host").union(shared_units).distinct()
+    guests = matches.selectExpr("host", "guest AS block", "false AS resident")
+    seats = hosts.selectExpr("host", "host AS block", "true AS resident").union(guests)
     lined_up = materialize(members.join(seats, "block").drop("block"))
 
     resident = F.col("resident")
     partners = {"of_guests": resident, "of_residents": ~resident | (F.col("host.level") == unit_level)}
     smallest = [F.min(F.when(side, F.col("place_id"))).alias(f"first_{name}") for name, side in partners.items()]
+    counted = counts_before(lined_up, ["host"], "place_id", id_limits, partners)
     return (
-        counts_before(lined_up, ["host"], "place_id", id_limits, partners)
+        join_figures(counted, lined_up.groupBy("host").agg(*smallest), ["host"])
         .withColumn("n_earlier", F.expr("IF(resident, of_residents, of_guests)"))
         .where("n_earlier > 0")
-        .join(lined_up.groupBy("host").agg(*smallest), "host")
         .groupBy("place_id")
         .agg(
             F.expr("min(IF(resident, first_of_residents, first_of_guests)) AS duplicate_of"),

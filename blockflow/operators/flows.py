@@ -12,11 +12,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockflow.counters import Counters
-from blockflow.functions.expressions import or_empty
-from blockflow.functions.geoid import flow_id, if_geoid, is_foreign, is_geoid, padded, parse_geoid
+from blockflow.functions.geoid import flow_id, if_geoid, is_foreign, is_geoid, padded
 from blockflow.functions.missing import is_missing
-from blockflow.functions.origin_maps import decode_map, map_tokens, token_count, token_key
 from blockflow.functions.taxonomy import PUBLISHED, Taxonomy
+from blockflow.operators.maps import all_entries, distinct_entries, with_pieces
 from blockflow.operators.records import classified
 
 HOME = "visitor_home_cbgs"
@@ -35,11 +34,11 @@ def parse_lines(
     strict: bool = False,
     counters: Counters | None = None,
 ) -> DataFrame:
-    """The lines that have a ``category`` and a ``destination``, with the ``tokens`` of the map column ``origins``.
+    """The lines that have a ``category`` and a ``destination``, with the ``pieces`` of the map column ``origins``.
 
     Lines with a malformed id or map are tallied in ``counters``, and fail the job if ``strict``.
     """
-    parsed = classified(lines, taxonomy).withColumn("tokens", map_tokens(F.col(origins)))
+    parsed = with_pieces(classified(lines, taxonomy), origins)
     if counters or strict:
         parsed = _inspect_lines(parsed, origins, strict, counters)
     return parsed.where(F.col("category").isNotNull() & F.col("destination").isNotNull())
@@ -53,17 +52,8 @@ def map_entries(
     strict: bool = False,
     counters: Counters | None = None,
 ) -> DataFrame:
-    """One row per entry of the valid maps of :func:`parse_lines`.
-
-    Adds ``key`` (the origin as written), ``visitors`` and ``at``, the entry's place in its map.
-    """
-    token = F.col("token")
-    return (
-        parse_lines(lines, origins, taxonomy, strict=strict, counters=counters)
-        .select("*", F.posexplode(or_empty(F.col("tokens"))).alias("at", "token"))
-        .withColumns({"key": token_key(token), "visitors": token_count(token)})
-        .drop("tokens", "token")
-    )
+    """One row per entry of the valid maps of :func:`parse_lines`, with its ``key`` as written and ``visitors``."""
+    return all_entries(parse_lines(lines, origins, taxonomy, strict=strict, counters=counters))
 
 
 def is_incomplete(origins: str = HOME) -> Column:
@@ -113,7 +103,7 @@ def links(parts: DataFrame, *also_by: str) -> DataFrame:
 
 def record_origins(records: DataFrame) -> DataFrame:
     """Unnest each record's own home map into ``origin`` and ``visitors``. A repeated key counts once, as its last."""
-    return domestic(records.select("*", F.inline(decode_map(F.col(HOME)))))
+    return domestic(distinct_entries(with_pieces(records, HOME)))
 
 
 def published(flows: DataFrame, origins: str = HOME) -> DataFrame:
@@ -132,7 +122,7 @@ def published(flows: DataFrame, origins: str = HOME) -> DataFrame:
 def _inspect_lines(parsed: DataFrame, origins: str, strict: bool, counters: Counters | None) -> DataFrame:
     relevant = ~is_incomplete(origins) & F.col("category").isNotNull()
     bad_destination = relevant & F.col("destination").isNull()
-    bad_map = relevant & F.col("destination").isNotNull() & F.col("tokens").isNull()
+    bad_map = relevant & F.col("destination").isNotNull() & F.col("pieces").isNull()
     if strict:
         problem = F.format_string("Malformed id or map in %s, line %s", "source_file", "row_seq")
         checked = F.when(bad_destination | bad_map, F.raise_error(problem)).otherwise(F.col("destination"))

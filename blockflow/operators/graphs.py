@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blockflow.operators.joins import join_figures, spread_by
 from blockflow.operators.ordered import materialize_in_ranges, range_bucket
 from blockflow.scratch import materialize, materialize_measured
 from blockflow.session import run_together
@@ -24,12 +25,12 @@ LINKS_PER_TASK = 100_000
 def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each ``node`` of the undirected ``links`` (two columns), with the smallest node of its ``component``.
 
-    Each task contracts its share of the links. Nodes that several tasks saw tie those tasks' roots together, and
+    Each task reduces its share of the links to roots. Nodes that several tasks saw tie their roots together, and
     the ties form the next, smaller graph. Links are shared out in a fresh random order of their ends, so even a
     long chain shrinks by a constant factor per pass.
     """
 
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         chunks = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
         if not chunks:
             return
@@ -48,7 +49,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         n_tasks = max(1, math.ceil(measured["rows"] / links_per_task))
         ranks = F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed))
         shares = links.repartitionByRange(n_tasks, F.least(*ranks), F.greatest(*ranks))
-        roots = materialize(shares.mapInArrow(contract, "node long, root long"))
+        roots = materialize(shares.mapInArrow(find_roots, "node long, root long"))
         if n_tasks == 1:
             return roots.toDF("node", "component") if labels is None else relabel(labels, "component", roots)
         step = roots.groupBy("node").agg(F.min("root").alias("component"))
@@ -60,7 +61,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
 
 def relabel(frame: DataFrame, column: str, renames: DataFrame) -> DataFrame:
     """Replace the values of ``column`` that occur in the first column of ``renames`` by those in its second."""
-    joined = frame.join(renames.toDF(column, "new_label"), column, "left")
+    joined = join_figures(frame, renames.toDF(column, "new_label"), [column], "left")
     return joined.withColumn(column, F.coalesce("new_label", column)).select(*frame.columns)
 
 
@@ -69,7 +70,7 @@ def climb_to_roots(forest: DataFrame) -> DataFrame:
     has_parent = F.col("parent").isNotNull()
     state = materialize(forest.withColumns({"root": F.coalesce("parent", "node"), "depth": has_parent.cast("int")}))
     while True:
-        above = state.where(has_parent).select(F.col("node").alias("root"), F.col("root").alias("higher"), F.col("depth").alias("further"))
+        above = state.where(has_parent).selectExpr("node AS root", "root AS higher", "depth AS further")
         climbed = state.join(above, "root", "left").withColumns(
             {"root": F.coalesce("higher", "root"), "depth": F.col("depth") + F.coalesce("further", F.lit(0))}
         )
@@ -109,10 +110,11 @@ def hops_to_sources(links: DataFrame, sources: DataFrame, links_per_task: int =
     )
     links = links.withColumn("range", range_bucket("next", limits))
     while True:
-        found = links.join(labels, "node", "left").groupBy("range").applyInArrow(search, "node long, hops long, source long")
+        ranges = spread_by(links.join(labels, "node", "left"), "range").groupBy("range")
+        found = ranges.applyInArrow(search, "node long, hops long, source long")
         both = labels.withColumn("is_new", F.lit(False)).unionByName(found.withColumn("is_new", F.lit(True)))
-        best = both.groupBy("node").agg(F.min(F.struct("hops", "source", "is_new")).alias("best")).select("node", "best.*")
-        stored, measured = materialize_measured(best, improved=F.count_if("is_new"))
+        best = both.groupBy("node").agg(F.min(F.struct("hops", "source", "is_new")).alias("best"))
+        stored, measured = materialize_measured(best.select("node", "best.*"), improved=F.count_if("is_new"))
         labels = stored.drop("is_new")
         if not measured["improved"]:
             return labels

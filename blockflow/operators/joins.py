@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 128 << 20
@@ -16,6 +18,21 @@ def broadcast_if_small(frame: DataFrame, size_in_bytes: float) -> DataFrame:
     return F.broadcast(frame) if size_in_bytes <= MAX_BROADCAST_BYTES else frame.hint("merge")
 
 
+def join_figures(rows: DataFrame, figures: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows to an aggregate over the same ``keys``, such that a key with very many rows is split over tasks.
+
+    Adaptive execution splits a skewed join only if both sides come straight from a shuffle. An aggregate is already
+    in place and would get none, so its few rows are moved once more.
+    """
+    return rows.join(figures.hint("rebalance"), list(keys), how)
+
+
+def with_group_figures(rows: DataFrame, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+    """Add aggregates over each row's group. Unlike a window, this never gathers a group in one task."""
+    figures = rows.groupBy(*keys).agg(*[aggregate.alias(name) for name, aggregate in aggregates.items()])
+    return join_figures(rows, figures, keys)
+
+
 def spread_by(frame: DataFrame, *columns: str) -> DataFrame:
     """Shuffle into all partitions, which Spark would otherwise merge: for few rows that each cause much work."""
     return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)

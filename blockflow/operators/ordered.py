@@ -26,8 +26,8 @@ def weighted_percentiles(
     Values must not be negative, and weights are whole numbers. Each row also has its group's ``total`` weight and
     weighted ``mean``.
     """
-    distinct = materialize(rows.groupBy(*group, value).agg(F.sum(weight).alias(weight)))
-    bucketed = distinct.withColumn("bucket", F.floor(F.log1p(value) * _BUCKETS_PER_E_FOLD))
+    bucket = F.floor(F.log1p(value) * _BUCKETS_PER_E_FOLD)
+    bucketed = materialize(rows.select(*group, value, weight)).withColumn("bucket", bucket)
     histogram = bucketed.groupBy(*group, "bucket").agg(
         F.sum(weight).alias("inside"), F.sum(F.col(weight) * F.col(value)).alias("moment")
     )
@@ -47,7 +47,9 @@ def weighted_percentiles(
     )
     so_far = below + F.sum(weight).over(Window.partitionBy(*group, "percentile").orderBy(value))
     return (
-        bucketed.join(deciding, [*group, "bucket"])
+        bucketed.join(materialize(deciding), [*group, "bucket"])
+        .groupBy(*group, "percentile", "total", "mean", "below", value)
+        .agg(F.sum(weight).alias(weight))
         .withColumn("reached", so_far * 100 >= target)
         .where("reached")
         .groupBy(*group, "percentile")

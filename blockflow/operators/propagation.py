@@ -27,14 +27,17 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     need no special care. Nodes that nobody visits stay at 1 and take no part in the iteration. ``tolerance`` is the
     relative error that may remain in each score.
     """
-    links = materialize(links.selectExpr("origin AS node", "destination", "IF(origin = destination, 0, visitors) AS weight"))
+    weight = "IF(origin = destination, 0, visitors) AS weight"
+    links = materialize(links.selectExpr("origin AS node", "destination", weight))
     ends = links.selectExpr("stack(2, node, weight, false, destination, 0L, true) AS (node, weight, visited)")
     nodes = materialize(ends.groupBy("node").agg(F.sum("weight").alias("sent"), F.bool_or("visited").alias("visited")))
     moves = links.join(nodes, "node").withColumn("share", damping * F.col("weight") / F.greatest("sent", F.lit(1)))
+
     # A node's link to itself carries the constant part of its equation: 1, and what the unvisited nodes send it.
     constants = moves.groupBy("destination").agg(F.expr("1 + sum(IF(visited, 0, share)) AS constant"))
-    between = moves.where("visited AND weight > 0").selectExpr("node", "destination", "share", "0D AS constant")
-    matrix, measured = materialize_measured(between.union(constants.selectExpr("destination", "destination", "0D", "constant")))
+    to_itself = constants.selectExpr("destination AS node", "destination", "0D AS share", "constant")
+    to_others = moves.where("visited AND weight > 0").selectExpr("node", "destination", "share", "0D AS constant")
+    matrix, measured = materialize_measured(to_others.union(to_itself))
 
     with fixed_partitioning(links.sparkSession, measured["rows"]), cached(matrix.repartition("node")) as by_sender:
         solved = _fixed_point(by_sender, damping, tolerance).select("node", "score")

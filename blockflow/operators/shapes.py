@@ -99,7 +99,8 @@ def touching(decoded: DataFrame) -> DataFrame:
     corners = (
         decoded.select("geoid", F.explode(or_empty(F.flatten("shape"))).alias("ring"))
         .withColumn("i", F.expr("explode(sequence(1, size(ring) - 1))"))
-        .selectExpr("geoid", "ring[i][0] AS x", "ring[i][1] AS y", f"array_remove(array({before}, {after}), {here}) AS ends")
+        .withColumn("here", F.expr(here))
+        .selectExpr("geoid", "here.*", f"array_remove(array({before}, {after}), here) AS ends")
     )
     return (
         corners.hint("merge")

@@ -2,13 +2,12 @@
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blockflow.operators.joins import with_group_figures
 from blockflow.operators.ordered import materialize_in_ranges, range_bucket
 from blockflow.scratch import materialize
 
@@ -48,9 +47,9 @@ def most_similar(links: DataFrame, k: int, entries_per_block: int = ENTRIES_PER_
 
     links, limits = materialize_in_ranges(links, "destination", entries_per_block, _MIN_BLOCKS)
     block, n_blocks = range_bucket("destination", limits), len(limits) + 1
-    lengths = links.groupBy("destination").agg(F.sqrt(F.sum(F.pow("visitors", 2))).alias("length"))
+    links = with_group_figures(links, ["destination"], length=F.sqrt(F.sum(F.pow("visitors", 2))))
     value = (F.col("visitors") / F.col("length")).alias("value")
-    entries = materialize(links.join(lengths, "destination").select("origin", "destination", value, block.alias("own")))
+    entries = materialize(links.select("origin", "destination", value, block.alias("own")))
     sent = entries.join(entries.select("origin", F.col("own").alias("met")).distinct(), "origin")
     seekers = sent.repartition(n_blocks**2, "own", "met").groupBy("own", "met")
     candidates = sent.toDF("shared", "other", "other_value", "right", "left")

@@ -23,8 +23,9 @@ _MIN_CUBE_KM = 0.01
 
 def to_sites(places: DataFrame, *also_by: str) -> DataFrame:
     """One row per position: ``site`` (its smallest ``place_id``), ``n_places`` and ``position``."""
-    sites = places.groupBy(*also_by, "longitude", "latitude").agg(F.min("place_id").alias("site"), F.count("*").alias("n_places"))
-    return sites.withColumn("position", to_position())
+    return places.groupBy(*also_by, "longitude", "latitude").agg(
+        F.min("place_id").alias("site"), F.count("*").alias("n_places"), to_position().alias("position")
+    )
 
 
 def tile_at(level: int) -> Column:

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from blockflow.functions.months import Period
 from blockflow.plans.dataset import Dataset
-from blockflow.scratch import scratch_folder
+from blockflow.scratch import scratch_folder, staging_folder
 from blockflow.sources import filesystem
-from blockflow.sources.csv_files import empty_frame, literal_path
+from blockflow.sources.csv_files import empty_frame
 from blockflow.sources.journal import Journal
 from blockflow.sources.landing import landed_files, read_lines
 from blockflow.sources.partitioned import replace_partitions
@@ -59,7 +59,7 @@ class LoadedTable:
         schema = {"source_file": "string", "row_seq": "bigint", "month": "date", **self.feed.columns}
         if not filesystem.list_folder(self.spark, self.path):
             return empty_frame(self.spark, schema)
-        return self.spark.read.schema(ddl(schema)).parquet(literal_path(self.path)).select(*schema)
+        return self.spark.read.schema(ddl(schema)).parquet(filesystem.literal(self.path)).select(*schema)
 
 
 def ingest_pattern_files(spark: SparkSession, data_dir: str, period: Period = SUBSCRIBED_MONTHS) -> DataFrame:
@@ -73,8 +73,9 @@ def ingest_place_files(spark: SparkSession, data_dir: str, period: Period = SUBS
 
 
 def _load_as_delivered(spark: SparkSession, data_dir: str, feed: Feed, period: Period) -> DataFrame:
-    landing, table = scratch_folder(spark), LoadedTable(spark, scratch_folder(spark), feed)
-    for wave in in_arrival_order(Dataset(spark, data_dir).table(feed.name)):
-        restore_files(wave, feed, landing)
-        table.load_new_files(landing, period)
+    table = LoadedTable(spark, scratch_folder(spark), feed)
+    with staging_folder(spark) as landing:
+        for wave in in_arrival_order(Dataset(spark, data_dir).table(feed.name)):
+            restore_files(wave, feed, landing)
+            table.load_new_files(landing, period)
     return table.read()

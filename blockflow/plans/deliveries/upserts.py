@@ -37,7 +37,8 @@ def current_patterns_table(spark: SparkSession, path: str) -> VersionedTable:
 
 def place_history_table(spark: SparkSession, path: str) -> VersionedTable:
     """The dated versions of each place."""
-    return VersionedTable(spark, path, {"place_id": "bigint", "valid_from": "date", "valid_to": "date", **PLACES.columns})
+    schema = {"place_id": "bigint", "valid_from": "date", "valid_to": "date", **PLACES.columns}
+    return VersionedTable(spark, path, schema)
 
 
 def merge_places(table: VersionedTable, batch: DataFrame) -> None:

@@ -35,10 +35,11 @@ def metro_population_ranking(spark: SparkSession, data_dir: str, n_metros: int =
     later, pop, rank = F.col("later"), F.col("pop"), F.col("rank")
     ranked = areas.withColumn("rank", F.row_number().over(Window.partitionBy(later).orderBy(pop.desc(), "msa")))
     was_in, is_in = F.bool_or(~later & (rank <= n_metros)), F.bool_or(later & (rank <= n_metros))
+    status = F.when(was_in & is_in, "stays").when(was_in, "leaves").when(is_in, "enters").otherwise("outside")
     return ranked.groupBy("msa").agg(
         F.max(F.when(~later, pop)).alias("pop"),
         F.max(F.when(later, pop)).alias("pop_later"),
         F.max(F.when(~later, rank)).alias("pop_rank"),
         F.max(F.when(later, rank)).alias("pop_rank_later"),
-        F.when(was_in & is_in, "stays").when(was_in, "leaves").when(is_in, "enters").otherwise("outside").alias("status"),
+        status.alias("status"),
     )

@@ -98,7 +98,10 @@ def metro_recovery(
         .metro_flow_parts()
         .where(flow_year.isin(base_year, year))
         .groupBy("msa", "category", F.month("month").alias("month_of_year"))
-        .agg(sum_where(flow_year == base_year, visitors).alias(before), sum_where(flow_year == year, visitors).alias(after))
+        .agg(
+            sum_where(flow_year == base_year, visitors).alias(before),
+            sum_where(flow_year == year, visitors).alias(after),
+        )
         .withColumn("recovery", ratio(F.col(after), F.col(before)))
         .withColumn("recovery_rank", F.when(recovery.isNotNull(), rank))
     )

@@ -7,43 +7,36 @@ from pyspark.sql import functions as F
 
 from blockflow.functions.geoid import padded, parse_geoid
 from blockflow.functions.missing import is_missing
-from blockflow.functions.origin_maps import decode_map, strip_inner_braces, total_visitors
+from blockflow.functions.origin_maps import strip_inner_braces
 from blockflow.operators.flows import DAYTIME, HOME
+from blockflow.operators.maps import as_lists, distinct_entries, with_pieces
 from blockflow.operators.records import classified
 from blockflow.plans.dataset import Dataset
 
 
 def parse_origin_maps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's home map as aligned lists of origins and counts, or marked as missing or malformed."""
-    entries = F.col("entries")
-    status = F.when(entries.isNotNull(), "valid").when(is_missing(F.col(HOME)), "missing").otherwise("malformed")
-    lines = Dataset(spark, data_dir).all_pattern_lines().withColumn("entries", decode_map(F.col(HOME)))
-    return lines.select(
-        "source_file",
-        "row_seq",
-        "place_id",
-        status.alias("status"),
-        entries["key"].alias("origins"),
-        entries["visitors"].alias("counts"),
-        total_visitors(entries).alias("visitors"),
+    is_valid = F.col("origins").isNotNull()
+    status = F.when(is_valid, "valid").when(is_missing(F.col(HOME)), "missing").otherwise("malformed")
+    visitors = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
+    return as_lists(with_pieces(Dataset(spark, data_dir).all_pattern_lines(), HOME)).select(
+        "source_file", "row_seq", "place_id", status.alias("status"), "origins", "counts", visitors.alias("visitors")
     )
 
 
 def explode_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both maps of every foot-traffic line as one row per origin. An empty map gives one row without an origin."""
-    line = ["source_file", "row_seq", "place_id", "month"]
     lines = Dataset(spark, data_dir).pattern_lines().withColumnsRenamed({HOME: "home", DAYTIME: "daytime"})
-    maps = lines.unpivot(line, ["home", "daytime"], "origin_kind", "text").withColumn("entries", decode_map(F.col("text")))
-    entries = F.when(F.size("entries") == 0, F.array(F.lit(None))).otherwise(F.col("entries"))
-    return maps.withColumn("entry", F.explode(entries)).select(
+    maps = lines.unpivot(["source_file", "row_seq", "place_id", "month"], ["home", "daytime"], "origin_kind", "text")
+    return distinct_entries(with_pieces(maps, "text"), keep_empty=True).select(
         "source_file",
         "row_seq",
         "origin_kind",
-        F.col("entry.key").alias("origin"),
+        F.col("key").alias("origin"),
         "place_id",
         "month",
-        padded(parse_geoid(F.col("entry.key"))).alias("origin_cbg"),
-        F.col("entry.visitors").alias("visitor_count"),
+        padded(parse_geoid(F.col("key"))).alias("origin_cbg"),
+        F.col("visitors").alias("visitor_count"),
     )
 
 

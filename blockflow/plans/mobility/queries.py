@@ -14,9 +14,10 @@ from blockflow.operators.metros import within_one_metro
 from blockflow.plans.dataset import DAYTIME_MONTHS, HOME_MONTHS, Dataset
 from blockflow.plans.mobility import stages
 from blockflow.plans.mobility.run import MobilityRun
-from blockflow.scratch import scratch_folder
+from blockflow.scratch import materialize, scratch_folder, staging_folder
+from blockflow.session import run_together
 from blockflow.sources.landing import landed_files
-from blockflow.sources.replay import restore_files
+from blockflow.sources.replay import restored_landing
 from blockflow.sources.schemas import PATTERNS
 
 
@@ -37,6 +38,12 @@ def od_edges_outer(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.read_file_flows(output)
 
 
+def sum_od_edges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each foot-traffic file's home flows, with the visitors of places that share an origin added up."""
+    merged = flows.merge_entries(flows.map_entries(Dataset(spark, data_dir).pattern_lines()), on_duplicate="sum")
+    return stages.as_file_flows(merged)
+
+
 def monthly_od_home(spark: SparkSession, data_dir: str, period: Period = HOME_MONTHS) -> DataFrame:
     """Each month's visitors from home block group to destination block group, per category."""
     return _monthly_flows(Dataset(spark, data_dir), HOME, period)
@@ -54,13 +61,21 @@ def monthly_od_home_summed(spark: SparkSession, data_dir: str, period: Period =
     return output.read()
 
 
+def monthly_od_home_restated(spark: SparkSession, data_dir: str, period: Period = HOME_MONTHS) -> DataFrame:
+    """Monthly home flows from each place's newest record only, so that repeated and restated lines count once."""
+    records = Dataset(spark, data_dir).current_patterns("category", "destination", HOME, period=period)
+    visits = flows.record_origins(records.dropna(subset=["category", "destination"]))
+    return flows.published(flows.roll_up(visits)).select(*stages.monthly_flows_schema())
+
+
 def intra_metro_flows(spark: SparkSession, data_dir: str, period: Period = HOME_MONTHS) -> DataFrame:
     """The monthly home flows that start and end in the same one of the 100 largest metros."""
     data = Dataset(spark, data_dir)
-    source = stages.monthly_flows_table(spark, scratch_folder(spark), file_format="parquet")
-    source.replace(flows.published(data.flows(period)))
-    output = stages.metro_flows_table(spark, scratch_folder(spark))
-    stages.keep_metro_flows(source, output, data.metro_lookup(), period)
+    monthly, output = flows.published(data.flows(period)), stages.metro_flows_table(spark, scratch_folder(spark))
+    with staging_folder(spark) as folder:
+        source = stages.monthly_flows_table(spark, folder, file_format="parquet")
+        _, lookup = run_together(spark, lambda: source.replace(monthly), lambda: materialize(data.metro_lookup()))
+        stages.keep_metro_flows(source, output, lookup, period)
     return output.read()
 
 
@@ -75,25 +90,22 @@ def intra_metro_daytime_flows(spark: SparkSession, data_dir: str, period: Period
 def run_mobility_stages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run both chains from the files onwards, and count the stored rows and visitors per stage and month."""
     data = Dataset(spark, data_dir)
-    return MobilityRun(spark, _restored_landing(data), scratch_folder(spark), data.metro_lookup()).run()
-
-
-def _restored_landing(data: Dataset) -> str:
-    landing = scratch_folder(data.spark)
-    restore_files(data.table("patterns"), PATTERNS, landing)
-    return landing
+    with restored_landing(data.table("patterns"), PATTERNS) as landing:
+        return MobilityRun(spark, landing, scratch_folder(spark), data.metro_lookup()).run()
 
 
 def _file_flows(data: Dataset, origins: str) -> DataFrame:
     output = stages.file_flows_table(data.spark, scratch_folder(data.spark), origins)
-    stages.extract_file_flows(landed_files(data.spark, _restored_landing(data), PATTERNS), output, origins)
+    with restored_landing(data.table("patterns"), PATTERNS) as landing:
+        stages.extract_file_flows(landed_files(data.spark, landing, PATTERNS), output, origins)
     return stages.read_file_flows(output, origins)
 
 
 def _monthly_flows(data: Dataset, origins: str, period: Period) -> DataFrame:
-    source = stages.file_flows_table(data.spark, scratch_folder(data.spark), origins)
     merged = flows.merge_entries(flows.map_entries(data.pattern_lines(period), origins))
-    source.replace(stages.as_file_flows(merged, origins))
     output = stages.monthly_flows_table(data.spark, scratch_folder(data.spark), origins)
-    stages.roll_up_months(source, output, period, origins)
+    with staging_folder(data.spark) as folder:
+        source = stages.file_flows_table(data.spark, folder, origins)
+        source.replace(stages.as_file_flows(merged, origins))
+        stages.roll_up_months(source, output, period, origins)
     return output.read()

@@ -17,6 +17,7 @@ from blockflow.functions.taxonomy import PUBLISHED, Taxonomy
 from blockflow.operators.flows import DAYTIME, HOME, DuplicateRule
 from blockflow.plans.dataset import DAYTIME_MONTHS, HOME_MONTHS
 from blockflow.plans.mobility import stages
+from blockflow.scratch import materialize
 from blockflow.session import run_together
 from blockflow.sources import filesystem
 from blockflow.sources.csv_files import CsvFile
@@ -61,11 +62,13 @@ class MobilityRun:
     def run(self) -> DataFrame:
         """Bring all outputs up to date and return their :meth:`reconciliation`."""
         files = landed_files(self.spark, self.landing, PATTERNS)
-        run_together(
+        rolled_up, _, lookup = run_together(
             self.spark,
-            lambda: self._keep_metro_flows(self._monthly_flows(files, "od_home", HOME, self.home_months)),
+            lambda: self._monthly_flows(files, "od_home", HOME, self.home_months),
             lambda: self._monthly_flows(files, "od_daytime", DAYTIME, self.daytime_months),
+            lambda: materialize(self.lookup),
         )
+        self._keep_metro_flows(rolled_up, lookup)
         return self.reconciliation()
 
     def table(self, stage: str) -> PartitionedTable:
@@ -81,7 +84,9 @@ class MobilityRun:
 
     def reconciliation(self) -> DataFrame:
         """Rows and visitors per stage and month, counted from the stored outputs. Neither grows along a chain."""
-        stored = [self.table(stage).read().select(F.lit(stage).alias("stage"), "month", "visitor_count") for stage in STAGES]
+        stored = [
+            self.table(stage).read().select(F.lit(stage).alias("stage"), "month", "visitor_count") for stage in STAGES
+        ]
         totals = F.count("*").alias("n_rows"), F.sum("visitor_count").alias("visitors")
         return reduce(DataFrame.unionByName, stored).groupBy("stage", "month").agg(*totals)
 
@@ -96,13 +101,13 @@ class MobilityRun:
             lambda output: stages.roll_up_months(self.table(stage), output, period, origins, self.strict),
         )
 
-    def _keep_metro_flows(self, rolled_up: str) -> str:
+    def _keep_metro_flows(self, rolled_up: str, lookup: DataFrame) -> None:
         source = self.table("monthly_od_home")
-        lookup_digest = self.lookup.agg(F.bit_xor(F.xxhash64("countyfips", "msa"))).first()[0]
-        return self._once(
+        lookup_digest = lookup.agg(F.bit_xor(F.xxhash64("countyfips", "msa"))).first()[0]
+        self._once(
             "intra_metro_flows",
             (rolled_up, lookup_digest),
-            lambda output: stages.keep_metro_flows(source, output, self.lookup, self.home_months),
+            lambda output: stages.keep_metro_flows(source, output, lookup, self.home_months),
         )
 
     def _once(self, stage: str, inputs: object, write: Callable[[PartitionedTable], dict[str, Any]]) -> str:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from blockflow.counters import Counters
 from blockflow.functions.geoid import padded
 from blockflow.functions.months import Period, month_of_name
+from blockflow.functions.origin_maps import entry_count
 from blockflow.functions.taxonomy import PUBLISHED, Taxonomy
 from blockflow.operators import flows
 from blockflow.operators.flows import FILE_GROUP, HOME, DuplicateRule
@@ -74,15 +75,16 @@ def metro_flows_table(
 
 
 def as_file_flows(merged: DataFrame, origins: str = HOME) -> DataFrame:
-    """Give merged map entries the column names of :func:`file_flows_table`."""
+    """Give merged map entries the columns of :func:`file_flows_table`."""
     named = merged.withColumnsRenamed({"key": origins, "visitors": "visitor_count"})
-    return named.withColumn("poi_cbg", padded(F.col("destination")))
+    poi_cbg = padded(F.col("destination")).alias("poi_cbg")
+    return named.select("source_file", "month", origins, "category", poi_cbg, "visitor_count")
 
 
 def with_silent_destinations(lines: DataFrame, origins: str = HOME) -> DataFrame:
     """Merged map entries, plus one row without a key for each group whose maps are all empty."""
     merged = flows.merge_entries(flows.map_entries(lines, origins))
-    sizes = flows.parse_lines(lines, origins).groupBy(*FILE_GROUP).agg(F.max(F.array_size("tokens")).alias("longest"))
+    sizes = flows.parse_lines(lines, origins).groupBy(*FILE_GROUP).agg(F.max(entry_count("pieces")).alias("longest"))
     return merged.unionByName(sizes.where(F.col("longest") == 0).drop("longest"), allowMissingColumns=True)
 
 

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockflow.functions.taxonomy import CATEGORIES, PUBLISHED
+from blockflow.operators.joins import join_figures
 from blockflow.plans.dataset import Dataset
 from blockflow.scratch import materialize
 
@@ -23,7 +26,8 @@ def impute_place_category(spark: SparkSession, data_dir: str, holdout_every: int
     """
     code = F.col("naics_code")
     label = F.when(code.isNotNull(), F.coalesce(PUBLISHED.category(code), F.lit(OTHER)))
-    role = F.when(code.isNull(), "unlabelled").when(F.col("place_id") % holdout_every == 0, "holdout").otherwise("training")
+    held_out = F.col("place_id") % holdout_every == 0
+    role = F.when(code.isNull(), "unlabelled").when(held_out, "holdout").otherwise("training")
     named = Dataset(spark, data_dir).current_places("location_name", "naics_code").dropna(subset="location_name")
     places = materialize(named.select("place_id", role.alias("role"), label.alias("label"), "location_name"))
     return predict_labels(places.where("role = 'training'"), places.where("role != 'training'"))
@@ -37,12 +41,14 @@ def predict_labels(training: DataFrame, places: DataFrame) -> DataFrame:
 
     words = F.explode_outer(_words(F.col("location_name"))).alias("word")
     seen = training.select("label", words).groupBy("word").agg(*tallies)
-    scores = [
-        F.struct(F.log(F.lit(prior)) + F.sum(F.log1p(F.coalesce(label, F.lit(0)) / (_PRIOR_NAMES * prior))), F.lit(label).alias("label"))
-        for label, prior in priors.items()
-    ]
+
+    def score(label: str) -> Column:
+        evidence = F.log1p(F.coalesce(label, F.lit(0)) / (_PRIOR_NAMES * priors[label]))
+        return F.struct(math.log(priors[label]) + F.sum(evidence), F.lit(label).alias("label"))
+
     key = [name for name in places.columns if name != "location_name"]
-    return places.select(*key, words).join(seen, "word", "left").groupBy(*key).agg(F.greatest(*scores)["label"].alias("predicted"))
+    predicted = F.greatest(*map(score, LABELS))["label"].alias("predicted")
+    return join_figures(places.select(*key, words), seen, ["word"], "left").groupBy(*key).agg(predicted)
 
 
 def _words(name: Column) -> Column:

@@ -10,12 +10,14 @@ from blockflow.functions.geoid import padded
 from blockflow.functions.months import Period
 from blockflow.functions.origin_maps import PRIVACY_FLOOR
 from blockflow.operators.flows import HOME, record_origins
+from blockflow.operators.joins import with_group_figures
 from blockflow.plans.dataset import HOME_MONTHS, Dataset
 from blockflow.plans.travel.distances import BAND_STARTS_KM
-from blockflow.scratch import materialize
+from blockflow.scratch import materialize, materialize_all
 
 # A band's figures are shrunk towards its category's as if it had this many more reports.
 _PRIOR_REPORTS = 50
+_NEGLIGIBLE = 1e-6
 _STRATUM = ["category", "band"]
 _TARGET = ["month", "category", "destination"]
 _LINK = ["year", "category", "destination", "origin"]
@@ -54,17 +56,15 @@ def uncensor(reports: DataFrame) -> DataFrame:
             "lone": F.when(at_floor, F.col("lone_per_floor")).otherwise(0.0),
         }
     )
-    listed = materialize(
-        reports.groupBy(*_TARGET, "origin").agg(
-            F.count("*").alias("n_reports"),
-            F.sum("visitors").alias("reported_visitors"),
-            F.count_if(at_floor).alias("n_floor_reports"),
-            F.sum("expected").alias("expected"),
-            F.sum(1 / F.col("expected")).alias("weakness"),
-        )
+    listed = reports.groupBy(*_TARGET, "origin").agg(
+        F.count("*").alias("n_reports"),
+        F.sum("visitors").alias("reported_visitors"),
+        F.count_if(at_floor).alias("n_floor_reports"),
+        F.sum("expected").alias("expected"),
+        F.sum(1 / F.col("expected")).alias("weakness"),
     )
-    flows = _with_hidden_visitors(listed, materialize(_hidden_per_destination(reports)))
-    return flows.withColumn("estimated_visitors", F.col("expected") + F.col("hidden_visitors")).where("estimated_visitors > 0")
+    flows = _with_hidden_visitors(*materialize_all(listed, _hidden_per_destination(reports)))
+    return flows.withColumn("estimated_visitors", F.expr("expected + hidden_visitors")).where("estimated_visitors > 0")
 
 
 def _small_count_model(reports: DataFrame) -> DataFrame:
@@ -74,7 +74,8 @@ def _small_count_model(reports: DataFrame) -> DataFrame:
     floor against the three that it covers give the cube of that factor.
     """
     small = reports.where(F.col("visitors").between(PRIVACY_FLOOR, PRIVACY_FLOOR + 3))
-    strata = small.groupBy(*_STRATUM).agg(F.count("*").alias("n"), F.count_if(F.col("visitors") > PRIVACY_FLOOR).alias("above"))
+    above = F.count_if(F.col("visitors") > PRIVACY_FLOOR)
+    strata = materialize(small.groupBy(*_STRATUM).agg(F.count("*").alias("n"), above.alias("above")))
     category = Window.partitionBy("category")
     usual = (F.sum("above").over(category) + 1) / (F.sum("n").over(category) + 2)
     share_above = (F.col("above") + _PRIOR_REPORTS * usual) / (F.col("n") + _PRIOR_REPORTS)
@@ -109,10 +110,11 @@ def _with_hidden_visitors(listed: DataFrame, destinations: DataFrame) -> DataFra
         .fillna(0)
         .withColumns({"unlisted": unlisted, "claim": unlisted * F.col("propensity")})
     )
-    claims = candidates.groupBy(*_TARGET).agg(F.sum("claim").alias("claims"))
+    candidates = with_group_figures(candidates, _TARGET, claims=F.sum("claim"))
     share = F.coalesce(ratio(F.col("claim"), F.col("claims")), F.lit(0.0)) * F.col("hidden")
-    placed = candidates.join(claims, _TARGET).withColumn("hidden_visitors", F.least(share, F.col("unlisted")))
+    placed = candidates.withColumn("hidden_visitors", F.least(share, F.col("unlisted")))
     left_over = placed.groupBy(*_TARGET).agg((F.max("hidden") - F.sum("hidden_visitors")).alias("hidden_visitors"))
     figures = ["reported_visitors", "n_floor_reports", "expected"]
-    both = placed.select(*_TARGET, "origin", *figures, "hidden_visitors").unionByName(left_over.where("hidden_visitors > 1e-6"), True)
-    return both.fillna(0, figures)
+    with_origin = placed.select(*_TARGET, "origin", *figures, "hidden_visitors")
+    without_origin = left_over.where(F.col("hidden_visitors") > _NEGLIGIBLE)
+    return with_origin.unionByName(without_origin, allowMissingColumns=True).fillna(0, figures)

@@ -15,8 +15,8 @@ from blockflow.functions.sphere import EARTH_RADIUS_KM
 from blockflow.operators.flows import links
 from blockflow.operators.metros import with_metro, within_one_metro
 from blockflow.plans.dataset import STUDY_MONTHS, Dataset
-from blockflow.scratch import cached, materialize, materialize_measured
-from blockflow.session import partitions_for, run_together
+from blockflow.scratch import cached, materialize_all, materialize_measured
+from blockflow.session import partitions_for
 
 _ORIGINS_PER_PACK = 128
 _PAIRS_PER_TASK = 2_000_000
@@ -43,13 +43,9 @@ def destination_choice_model(spark: SparkSession, data_dir: str, period: Period
     proportional to ``A ** supply_coef * (1 + D) ** distance_coef``.
     """
     data = Dataset(spark, data_dir)
-    flows, supply, lookup = run_together(
-        spark,
-        lambda: materialize(links(data.flow_parts(period), "category")),
-        lambda: materialize(data.supply()),
-        lambda: materialize(data.metro_lookup()),
-    )
-    options = with_metro(supply, lookup, "destination").join(data.centres().toDF("destination", "position"), "destination")
+    pairs, centres = links(data.flow_parts(period), "category"), data.centres()
+    flows, supply, lookup = materialize_all(pairs, data.supply(), data.metro_lookup())
+    options = with_metro(supply, lookup, "destination").join(centres.toDF("destination", "position"), "destination")
     chosen = within_one_metro(flows, lookup).join(supply, ["destination", "category"])
     visitors = F.col("visitors")
     choosers = (
@@ -61,7 +57,7 @@ def destination_choice_model(spark: SparkSession, data_dir: str, period: Period
             F.sum(visitors * F.log1p("km")).alias("chosen_distance"),
         )
     )
-    return fit_choices(choosers.join(data.centres().toDF("origin", "position"), "origin"), options)
+    return fit_choices(choosers.join(centres.toDF("origin", "position"), "origin"), options)
 
 
 def fit_choices(choosers: DataFrame, options: DataFrame) -> DataFrame:
@@ -133,7 +129,7 @@ def _packs(choosers: DataFrame, options: DataFrame) -> tuple[DataFrame, list[str
 
 
 def _likelihood_sums(packs: DataFrame, coefficients: dict[str, np.ndarray]) -> dict[str, np.ndarray]:
-    """Per category: the log likelihood, its two slopes, the three entries of its negated curvature, and the visitors."""
+    """Per category: the log likelihood, its two slopes, its negated curvature's three entries, and the visitors."""
 
     def pack_sums(origins: np.ndarray, options: np.ndarray, beta: np.ndarray) -> np.ndarray:
         visitors, chosen, supply = origins[:, 3], origins[:, 4:].sum(axis=0), options[:, 3]
@@ -166,4 +162,4 @@ def _likelihood_sums(packs: DataFrame, coefficients: dict[str, np.ndarray]) -> d
 
     wanted = packs.where(F.col("category").isin(list(coefficients)))
     per_task = wanted.mapInArrow(evaluate, "category string, sums array<double>").collect()
-    return {category: np.sum([sums for name, sums in per_task if name == category], axis=0) for category in coefficients}
+    return {category: sum(np.array(sums) for name, sums in per_task if name == category) for category in coefficients}

@@ -34,7 +34,8 @@ def forecast(history: DataFrame, month: date) -> DataFrame:
     """
     place_year = Window.partitionBy("place_id", F.year("month"))
     season = ["category", "month_of_year"]
-    logged = history.fillna("Other", "category").withColumns({"value": F.log("visitors"), "month_of_year": F.month("month")})
+    logged = history.withColumns({"value": F.log("visitors"), "month_of_year": F.month("month")})
+    logged = logged.fillna("Other", "category")
     effects = (
         logged.withColumn("swing", _limited(F.col("value") - F.median("value").over(place_year), 2 * _OUTLIER_LIMIT))
         .groupBy(*season)
@@ -55,7 +56,8 @@ def forecast(history: DataFrame, month: date) -> DataFrame:
             F.lit(month.month).alias("month_of_year"),
         )
     )
-    return places.join(effects, season, "left").select("place_id", "last_visitors", F.exp(level + effect).alias("forecast"))
+    in_season = places.join(effects, season, "left")
+    return in_season.select("place_id", "last_visitors", F.exp(level + effect).alias("forecast"))
 
 
 def _limited(value: Column, limit: float) -> Column:

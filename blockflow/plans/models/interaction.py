@@ -7,10 +7,11 @@ from itertools import combinations_with_replacement
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockflow.functions.expressions import add_up, sum_where
+from blockflow.functions.expressions import add_up, ratio, sum_where
 from blockflow.functions.geoid import TRACT, enclosing, padded
 from blockflow.functions.months import Period
 from blockflow.operators.flows import links
+from blockflow.operators.joins import join_figures, with_group_figures
 from blockflow.operators.propagation import balance
 from blockflow.plans.dataset import BASE_YEAR, STUDY_MONTHS, STUDY_YEAR, Dataset
 from blockflow.scratch import materialize
@@ -28,9 +29,10 @@ def gravity_model(spark: SparkSession, data_dir: str, period: Period = STUDY_MON
     where O is all that the origin sends, A the destination's places of the category, and D kilometres.
     """
     data = Dataset(spark, data_dir)
-    flows, supply = run_together(spark, lambda: materialize(links(data.metro_flow_parts(period), "category")), data.supply)
-    sent = flows.groupBy("origin").agg(F.sum("visitors").alias("sent"))
-    observations = data.with_distance(flows).join(sent, "origin").join(supply, ["destination", "category"], "left")
+    pairs = links(data.metro_flow_parts(period), "category")
+    flows, supply = run_together(spark, lambda: materialize(pairs), data.supply)
+    flows = data.with_distance(with_group_figures(flows, ["origin"], sent=F.sum("visitors")))
+    observations = join_figures(flows, supply, ["destination", "category"], "left")
     return least_squares(
         observations.select(
             "category",
@@ -57,28 +59,20 @@ def least_squares(observations: DataFrame) -> DataFrame:
     def covariance(*pair: str) -> Column:
         return F.col("_".join(sorted(pair, key=variables.index)))
 
-    def determinant(columns: list[str]) -> Column:
+    def determinant(solved_for: str | None = None) -> Column:
+        columns = ["response" if name == solved_for else name for name in _PREDICTORS]
         top, middle, low = ([covariance(row, column) for column in columns] for row in _PREDICTORS)
         return add_up(top[i] * (middle[i - 2] * low[i - 1] - middle[i - 1] * low[i - 2]) for i in range(3))
 
     first, second, third, response = (covariance(name, name) for name in variables)
     whole = F.col("determinant")
     is_unique = (whole > _MIN_INDEPENDENCE * first * second * third) & (response > 0) & (F.col("n_pairs") > 3)
-    slopes = {
-        f"{name}_coef": F.when(is_unique, determinant(["response" if other == name else other for other in _PREDICTORS]) / whole)
-        for name in _PREDICTORS
-    }
+    slopes = {f"{name}_coef": F.when(is_unique, determinant(name) / whole) for name in _PREDICTORS}
+    intercept = F.col("response") - add_up(F.col(f"{name}_coef") * F.col(name) for name in _PREDICTORS)
     explained = add_up(F.col(f"{name}_coef") * covariance(name, "response") for name in _PREDICTORS)
-    return (
-        moments.withColumn("determinant", determinant(list(_PREDICTORS)))
-        .withColumns(slopes)
-        .select(
-            "category",
-            "n_pairs",
-            (F.col("response") - add_up(F.col(f"{name}_coef") * F.col(name) for name in _PREDICTORS)).alias("intercept"),
-            *slopes,
-            F.try_divide(explained, response).alias("r_squared"),
-        )
+    fitted = moments.withColumn("determinant", determinant()).withColumns(slopes)
+    return fitted.select(
+        "category", "n_pairs", intercept.alias("intercept"), *slopes, ratio(explained, response).alias("r_squared")
     )
 
 
@@ -97,7 +91,8 @@ def balance_od_matrix(
     matrix = materialize(Dataset(spark, data_dir).flow_parts().groupBy(*ends).agg(*totals))
     cells = matrix.where("seed > 0")
     for end in ("origin", "destination"):
-        cells = cells.join(matrix.where("actual > 0").groupBy(end).agg(F.sum("actual").alias(f"{end}_target")), end)
+        targets = matrix.where("actual > 0").groupBy(end).agg(F.sum("actual").alias(f"{end}_target"))
+        cells = join_figures(cells, targets, [end])
     return balance(cells, sweeps).select(
         *[padded(F.col(end), TRACT).alias(f"{end}_tract") for end in ("origin", "destination")],
         F.col("seed").alias(f"visitors_{base_year}"),

@@ -20,7 +20,8 @@ _SAME_MIX = 1e-12
 
 def type_means_table(spark: SparkSession, path: str) -> VersionedTable:
     """Each type's number of block groups and mean share of each category."""
-    return VersionedTable(spark, path, {"type_id": "int", "n_block_groups": "bigint", **dict.fromkeys(COUNT_COLUMNS, "double")})
+    schema = {"type_id": "int", "n_block_groups": "bigint", **dict.fromkeys(COUNT_COLUMNS, "double")}
+    return VersionedTable(spark, path, schema)
 
 
 def block_group_typology(
@@ -49,8 +50,7 @@ def learn_types(mixes: DataFrame, n_types: int, means_table: VersionedTable) ->
     centres = _best_start(cells[:, :-1], cells[:, -1], n_types)
 
     while True:
-        nearest = F.array_min(F.array(*[F.struct(_distance(centre).alias("gap"), F.lit(i).alias("slot")) for i, centre in enumerate(centres)]))
-        assigned = mixes.withColumn("nearest", nearest).select("*", "nearest.*")
+        assigned = _assign(mixes, centres)
         figures = F.min("geoid").alias("first"), F.max(F.array("gap", *COUNT_COLUMNS)).alias("outlier")
         types = sorted(assigned.groupBy("slot").agg(*figures, *mean_mix).collect(), key=lambda row: row.first)
         means = [np.array([row[name] for name in COUNT_COLUMNS]) for row in types]
@@ -69,6 +69,12 @@ def learn_types(mixes: DataFrame, n_types: int, means_table: VersionedTable) ->
     return typed.select("geoid", "n_places", "type_id", distance.alias("distance"))
 
 
+def _assign(mixes: DataFrame, centres: list[np.ndarray]) -> DataFrame:
+    """Add the ``slot`` of each mix's nearest centre, and the ``gap`` to it."""
+    measured = mixes.withColumn("gaps", F.array(*map(_distance, centres))).withColumn("gap", F.array_min("gaps"))
+    return measured.withColumn("slot", F.expr("int(array_position(gaps, gap)) - 1"))
+
+
 def _distance(centre: np.ndarray) -> Column:
     squares = " + ".join(f"pow({name} - {share!r}D, 2)" for name, share in zip(COUNT_COLUMNS, centre.tolist()))
     return F.expr(f"sqrt({squares})")

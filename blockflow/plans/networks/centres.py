@@ -9,10 +9,10 @@ from blockflow.functions.geoid import padded
 from blockflow.functions.months import Period
 from blockflow.operators.flows import links
 from blockflow.operators.graphs import climb_to_roots
-from blockflow.operators.metros import with_metro
+from blockflow.operators.metros import with_metro, within_one_metro
 from blockflow.operators.propagation import pagerank
 from blockflow.plans.dataset import STUDY_MONTHS, Dataset
-from blockflow.scratch import materialize
+from blockflow.scratch import materialize, materialize_all
 
 SIGNIFICANT_Z = 1.96
 
@@ -54,13 +54,14 @@ def inflow_hot_spots(spark: SparkSession, data_dir: str, period: Period = STUDY_
     A block group's neighbourhood is itself and the block groups of its metro that touch it.
     """
     data = Dataset(spark, data_dir)
-    inflows = data.metro_flow_parts(period).groupBy(F.col("destination").alias("geoid")).agg(F.sum("visitors").alias("visitors"))
-    in_metros = with_metro(data.centres().select("geoid"), data.metro_lookup(), "geoid").dropna(subset="msa")
-    members = materialize(in_metros.join(inflows, "geoid", "left").fillna(0, "visitors"))
+    lookup = data.metro_lookup()
+    flows = within_one_metro(data.flow_parts(period), lookup)
+    inflows = flows.groupBy(F.col("destination").alias("geoid")).agg(F.sum("visitors").alias("visitors"))
+    in_metros = with_metro(data.centres().select("geoid"), lookup, "geoid").dropna(subset="msa")
+    members, neighbours = materialize_all(in_metros.join(inflows, "geoid", "left").fillna(0), data.neighbours())
 
     around = (
-        data.neighbours()
-        .join(members.withColumnRenamed("geoid", "neighbour"), "neighbour")
+        neighbours.join(members.withColumnRenamed("geoid", "neighbour"), "neighbour")
         .groupBy("geoid", "msa")
         .agg(F.count("*").alias("n_around"), F.sum("visitors").alias("visitors_around"))
     )

@@ -11,9 +11,10 @@ from blockflow.functions.months import Period
 from blockflow.operators.agglomeration import agglomerate, compact_districts, modularity_gain
 from blockflow.operators.flows import links
 from blockflow.operators.graphs import connected_components
+from blockflow.operators.joins import join_figures, with_group_figures
 from blockflow.operators.metros import with_metro, within_one_metro
 from blockflow.plans.dataset import STUDY_MONTHS, Dataset
-from blockflow.scratch import materialize
+from blockflow.scratch import materialize, materialize_all
 
 
 def flow_components(
@@ -24,12 +25,11 @@ def flow_components(
     sent = flows.groupBy("origin").agg(F.sum("visitors").alias("sent"))
     received = flows.groupBy("destination").agg(F.sum("visitors").alias("received"))
     is_strong = F.col("visitors") * 100 >= F.greatest("sent", "received") * min_percent
-    strong = flows.join(received, "destination").join(sent, "origin").where(is_strong)
+    strong = join_figures(join_figures(flows, received, ["destination"]), sent, ["origin"]).where(is_strong)
 
     chained = connected_components(strong.select("origin", "destination"))
-    sizes = chained.groupBy("component").agg(F.count("*").alias("size"))
     nodes = flows.select(F.explode(F.array("origin", "destination")).alias("node")).distinct()
-    return nodes.join(chained.join(sizes, "component"), "node", "left").select(
+    return nodes.join(with_group_figures(chained, ["component"], size=F.count("*")), "node", "left").select(
         padded(F.col("node")).alias("geoid"),
         padded(F.coalesce("component", "node")).alias("component"),
         F.coalesce("size", F.lit(1)).alias("component_size"),
@@ -73,18 +73,19 @@ def contiguous_flow_regions(
     together. ``containment`` is the share of its residents' visits within the metro that a district keeps.
     """
     data = Dataset(spark, data_dir)
-    lookup = materialize(data.metro_lookup())
-    flows = materialize(within_one_metro(links(data.flow_parts(period)), lookup))
-    borders = data.neighbours().where("shares_edge AND geoid < neighbour").toDF("origin", "destination", "contact")
-    borders = within_one_metro(borders, lookup).withColumns({"contact": F.lit(1), "visitors": F.lit(0)})
-    pairs = materialize(_undirected(flows.withColumn("contact", F.lit(0)).unionByName(borders)))
-
-    merged = agglomerate(pairs, compact_districts(max_size)).select(F.col("node").alias("geoid"), "group")
-    in_metros = with_metro(data.centres(), lookup, "geoid").dropna(subset="msa")
-    members = materialize(in_metros.join(merged, "geoid", "left").select("geoid", "msa", F.coalesce("group", "geoid").alias("region")))
+    lookup, flows, neighbours = materialize_all(data.metro_lookup(), links(data.flow_parts(period)), data.neighbours())
+    borders = neighbours.where("shares_edge AND geoid < neighbour").selectExpr(
+        "geoid AS origin", "neighbour AS destination", "0 AS visitors", "1 AS contact"
+    )
+    pairs = materialize(_undirected(within_one_metro(flows.withColumn("contact", F.lit(0)).union(borders), lookup)))
+
+    merged = agglomerate(pairs, compact_districts(max_size)).withColumnRenamed("node", "geoid")
+    in_metros = with_metro(data.centres(), lookup, "geoid").dropna(subset="msa").join(merged, "geoid", "left")
+    members = materialize(in_metros.select("geoid", "msa", F.coalesce("group", "geoid").alias("region")))
     regions = members.select("geoid", "region")
     visits = (
-        flows.join(regions.toDF("origin", "region"), "origin")
+        within_one_metro(flows, lookup)
+        .join(regions.toDF("origin", "region"), "origin")
         .join(regions.toDF("destination", "visited"), "destination")
         .groupBy("region")
         .agg(

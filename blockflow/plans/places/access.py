@@ -39,10 +39,9 @@ def hops_to_health_care(spark: SparkSession, data_dir: str, category: str = "Hea
     data = Dataset(spark, data_dir)
     served = data.supply().where(F.col("category") == category).select("destination")
     reached = hops_to_sources(data.neighbours().select("geoid", "neighbour"), served)
-    return (
-        data.centres()
-        .join(reached.withColumnRenamed("node", "geoid"), "geoid", "left")
-        .select(padded(F.col("geoid")).alias("geoid"), F.col("hops").cast("int"), padded(F.col("source")).alias("served_by"))
+    everywhere = data.centres().join(reached.withColumnRenamed("node", "geoid"), "geoid", "left")
+    return everywhere.select(
+        padded(F.col("geoid")).alias("geoid"), F.col("hops").cast("int"), padded(F.col("source")).alias("served_by")
     )
 
 

@@ -19,12 +19,11 @@ from blockflow.operators.place_counts import COUNT_COLUMNS, COUNTS_SCHEMA
 from blockflow.operators.shapes import ShapeIndex
 from blockflow.plans.dataset import STUDY_MONTHS, Dataset
 from blockflow.scratch import scratch_folder
-from blockflow.session import run_together
 from blockflow.sources import filesystem
 from blockflow.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS, CsvFile, list_csv_files, read_csv_files
 from blockflow.sources.landing import landed_files, read_lines
 from blockflow.sources.partitioned import PartitionedTable
-from blockflow.sources.replay import restore_files
+from blockflow.sources.replay import restored_landing
 from blockflow.sources.schemas import PLACES, ddl
 
 log = logging.getLogger(__name__)
@@ -64,23 +63,40 @@ def run_place_counts(
 
 def place_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each place file's places per block group, one column per category."""
-    landing, index = _restored_landing_and_index(Dataset(spark, data_dir))
+    data = Dataset(spark, data_dir)
     output = file_counts_table(spark, scratch_folder(spark))
-    count_file_places(landed_files(spark, landing, PLACES), index, output)
+    with restored_landing(data.table("places"), PLACES) as landing:
+        count_file_places(landed_files(spark, landing, PLACES), data.shape_index(), output)
     return output.read()
 
 
 def place_counts_by_block_group(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places of all files per block group, one column per category."""
-    landing, index = _restored_landing_and_index(Dataset(spark, data_dir))
-    return run_place_counts(spark, landing, index, scratch_folder(spark))
+    data = Dataset(spark, data_dir)
+    with restored_landing(data.table("places"), PLACES) as landing:
+        return run_place_counts(spark, landing, data.shape_index(), scratch_folder(spark))
+
+
+def count_places(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each block group's counted lines per category, beside the places that are there by their newest line.
+
+    The published counts take every line, so the gap shows how far repeated deliveries inflate them.
+    """
+    data = Dataset(spark, data_dir)
+    lines = data.all_place_lines().withColumn("is_current", F.lit(False))
+    current = data.current_places("naics_code", "longitude", "latitude").withColumn("is_current", F.lit(True))
+    located = place_counts.locate_places(lines.select(*current.columns).union(current), data.shape_index())
+    return located.groupBy("geoid", "category").agg(
+        F.count_if(~F.col("is_current")).alias("n_lines"), F.count_if("is_current").alias("n_places")
+    )
 
 
 def point_in_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every place line with each block group that holds its coordinates, boundary included."""
     data = Dataset(spark, data_dir)
     category = PUBLISHED.category(F.col("naics_code")).alias("category")
-    return data.shape_index().locate(data.all_place_lines()).select("source_file", "row_seq", "geoid", "place_id", category)
+    located = data.shape_index().locate(data.all_place_lines())
+    return located.select("source_file", "row_seq", "geoid", "place_id", category)
 
 
 def place_density(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,7 +104,7 @@ def place_density(spark: SparkSession, data_dir: str) -> DataFrame:
     data = Dataset(spark, data_dir)
     area = planar_area("shape") * KM_PER_DEGREE**2 * F.cos(F.radians("intptlat"))
     n_places = place_counts.across_categories()
-    terms = [F.when(F.col(name) > 0, F.col(name) * F.log(n_places / F.col(name))).otherwise(0.0) for name in COUNT_COLUMNS]
+    terms = [F.when(count > 0, count * F.log(n_places / count)).otherwise(0.0) for count in map(F.col, COUNT_COLUMNS)]
     return (
         data.place_counts()
         .join(data.boundaries().select("geoid", area.alias("area_km2")), "geoid")
@@ -97,7 +113,7 @@ def place_density(spark: SparkSession, data_dir: str) -> DataFrame:
             n_places.alias("n_places"),
             "area_km2",
             ratio(n_places, F.col("area_km2")).alias("places_per_km2"),
-            (add_up(terms) / n_places / math.log(len(COUNT_COLUMNS))).alias("mix"),
+            F.least(add_up(terms) / n_places / math.log(len(COUNT_COLUMNS)), F.lit(1.0)).alias("mix"),
         )
     )
 
@@ -114,9 +130,3 @@ def visitors_per_place(spark: SparkSession, data_dir: str, period: Period = STUD
         "n_places",
         ratio(F.col("visitors"), F.col("n_places")).alias("visitors_per_place"),
     )
-
-
-def _restored_landing_and_index(data: Dataset) -> tuple[str, ShapeIndex]:
-    landing = scratch_folder(data.spark)
-    index, _ = run_together(data.spark, data.shape_index, lambda: restore_files(data.table("places"), PLACES, landing))
-    return landing, index

@@ -8,11 +8,12 @@ from pyspark.sql import functions as F
 from blockflow.functions.expressions import ratio, sum_where
 from blockflow.functions.geoid import STATE, TRACT, enclosing, is_foreign, is_geoid, padded
 from blockflow.functions.months import file_month
-from blockflow.functions.origin_maps import PRIVACY_FLOOR, decode_map, map_tokens
+from blockflow.functions.origin_maps import PRIVACY_FLOOR, entry_count
 from blockflow.functions.sphere import usable_point
 from blockflow.functions.taxonomy import PUBLISHED
 from blockflow.operators.duplicates import comparable_name, earlier_matches
 from blockflow.operators.flows import HOME, is_incomplete
+from blockflow.operators.maps import distinct_entries, with_pieces
 from blockflow.operators.place_counts import locate_places
 from blockflow.operators.records import classified, newest
 from blockflow.plans.dataset import Dataset
@@ -49,7 +50,7 @@ def pattern_row_audit(spark: SparkSession, data_dir: str, quarantine: str | None
     # Lines are compared by a digest of their cells, which keeps the long map texts out of the shuffle.
     digest = F.unhex(F.sha2(F.to_json(F.struct(*PATTERNS.columns)), 256))
     lines = classified(Dataset(spark, data_dir).all_pattern_lines())
-    lines = lines.withColumn("n_entries", F.array_size(map_tokens(F.col(HOME))))
+    lines = with_pieces(lines, HOME).withColumn("n_entries", entry_count("pieces"))
     lines = lines.withColumns({"outcome": outcome, "digest": digest})
     audited = _set_aside(lines, PATTERNS, QUARANTINED_PATTERNS, quarantine, "digest")
     return audited.groupBy("source_file", "outcome").agg(
@@ -84,11 +85,10 @@ def origin_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of the reported traffic has a usable home origin, and how much sits at the vendor's privacy floor."""
     records = Dataset(spark, data_dir).current_patterns("category", "destination", "raw_visitor_counts", HOME)
     records = records.dropna(subset=["category", "destination"]).where(F.col("raw_visitor_counts") > 0)
-    # A null entry in front of each valid map stands for the place itself.
-    entries = records.withColumn("entry", F.explode(F.concat(F.array(F.lit(None)), decode_map(F.col(HOME)))))
-    key, visitors, kind = F.col("entry.key"), F.col("entry.visitors"), F.col("kind")
-    kinds = F.when(key.isNull(), "place").when(is_geoid(key), "domestic").when(is_foreign(key), "foreign").otherwise("junk")
-    is_place, is_domestic = kind == "place", kind == "domestic"
+    entries = distinct_entries(with_pieces(records, HOME), keep_empty=True)
+    key, visitors, kind = F.col("key"), F.col("visitors"), F.col("kind")
+    kinds = F.when(is_geoid(key), "domestic").when(is_foreign(key), "foreign").when(key.isNotNull(), "junk")
+    is_place, is_domestic = F.col("nth") == 0, kind == "domestic"
     raw_visitors = sum_where(is_place, F.col("raw_visitor_counts"))
     return (
         entries.withColumn("kind", kinds)
@@ -163,7 +163,8 @@ def visitor_anomalies(spark: SparkSession, data_dir: str, factor: float = 3.0, m
     return (
         records.withColumnRenamed("raw_visitor_counts", "visitors")
         .where(visitors > 0)
-        .withColumns({"median_visitors": F.median(visitors).over(place_year), "n_months": F.count("*").over(place_year)})
+        .withColumn("median_visitors", F.median(visitors).over(place_year))
+        .withColumn("n_months", F.count("*").over(place_year))
         .where((F.col("n_months") >= min_months) & direction.isNotNull())
         .select("place_id", "month", visitors, median, (visitors / median).alias("ratio"), direction.alias("direction"))
     )

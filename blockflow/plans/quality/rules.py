@@ -35,7 +35,9 @@ def recode_category(spark: SparkSession, data_dir: str, taxonomy: Taxonomy = PUB
 def last_wins_undercount(spark: SparkSession, data_dir: str) -> DataFrame:
     """The visitors that keeping the last count loses against adding up, per month, destination county and category."""
     entries = flows.map_entries(Dataset(spark, data_dir).pattern_lines(HOME_MONTHS))
-    per_file = entries.groupBy(*FILE_GROUP, "key").agg(flows.last_count().alias("last"), F.sum("visitors").alias("summed"))
+    per_file = entries.groupBy(*FILE_GROUP, "key").agg(
+        flows.last_count().alias("last"), F.sum("visitors").alias("summed")
+    )
     last, summed = F.sum("last"), F.sum("summed")
     return (
         flows.domestic(per_file)

@@ -9,9 +9,11 @@ from pyspark.sql import functions as F
 
 from blockflow.functions.expressions import band_start, sum_where
 from blockflow.functions.geoid import padded
+from blockflow.functions.months import Period
+from blockflow.operators.access import nearest
 from blockflow.operators.flows import HOME
 from blockflow.operators.ordered import weighted_percentiles
-from blockflow.plans.dataset import Dataset
+from blockflow.plans.dataset import STUDY_MONTHS, Dataset
 
 BAND_STARTS_KM = (0, 1, 2, 5, 10, 20, 50, 100, 500)
 QUARTER_HOUR_WALK_KM = 1.2
@@ -56,6 +58,31 @@ def distance_decay(spark: SparkSession, data_dir: str, band_starts_km: Sequence[
     )
 
 
+def excess_travel(spark: SparkSession, data_dir: str, period: Period = STUDY_MONTHS) -> DataFrame:
+    """How far each metro's visitors travel, against how far the nearest place of the same category is from home.
+
+    A large ``excess_km`` means that people pass nearby places by choice; a large ``nearest_km`` that there are none.
+    """
+    data = Dataset(spark, data_dir)
+    visitors = F.col("visitors")
+    travelled = (
+        data.with_distance(data.metro_flow_parts(period))
+        .groupBy("msa", "category", F.col("origin").alias("geoid"))
+        .agg(F.sum(visitors).alias("visitors"), F.sum(visitors * F.col("km")).alias("visitor_km"))
+    )
+    total = F.sum(visitors)
+    return (
+        travelled.join(nearest(data.centres(), data.mapped_places()), ["geoid", "category"])
+        .groupBy("msa", "category")
+        .agg(
+            total.alias("visitors"),
+            (F.sum("visitor_km") / total).alias("mean_km"),
+            (F.sum(visitors * F.col("distance_km")) / total).alias("nearest_km"),
+        )
+        .withColumn("excess_km", F.col("mean_km") - F.col("nearest_km"))
+    )
+
+
 def local_trip_share(spark: SparkSession, data_dir: str, local_km: float = QUARTER_HOUR_WALK_KM) -> DataFrame:
     """The share of each neighbourhood's visits within walking distance, and its root-mean-square travel range."""
     data = Dataset(spark, data_dir)

@@ -2,46 +2,46 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from blockflow.functions.expressions import add_up, entropy, ratio, sum_where
+from blockflow.functions.expressions import add_up, entropy, or_empty, ratio, sum_where
 from blockflow.functions.geoid import COUNTY, STATE, TRACT, enclosing, padded
 from blockflow.functions.taxonomy import CATEGORIES
 from blockflow.operators.flows import DAYTIME, HOME, published, record_origins
+from blockflow.operators.joins import with_group_figures
 from blockflow.operators.place_counts import COUNT_COLUMNS, across_categories, per_category
 from blockflow.plans.dataset import DAYTIME_MONTHS, HOME_MONTHS, Dataset
 
+ALL_CATEGORIES = "All"
+
 
 def od_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly flows rolled up to tract, county and state matrices, per category and for ``All`` together."""
-    origin, destination = F.col("origin"), F.col("destination")
-    levels = [
-        F.struct(F.lit(digits).alias("digits"), enclosing(origin, digits).alias("start"), enclosing(destination, digits).alias("end"))
-        for digits in (TRACT, COUNTY, STATE)
-    ]
-    selections = {**{name: F.col("category") == name for name in CATEGORIES}, "All": F.lit(True)}
-    totals = [
-        F.struct(
-            F.lit(name).alias("category"),
-            sum_where(selected, F.col("visitors")).alias("visitor_count"),
-            F.count_if(selected).alias("n_flows"),
-        )
-        for name, selected in selections.items()
-    ]
+
+    def ends(digits: int) -> Column:
+        areas = [enclosing(F.col(end), digits).alias(end) for end in ("origin", "destination")]
+        return F.struct(F.lit(digits).alias("digits"), *areas)
+
+    def totals(category: str) -> Column:
+        counted = F.lit(True) if category == ALL_CATEGORIES else F.col("category") == category
+        figures = sum_where(counted, F.col("visitors")).alias("visitor_count"), F.count_if(counted).alias("n_flows")
+        return F.struct(F.lit(category).alias("category"), *figures)
+
+    # The categories travel side by side in one row, which makes the shuffle a fraction of the result.
     digits = F.col("digits")
     return (
         Dataset(spark, data_dir)
         .flows()
-        .select("month", "category", "visitors", F.inline(F.array(*levels)))
-        .groupBy("digits", "month", "start", "end")
-        .agg(*[total.alias(name) for name, total in zip(selections, totals)])
+        .select("month", "category", "visitors", F.inline(F.array(ends(TRACT), ends(COUNTY), ends(STATE))))
+        .groupBy(digits, "month", "origin", "destination")
+        .agg(F.array(*map(totals, (*CATEGORIES, ALL_CATEGORIES))).alias("totals"))
         .select(
             F.when(digits == TRACT, "tract").when(digits == COUNTY, "county").otherwise("state").alias("level"),
             "month",
-            padded(F.col("start"), digits).alias("origin"),
-            padded(F.col("end"), digits).alias("destination"),
-            F.inline(F.array(*selections)),
+            padded(F.col("origin"), digits).alias("origin"),
+            padded(F.col("destination"), digits).alias("destination"),
+            F.inline(or_empty(F.col("totals"))),
         )
         .where(F.col("n_flows") > 0)
     )
@@ -84,15 +84,12 @@ def home_vs_daytime_flows(spark: SparkSession, data_dir: str) -> DataFrame:
             sum_where(~F.col("at_home"), F.col("visitors")).alias("daytime"),
         )
     )
-    totals = origins.groupBy(*group).agg(F.sum("home").alias("home_visitors"), F.sum("daytime").alias("daytime_visitors"))
     home, daytime, all_home, all_daytime = map(F.col, ("home", "daytime", "home_visitors", "daytime_visitors"))
     common_share = F.when((all_home > 0) & (all_daytime > 0), F.least(home / all_home, daytime / all_daytime))
     return (
-        origins.join(totals, group)
-        .groupBy(*totals.columns)
+        with_group_figures(origins, group, home_visitors=F.sum(home), daytime_visitors=F.sum(daytime))
+        .groupBy("month", padded(F.col("destination")).alias("poi_cbg"), "category", all_home, all_daytime)
         .agg(F.count_if((home > 0) & (daytime > 0)).alias("n_shared_origins"), F.sum(common_share).alias("overlap"))
-        .withColumn("destination", padded(F.col("destination")))
-        .withColumnRenamed("destination", "poi_cbg")
     )
 
 
@@ -124,14 +121,14 @@ def place_trade_areas(spark: SparkSession, data_dir: str, percent: int = 80) ->
     largest_first = Window.partitionBy(*group).orderBy(visitors.desc(), "origin")
     so_far = F.sum(visitors).over(largest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
     total = F.sum(visitors).over(largest_first.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    members = F.sort_array(F.collect_list(F.when(F.col("needed"), F.struct(-visitors, padded(F.col("origin")).alias("id")))))
+    member = F.when(F.col("needed"), F.struct(-visitors, padded(F.col("origin")).alias("id")))
     return (
         origins.withColumn("needed", (so_far - visitors) * 100 < total * percent)
         .groupBy(*group)
         .agg(
             F.count("*").alias("n_origins"),
             F.sum(visitors).alias("visitors"),
-            members["id"].alias("trade_area"),
+            F.sort_array(F.collect_list(member))["id"].alias("trade_area"),
             sum_where(F.col("needed"), visitors).alias("trade_area_visitors"),
         )
     )

@@ -48,9 +48,12 @@ def approx_distinct_origins(spark: SparkSession, data_dir: str, output: str | No
 
 
 def approx_heavy_flows(spark: SparkSession, data_dir: str, share: float = 0.001, error: float = 0.0001) -> DataFrame:
-    """The tract-to-tract corridors with at least ``share`` of a year's visitors, counted to within ``error`` of them."""
+    """The tract-to-tract corridors with at least ``share`` of a year's visitors, right to ``error`` of them."""
     ends = {f"{end}_tract": enclosing(F.col(end), TRACT) for end in ("origin", "destination")}
     visits = Dataset(spark, data_dir).visits().withColumns({"year": F.year("month"), **ends})
     return heavy_hitters(visits, "year", list(ends), "visitors", share, error).select(
-        "year", *[padded(F.col(end), TRACT).alias(end) for end in ends], "visitors", F.col("total").alias("year_visitors")
+        "year",
+        *[padded(F.col(end), TRACT).alias(end) for end in ends],
+        "visitors",
+        F.col("total").alias("year_visitors"),
     )

@@ -3,16 +3,17 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockflow.counters import Counters
-from blockflow.sources import filesystem
+from blockflow.session import run_together
+from blockflow.sources.filesystem import TemporaryFolder
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -28,10 +29,13 @@ def shared_root(spark: SparkSession) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder under the shared root. It is removed when the application ends."""
-    folder = filesystem.join(shared_root(spark), f"blockflow-{uuid.uuid4().hex}")
-    filesystem.make_temporary_folder(spark, folder)
-    return folder
+    """A new folder under the shared root, for data that a result reads lazily. It lasts until the application ends."""
+    return TemporaryFolder(spark, shared_root(spark)).path
+
+
+def staging_folder(spark: SparkSession) -> TemporaryFolder:
+    """A new folder under the shared root that lasts for one ``with`` block."""
+    return TemporaryFolder(spark, shared_root(spark))
 
 
 def materialize(frame: DataFrame) -> DataFrame:
@@ -42,6 +46,11 @@ def materialize(frame: DataFrame) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def materialize_all(*frames: DataFrame) -> list[DataFrame]:
+    """:func:`materialize` independent frames side by side."""
+    return run_together(frames[0].sparkSession, *[partial(materialize, frame) for frame in frames])
+
+
 def materialize_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate ``aggregates`` and a count named ``rows`` in the same pass."""
     counters = Counters()

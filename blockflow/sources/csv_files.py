@@ -22,12 +22,13 @@ from blockflow.functions.missing import number_or_null, text_or_null
 from blockflow.sources import filesystem
 from blockflow.sources.schemas import Schema, ddl
 
-# Quotes are doubled, as in RFC 4180, and cells keep their outer spaces.
+# Quotes are doubled, as in RFC 4180, and cells keep their outer spaces. One task has to read a part whole.
 WRITE_OPTIONS = {
     "header": "true",
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
+    "maxRecordsPerFile": "500000",
 }
 # Cells may hold line breaks. With enforceSchema off, Spark fails on a header other than the one it expects.
 READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false"}
@@ -79,7 +80,7 @@ def read_csv_files(
         lacking = sorted(columns.keys() - {"row_seq", *header, *optional})
         if lacking:
             raise UnreadableFile(f"{file.entry.path} has no column {', '.join(lacking)}")
-        parent_of_parts = file.entry.path.rpartition("/")[0] if file.entry.is_folder else None
+        parent_of_parts = filesystem.parent(file.entry.path) if file.entry.is_folder else None
         paths_by_layout[header, parent_of_parts].append(file.entry.path)
 
     if not paths_by_layout:
@@ -116,11 +117,6 @@ def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
     return spark.range(0).selectExpr(*[f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items()]).limit(0)
 
 
-def literal_path(path: str) -> str:
-    """Escape the characters that Spark's readers would take for wildcards."""
-    return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)
-
-
 def _header(spark: SparkSession, file: CsvFile) -> tuple[str, ...]:
     """The file's column names in lower case; none for an empty file."""
     parts = filesystem.list_folder(spark, file.entry.path) if file.entry.is_folder else [file.entry]
@@ -140,7 +136,7 @@ def _scan(spark: SparkSession, paths: list[str], header: tuple[str, ...], parent
     )
     cells = dict.fromkeys(names, "string")
     reader = spark.read.options(**READ_OPTIONS).option("enforceSchema", names != header)
-    paths = [literal_path(path) for path in paths]
+    paths = [filesystem.literal(path) for path in paths]
     if not parent_of_parts:
         return reader.csv(paths, ddl(cells)).withColumns(provenance())
     parts = reader.option("basePath", parent_of_parts).csv(paths, ddl({**cells, "source_file": "string"}))

@@ -5,8 +5,10 @@ from __future__ import annotations
 import uuid
 from contextlib import closing
 from dataclasses import dataclass
+from functools import cache
 
-from py4j.java_gateway import JavaObject
+from py4j.java_gateway import JavaClass, JavaObject
+from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
 
@@ -21,7 +23,7 @@ class Entry:
 
     @property
     def name(self) -> str:
-        return self.path.rpartition("/")[2]
+        return _name(self.path)
 
 
 def join(folder: str, *names: str) -> str:
@@ -29,6 +31,16 @@ def join(folder: str, *names: str) -> str:
     return "/".join([folder.rstrip("/"), *names])
 
 
+def parent(path: str) -> str:
+    """The folder that holds ``path``."""
+    return path.rpartition("/")[0]
+
+
+def literal(path: str) -> str:
+    """Escape the characters that Spark's readers would take for wildcards."""
+    return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
@@ -38,49 +50,71 @@ def exists(spark: SparkSession, path: str) -> bool:
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     """A folder's entries by name, without those that Spark hides. A folder that is absent is empty."""
     system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    entries = [
-        Entry(status.getPath().toString(), status.isDirectory(), status.getLen(), status.getModificationTime())
-        for status in system.listStatus(location)
+    statuses = system.listStatus(location) if system.exists(location) else []
+    by_path = {status.getPath().toString(): status for status in statuses}
+    return [
+        Entry(path, status.isDirectory(), status.getLen(), status.getModificationTime())
+        for path, status in sorted(by_path.items())
+        if not _name(path).startswith(("_", "."))
     ]
-    return sorted((entry for entry in entries if not entry.name.startswith(("_", "."))), key=lambda entry: entry.name)
 
 
 def first_line(spark: SparkSession, path: str) -> str:
     """The first line of a text file, decompressed according to its extension; empty for an empty file."""
     system, location = _locate(spark, path)
-    codecs = _java(spark, "org.apache.hadoop.io.compress.CompressionCodecFactory")(system.getConf())
-    codec = codecs.getCodec(location)
+    context = spark.sparkContext
+    codec = _codecs(context).getCodec(location)
     with closing(system.open(location)) as raw:
-        text = _java(spark, "java.io.InputStreamReader")(codec.createInputStream(raw) if codec else raw, "UTF-8")
-        with closing(_java(spark, "java.io.BufferedReader")(text)) as lines:
+        text = _java(context, "java.io.InputStreamReader")(codec.createInputStream(raw) if codec else raw, "UTF-8")
+        with closing(_java(context, "java.io.BufferedReader")(text)) as lines:
             return lines.readLine() or ""
 
 
 def publish_line(spark: SparkSession, path: str, line: str) -> None:
     """Create a file of one line that appears whole or not at all. It must not exist yet."""
     system, location = _locate(spark, path)
-    _, draft = _locate(spark, join(path.rpartition("/")[0], f".{uuid.uuid4().hex}"))
+    _, draft = _locate(spark, join(parent(path), f".{uuid.uuid4().hex}"))
     with closing(system.create(draft, False)) as stream:
         stream.write(f"{line}\n".encode())
     if system.exists(location) or not system.rename(draft, location):
         raise FileExistsError(path)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a folder that is removed when the application ends. It must not exist yet."""
-    system, location = _locate(spark, path)
-    if system.exists(location):
-        raise FileExistsError(path)
-    system.mkdirs(location)
-    system.deleteOnExit(location)
+class TemporaryFolder:
+    """A new, uniquely named folder below ``root``. It goes when its ``with`` block or the application ends."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.path = join(root, f"blockflow-{uuid.uuid4().hex}")
+        self._system, self._location = _locate(spark, self.path)
+        self._system.mkdirs(self._location)
+        self._system.deleteOnExit(self._location)
+
+    def __enter__(self) -> str:
+        return self.path
+
+    def __exit__(self, *_: object) -> None:
+        self._system.delete(self._location, True)
+
+
+def _name(path: str) -> str:
+    return path.rpartition("/")[2]
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
-    location = _java(spark, "org.apache.hadoop.fs.Path")(path)
-    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+    location = _java(spark.sparkContext, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(_configuration(spark.sparkContext)), location
+
+
+@cache
+def _configuration(context: SparkContext) -> JavaObject:
+    return context._jsc.hadoopConfiguration()
+
+
+@cache
+def _codecs(context: SparkContext) -> JavaObject:
+    return _java(context, "org.apache.hadoop.io.compress.CompressionCodecFactory")(_configuration(context))
 
 
-def _java(spark: SparkSession, name: str):
-    return getattr(spark._jvm, name)
+@cache
+def _java(context: SparkContext, name: str) -> JavaClass:
+    return getattr(context._jvm, name)

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from blockflow.counters import Counters
 from blockflow.sources import filesystem
-from blockflow.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS, empty_frame, literal_path
+from blockflow.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS, empty_frame
 from blockflow.sources.schemas import Schema, ddl
 
 Key = str | date
@@ -53,7 +53,7 @@ class PartitionedTable:
         paths = [self.path] if chosen == stored else [self._folder(key) for key in sorted(chosen)]
         options = {**READ_OPTIONS, "mode": "FAILFAST"} if self.file_format == "csv" else {}
         reader = self.spark.read.format(self.file_format).schema(ddl(self.schema)).options(**options)
-        return reader.load([literal_path(path) for path in paths], basePath=self.path).select(*self.schema)
+        return reader.load([filesystem.literal(path) for path in paths], basePath=self.path).select(*self.schema)
 
     def replace(self, frame: DataFrame, keys: Collection[Key] = ()) -> None:
         """Replace the folders for which ``frame`` has rows. Those of ``keys`` without any are left empty."""

@@ -2,15 +2,19 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from blockflow.scratch import staging_folder
 from blockflow.sources.csv_files import WRITE_OPTIONS
 from blockflow.sources.schemas import Feed
 
 WAVES = 3
+_PART_OPTIONS = {"maxRecordsPerFile": "25000", "zlib.compress.level": "BEST_SPEED"}
 
 
 def restore_files(archive: DataFrame, feed: Feed, folder: str) -> None:
@@ -22,8 +26,16 @@ def restore_files(archive: DataFrame, feed: Feed, folder: str) -> None:
     lines = archive.select(*feed.columns, "row_seq", "source_file")
     compressed = F.col("source_file").endswith(".gz")
     for files, codec in ((compressed, "gzip"), (~compressed, "none")):
-        writer = lines.where(files).hint("rebalance", "source_file").write.option("zlib.compress.level", "BEST_SPEED")
-        writer.save(folder, "csv", "append", "source_file", compression=codec, **WRITE_OPTIONS)
+        writer = lines.where(files).hint("rebalance", "source_file").write.options(**WRITE_OPTIONS)
+        writer.save(folder, "csv", "append", "source_file", compression=codec, **_PART_OPTIONS)
+
+
+@contextmanager
+def restored_landing(archive: DataFrame, feed: Feed) -> Iterator[str]:
+    """A landing folder with all the archive's files, for the length of the block."""
+    with staging_folder(archive.sparkSession) as folder:
+        restore_files(archive, feed, folder)
+        yield folder
 
 
 def in_arrival_order(archive: DataFrame, waves: int = WAVES) -> list[DataFrame]:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockflow.sources import filesystem
-from blockflow.sources.csv_files import empty_frame, literal_path
+from blockflow.sources.csv_files import empty_frame
 from blockflow.sources.journal import Journal
 from blockflow.sources.schemas import Schema, ddl
 
@@ -41,7 +41,7 @@ class VersionedTable:
         wanted = manifest.keys() if months is None else manifest.keys() & {str(month) for month in months}
         if not wanted:
             return empty_frame(self.spark, self.schema)
-        folders = [literal_path(filesystem.join(self.path, manifest[part])) for part in sorted(wanted)]
+        folders = [filesystem.literal(filesystem.join(self.path, manifest[part])) for part in sorted(wanted)]
         return self.spark.read.schema(ddl(self.schema)).parquet(*folders)
 
     def update(self, frame: DataFrame, months: Collection[date] = (), version: int | None = None) -> None:

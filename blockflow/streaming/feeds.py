@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 from blockflow.session import temporary_settings
 from blockflow.sources import filesystem
@@ -18,7 +19,8 @@ STATE_PARTITIONS = 4
 
 def watch_line_files(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int = 1000) -> DataFrame:
     """The lines of Parquet files that land in ``folder`` with the columns of the feed's archive."""
-    return spark.readStream.schema(ddl(feed.archive_columns)).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch)
+    return reader.schema(ddl(feed.archive_columns)).parquet(folder)
 
 
 def watch_vendor_files(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int = 1000) -> DataFrame:
@@ -44,6 +46,6 @@ def for_each_total(aggregate: DataFrame, folder: str, store: Callable[[DataFrame
     query.awaitTermination()
 
 
-def _start(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], mode: str):
+def _start(stream: DataFrame, folder: str, apply: Callable[[DataFrame, int], None], mode: str) -> StreamingQuery:
     writer = stream.writeStream.outputMode(mode).option("checkpointLocation", filesystem.join(folder, "progress"))
     return writer.foreachBatch(apply).trigger(availableNow=True).start()

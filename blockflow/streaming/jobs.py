@@ -83,8 +83,8 @@ def keep_metro_totals(lines: DataFrame, folder: str, lookup: DataFrame, period:
         months = months_in(batch)
         stored = last_counts.read(months).withColumn("at", F.lit(0))
         entries = stored.unionByName(flows.map_entries(batch).select(*stored.columns))
-        winners = entries.groupBy(*FILE_GROUP, "key").agg(flows.last_count().alias("visitors"), F.max("row_seq").alias("row_seq"))
-        last_counts.update(winners, months, number)
+        last_entry = flows.last_count().alias("visitors"), F.max("row_seq").alias("row_seq")
+        last_counts.update(entries.groupBy(*FILE_GROUP, "key").agg(*last_entry), months, number)
 
         inside = within_one_metro(flows.roll_up(flows.domestic(last_counts.read(months))), lookup)
         figures = F.count("*").alias("n_flows"), F.sum("visitors").alias("visitors")
@@ -95,7 +95,7 @@ def keep_metro_totals(lines: DataFrame, folder: str, lookup: DataFrame, period:
 
 
 def keep_restated_flows(lines: DataFrame, folder: str, period: Period = HOME_MONTHS) -> VersionedTable:
-    """Keep the home flows of each place's newest record per month. A newer record withdraws the older one's visitors."""
+    """Keep the home flows of each place's newest record per month, withdrawing the visitors of older ones."""
     records = _table(lines, folder, "records", _RECORDS, by_month=True)
     table = _table(lines, folder, "flows", _FLOWS, by_month=True)
 

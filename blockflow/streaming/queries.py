@@ -11,7 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from blockflow.plans.dataset import Dataset
-from blockflow.scratch import materialize, scratch_folder
+from blockflow.scratch import materialize, scratch_folder, staging_folder
 from blockflow.sources.replay import in_arrival_order, out_of_order
 from blockflow.sources.schemas import PATTERNS, PLACES, Feed
 from blockflow.sources.versioned import VersionedTable
@@ -54,8 +54,9 @@ def stream_delivery_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
 def _backfill(
     spark: SparkSession, waves: list[DataFrame], feed: Feed, job: Callable[[DataFrame, str], VersionedTable]
 ) -> DataFrame:
-    landing, folder = scratch_folder(spark), scratch_folder(spark)
-    for wave in waves:
-        wave.write.parquet(landing, "append")
-        table = job(watch_line_files(spark, landing, feed), folder)
+    folder = scratch_folder(spark)
+    with staging_folder(spark) as landing:
+        for wave in waves:
+            wave.write.parquet(landing, "append")
+            table = job(watch_line_files(spark, landing, feed), folder)
     return table.read()

@@ -1,8 +1,2 @@
--- uses: current_patterns, line_origins
-SELECT
-    month, origin AS visitor_home_cbgs, category, destination AS poi_cbg, CAST(sum(visitors) AS BIGINT) AS visitor_count
-FROM line_origins
-SEMI JOIN current_patterns USING (source_file, row_seq)
-WHERE origin_kind = 'home' AND month(month) <= 5
-    AND category IS NOT NULL AND destination IS NOT NULL AND origin IS NOT NULL
-GROUP BY ALL
+-- uses: monthly_od_home_restated
+SELECT month, visitor_home_cbgs, category, poi_cbg, visitor_count FROM monthly_od_home_restated

@@ -16,7 +16,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from blockflow.crosscheck import sql_for
-from blockflow.sources.schemas import TABLES
+from blockflow.sources.schemas import TABLES, ddl
 
 ARROW_TYPES = {
     "string": pa.string(),
@@ -35,7 +35,7 @@ def arrow_table(schema, rows):
 
 
 def frame(spark, rows, **schema):
-    return spark.createDataFrame(arrow_table(schema, rows), ", ".join(f"`{name}` {kind}" for name, kind in schema.items()))
+    return spark.createDataFrame(arrow_table(schema, rows), ddl(schema))
 
 
 def write_tables(folder, **rows_by_table):
@@ -57,8 +57,8 @@ def pattern(file, row_seq, naics, poi_cbg, home, daytime=None, place_id=1, raw=1
     return place_id, naics, poi_cbg, raw, home, daytime, file, row_seq, landed
 
 
-def place(row_seq, naics, longitude, latitude, name="Shop", file="Places-0-2024-01-01.csv.gz", place_id=None, landed=LANDED):
-    return row_seq if place_id is None else place_id, name, naics, longitude, latitude, file, row_seq, landed
+def place(row_seq, naics, longitude, latitude, name="Shop", file="Places-0-2024-01-01.csv.gz", landed=LANDED):
+    return row_seq, name, naics, longitude, latitude, file, row_seq, landed
 
 
 def ring(west, south, east, north):
@@ -110,7 +110,7 @@ def by_sql(data_dir, name):
 
 def assert_same_table(actual, expected):
     """The same columns, types and rows, in any order of rows."""
-    assert [(field.name, field.type) for field in actual.schema] == [(field.name, field.type) for field in expected.schema]
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert len(actual) == len(expected)
     exact = [field.name for field in actual.schema if not pa.types.is_floating(field.type)]
     order = [(name, "ascending") for name in exact if not pa.types.is_nested(actual[name].type)]
@@ -127,7 +127,8 @@ def assert_same_table(actual, expected):
 def haversine_km(a, b):
     """The distances from each row of ``a`` to each row of ``b``; a row is a longitude and a latitude."""
     (east_a, north_a), (east_b, north_b) = np.radians(a).T[:, :, None], np.radians(b).T
-    share = np.sin((north_a - north_b) / 2) ** 2 + np.cos(north_a) * np.cos(north_b) * np.sin((east_a - east_b) / 2) ** 2
+    northward, eastward = np.sin((north_a - north_b) / 2), np.sin((east_a - east_b) / 2)
+    share = northward**2 + np.cos(north_a) * np.cos(north_b) * eastward**2
     return 2 * 6371 * np.arcsin(np.sqrt(np.minimum(share, 1)))
 
 

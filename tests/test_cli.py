@@ -15,8 +15,14 @@ A, B = "010730000003", "011170000001"
 @pytest.fixture
 def folders(spark, odd_dir, tmp_path):
     shutil.copytree(odd_dir, tmp_path / "data", ignore=shutil.ignore_patterns("patterns*", "places*"))
-    write_csv(tmp_path / "patterns/Foot-0-2024-01-01.csv.gz", ",".join(PATTERNS.columns), [1, 722511, A, 9, f'{{"{B}":7}}', "{}"])
-    write_csv(tmp_path / "places/Places-0-2024-01-01.csv", ",".join(PLACES.columns), [1, "Shop", 449110, -86.999, 33.52])
+    write_csv(
+        tmp_path / "patterns/Foot-0-2024-01-01.csv.gz",
+        ",".join(PATTERNS.columns),
+        [1, 722511, A, 9, f'{{"{B}":7}}', "{}"],
+    )
+    write_csv(
+        tmp_path / "places/Places-0-2024-01-01.csv", ",".join(PLACES.columns), [1, "Shop", 449110, -86.999, 33.52]
+    )
     return lambda line: main(line.format(tmp_path).split())
 
 
@@ -40,7 +46,9 @@ def test_file_jobs(folders, tmp_path):
         f"{A},Dining,{B},7,13820,11170000001Dining10730000003",
     ]
     folders("place-counts --landing {0}/places --data {0}/data --output {0}/counts --taxonomy corrected")
-    assert lines_in(tmp_path / "counts/by_block_group") == ["geoid,dining,education,health,maintenance,recreation", f"{A},0,0,0,1,0"]
+    assert lines_in(tmp_path / "counts/by_block_group") == [
+        "geoid,dining,education,health,maintenance,recreation", f"{A},0,0,0,1,0"
+    ]
 
 
 def test_streams_and_the_list_of_queries(folders, capsys):

@@ -66,7 +66,11 @@ def test_the_quarantines_hold_what_the_audits_count(spark, odd_dir, tmp_path):
         (audits.place_row_audit, PLACES, audits.QUARANTINED_PLACES),
     ):
         folder = str(tmp_path / feed.name)
-        counted = [row for row in rows_of(audit(spark, odd_dir, folder), "outcome", "source_file", "n_rows") if row[0] in reasons]
+        counted = [
+            row
+            for row in rows_of(audit(spark, odd_dir, folder), "outcome", "source_file", "n_rows")
+            if row[0] in reasons
+        ]
         held = audits.quarantine_table(spark, folder, feed).read()
         assert {row[0] for row in counted} == set(reasons)
         assert rows_of(held.groupBy("reason", "source_file").count()) == counted

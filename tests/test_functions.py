@@ -10,34 +10,46 @@ from pyspark.sql import functions as F
 from blockflow.functions.geoid import COUNTY, county_fips, enclosing, flow_id, padded, parse_geoid
 from blockflow.functions.missing import MISSING_TOKENS, text_or_null
 from blockflow.functions.months import Period, file_month, month_of_name
-from blockflow.functions.origin_maps import decode_map, strip_inner_braces
+from blockflow.functions.origin_maps import strip_inner_braces
 from blockflow.functions.polygons import decode_shape, planar_area
 from blockflow.functions.sphere import arc_km, chord, to_position
 from blockflow.functions.taxonomy import CORRECTED, PUBLISHED, Taxonomy, naics_prefix
+from blockflow.operators.maps import as_lists, with_pieces
 from tests.support import frame, geojson, haversine_km, ring, rows_of
 
 
 def evaluate(spark, function, texts):
-    return dict(frame(spark, [(text,) for text in texts], text="string").select("text", function(F.col("text"))).collect())
+    return dict(frame(spark, zip(texts), text="string").select("text", function(F.col("text"))).collect())
 
 
 def check(spark, function, expected):
     assert evaluate(spark, function, expected) == expected
 
 
+def check_maps(spark, expected):
+    decoded = as_lists(with_pieces(frame(spark, zip(expected), text="string"), "text"))
+    assert dict(decoded.select("text", F.arrays_zip("origins", "counts")).collect()) == expected
+
+
 def test_only_exact_tokens_are_missing(spark):
     check(spark, text_or_null, {**dict.fromkeys(MISSING_TOKENS), None: None, " NA": " NA", "na": "na", "0": "0"})
 
 
 def test_block_group_ids_are_padded(spark):
     valid = dict.fromkeys(["010730001001", "10730001001", "10730001001.0"], "010730001001")
-    invalid = dict.fromkeys([None, "", ".0", "1234567890123", "1.00", "1.5", "+1", "-1", " 1", "1\n", "١٢", "CA:1", "1e3"])
+    invalid = dict.fromkeys(
+        [None, "", ".0", "1234567890123", "1.00", "1.5", "+1", "-1", " 1", "1\n", "١٢", "CA:1", "1e3"]
+    )
     check(spark, lambda text: padded(parse_geoid(text)), {**valid, **invalid, "0": "000000000000"})
 
 
 def test_county_keeps_its_zero_and_the_flow_id_does_not(spark):
     check(spark, lambda text: padded(enclosing(parse_geoid(text), COUNTY), COUNTY), {"10730001001": "01073"})
-    check(spark, lambda text: flow_id(parse_geoid(text), F.lit("Dining"), F.lit(7)), {"011170002002": "11170002002Dining7"})
+    check(
+        spark,
+        lambda text: flow_id(parse_geoid(text), F.lit("Dining"), F.lit(7)),
+        {"011170002002": "11170002002Dining7"},
+    )
 
 
 def test_county_codes_are_filled_but_never_cut(spark):
@@ -47,10 +59,14 @@ def test_county_codes_are_filled_but_never_cut(spark):
 
 
 def test_the_published_taxonomy_drops_furniture_stores(spark):
-    common = {"722511": "Dining", "722": "Dining", "456110.0": "Health", "72": None, " 722": None, "522110": None, None: None}
+    common = {
+        "722511": "Dining", "722": "Dining", "456110.0": "Health", "72": None, " 722": None, "522110": None, None: None
+    }
     check(spark, PUBLISHED.category, {**common, "449110": None})
     check(spark, CORRECTED.category, {**common, "449110": "Maintenance"})
-    check(spark, lambda code: PUBLISHED.label(naics_prefix(code)), {"449110": "Matainance", "522110": "522", "nan": None})
+    check(
+        spark, lambda code: PUBLISHED.label(naics_prefix(code)), {"449110": "Matainance", "522110": "522", "nan": None}
+    )
 
 
 def test_a_taxonomy_is_a_parameter(spark):
@@ -85,10 +101,11 @@ def test_maps_keep_the_first_place_and_the_last_count_of_a_key(spark):
         "{'A':3}": [("A", 3)],
         """ { 'a"b' : 1 ,\n"a'b":2147483647 }\n""": [('a"b', 1), ("a'b", 2147483647)],
         '{"x\\":1,\\"y":2,"\\u0031":5,"1":6}': [('x":1,"y', 2), ("1", 6)],
+        """{'a","b\\'\\n':7}""": [("a\",\"b'\n", 7)],
         '{"":4}': [("", 4)],
         "{}": [],
     }
-    check(spark, decode_map, expected)
+    check_maps(spark, expected)
 
 
 def test_maps_are_valid_exactly_where_a_strict_parser_says(spark):
@@ -108,13 +125,13 @@ def test_maps_are_valid_exactly_where_a_strict_parser_says(spark):
             at = chance.randint(0, len(text))
             text = text[:at] + chance.choice(['', *'{}[]",:.-0789 \n\\ue😀']) + text[at + chance.randint(0, 1) :]
         texts.add(text)
-    check(spark, decode_map, {text: strictly(text) for text in texts})
+    check_maps(spark, {text: strictly(text) for text in texts})
 
 
 def test_a_very_long_map_is_decoded_whole(spark):
     entries = [(f"{number % 19_000:012d}", number + 1) for number in range(20_000)]
     texts = ["{" + comma.join(f'"{key}":{count}' for key, count in entries) + "}" for comma in (",", ", ")]
-    check(spark, decode_map, dict.fromkeys(texts, list(dict(entries).items())))
+    check_maps(spark, dict.fromkeys(texts, list(dict(entries).items())))
 
 
 def test_only_the_outermost_braces_stay(spark):
@@ -150,7 +167,9 @@ def test_area_subtracts_holes_whatever_their_direction(spark):
 
 
 def test_distances_are_great_circles(spark):
-    pairs = [(0, 0, 0, 0), (179.99, 52, -179.99, 52), (10, 90, -70, 89), (-87, 33.5, -87.000001, 33.5), (30, 10, -150, -10)]
+    pairs = [
+        (0, 0, 0, 0), (179.99, 52, -179.99, 52), (10, 90, -70, 89), (-87, 33.5, -87.000001, 33.5), (30, 10, -150, -10)
+    ]
     ends = frame(spark, pairs, a="double", b="double", c="double", d="double")
     ends = ends.withColumns({"start": to_position("a", "b"), "finish": to_position("c", "d")})
     km = arc_km(chord("start", "finish"))

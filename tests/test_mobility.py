@@ -49,7 +49,9 @@ def landing(tmp_path):
 
 @pytest.fixture
 def run(spark, landing, tmp_path):
-    lookup = frame(spark, [("01073", "90001"), ("01117", "90001"), ("04013", "90002")], countyfips="string", msa="string")
+    lookup = frame(
+        spark, [("01073", "90001"), ("01117", "90001"), ("04013", "90002")], countyfips="string", msa="string"
+    )
     return MobilityRun(spark, str(landing), str(tmp_path / "out"), lookup)
 
 
@@ -88,7 +90,9 @@ def test_a_restart_redoes_only_the_failed_stage(run, tmp_path):
     with stopping_at(stages, "_kept_per_month", StageFailed):
         run.run()
     assert run.marker("intra_metro_flows")["state"] == "failed"
-    half_written, finished = (file_states(tmp_path / "out" / stage) for stage in ("intra_metro_flows", "monthly_od_home"))
+    half_written, finished = (
+        file_states(tmp_path / "out" / stage) for stage in ("intra_metro_flows", "monthly_od_home")
+    )
     assert ("intra_metro_flows", JANUARY, 2, 21) in rows_of(run.run())
     assert file_states(tmp_path / "out" / "monthly_od_home") == finished
     assert half_written and not half_written.keys() & file_states(run.output).keys()

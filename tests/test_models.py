@@ -27,11 +27,15 @@ def study_flows(data_dir, name):
 def test_gravity_model_is_the_least_squares_fit(spark, odd_dir):
     sent = study_flows(odd_dir, "intra_metro_flows").groupby("visitor_home_cbgs").visitor_count.sum()
     supply = {(row["geoid"], row["category"]): row["n_places"] for row in by_sql(odd_dir, "place_supply").to_pylist()}
-    pairs = study_flows(odd_dir, "flow_distances").groupby(["category", "visitor_home_cbgs", "poi_cbg", "km"], as_index=False)
+    pairs = study_flows(odd_dir, "flow_distances").groupby(
+        ["category", "visitor_home_cbgs", "poi_cbg", "km"], as_index=False
+    )
     expected = []
     for category, rows in pairs.visitor_count.sum().groupby("category"):
         places = [supply.get((geoid, category), 0) for geoid in rows.poi_cbg]
-        design = np.column_stack([np.ones(len(rows)), np.log(sent[rows.visitor_home_cbgs]), np.log1p(places), np.log1p(rows.km)])
+        design = np.column_stack(
+            [np.ones(len(rows)), np.log(sent[rows.visitor_home_cbgs]), np.log1p(places), np.log1p(rows.km)]
+        )
         response = np.log(rows.visitor_count.to_numpy())
         fit, residual, _, _ = np.linalg.lstsq(design, response)
         expected.append(pytest.approx((category, len(rows), *fit, 1 - residual[0] / response.var() / len(rows))))
@@ -40,14 +44,21 @@ def test_gravity_model_is_the_least_squares_fit(spark, odd_dir):
 
 def test_a_fit_that_is_not_unique_is_null(spark):
     values = np.random.default_rng(1).random((40, 3)).tolist()
-    rows = [("constant response", 0.7, a, b, c) for a, b, c in values] + [("constant predictor", a, b, 0.1, c) for a, b, c in values]
-    rows += [("dependent", a, b, c, 0.3 * b - c + 2) for a, b, c in values] + [("too few", a, b, c, a * b) for a, b, c in values[:3]]
-    observations = frame(spark, rows, category="string", response="double", origin="double", supply="double", distance="double")
+    rows = [("constant response", 0.7, a, b, c) for a, b, c in values]
+    rows += [("constant predictor", a, b, 0.1, c) for a, b, c in values]
+    rows += [("dependent", a, b, c, 0.3 * b - c + 2) for a, b, c in values]
+    rows += [("too few", a, b, c, a * b) for a, b, c in values[:3]]
+    observations = frame(
+        spark, rows, category="string", response="double", origin="double", supply="double", distance="double"
+    )
     assert [row[2:] for row in rows_of(least_squares(observations.repartition(7)))] == [(None,) * 5] * 4
 
 
 def test_the_choice_model_is_at_the_maximum(spark, odd_dir):
-    centres = {row["geoid"]: (row["intptlon"], row["intptlat"]) for row in pq.read_table(f"{odd_dir}/block_groups.parquet").to_pylist()}
+    centres = {
+        row["geoid"]: (row["intptlon"], row["intptlat"])
+        for row in pq.read_table(f"{odd_dir}/block_groups.parquet").to_pylist()
+    }
     metro_of = {row["countyfips"]: row["msa"] for row in by_sql(odd_dir, "county_metro_lookup").to_pylist()}
     supply = by_sql(odd_dir, "place_supply").to_pylist()
     flows = study_flows(odd_dir, "flow_distances")
@@ -56,7 +67,11 @@ def test_the_choice_model_is_at_the_maximum(spark, odd_dir):
     for fit in fits:
         beta, slope, likelihood, visitors = np.array([fit.supply_coef, fit.distance_coef]), 0, 0, 0
         for flow in flows[flows.category == fit.category].itertuples():
-            options = {row["geoid"]: row["n_places"] for row in supply if (row["category"], metro_of.get(row["geoid"][:5])) == (fit.category, flow.msa)}
+            options = {
+                row["geoid"]: row["n_places"]
+                for row in supply
+                if (row["category"], metro_of.get(row["geoid"][:5])) == (fit.category, flow.msa)
+            }
             if flow.poi_cbg in options:
                 km = haversine_km([centres[flow.visitor_home_cbgs]], [centres[geoid] for geoid in options])[0]
                 features = np.column_stack([np.log(list(options.values())), np.log1p(km)])
@@ -82,7 +97,9 @@ def test_balancing_equals_scaling_the_cells_directly(spark, odd_dir):
     for end in (0, 1) * 10:
         totals = margin(cells, end)
         cells = {pair: value * targets[end][pair[end]] / totals[pair[end]] for pair, value in cells.items()}
-    expected = [(*pair, years[2019][pair], years[2024][pair], pytest.approx(cells[pair], rel=1e-10)) for pair in sorted(cells)]
+    expected = [
+        (*pair, years[2019][pair], years[2024][pair], pytest.approx(cells[pair], rel=1e-10)) for pair in sorted(cells)
+    ]
     assert rows_of(balance_od_matrix(spark, odd_dir)) == expected
 
 
@@ -100,7 +117,9 @@ def check_types(found, mixes, n_types):
         centres = np.random.default_rng(seed).choice(np.unique(mixes, axis=0), n_types, replace=False)
         for _ in range(100):
             squares = ((mixes[:, None] - centres) ** 2).sum(axis=2)
-            centres = np.array([mixes[squares.argmin(axis=1) == slot].mean(axis=0) for slot in set(squares.argmin(axis=1))])
+            centres = np.array(
+                [mixes[squares.argmin(axis=1) == slot].mean(axis=0) for slot in set(squares.argmin(axis=1))]
+            )
         return squares.min(axis=1).sum()
 
     assert (distances**2).sum() <= 1.1 * min(map(plain_k_means, range(20))) + 1e-20
@@ -122,14 +141,17 @@ def test_typology_of_nearly_equal_mixes(spark, tmp_path, n_distinct):
     mixes = np.tile(distinct, (3, 1))
     rows = [(f"{index:03d}", 9, *mix) for index, mix in enumerate(mixes.tolist())]
     table = frame(spark, rows, geoid="string", n_places="bigint", **dict.fromkeys(COUNT_COLUMNS, "double"))
-    first, second = (rows_of(learn_types(table.repartition(n), 6, type_means_table(spark, str(tmp_path)))) for n in (1, 5))
+    first, second = (
+        rows_of(learn_types(table.repartition(n), 6, type_means_table(spark, str(tmp_path)))) for n in (1, 5)
+    )
     assert first == second
     check_types(first, mixes, 6)
 
 
 def test_the_forecast_beats_repeating_the_last_month(spark, sample_dir):
     found = forecast_place_visitors(spark, sample_dir).toPandas()
-    records = by_sql(sample_dir, "upsert_restated_patterns").to_pandas().query("raw_visitor_counts > 0").sort_values("month")
+    records = by_sql(sample_dir, "upsert_restated_patterns").to_pandas()
+    records = records[records.raw_visitor_counts > 0].sort_values("month")
     this_year = records[(records.month >= date(2024, 1, 1)) & (records.month < date(2024, 6, 1))]
     assert dict(zip(found.place_id, found.last_visitors)) == dict(zip(this_year.place_id, this_year.raw_visitor_counts))
     assert np.isfinite(np.log(found.forecast)).all() and found.actual.count() >= 500
@@ -138,10 +160,18 @@ def test_the_forecast_beats_repeating_the_last_month(spark, sample_dir):
 
 
 def test_the_forecast_does_not_see_its_own_month(spark, tmp_path):
-    history = [pattern(f"Foot-{year}-0{month}-01", 1, "722", "1", {}, raw=10 * month) for year in (2019, 2024) for month in (3, 4, 5)]
-    future = [pattern("Foot-2024-06-01", 1, "611", "1", {}, raw=9000), pattern("Foot-2024-07-01", 1, "611", "1", {}, raw=1)]
+    history = [
+        pattern(f"Foot-{year}-0{month}-01", 1, "722", "1", {}, raw=10 * month)
+        for year in (2019, 2024)
+        for month in (3, 4, 5)
+    ]
+    future = [
+        pattern("Foot-2024-06-01", 1, "611", "1", {}, raw=9000), pattern("Foot-2024-07-01", 1, "611", "1", {}, raw=1)
+    ]
     blind, seeing = (
-        forecast_place_visitors(spark, write_tables(tmp_path / str(len(lines)), patterns=lines)).first() for lines in (history, history + future)
+        forecast_place_visitors(
+            spark, write_tables(tmp_path / str(len(lines)), patterns=lines)
+        ).first() for lines in (history, history + future)
     )
     assert (blind.forecast, blind.actual, seeing.actual) == (seeing.forecast, None, 9000)
 
@@ -149,7 +179,9 @@ def test_the_forecast_does_not_see_its_own_month(spark, tmp_path):
 def test_categories_of_held_out_places(spark, sample_dir):
     found = impute_place_category(spark, sample_dir).toPandas()
     named = [row for row in by_sql(sample_dir, "current_places").to_pylist() if row["location_name"]]
-    assert sorted(found.place_id) == sorted(row["place_id"] for row in named if not row["naics_code"] or row["place_id"] % 5 == 0)
+    assert sorted(found.place_id) == sorted(
+        row["place_id"] for row in named if not row["naics_code"] or row["place_id"] % 5 == 0
+    )
     holdout = found[found.role == "holdout"]
     assert found.predicted.notna().all() and (holdout.predicted == holdout.label).mean() >= 0.75
 
@@ -172,7 +204,8 @@ def test_uncensoring_comes_closer_to_known_true_flows(spark):
             line = place_id, date(2024, month, 1), "Dining", destination, sum(counts.values()) + 20
             reports += [(*line, origin, max(count, 4), origin / 2) for origin, count in counts.items() if count > 1]
     columns = dict.fromkeys(["destination", "raw_visitor_counts", "origin", "visitors"], "bigint")
-    found = uncensor(frame(spark, reports, place_id="bigint", month="date", category="string", **columns, km="double")).collect()
+    censored = frame(spark, reports, place_id="bigint", month="date", category="string", **columns, km="double")
+    found = uncensor(censored).collect()
 
     def squared_error(column):
         values = {(row.month, row.destination, row.origin): row[column] for row in found}
@@ -184,7 +217,9 @@ def test_uncensoring_comes_closer_to_known_true_flows(spark):
 
 def test_censored_flows_start_from_the_reported_ones(spark, odd_dir):
     found = estimate_censored_flows(spark, odd_dir)
-    reported = rows_of(found.where("reported_visitors > 0"), "month", "visitor_home_cbgs", "category", "poi_cbg", "reported_visitors")
+    reported = rows_of(
+        found.where("reported_visitors > 0"), "month", "visitor_home_cbgs", "category", "poi_cbg", "reported_visitors"
+    )
     assert reported == sorted(tuple(row.values()) for row in by_sql(odd_dir, "stream_restated_flows").to_pylist())
     lowered = F.col("reported_visitors") + F.col("hidden_visitors") - F.col("estimated_visitors")
     plausible = lowered.between(-1e-9, 2 * F.col("n_floor_reports") + 1e-9) & (F.col("hidden_visitors") >= 0)

@@ -28,7 +28,8 @@ def test_components_across_many_tasks(spark):
     chance = random.Random(7)
     chain = [(node, node + 1) for node in range(400)]
     hub = [(5000, node) for node in range(4000, 4400)]
-    links = chain + hub + [(chance.randrange(1000, 1600), chance.randrange(1000, 1600)) for _ in range(350)] + [(-9, -9)]
+    scattered = [(chance.randrange(1000, 1600), chance.randrange(1000, 1600)) for _ in range(350)]
+    links = [*chain, *hub, *scattered, (-9, -9)]
     expected = components_of({node for link in links for node in link}, links)
     assert rows_of(connected_components(frame(spark, links, a="bigint", b="bigint"), 150)) == sorted(expected.items())
 
@@ -41,12 +42,18 @@ def test_local_markets(spark, odd_dir):
     strong = [(a, b) for a, b, visitors in links if 20 * visitors >= max(sent[a], received[b])]
     labels = components_of(sent.keys() | received.keys(), strong)
     sizes = Counter(labels.values())
-    assert rows_of(flow_components(spark, odd_dir)) == sorted((node, label, sizes[label]) for node, label in labels.items())
+    assert rows_of(flow_components(spark, odd_dir)) == sorted(
+        (node, label, sizes[label]) for node, label in labels.items()
+    )
 
 
 def test_climbing_a_long_chain(spark):
-    forest = frame(spark, [(0, None), (500, None), *[(node, node - 1) for node in range(1, 70)]], node="bigint", parent="bigint")
-    assert rows_of(climb_to_roots(forest), "node", "root", "depth") == [(node, 0, node) for node in range(70)] + [(500, 500, 0)]
+    forest = frame(
+        spark, [(0, None), (500, None), *[(node, node - 1) for node in range(1, 70)]], node="bigint", parent="bigint"
+    )
+    assert rows_of(
+        climb_to_roots(forest), "node", "root", "depth"
+    ) == [(node, 0, node) for node in range(70)] + [(500, 500, 0)]
 
 
 def breadth_first(links, sources):
@@ -64,7 +71,9 @@ def test_hops_across_many_tasks(spark):
     links = streets + [(b, a) for a, b in streets]
     sources = [3, 7, 250, 9999]
     found = hops_to_sources(frame(spark, links, a="bigint", b="bigint"), frame(spark, zip(sources), node="bigint"), 400)
-    assert rows_of(found, "node", "hops", "source") == sorted((node, *label) for node, label in breadth_first(links, sources).items())
+    assert rows_of(found, "node", "hops", "source") == sorted(
+        (node, *label) for node, label in breadth_first(links, sources).items()
+    )
 
 
 def test_hops_to_health_care(spark, odd_dir):
@@ -72,7 +81,9 @@ def test_hops_to_health_care(spark, odd_dir):
     served = [row["geoid"] for row in by_sql(odd_dir, "place_counts_by_block_group").to_pylist() if row["health"]]
     reached = breadth_first(links, served)
     geoids = sorted(by_sql(odd_dir, "scan_boundaries")["geoid"].to_pylist())
-    assert rows_of(hops_to_health_care(spark, odd_dir)) == [(geoid, *reached.get(geoid, (None, None))) for geoid in geoids]
+    assert rows_of(hops_to_health_care(spark, odd_dir)) == [
+        (geoid, *reached.get(geoid, (None, None))) for geoid in geoids
+    ]
 
 
 def exact_pagerank(links):
@@ -82,11 +93,15 @@ def exact_pagerank(links):
         moves[nodes.index(origin), nodes.index(destination)] += visitors * (origin != destination)
     moves[moves.sum(axis=1) == 0] = 1
     moves /= moves.sum(axis=1, keepdims=True)
-    return dict(zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, np.full(len(nodes), 0.15 / len(nodes)))))
+    return dict(
+        zip(nodes, np.linalg.solve(np.eye(len(nodes)) - 0.85 * moves.T, np.full(len(nodes), 0.15 / len(nodes))))
+    )
 
 
 def test_pagerank_with_cycles_dead_ends_and_loops(spark):
-    links = [(1, 2, 5), (2, 1, 1), (3, 4, 1), (4, 5, 1), (5, 3, 1), (6, 6, 9), (7, 8, 2), (7, 1, 6), (7, 7, 50), (40, 3, 1)]
+    links = [
+        (1, 2, 5), (2, 1, 1), (3, 4, 1), (4, 5, 1), (5, 3, 1), (6, 6, 9), (7, 8, 2), (7, 1, 6), (7, 7, 50), (40, 3, 1)
+    ]
     links += [(node, node + 1, 1) for node in range(10, 40)]
     settings = spark.conf.getAll
     assert dict(rows_of(pagerank(frame(spark, links, **LINKS)))) == pytest.approx(exact_pagerank(links), rel=2e-8)
@@ -94,7 +109,9 @@ def test_pagerank_with_cycles_dead_ends_and_loops(spark):
 
 
 def test_pagerank_of_block_groups(spark, odd_dir):
-    assert dict(rows_of(block_group_pagerank(spark, odd_dir))) == pytest.approx(exact_pagerank(study_links(odd_dir)), rel=2e-8)
+    assert dict(rows_of(block_group_pagerank(spark, odd_dir))) == pytest.approx(
+        exact_pagerank(study_links(odd_dir)), rel=2e-8
+    )
 
 
 def check_best_partners(found, links, k):
@@ -108,12 +125,18 @@ def check_best_partners(found, links, k):
         own = sorted((rank, similarity, other) for seeker, other, similarity, rank in found if seeker == destination)
         assert [rank for rank, _, _ in own] == list(range(1, len({other for _, _, other in own}) + 1))
         assert [similarity for _, similarity, _ in own] == pytest.approx(sorted(row[row > 0], reverse=True)[:k])
-        assert [similarity for _, similarity, _ in own] == pytest.approx([row[destinations.index(other)] for _, _, other in own])
+        assert [similarity for _, similarity, _ in own] == pytest.approx(
+            [row[destinations.index(other)] for _, _, other in own]
+        )
 
 
 def test_similar_catchments_when_one_origin_visits_everything(spark):
     chance = random.Random(9)
-    links = [(origin, place, chance.randint(1, 30)) for place in range(120) for origin in {0, *chance.sample(range(200), place % 6)}]
+    links = [
+        (origin, place, chance.randint(1, 30))
+        for place in range(120)
+        for origin in {0, *chance.sample(range(200), place % 6)}
+    ]
     links += [(900, 500, 4), (901, 501, 4), (901, 502, 8)]
     check_best_partners(rows_of(most_similar(frame(spark, links, **LINKS), 3, entries_per_block=90)), links, 3)
 
@@ -160,14 +183,18 @@ def test_communities_of_every_metro(spark, sample_dir):
         if row["msa"] and row["origin"] != row["destination"]:
             by_metro[row["msa"]].append((row["origin"], row["destination"], row["visitors"]))
     found = rows_of(flow_communities(spark, sample_dir))
-    assert [row[:2] for row in found] == sorted({(node, msa) for msa, links in by_metro.items() for link in links for node in link[:2]})
+    assert [row[:2] for row in found] == sorted(
+        {(node, msa) for msa, links in by_metro.items() for link in links for node in link[:2]}
+    )
     modularity = {msa: check_communities(links, {row[0]: row[2] for row in found}) for msa, links in by_metro.items()}
     assert [row[3] for row in found] == pytest.approx([modularity[row[1]] for row in found])
 
 
 def planted_pairs(chance, n_nodes=240, size=20):
     pairs = [(a, b) for b in range(n_nodes) for a in range(b)]
-    return [(a, b, chance.randint(4, 30)) for a, b in pairs if chance.random() < (0.4 if a // size == b // size else 0.005)]
+    return [
+        (a, b, chance.randint(4, 30)) for a, b in pairs if chance.random() < (0.4 if a // size == b // size else 0.005)
+    ]
 
 
 def test_communities_of_a_graph_too_large_for_one_task(spark):
@@ -180,7 +207,9 @@ def check_districts(district_of, borders, max_size):
     assert components_of(district_of, [(a, b) for a, b in borders if district_of[a] == district_of[b]]) == district_of
     sizes = Counter(district_of.values())
     assert max(sizes.values()) <= max_size
-    assert all(sizes[district_of[a]] + sizes[district_of[b]] > max_size for a, b in borders if district_of[a] != district_of[b])
+    assert all(
+        sizes[district_of[a]] + sizes[district_of[b]] > max_size for a, b in borders if district_of[a] != district_of[b]
+    )
 
 
 def test_districts_of_a_graph_too_large_for_one_task(spark):
@@ -195,7 +224,11 @@ def test_planning_districts_keep_more_visits_than_arbitrary_ones(spark, odd_dir)
     found = contiguous_flow_regions(spark, odd_dir, max_size=8).collect()
     district_of, metro_of = ({row.geoid: row[name] for row in found} for name in ("region", "msa"))
     assert metro_of == {row["geoid"]: row["msa"] for row in by_sql(odd_dir, "inflow_hot_spots").to_pylist()}
-    touching = [(row["geoid"], row["neighbour"]) for row in by_sql(odd_dir, "block_group_adjacency").to_pylist() if row["shares_edge"]]
+    touching = [
+        (row["geoid"], row["neighbour"])
+        for row in by_sql(odd_dir, "block_group_adjacency").to_pylist()
+        if row["shares_edge"]
+    ]
     borders = sorted((a, b) for a, b in touching if metro_of.get(a, "a") == metro_of.get(b, "b"))
     check_districts(district_of, borders, 8)
 

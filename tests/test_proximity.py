@@ -6,7 +6,6 @@ from functools import cache
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from blockflow.functions.sphere import to_position
 from blockflow.operators.access import count_within, nearest
@@ -43,9 +42,13 @@ def search(spark):
     points = awkward_points(chance)
     ids, categories = np.array(numbered(chance, points)), np.array(chance.choices("ABC", [90, 9.8, 0.2], k=len(points)))
     centres = chance.sample(points, 20) + chance.sample(awkward_points(chance), 150) + scatter(chance, 60, 0, 0, 90, 25)
-    rows = [(place_id, category, *point) for place_id, category, point in zip(ids.tolist(), categories.tolist(), points)]
+    rows = [
+        (place_id, category, *point) for place_id, category, point in zip(ids.tolist(), categories.tolist(), points)
+    ]
     places = frame(spark, rows, place_id="bigint", category="string", longitude="double", latitude="double")
-    seekers = frame(spark, [(geoid, *centre) for geoid, centre in enumerate(centres)], geoid="bigint", x="double", y="double")
+    seekers = frame(
+        spark, [(geoid, *centre) for geoid, centre in enumerate(centres)], geoid="bigint", x="double", y="double"
+    )
     seekers = seekers.select("geoid", to_position("x", "y").alias("position"))
     km = haversine_km(centres, points)
     truth = {
@@ -61,7 +64,9 @@ def test_counts_within_reach(search, request, joins):
     request.getfixturevalue(joins)
     centres, places, truth = search
     counted = count_within(centres, places, {"near": 1, "far": 5}).where("far > 0")
-    assert rows_of(counted) == [(*key, (km <= 1).sum(), (km <= 5).sum()) for key, (km, _) in truth.items() if km.min() <= 5]
+    assert rows_of(counted) == [
+        (*key, (km <= 1).sum(), (km <= 5).sum()) for key, (km, _) in truth.items() if km.min() <= 5
+    ]
 
 
 @pytest.mark.parametrize("joins", ["spark", "without_broadcasts"])
@@ -82,7 +87,9 @@ def brute_force_clusters(ids, points, radius_km, min_places):
     near = haversine_km(points, points) <= radius_km
     is_core = near.sum(axis=1) >= min_places
     cores = np.flatnonzero(is_core)
-    chained = components_of([ids[i] for i in cores], [(ids[i], ids[j]) for i, j in np.argwhere(near & is_core & is_core[:, None])])
+    chained = components_of(
+        [ids[i] for i in cores], [(ids[i], ids[j]) for i, j in np.argwhere(near & is_core & is_core[:, None])]
+    )
     clusters = [min((chained[ids[j]] for j in np.flatnonzero(row & is_core)), default=None) for row in near]
     sizes = Counter(cluster for cluster in clusters if cluster is not None)
     roles = ["core" if core else "noise" if cluster is None else "border" for core, cluster in zip(is_core, clusters)]
@@ -96,10 +103,16 @@ def test_clusters(spark, radius_km, min_places):
     # Pairs of crowded streets whose gap is a few centimetres above or below the radius.
     for street, gap_km in enumerate((radius_km - 5e-5, radius_km + 5e-5)):
         shift = gap_km / 111.19492664455873 / 2**0.5
-        points += [(street + step * 1e-5 + side * shift, step * 1e-5 - side * shift) for step in range(60) for side in (0, 1)]
+        points += [
+            (street + step * 1e-5 + side * shift, step * 1e-5 - side * shift) for step in range(60) for side in (0, 1)
+        ]
     ids = numbered(chance, points)
-    places = frame(spark, [(i, *point) for i, point in zip(ids, points)], place_id="bigint", longitude="double", latitude="double")
-    assert rows_of(density_clusters(places, radius_km, min_places)) == brute_force_clusters(ids, points, radius_km, min_places)
+    places = frame(
+        spark, [(i, *point) for i, point in zip(ids, points)], place_id="bigint", longitude="double", latitude="double"
+    )
+    assert rows_of(density_clusters(places, radius_km, min_places)) == brute_force_clusters(
+        ids, points, radius_km, min_places
+    )
 
 
 def test_the_cluster_query_takes_current_places_with_a_category(spark, odd_dir):
@@ -127,7 +140,11 @@ def test_duplicates(spark, max_edits):
             name = name[:at] + chance.choice(["", "a", "é", "😀"]) + name[at + chance.randint(0, 1) :]
         return name or "a"
 
-    points = [*scatter(chance, 500, -99.38, 35.63, 0.0007, 0.0007), *scatter(chance, 150, 180, 52, 0.001, 0.001), *[(5.0, 5.0)] * 150]
+    points = [
+        *scatter(chance, 500, -99.38, 35.63, 0.0007, 0.0007),
+        *scatter(chance, 150, 180, 52, 0.001, 0.001),
+        *[(5.0, 5.0)] * 150,
+    ]
     names = [misspelt(chance.choice(["zelogrill", "zelogrill", "marketé", "ab"])) for _ in points]
     ids = numbered(chance, points)
     rows = [(place_id, name, *point) for place_id, name, point in zip(ids, names, points)]

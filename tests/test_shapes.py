@@ -38,7 +38,10 @@ def holds(shape, x, y):
 
 def star(chance, x, y, radius, n_corners):
     angles = [2 * math.pi * corner / n_corners for corner in range(n_corners)]
-    corners = [[x + (reach := radius * chance.uniform(0.4, 1)) * math.cos(angle), y + reach * math.sin(angle)] for angle in angles]
+    corners = [
+        [x + (reach := radius * chance.uniform(0.4, 1)) * math.cos(angle), y + reach * math.sin(angle)]
+        for angle in angles
+    ]
     return [*corners, corners[0]][:: chance.choice([1, -1])]
 
 
@@ -48,7 +51,9 @@ def test_containment_equals_brute_force(spark, request, joins):
     chance = random.Random(3)
     radii = [0.0004, 0.003, 0.02, 0.3, 9]
     shapes = {
-        f"star {radius} {n_corners}": [[star(chance, -100, 40, radius, n_corners), star(chance, -100, 40, radius / 6, 5)]]
+        f"star {radius} {n_corners}": [
+            [star(chance, -100, 40, radius, n_corners), star(chance, -100, 40, radius / 6, 5)]
+        ]
         for radius in radii
         for n_corners in (6, 150)
     }
@@ -56,16 +61,34 @@ def test_containment_equals_brute_force(spark, request, joins):
     shapes["overlapping parts"] = [[ring(0, 0, 2, 2)], [ring(1, 1, 3, 3)]]
     shapes["island in a lake"] = [[ring(0, 0, 8, 8), ring(1, 1, 7, 7)], [ring(2, 2, 3, 3)]]
     shapes["flat"] = [[ring(0, 5, 2, 5)]]
-    corners = [tuple(corner) for shape in shapes.values() for rings in shape for outline in rings for corner in outline[:8]]
+    corners = [
+        tuple(corner) for shape in shapes.values() for rings in shape for outline in rings for corner in outline[:8]
+    ]
     shapes["beyond the globe"] = [[ring(170, 89, 400, 95)]]
-    scattered = [(-100 + chance.uniform(-radius, radius), 40 + chance.uniform(-radius, radius)) for radius in radii * 60]
-    points = [*corners, *scattered, (1.5, 1.5), (2.5, 2.5), (5, 5), (1, 5), (1, 4), (170, 89), (180, 90), (0, 50.5), (-179.75, 50.5)]
+    scattered = [
+        (-100 + chance.uniform(-radius, radius), 40 + chance.uniform(-radius, radius)) for radius in radii * 60
+    ]
+    points = [
+        *corners,
+        *scattered,
+        (1.5, 1.5),
+        (2.5, 2.5),
+        (5, 5),
+        (1, 5),
+        (1, 4),
+        (170, 89),
+        (180, 90),
+        (0, 50.5),
+        (-179.75, 50.5),
+    ]
 
     unusable = [(None, 1), (float("nan"), 1), (200, 89.5), (400, 89), (170, 95)]
     rows = [(number, *point) for number, point in enumerate(points + unusable)]
     index = ShapeIndex.build(decoded(spark, {name: geojson(*shape) for name, shape in shapes.items()}))
     located = index.locate(frame(spark, rows, number="int", longitude="double", latitude="double"))
-    expected = [(number, name) for number, point in enumerate(points) for name, shape in shapes.items() if holds(shape, *point)]
+    expected = [
+        (number, name) for number, point in enumerate(points) for name, shape in shapes.items() if holds(shape, *point)
+    ]
     assert rows_of(located, "number", "geoid") == sorted(expected)
 
 

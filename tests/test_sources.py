@@ -1,14 +1,15 @@
 """Readers and stored tables. The odd names and corrupted files here are made up for the tests."""
 
 import random
-from datetime import date
+from datetime import date, datetime
+from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
 from blockflow.functions.months import Period
-from blockflow.scratch import materialize, materialize_measured, shared_root
+from blockflow.scratch import materialize, materialize_measured, shared_root, staging_folder
 from blockflow.session import temporary_settings
 from blockflow.sources.csv_files import UnreadableFile
 from blockflow.sources.journal import Journal
@@ -28,7 +29,9 @@ def test_files_are_read_by_header_name(spark, tmp_path):
     write_csv(tmp_path / "a 1+%[x].csv", "\ufeffNAICS_CODE,Longitude,latitude", ["0722", "1.5", "NA"])
     write_csv(tmp_path / "b.csv.gz", ",latitude,note,note,longitude,naics_code", [0, "2.5", "x,\ny", "", "junk", "n/a"])
     (tmp_path / "empty.csv").touch()
-    lines = read_lines(spark, landed_files(spark, str(tmp_path), PLACES), PLACES, ["naics_code", "longitude", "latitude"])
+    lines = read_lines(
+        spark, landed_files(spark, str(tmp_path), PLACES), PLACES, ["naics_code", "longitude", "latitude"]
+    )
     assert rows_of(lines, "source_file", "naics_code", "longitude", "latitude") == [
         ("a 1+%[x].csv", "0722", 1.5, None),
         ("b.csv.gz", None, None, 2.5),
@@ -44,9 +47,13 @@ def test_lines_are_numbered_in_file_order(spark, tmp_path):
 
 
 def test_files_are_chosen_by_name_without_opening_them(spark, tmp_path):
-    for name in ("Foot-2024-01-01.gz", "Foot-2024-02-01.gz", "foot-2024-01-01.gz", "Foot-undated.gz", "_Foot-2024-01-01"):
+    for name in (
+        "Foot-2024-01-01.gz", "Foot-2024-02-01.gz", "foot-2024-01-01.gz", "Foot-undated.gz", "_Foot-2024-01-01"
+    ):
         (tmp_path / name).write_text("not gzip")
-    assert [file.name for file in landed_files(spark, str(tmp_path), PATTERNS, Period(last=JANUARY))] == ["Foot-2024-01-01.gz"]
+    assert [
+        file.name for file in landed_files(spark, str(tmp_path), PATTERNS, Period(last=JANUARY))
+    ] == ["Foot-2024-01-01.gz"]
     assert len(landed_files(spark, str(tmp_path), PATTERNS)) == 3
 
 
@@ -72,7 +79,9 @@ def test_any_text_survives_the_trip_through_files(spark, tmp_path):
     archive = frame(spark, lines, **PLACES.archive_columns)
     restore_files(archive, PLACES, str(tmp_path))
     columns = ["source_file", "row_seq", *PLACES.columns]
-    assert rows_of(read_lines(spark, landed_files(spark, str(tmp_path), PLACES), PLACES), *columns) == rows_of(archive, *columns)
+    assert rows_of(
+        read_lines(spark, landed_files(spark, str(tmp_path), PLACES), PLACES), *columns
+    ) == rows_of(archive, *columns)
     assert {path.suffix for path in tmp_path.glob("source_file=a*/part-*")} == {".gz"}
     assert {path.suffix for path in tmp_path.glob("source_file=b*/part-*")} == {".csv"}
 
@@ -84,11 +93,20 @@ def test_a_lookup_may_be_a_csv_file(spark, tmp_path):
 
 def test_waves_hold_every_line_once(spark, odd_dir):
     archive = read_table(spark, odd_dir, "patterns").select("landed_at", "source_file", "row_seq")
-    in_order, shuffled = ([rows_of(wave, *archive.columns) for wave in split(archive)] for split in (in_arrival_order, out_of_order))
+    in_order, shuffled = (
+        [rows_of(wave, *archive.columns) for wave in split(archive)] for split in (in_arrival_order, out_of_order)
+    )
     assert len(in_order) > 1 and sum(in_order, []) == rows_of(archive)
     assert len(shuffled) > 1 and sorted(sum(shuffled, [])) == rows_of(archive)
 
 
+def test_a_file_that_took_days_to_land_stays_in_one_wave(spark):
+    landings = [("slow", 1), ("slow", 5), *[(f"quick {day}", day) for day in range(2, 12)]]
+    lines = [place(day, "722", 0, 0, file=file, landed=datetime(2024, 1, day)) for file, day in landings]
+    waves = in_arrival_order(frame(spark, lines, **PLACES.archive_columns), 6)
+    assert len(waves) > 2 and waves[0].where("source_file = 'slow'").count() == 2
+
+
 @pytest.mark.parametrize("file_format", ["csv", "parquet"])
 def test_a_rerun_replaces_only_its_own_partitions(spark, tmp_path, file_format):
     table = PartitionedTable(spark, str(tmp_path), {"name": "string", "n": "bigint"}, "name", file_format)
@@ -105,7 +123,9 @@ def test_an_update_happens_whole_and_once(spark, tmp_path):
     table = VersionedTable(spark, str(tmp_path), MONTHLY, by_month=True)
     table.update(frame(spark, [(JANUARY, 1), (FEBRUARY, 2)], **MONTHLY), [JANUARY, FEBRUARY], version=0)
     with pytest.raises(Exception, match="stopped"):
-        table.update(table.read([FEBRUARY]).withColumn("n", F.raise_error("stopped").cast("long")), [FEBRUARY], version=1)
+        table.update(
+            table.read([FEBRUARY]).withColumn("n", F.raise_error("stopped").cast("long")), [FEBRUARY], version=1
+        )
     assert rows_of(table.read()) == [(JANUARY, 1), (FEBRUARY, 2)]
     for _ in range(2):
         table.update(table.read([FEBRUARY]).withColumn("n", F.col("n") + 10), [FEBRUARY], version=1)
@@ -130,6 +150,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert materialize_measured(spark.range(4), total=F.sum("id"))[1] == {"rows": 4, "total": 6}
 
 
+def test_a_staging_folder_takes_only_itself_away(spark):
+    kept = materialize(spark.range(3))
+    with staging_folder(spark) as folder:
+        spark.range(3).write.parquet(folder, "append")
+    assert not Path(folder).exists() and kept.count() == 3
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_never_falls_back_to_a_local_folder(master):
     session = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))

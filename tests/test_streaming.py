@@ -32,7 +32,9 @@ def deliver(spark, tmp_path):
 
 
 def test_a_batch_that_comes_again_is_not_added_twice(deliver, monkeypatch):
-    table = deliver(jobs.keep_monthly_flows, pattern(FILE, 1, "722", A, {B: 4}), pattern("Foot-2024-02-01", 1, "722", A, {B: 5}))
+    table = deliver(
+        jobs.keep_monthly_flows, pattern(FILE, 1, "722", A, {B: 4}), pattern("Foot-2024-02-01", 1, "722", A, {B: 5})
+    )
     february = table.read([FEBRUARY]).inputFiles()
     append = Journal.append
 
@@ -66,7 +68,9 @@ def test_a_restated_record_withdraws_the_earlier_one(deliver, writes_before_the_
         deliver(job, pattern(RESTATED, 1, "722", A, {B: 6}, place_id=1, landed=LATER))
     table = deliver(job, pattern(FILE, 3, "722", A, {A: 99}, place_id=1))
     assert rows_of(table.read()) == [(JANUARY, B, "Dining", A, 26)]
-    unusable = [pattern(RESTATED, 5 + place_id, None, A, {B: 6}, place_id=place_id, landed=LATER) for place_id in (1, 2)]
+    unusable = [
+        pattern(RESTATED, 5 + place_id, None, A, {B: 6}, place_id=place_id, landed=LATER) for place_id in (1, 2)
+    ]
     assert rows_of(deliver(job, *unusable).read()) == []
 
 
@@ -75,14 +79,18 @@ def test_a_file_split_over_batches_is_reported_once(deliver):
     deliver(job, pattern(RESTATED, 2, "722", A, {}, landed=LATER))
     with stopping_at(Journal, "append", StreamingQueryException):
         deliver(job, pattern(RESTATED, 1, "NA", A, {}, landed=LATER), pattern(FILE, 1, "722", A, {}))
-    assert rows_of(deliver(job).read()) == [(date(2024, 2, 7), JANUARY, 1, 1, 0, False), (LATER.date(), JANUARY, 1, 2, 1, True)]
+    assert rows_of(deliver(job).read()) == [
+        (date(2024, 2, 7), JANUARY, 1, 1, 0, False), (LATER.date(), JANUARY, 1, 2, 1, True)
+    ]
 
 
 def test_vendor_files_are_watched_against_their_header(spark, tmp_path):
     def catch_up():
         return jobs.keep_monthly_flows(watch_vendor_files(spark, str(tmp_path / "in"), PATTERNS), str(tmp_path / "job"))
 
-    write_csv(tmp_path / "in" / FILE, ",".join(PATTERNS.columns).upper(), [1, 722511, A, "NA", f'{{"{B}":4,"{B}":5}}', ""])
+    write_csv(
+        tmp_path / "in" / FILE, ",".join(PATTERNS.columns).upper(), [1, 722511, A, "NA", f'{{"{B}":4,"{B}":5}}', ""]
+    )
     write_csv(tmp_path / "in/Other-2024-01-01.csv", "unrelated", [1])
     assert rows_of(catch_up().read(), "month", "visitor_count") == [(JANUARY, 9)]
     write_csv(tmp_path / "in" / RESTATED, ",".join(reversed(PATTERNS.columns)), ["", "{}", 5, A, 722511, 1])

@@ -33,7 +33,9 @@ def check_heavy(found, weights, share, error):
 
 def test_heavy_hitters_when_the_counters_overflow(spark):
     chance, weights = random.Random(14), Counter()
-    rows = [(chance.choice([1, 2]), int(chance.paretovariate(0.3)) % 10**9, chance.randint(1, 9)) for _ in range(90_000)]
+    rows = [
+        (chance.choice([1, 2]), int(chance.paretovariate(0.3)) % 10**9, chance.randint(1, 9)) for _ in range(90_000)
+    ]
     for group, item, weight in rows:
         weights[group, item] += weight
     table = frame(spark, rows, year="int", item="bigint", weight="bigint").repartition(3)
@@ -52,11 +54,16 @@ def test_heavy_corridors(spark, odd_dir):
 def test_weighted_percentiles_are_exact(spark):
     chance = random.Random(15)
     rows = [("wide", chance.choice([0.0, chance.expovariate(0.01)]), chance.randint(1, 9)) for _ in range(3000)]
-    rows += [("narrow", 5 + chance.random() * 1e-6, 1) for _ in range(100)] + [("single", 2.0, 7), ("halves", 1.0, 5), ("halves", 9.0, 5)]
+    rows += [("narrow", 5 + chance.random() * 1e-6, 1) for _ in range(100)]
+    rows += [("single", 2.0, 7), ("halves", 1.0, 5), ("halves", 9.0, 5)]
     percentiles = (1, 25, 50, 99, 100)
     expected = []
     for name in sorted({row[0] for row in rows}):
         spelt_out = np.sort([value for group, value, weight in rows if group == name for _ in range(weight)])
-        expected += [(name, percentile, spelt_out[-(-len(spelt_out) * percentile // 100) - 1]) for percentile in percentiles]
-    found = weighted_percentiles(frame(spark, rows, name="string", km="double", n="bigint"), ["name"], "km", "n", percentiles)
+        expected += [
+            (name, percentile, spelt_out[-(-len(spelt_out) * percentile // 100) - 1]) for percentile in percentiles
+        ]
+    found = weighted_percentiles(
+        frame(spark, rows, name="string", km="double", n="bigint"), ["name"], "km", "n", percentiles
+    )
     assert rows_of(found, "name", "percentile", "km") == expected

@@ -11,14 +11,23 @@ SIDE = 1 / 128
 COUNTIES = {"01073": (-87.0, 33.5), "01117": (-87.0 + 4 * SIDE, 33.5), "13121": (-84.5, 33.75), "48001": (-95.5, 31.75)}
 CODES = ["722511", "445110", "621111", "611110", "713940", "449110", "812112", "522110", "722513.0"]
 ODD_CODES = [None, "", "NA", "72", " 722511", "nan"]
-ODD_IDS = [None, "", "NULL", "CA:35200001", "unknown", "1234567890123", " 10730000001", "10730000001.00", "10730000001\n"]
+ODD_IDS = [None, "", "NULL", "CA:35200001", "unknown", "1234567890123", " 107300001", "107300001.00", "107300001\n"]
 ODD_KEYS = ["", "NA", "CA:35200001", "123CA", "ca:1", "a,b", " 7", "null", "7", "990000000001", "010730000009", "é"]
-ODD_MAPS = [None, "", "None", "{}", " { } ", "[]", "withheld", '{"1":4', '{"1":4,}', '{"1":4.0}', '{"1":"5"}', '{"1":null}']
-ODD_MAPS += ['{"1":0}', '{"1":-4}', '{"1":2147483648}', '{"1":4} x', '{"1":4}{"2":4}', '{"1":04}', '{"1":{"2":4}}']
-NAMES = ["Zelo Grill", "ZELO GRILL ", "Zelo Gril", "Zélo\nGrills", 'Bra "B", Market\\', "Bra B Market", "ab", "x", " ", "NA", None]
+ODD_MAPS = [
+    *(None, "", "None", "{}", " { } ", "[]", "withheld", '{"1":4', '{"1":4,}', '{"1":4.0}', '{"1":"5"}', '{"1":null}'),
+    *('{"1":0}', '{"1":-4}', '{"1":2147483648}', '{"1":4} x', '{"1":4}{"2":4}', '{"1":04}', '{"1":{"2":4}}'),
+]
+NAMES = [
+    *("Zelo Grill", "ZELO GRILL ", "Zelo Gril", "Zélo\nGrills", 'Bra "B", Market\\', "Bra B Market"),
+    *("ab", "x", " ", "NA", None),
+]
 PATTERN_FILES = [
-    *[(f"Foot-{shard}-{year}-{month:02d}-01.csv.gz", datetime(year, month + 1, 7, shard))
-      for year in (2019, 2024) for month in (1, 2, 3, 5, 6) for shard in (0, 1)],
+    *[
+        (f"Foot-{shard}-{year}-{month:02d}-01.csv.gz", datetime(year, month + 1, 7, shard))
+        for year in (2019, 2024)
+        for month in (1, 2, 3, 5, 6)
+        for shard in (0, 1)
+    ],
     ("Foot-40-2024-03-01.csv.gz", datetime(2024, 6, 15)),
     ("Foot 50% [late]+2019-01-01.csv.gz", datetime(2019, 3, 1)),
     ("Foot-0-2021-04-01.csv.gz", datetime(2021, 5, 31, 23, 59, 59)),
@@ -64,14 +73,19 @@ def odd_world(seed=7):
             (11, "10180", 48, 1, METRO.upper()),
             (12, "10420", 48, 1000, METRO),
         ],
-        "msa_pop": [("13820", 500), ("13820", 500), ("12060", None), ("99990", 7), ("46520", 9), (None, 3), ("10420", 1000)],
+        "msa_pop": [
+            ("13820", 500), ("13820", 500), ("12060", None), ("99990", 7), ("46520", 9), (None, 3), ("10420", 1000)
+        ],
         "msa_pop_later": [("13820", 900), ("12060", 900), ("37300", 5)],
         "msa_boundaries": [("13820",), ("12060",), ("37300",), ("46520",), ("10180",), ("10420",)],
     }
 
 
 def _block_groups(squares):
-    rows = [(geoid, x + SIDE / 3, y + SIDE / 2, geojson([ring(x, y, x + SIDE, y + SIDE)])) for geoid, (x, y) in squares.items()]
+    rows = [
+        (geoid, x + SIDE / 3, y + SIDE / 2, geojson([ring(x, y, x + SIDE, y + SIDE)]))
+        for geoid, (x, y) in squares.items()
+    ]
     geoid, (x, y) = next(iter(squares.items()))
     enclave = ring(x + SIDE / 2, y + SIDE / 2, x + SIDE * 3 / 4, y + SIDE * 3 / 4)
     rows[0] = geoid, x + SIDE / 4, y + SIDE / 4, geojson([ring(x, y, x + SIDE, y + SIDE)[::-1], enclave])
@@ -93,7 +107,10 @@ def _patterns(chance, geoids):
             return chance.choice(ODD_MAPS)
         pool = [spelt(geoid) for geoid in near * 4 + chance.sample(geoids, 6)] + chance.sample(ODD_KEYS, 4)
         colon, comma = chance.choice([(":", ",")] * 5 + [(": ", ", "), (" :\t", ",\n")])
-        entries = [f"{json.dumps(key)}{colon}{max(4, chance.randint(1, 20))}" for key in chance.choices(pool, k=chance.randint(1, 8))]
+        entries = [
+            f"{json.dumps(key)}{colon}{max(4, chance.randint(1, 20))}"
+            for key in chance.choices(pool, k=chance.randint(1, 8))
+        ]
         return ("{" + comma.join(entries) + "}").replace('"', chance.choice(['"'] * 9 + ["'"]))
 
     rows = []
@@ -112,7 +129,9 @@ def _patterns(chance, geoids):
 
 
 def _places(chance, corners):
-    odd_points = [(None, 33.5), (float("nan"), float("nan")), (0.0, 0.0), (33.5, -97.0), (-179.9995, 52.1), (180.0, 52.1003)]
+    odd_points = [
+        (None, 33.5), (float("nan"), float("nan")), (0.0, 0.0), (33.5, -97.0), (-179.9995, 52.1), (180.0, 52.1003)
+    ]
 
     def point():
         x, y = chance.choice(corners[:3] * 20 + corners)
