@@ -1,8 +1,13 @@
-"""Exact distance searches from block-group centres to places."""
+"""Exact distance searches from block-group centres to places.
+
+A centre has a numeric ``geoid``, a ``longitude``, a ``latitude`` and their ``position``. A place has a ``place_id``, a
+``category``, a ``longitude`` and a ``latitude``.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,6 +21,7 @@ from blockflow.scratch import materialize, materialize_measured
 _SITES_PER_PACK = 256
 # From tiles as large as a country down to those of a building.
 _DESCENT_LEVELS = (3, 4, 5, 6, 7, 8, 10)
+_SEARCH = ["search", "geoid", "category", "centre"]
 _TILE_BYTES = 160
 _CENTRE_CUBES_BYTES = 8 * 80
 
@@ -59,36 +65,56 @@ def nearest(centres: DataFrame, places: DataFrame) -> DataFrame:
     box is within that bound are opened, so a search follows a handful of tiles per level.
     """
     sites, measured = materialize_measured(tiles.to_sites(places, "category"), categories=F.collect_set("category"))
-    categories = F.lit(sorted(measured["categories"])).cast("array<string>")
-    searches = spread_by(centres, "geoid").select(
-        "geoid",
-        F.col("position").alias("centre"),
-        F.explode(categories).alias("category"),
-        tiles.tile_at(0).alias("parent"),
-        F.lit(float("inf")).alias("bound"),
-    )
+    pyramid, n_tiles = _pyramid(sites)
+    searches = _first_bounds(centres, sorted(measured["categories"]), pyramid, n_tiles["rows"])
 
     promising = F.col("at_least") <= F.col("bound")
     chords = {"at_least": shortest_chord(point_box("centre"), "box"), "to_sample": chord("centre", "sample")}
-    best_sample = F.min("to_sample").over(Window.partitionBy("geoid", "category"))
-    outline = tiles.outline()
-    for above, level in zip((0, *_DESCENT_LEVELS), _DESCENT_LEVELS):
-        numbers = tiles.tile_at(above).alias("parent"), tiles.tile_at(level).alias("tile")
-        parts = sites.groupBy("category", *numbers).agg(*outline)
-        n_parts = min(measured["rows"], len(measured["categories"]) * 16**level)
+    tighter = F.least("bound", F.min("to_sample").over(Window.partitionBy("search")))
+    for level in _DESCENT_LEVELS:
+        parts = broadcast_if_small(pyramid.where(F.col("level") == level), n_tiles[str(level)] * _TILE_BYTES)
         searches = (
-            searches.join(broadcast_if_small(parts, n_parts * _TILE_BYTES), ["category", "parent"])
+            searches.join(parts, ["category", "parent"])
             .withColumns(chords)
             .where(promising)
-            .withColumn("bound", best_sample)
+            .withColumn("bound", tighter)
             .where(promising)
-            .select("geoid", "centre", "category", F.col("tile").alias("parent"), "bound")
+            .select(*_SEARCH, F.col("tile").alias("parent"), "bound")
         )
 
     leaves = sites.select("category", tiles.tile_at(_DESCENT_LEVELS[-1]).alias("parent"), "site", "position")
-    best = F.min(F.struct(chord("centre", "position").alias("chord"), "site"))
+    nearest_first = Window.partitionBy("search").orderBy("chord", "site")
     return (
         searches.join(broadcast_if_small(leaves, measured["rows"] * _TILE_BYTES), ["category", "parent"])
-        .groupBy("geoid", "category")
-        .agg(best["site"].alias("place_id"), arc_km(best["chord"]).alias("distance_km"))
+        .withColumn("chord", chord("centre", "position"))
+        .where("chord <= bound")
+        .withColumn("rank", F.row_number().over(nearest_first))
+        .where("rank = 1")
+        .select("geoid", "category", F.col("site").alias("place_id"), arc_km(F.col("chord")).alias("distance_km"))
+    )
+
+
+def _pyramid(sites: DataFrame) -> tuple[DataFrame, dict[str, int]]:
+    """Each category's occupied tiles on all levels of the descent with their ``parent``, and how many a level has."""
+    steps = [
+        F.struct(F.lit(level).alias("level"), tiles.tile_at(above).alias("parent"), tiles.tile_at(level).alias("tile"))
+        for above, level in pairwise((0, *_DESCENT_LEVELS))
+    ]
+    pyramid = sites.select("*", F.inline(F.array(*steps))).groupBy("category", "level", "parent", "tile")
+    counts = {str(level): F.count_if(F.col("level") == level) for level in _DESCENT_LEVELS}
+    return materialize_measured(pyramid.agg(*tiles.outline()), **counts)
+
+
+def _first_bounds(centres: DataFrame, categories: list[str], pyramid: DataFrame, n_tiles: int) -> DataFrame:
+    """One ``search`` per centre and category, bounded by the samples of the tiles that the centre itself lies in."""
+    wanted = F.posexplode(F.lit(categories).cast("array<string>")).alias("nth", "category")
+    searches = centres.withColumnRenamed("position", "centre").select("*", wanted)
+    searches = spread_by(searches.withColumn("search", F.col("geoid") * len(categories) + F.col("nth")), "search")
+    own_tiles = [F.struct(F.lit(level).alias("level"), tiles.tile_at(level).alias("tile")) for level in _DESCENT_LEVELS]
+    bound = F.coalesce(F.min(chord("centre", "sample")), F.lit(float("inf")))
+    return (
+        searches.select(*_SEARCH, F.inline(F.array(*own_tiles)))
+        .join(broadcast_if_small(pyramid, n_tiles * _TILE_BYTES), ["category", "level", "tile"], "left")
+        .groupBy(*_SEARCH)
+        .agg(tiles.tile_at(0).alias("parent"), bound.alias("bound"))
     )

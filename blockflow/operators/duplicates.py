@@ -7,10 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockflow.functions.sphere import chord_of, longest_chord, shortest_chord
+from blockflow.functions.sphere import chord, chord_of, longest_chord, shortest_chord
 from blockflow.operators import tiles
 from blockflow.operators.joins import join_figures
 from blockflow.operators.ordered import counts_before, materialize_in_ranges
+from blockflow.operators.similar_names import join_similar_names
 from blockflow.scratch import materialize, materialize_measured
 from blockflow.session import run_together
 
@@ -57,38 +58,16 @@ def earlier_matches(
 
 
 def _similar_units(units: DataFrame, reach_km: float, max_chord: float, max_edits: int) -> DataFrame:
-    """The pairs of different units with similar names whose boxes are in reach.
-
-    A name cut into ``max_edits + 1`` segments keeps one of them intact, and near its place, under that many edits
-    (Li et al., Pass-Join, 2011). So units meet only if they share a segment as well as a cube.
-    """
-    own_segments = [_segment(0, index, 0, max_edits) for index in range(max_edits + 1)]
-    possible_segments = [
-        _segment(shorter_by, index, shift, max_edits)
-        for shorter_by in range(max_edits + 1)
-        for index in range(max_edits + 1)
-        for shift in range(-index, index + 1)
-        if abs(shorter_by - shift) <= max_edits - index
-    ]
-    shorter = units.withColumn("segment", F.explode(F.array(*own_segments)))
-    longer = units.withColumn("segment", F.explode(F.array(*possible_segments)))
-    key = ["cube", "segment"]
-    return (
-        tiles.suffixed(tiles.with_cubes_near(shorter, "sample", reach_km), "a", key)
-        .join(tiles.suffixed(tiles.with_own_cube(longer, "sample", reach_km), "b", key).hint("merge"), key)
-        .where(
-            F.expr("IF(length(name_a) = length(name_b), unit_a < unit_b, length(name_a) < length(name_b))")
-            & (shortest_chord("box_a", "box_b") <= max_chord)
-            & (F.levenshtein("name_a", "name_b", max_edits) >= 0)
-        )
-    )
-
-
-def _segment(shorter_by: int, index: int, shift: int, max_edits: int) -> Column:
-    """A hash of segment ``index`` of a name that much shorter, as read from ``name`` at an offset of ``shift``."""
-    length = f"(length(name) - {shorter_by})"
-    start, end = (f"({length} * {part} div {max_edits + 1})" for part in (index, index + 1))
-    return F.expr(f"xxhash64({length}, {index}, substring(name, {start} + {shift + 1}, {end} - {start}))")
+    """The pairs of different units with similar names whose boxes are in reach."""
+    named = units.select("unit", "name", "sample")
+    a = tiles.with_cubes_near(tiles.suffixed(named, "a"), "sample_a", reach_km)
+    b = tiles.with_own_cube(tiles.suffixed(named, "b"), "sample_b", reach_km)
+    one_way = F.expr("length(name_a) < length(name_b) OR unit_a < unit_b")
+    similar = join_similar_names(a, b, "cube", (chord("sample_a", "sample_b") <= reach_km) & one_way, max_edits)
+    pairs = similar.select("unit_a", "unit_b").distinct()
+    for side in "ab":
+        pairs = pairs.join(tiles.suffixed(units, side), f"unit_{side}")
+    return pairs.where(shortest_chord("box_a", "box_b") <= max_chord)
 
 
 def _block(unit: str, level: int, tile: Column) -> Column:
@@ -101,7 +80,7 @@ def _sort_out(pairs: DataFrame, max_chord: float) -> tuple[DataFrame, int]:
     whole = (longest_chord("box_a", "box_b") <= max_chord).alias("whole")
     a_is_larger = F.expr("n_places_a >= n_places_b AS a_is_larger")
     marked = pairs.select("unit_a", "tile_a", "unit_b", "tile_b", whole, a_is_larger)
-    stored, measured = materialize_measured(marked.distinct(), undecided=F.expr("count_if(NOT whole)"))
+    stored, measured = materialize_measured(marked, undecided=F.expr("count_if(NOT whole)"))
     return stored, measured["undecided"]
 
 

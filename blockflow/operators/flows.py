@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from blockflow.counters import Counters
 from blockflow.functions.geoid import flow_id, if_geoid, is_foreign, is_geoid, padded
 from blockflow.functions.missing import is_missing
+from blockflow.functions.origin_maps import entry_count
 from blockflow.functions.taxonomy import PUBLISHED, Taxonomy
 from blockflow.operators.maps import all_entries, distinct_entries, with_pieces
 from blockflow.operators.records import classified
@@ -80,6 +81,13 @@ def merge_entries(entries: DataFrame, on_duplicate: DuplicateRule = "last") -> D
     return entries.groupBy(*FILE_GROUP, "key").agg(rules[on_duplicate].alias("visitors"))
 
 
+def with_silent_destinations(lines: DataFrame, origins: str = HOME) -> DataFrame:
+    """The lines' merged entries, plus one row without a key for each group whose maps are all empty."""
+    sizes = parse_lines(lines, origins).groupBy(*FILE_GROUP).agg(F.max(entry_count("pieces")).alias("longest"))
+    silent = sizes.where("longest = 0").drop("longest")
+    return merge_entries(map_entries(lines, origins)).unionByName(silent, allowMissingColumns=True)
+
+
 def domestic(keyed: DataFrame, *, strict: bool = False, counters: Counters | None = None) -> DataFrame:
     """Keep the rows whose ``key`` is a block-group id, and add it as the number ``origin``."""
     key = F.col("key")

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockflow.operators.joins import join_figures, spread_by
+from blockflow.operators.joins import join_figures
 from blockflow.operators.ordered import materialize_in_ranges, range_bucket
 from blockflow.scratch import materialize, materialize_measured
 from blockflow.session import run_together
@@ -110,7 +110,7 @@ def hops_to_sources(links: DataFrame, sources: DataFrame, links_per_task: int =
     )
     links = links.withColumn("range", range_bucket("next", limits))
     while True:
-        ranges = spread_by(links.join(labels, "node", "left"), "range").groupBy("range")
+        ranges = links.join(labels, "node", "left").repartitionById(len(limits) + 1, "range").groupBy("range")
         found = ranges.applyInArrow(search, "node long, hops long, source long")
         both = labels.withColumn("is_new", F.lit(False)).unionByName(found.withColumn("is_new", F.lit(True)))
         best = both.groupBy("node").agg(F.min(F.struct("hops", "source", "is_new")).alias("best"))

@@ -49,6 +49,11 @@ class Dataset:
         """The lines of the foot-traffic files, with their ``month``."""
         return feed_lines(self.all_pattern_lines(), PATTERNS, period)
 
+    def pattern_files(self) -> list[str]:
+        """The names of the foot-traffic files."""
+        names = feed_lines(self.table("patterns"), PATTERNS).select("source_file").distinct()
+        return sorted(name for (name,) in names.collect())
+
     def current_patterns(self, *columns: str, period: Period = Period()) -> DataFrame:
         """``columns`` of the newest foot-traffic line per ``place_id`` and ``month``."""
         lines = classified(feed_lines(self.table("patterns"), PATTERNS, period))
@@ -82,13 +87,13 @@ class Dataset:
         return metros.within_one_metro(self.flow_parts(period), self.metro_lookup())
 
     def centres(self) -> DataFrame:
-        """Each block group's ``geoid`` and the ``position`` of its internal point."""
-        position = to_position("intptlon", "intptlat").alias("position")
-        return self.table("block_groups").select(F.col("geoid").cast("long"), position)
+        """Each block group's ``geoid``, and the ``longitude``, ``latitude`` and ``position`` of its internal point."""
+        named = "bigint(geoid) AS geoid", "intptlon AS longitude", "intptlat AS latitude"
+        return self.table("block_groups").selectExpr(*named).withColumn("position", to_position())
 
     def with_distance(self, some_flows: DataFrame, keep_unknown: bool = False) -> DataFrame:
         """Add ``km`` between the ends' internal points. Flows with an unknown end go, or stay with a null."""
-        centres = self.centres()
+        centres = self.centres().select("geoid", "position")
         centres = broadcast_if_small(centres, centres.count() * _CENTRE_BYTES)
         how = "left" if keep_unknown else "inner"
         return (

@@ -1,6 +1,7 @@
 """Each mobility stage, run from the archive of delivered lines.
 
-A query stores its stage's input in a scratch folder, runs the stage, and returns what that wrote.
+A query stages its input, runs the stage, and returns what that wrote to ``output``. Without an ``output``, a scratch
+folder takes its place. With one, a rerun replaces only the files or months that it covers.
 """
 
 from __future__ import annotations
@@ -21,21 +22,25 @@ from blockflow.sources.replay import restored_landing
 from blockflow.sources.schemas import PATTERNS
 
 
-def od_home(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each foot-traffic file's visitors by home origin as written, category and destination block group."""
-    return _file_flows(Dataset(spark, data_dir), HOME)
+def od_home(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Each foot-traffic file's visitors by home origin as written, category and destination block group.
 
+    Where places of one file, destination and category share an origin, the count written last is kept.
+    """
+    return _file_flows(Dataset(spark, data_dir), HOME, output or scratch_folder(spark))
 
-def od_daytime(spark: SparkSession, data_dir: str) -> DataFrame:
+
+def od_daytime(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each foot-traffic file's visitors by daytime origin as written, category and destination block group."""
-    return _file_flows(Dataset(spark, data_dir), DAYTIME)
+    return _file_flows(Dataset(spark, data_dir), DAYTIME, output or scratch_folder(spark))
 
 
-def od_edges_outer(spark: SparkSession, data_dir: str) -> DataFrame:
+def od_edges_outer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Per-file home flows, plus a row without an origin for each destination whose places report none."""
-    output = stages.file_flows_table(spark, scratch_folder(spark))
-    output.replace(stages.as_file_flows(stages.with_silent_destinations(Dataset(spark, data_dir).pattern_lines())))
-    return stages.read_file_flows(output)
+    data = Dataset(spark, data_dir)
+    table = stages.file_flows_table(spark, output or scratch_folder(spark))
+    table.replace(stages.as_file_flows(flows.with_silent_destinations(data.pattern_lines())), data.pattern_files())
+    return stages.read_file_flows(table)
 
 
 def sum_od_edges(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,21 +49,31 @@ def sum_od_edges(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.as_file_flows(merged)
 
 
-def monthly_od_home(spark: SparkSession, data_dir: str, period: Period = HOME_MONTHS) -> DataFrame:
-    """Each month's visitors from home block group to destination block group, per category."""
-    return _monthly_flows(Dataset(spark, data_dir), HOME, period)
+def monthly_od_home(
+    spark: SparkSession, data_dir: str, period: Period = HOME_MONTHS, output: str | None = None
+) -> DataFrame:
+    """Each month's visitors from home block group to destination block group, per category.
+
+    The per-file flows are added up, late and restated files included. Foreign and invalid origins are left out.
+    """
+    return _monthly_flows(Dataset(spark, data_dir), HOME, period, output or scratch_folder(spark))
 
 
-def monthly_od_daytime(spark: SparkSession, data_dir: str, period: Period = DAYTIME_MONTHS) -> DataFrame:
+def monthly_od_daytime(
+    spark: SparkSession, data_dir: str, period: Period = DAYTIME_MONTHS, output: str | None = None
+) -> DataFrame:
     """Each month's visitors from daytime block group to destination block group, per category."""
-    return _monthly_flows(Dataset(spark, data_dir), DAYTIME, period)
+    return _monthly_flows(Dataset(spark, data_dir), DAYTIME, period, output or scratch_folder(spark))
 
 
-def monthly_od_home_summed(spark: SparkSession, data_dir: str, period: Period = HOME_MONTHS) -> DataFrame:
+def monthly_od_home_summed(
+    spark: SparkSession, data_dir: str, period: Period = HOME_MONTHS, output: str | None = None
+) -> DataFrame:
     """Monthly home flows that add up all places' visitors instead of keeping the last count."""
-    output = stages.monthly_flows_table(spark, scratch_folder(spark), file_format="parquet")
-    output.replace(flows.published(flows.roll_up(Dataset(spark, data_dir).visits(period))))
-    return output.read()
+    table = stages.monthly_flows_table(spark, output or scratch_folder(spark), file_format="parquet")
+    monthly = flows.roll_up(Dataset(spark, data_dir).visits(period))
+    table.replace(flows.published(monthly), stages.stored_months(table, period))
+    return table.read()
 
 
 def monthly_od_home_restated(spark: SparkSession, data_dir: str, period: Period = HOME_MONTHS) -> DataFrame:
@@ -68,44 +83,51 @@ def monthly_od_home_restated(spark: SparkSession, data_dir: str, period: Period
     return flows.published(flows.roll_up(visits)).select(*stages.monthly_flows_schema())
 
 
-def intra_metro_flows(spark: SparkSession, data_dir: str, period: Period = HOME_MONTHS) -> DataFrame:
+def intra_metro_flows(
+    spark: SparkSession, data_dir: str, period: Period = HOME_MONTHS, output: str | None = None
+) -> DataFrame:
     """The monthly home flows that start and end in the same one of the 100 largest metros."""
     data = Dataset(spark, data_dir)
-    monthly, output = flows.published(data.flows(period)), stages.metro_flows_table(spark, scratch_folder(spark))
+    table = stages.metro_flows_table(spark, output or scratch_folder(spark))
     with staging_folder(spark) as folder:
-        source = stages.monthly_flows_table(spark, folder, file_format="parquet")
-        _, lookup = run_together(spark, lambda: source.replace(monthly), lambda: materialize(data.metro_lookup()))
-        stages.keep_metro_flows(source, output, lookup, period)
-    return output.read()
+        source = stages.monthly_flows_table(spark, folder)
+        _, lookup = run_together(
+            spark, lambda: source.replace(flows.published(data.flows(period))), lambda: materialize(data.metro_lookup())
+        )
+        stages.keep_metro_flows(source, table, lookup, period)
+    return table.read()
 
 
-def intra_metro_daytime_flows(spark: SparkSession, data_dir: str, period: Period = DAYTIME_MONTHS) -> DataFrame:
+def intra_metro_daytime_flows(
+    spark: SparkSession, data_dir: str, period: Period = DAYTIME_MONTHS, output: str | None = None
+) -> DataFrame:
     """The monthly daytime flows that start and end in the same one of the 100 largest metros."""
     data = Dataset(spark, data_dir)
-    output = stages.metro_flows_table(spark, scratch_folder(spark), DAYTIME, "parquet")
-    output.replace(flows.published(within_one_metro(data.flows(period, DAYTIME), data.metro_lookup()), DAYTIME))
-    return output.read()
+    table = stages.metro_flows_table(spark, output or scratch_folder(spark), DAYTIME, "parquet")
+    inside = within_one_metro(data.flows(period, DAYTIME), data.metro_lookup())
+    table.replace(flows.published(inside, DAYTIME), stages.stored_months(table, period))
+    return table.read()
 
 
-def run_mobility_stages(spark: SparkSession, data_dir: str) -> DataFrame:
+def run_mobility_stages(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Run both chains from the files onwards, and count the stored rows and visitors per stage and month."""
     data = Dataset(spark, data_dir)
     with restored_landing(data.table("patterns"), PATTERNS) as landing:
-        return MobilityRun(spark, landing, scratch_folder(spark), data.metro_lookup()).run()
+        return MobilityRun(spark, landing, output or scratch_folder(spark), data.metro_lookup()).run()
 
 
-def _file_flows(data: Dataset, origins: str) -> DataFrame:
-    output = stages.file_flows_table(data.spark, scratch_folder(data.spark), origins)
+def _file_flows(data: Dataset, origins: str, output: str) -> DataFrame:
+    table = stages.file_flows_table(data.spark, output, origins)
     with restored_landing(data.table("patterns"), PATTERNS) as landing:
-        stages.extract_file_flows(landed_files(data.spark, landing, PATTERNS), output, origins)
-    return stages.read_file_flows(output, origins)
+        stages.extract_file_flows(landed_files(data.spark, landing, PATTERNS), table, origins)
+    return stages.read_file_flows(table, origins)
 
 
-def _monthly_flows(data: Dataset, origins: str, period: Period) -> DataFrame:
+def _monthly_flows(data: Dataset, origins: str, period: Period, output: str) -> DataFrame:
     merged = flows.merge_entries(flows.map_entries(data.pattern_lines(period), origins))
-    output = stages.monthly_flows_table(data.spark, scratch_folder(data.spark), origins)
+    table = stages.monthly_flows_table(data.spark, output, origins)
     with staging_folder(data.spark) as folder:
         source = stages.file_flows_table(data.spark, folder, origins)
         source.replace(stages.as_file_flows(merged, origins))
-        stages.roll_up_months(source, output, period, origins)
-    return output.read()
+        stages.roll_up_months(source, table, period, origins)
+    return table.read()

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 from collections.abc import Sequence
 from datetime import date
 from typing import Any
@@ -13,18 +12,15 @@ from pyspark.sql import functions as F
 from blockflow.counters import Counters
 from blockflow.functions.geoid import padded
 from blockflow.functions.months import Period, month_of_name
-from blockflow.functions.origin_maps import entry_count
 from blockflow.functions.taxonomy import PUBLISHED, Taxonomy
 from blockflow.operators import flows
-from blockflow.operators.flows import FILE_GROUP, HOME, DuplicateRule
+from blockflow.operators.flows import HOME, DuplicateRule
 from blockflow.operators.metros import within_one_metro
 from blockflow.sources.csv_files import CsvFile
 from blockflow.sources.landing import read_lines
 from blockflow.sources.partitioned import PartitionedTable
 from blockflow.sources.schemas import PATTERNS
 
-log = logging.getLogger(__name__)
-
 
 def file_flows_table(spark: SparkSession, path: str, origins: str = HOME) -> PartitionedTable:
     """Flows with origins as written: one CSV output per input file."""
@@ -81,11 +77,9 @@ def as_file_flows(merged: DataFrame, origins: str = HOME) -> DataFrame:
     return named.select("source_file", "month", origins, "category", poi_cbg, "visitor_count")
 
 
-def with_silent_destinations(lines: DataFrame, origins: str = HOME) -> DataFrame:
-    """Merged map entries, plus one row without a key for each group whose maps are all empty."""
-    merged = flows.merge_entries(flows.map_entries(lines, origins))
-    sizes = flows.parse_lines(lines, origins).groupBy(*FILE_GROUP).agg(F.max(entry_count("pieces")).alias("longest"))
-    return merged.unionByName(sizes.where(F.col("longest") == 0).drop("longest"), allowMissingColumns=True)
+def stored_months(table: PartitionedTable, period: Period) -> list[date]:
+    """The months of ``period`` that a monthly table has a folder for."""
+    return [month for month in table.keys() if month in period]
 
 
 def extract_file_flows(
@@ -101,7 +95,7 @@ def extract_file_flows(
     lines = read_lines(output.spark, files, PATTERNS, ["naics_code", "poi_cbg", origins])
     entries = flows.map_entries(lines, origins, taxonomy, strict=strict, counters=counters)
     output.replace(as_file_flows(flows.merge_entries(entries, on_duplicate), origins), [file.name for file in files])
-    return _logged(output, {"files": len(files), **counters.values()})
+    return output.record({"files": len(files), **counters.values()})
 
 
 def roll_up_months(
@@ -120,17 +114,17 @@ def roll_up_months(
     counters = Counters()
     monthly = flows.roll_up(flows.domestic(keyed, strict=strict, counters=counters))
     output.replace(flows.published(monthly, origins), {month_of_name(name) for name in files})
-    return _logged(output, {"files": len(files), **counters.values()})
+    return output.record({"files": len(files), **counters.values()})
 
 
 def keep_metro_flows(
     source: PartitionedTable, output: PartitionedTable, lookup: DataFrame, period: Period, origins: str = HOME
 ) -> dict[str, Any]:
     """Keep the monthly flows that stay inside one metro, and report the metros and rows kept for each month."""
-    months = [month for month in source.keys() if month in period]
+    months = stored_months(source, period)
     ends = {"origin": F.col(origins).cast("long"), "destination": F.col("poi_cbg").cast("long")}
     output.replace(within_one_metro(source.read(months).withColumns(ends), lookup), months)
-    return _logged(output, _kept_per_month(output, months))
+    return output.record(_kept_per_month(output, months))
 
 
 def read_file_flows(table: PartitionedTable, origins: str = HOME) -> DataFrame:
@@ -143,8 +137,3 @@ def _kept_per_month(output: PartitionedTable, months: list[date]) -> dict[str, A
     kept = output.read(months).groupBy("month").agg(F.count_distinct("msa"), F.count("*")).collect()
     figures = {month: (n_metros, n_rows) for month, n_metros, n_rows in kept}
     return {str(month): dict(zip(("metros", "rows"), figures.get(month, (0, 0)))) for month in months}
-
-
-def _logged(output: PartitionedTable, report: dict[str, Any]) -> dict[str, Any]:
-    log.info("Wrote %s: %s", output.path, report)
-    return report

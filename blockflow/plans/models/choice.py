@@ -43,7 +43,7 @@ def destination_choice_model(spark: SparkSession, data_dir: str, period: Period
     proportional to ``A ** supply_coef * (1 + D) ** distance_coef``.
     """
     data = Dataset(spark, data_dir)
-    pairs, centres = links(data.flow_parts(period), "category"), data.centres()
+    pairs, centres = links(data.flow_parts(period), "category"), data.centres().select("geoid", "position")
     flows, supply, lookup = materialize_all(pairs, data.supply(), data.metro_lookup())
     options = with_metro(supply, lookup, "destination").join(centres.toDF("destination", "position"), "destination")
     chosen = within_one_metro(flows, lookup).join(supply, ["destination", "category"])

@@ -9,40 +9,37 @@ from blockflow.functions.geoid import padded
 from blockflow.functions.polygons import EXTENT_TYPE, SHAPE_TYPE, overall_extent
 from blockflow.plans.dataset import Dataset
 from blockflow.scratch import scratch_folder
-from blockflow.sources import filesystem
-from blockflow.sources.schemas import ddl
+from blockflow.sources.partitioned import PartitionedTable
 
-_STORED = {
-    "geoid": "string",
-    "shape": SHAPE_TYPE,
-    "extents": f"array<{EXTENT_TYPE}>",
-    "n_positions": "int",
-    "rejected_text": "string",
-    "status": "string",
-}
 
+def boundaries_table(spark: SparkSession, path: str) -> PartitionedTable:
+    """Decoded shapes, which the spatial operators take as they are. Unusable ones lie apart, with their text."""
+    schema = {
+        "geoid": "string",
+        "shape": SHAPE_TYPE,
+        "extents": f"array<{EXTENT_TYPE}>",
+        "n_positions": "int",
+        "rejected_text": "string",
+        "status": "string",
+    }
+    return PartitionedTable(spark, path, schema, "status", "parquet")
 
-def store_boundaries(decoded: DataFrame, output: str) -> None:
-    """Write decoded shapes to ``<output>/shapes/status=usable``, and the others with their text next to them."""
+
+def store_boundaries(decoded: DataFrame, table: PartitionedTable) -> None:
+    """Make decoded boundaries the content of a :func:`boundaries_table`."""
     usable = F.col("shape").isNotNull()
     sorted_out = decoded.withColumns(
         {"rejected_text": F.when(~usable, F.col("geometry")), "status": F.when(usable, "usable").otherwise("unusable")}
     )
-    sorted_out.select(*_STORED).write.parquet(filesystem.join(output, "shapes"), "overwrite", "status")
-
-
-def load_boundaries(spark: SparkSession, folder: str) -> DataFrame:
-    """What :func:`store_boundaries` wrote. The spatial operators take it in place of freshly decoded boundaries."""
-    return spark.read.schema(ddl(_STORED)).parquet(filesystem.join(folder, "shapes"))
+    table.replace(sorted_out, table.keys())
 
 
 def scan_boundaries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Decode and store the boundaries, and describe each: its polygons, holes, positions and extent."""
-    output = output or scratch_folder(spark)
-    store_boundaries(Dataset(spark, data_dir).boundaries(), output)
+    table = boundaries_table(spark, output or scratch_folder(spark))
+    store_boundaries(Dataset(spark, data_dir).boundaries(), table)
     n_polygons = F.array_size("shape")
-    stored = load_boundaries(spark, output).withColumn("extent", overall_extent("extents"))
-    return stored.select(
+    return table.read().withColumn("extent", overall_extent("extents")).select(
         "geoid",
         (F.col("status") == "usable").alias("usable"),
         n_polygons.alias("n_polygons"),

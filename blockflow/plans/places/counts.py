@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import logging
 import math
 from collections.abc import Sequence
 
@@ -26,8 +25,6 @@ from blockflow.sources.partitioned import PartitionedTable
 from blockflow.sources.replay import restored_landing
 from blockflow.sources.schemas import PLACES, ddl
 
-log = logging.getLogger(__name__)
-
 
 def file_counts_table(spark: SparkSession, path: str) -> PartitionedTable:
     """Place counts: one CSV output per input file."""
@@ -41,7 +38,7 @@ def count_file_places(
     lines = read_lines(output.spark, files, PLACES, ["naics_code", "longitude", "latitude"])
     counts = place_counts.count_places(place_counts.locate_places(lines, index, taxonomy), "source_file")
     output.replace(counts, [file.name for file in files])
-    log.info("Counted %d files into %s; %d boundaries were unusable", len(files), output.path, index.n_unusable)
+    output.record({"files": len(files), "unusable_boundaries": index.n_unusable})
 
 
 def read_count_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,20 +58,20 @@ def run_place_counts(
     return spark.read.options(**READ_OPTIONS).csv(merged, ddl(COUNTS_SCHEMA))
 
 
-def place_counts_by_file(spark: SparkSession, data_dir: str) -> DataFrame:
+def place_counts_by_file(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each place file's places per block group, one column per category."""
     data = Dataset(spark, data_dir)
-    output = file_counts_table(spark, scratch_folder(spark))
+    table = file_counts_table(spark, output or scratch_folder(spark))
     with restored_landing(data.table("places"), PLACES) as landing:
-        count_file_places(landed_files(spark, landing, PLACES), data.shape_index(), output)
-    return output.read()
+        count_file_places(landed_files(spark, landing, PLACES), data.shape_index(), table)
+    return table.read()
 
 
-def place_counts_by_block_group(spark: SparkSession, data_dir: str) -> DataFrame:
+def place_counts_by_block_group(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The places of all files per block group, one column per category."""
     data = Dataset(spark, data_dir)
     with restored_landing(data.table("places"), PLACES) as landing:
-        return run_place_counts(spark, landing, data.shape_index(), scratch_folder(spark))
+        return run_place_counts(spark, landing, data.shape_index(), output or scratch_folder(spark))
 
 
 def count_places(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import logging
 import re
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from typing import Any
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,8 +16,11 @@ from pyspark.sql import functions as F
 from blockflow.counters import Counters
 from blockflow.sources import filesystem
 from blockflow.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS, empty_frame
+from blockflow.sources.journal import Journal
 from blockflow.sources.schemas import Schema, ddl
 
+log = logging.getLogger(__name__)
+
 Key = str | date
 # The characters that Spark percent-encodes in the name of a partition folder.
 _RESERVED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
@@ -37,6 +42,11 @@ class PartitionedTable:
     key: str
     file_format: str = "csv"
 
+    @property
+    def reports(self) -> Journal:
+        """The figures of the runs that wrote here."""
+        return Journal(self.spark, filesystem.join(self.path, "_reports"))
+
     def keys(self) -> list[Key]:
         """The values that have a folder."""
         prefix = f"{self.key}="
@@ -59,7 +69,7 @@ class PartitionedTable:
         """Replace the folders for which ``frame`` has rows. Those of ``keys`` without any are left empty."""
         counters = Counters()
         rows = frame.select(*self.schema)
-        if self.key != "month":
+        if self.key == "source_file":
             # Input files are many. This gives a small one a single part, and still splits a large one over tasks.
             rows = rows.hint("rebalance", self.key)
         if keys:
@@ -69,6 +79,12 @@ class PartitionedTable:
             nothing = empty_frame(self.spark, self.schema).drop(self.key)
             nothing.write.save(self._folder(key), self.file_format, "overwrite", header="true")
 
+    def record(self, report: dict[str, Any]) -> dict[str, Any]:
+        """Log a run's figures, keep them beside the rows, and return them."""
+        log.info("Wrote %s: %s", self.path, report)
+        self.reports.append(report)
+        return report
+
     def _folder(self, key: Key) -> str:
         escaped = _RESERVED.sub(lambda found: f"%{ord(found.group()):02X}", str(key))
         return filesystem.join(self.path, f"{self.key}={escaped}")

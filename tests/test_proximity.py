@@ -6,11 +6,13 @@ from functools import cache
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from blockflow.functions.sphere import to_position
 from blockflow.operators.access import count_within, nearest
 from blockflow.operators.clusters import density_clusters
 from blockflow.operators.duplicates import earlier_matches
+from blockflow.operators.similar_names import join_similar_names
 from blockflow.plans.places.access import place_clusters
 from tests.support import by_sql, components_of, frame, haversine_km, rows_of
 
@@ -47,9 +49,11 @@ def search(spark):
     ]
     places = frame(spark, rows, place_id="bigint", category="string", longitude="double", latitude="double")
     seekers = frame(
-        spark, [(geoid, *centre) for geoid, centre in enumerate(centres)], geoid="bigint", x="double", y="double"
+        spark, [
+            (geoid, *centre) for geoid, centre in enumerate(centres)
+        ], geoid="bigint", longitude="double", latitude="double"
     )
-    seekers = seekers.select("geoid", to_position("x", "y").alias("position"))
+    seekers = seekers.withColumn("position", to_position())
     km = haversine_km(centres, points)
     truth = {
         (geoid, category): (km[geoid, categories == category], ids[categories == category])
@@ -155,3 +159,14 @@ def test_duplicates(spark, max_edits):
     }
     expected = sorted((place_id, min(others), len(others)) for place_id, others in earlier.items() if others)
     assert rows_of(earlier_matches(places, 0.1, max_edits, places_per_range=50)) == expected
+
+
+def test_names_in_a_crowd_are_narrowed_down_without_losing_a_pair(spark):
+    chance = random.Random(16)
+    names = {"".join(chance.choices("abé", k=chance.randint(0, 6))) + chance.choice(["", "market"]) for _ in range(300)}
+    a, b = (frame(spark, [(1, name) for name in names], key="int", **{f"name_{side}": "string"}) for side in "ab")
+    pairs = join_similar_names(a, b, "key", F.lit(True), 2, max_comparisons_per_row=3)
+    expected = {
+        (short, long) for short in names for long in names if len(short) <= len(long) and edits(short, long) <= 2
+    }
+    assert set(rows_of(pairs, "name_a", "name_b")) == expected

@@ -8,8 +8,8 @@ import pytest
 
 from blockflow.operators.place_counts import merge_counts
 from blockflow.operators.shapes import ShapeIndex, decode_boundaries, touching
-from blockflow.plans.places.boundaries import load_boundaries, store_boundaries
-from blockflow.plans.places.counts import read_count_files, run_place_counts
+from blockflow.plans.places.boundaries import boundaries_table, store_boundaries
+from blockflow.plans.places.counts import file_counts_table, read_count_files, run_place_counts
 from tests.support import frame, geojson, ring, rows_of, write_csv
 
 
@@ -100,11 +100,11 @@ def test_place_files_become_the_national_table(spark, tmp_path):
         # Cut off on purpose.
         "04": '{"type":"Polygon","coor',
     }
-    store_boundaries(decoded(spark, boundaries), str(tmp_path))
-    stored = load_boundaries(spark, str(tmp_path))
+    table = boundaries_table(spark, str(tmp_path / "shapes"))
+    store_boundaries(decoded(spark, boundaries), table)
+    stored = table.read()
     assert rows_of(stored.where("status = 'unusable'"), "geoid", "rejected_text") == [("04", boundaries["04"])]
     index = ShapeIndex.build(stored)
-    assert index.n_unusable == 1
 
     header = "NAICS_CODE,LONGITUDE,LATITUDE"
     write_csv(tmp_path / "in/a.csv.gz", header, [722511, 3, 3], [722511, 1.5, 1.5], [611110, 1, 1.5], [621111, 4, 2])
@@ -113,7 +113,9 @@ def test_place_files_become_the_national_table(spark, tmp_path):
     for _ in range(2):
         counts = run_place_counts(spark, str(tmp_path / "in"), index, str(tmp_path / "out"))
         assert rows_of(counts) == [("01", 2, 1, 1, 0, 0), ("02", 0, 0, 1, 0, 1)]
-    assert len(list((tmp_path / "out/by_file").glob("source_file=*"))) == 3
+    by_file = file_counts_table(spark, str(tmp_path / "out/by_file"))
+    assert by_file.keys() == ["a.csv.gz", "b.csv", "c.csv"]
+    assert by_file.reports.entries() == [{"files": 3, "unusable_boundaries": 1}] * 2
 
 
 def test_count_files_may_lack_categories_and_carry_an_index(spark, tmp_path):

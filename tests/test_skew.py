@@ -42,10 +42,10 @@ def test_a_busy_block_group_is_split_when_boundaries_are_too_large_to_broadcast(
 
 
 def test_a_large_file_is_written_by_several_tasks(spark, tmp_path):
-    table = PartitionedTable(spark, str(tmp_path), {"id": "bigint", "key": "string"}, "key")
+    table = PartitionedTable(spark, str(tmp_path), {"id": "bigint", "source_file": "string"}, "source_file")
     with temporary_settings(spark, SMALL_PARTITIONS):
-        table.replace(skewed_rows(spark))
-    assert len(file_states(tmp_path / "key=0")) > 3
+        table.replace(skewed_rows(spark).withColumnRenamed("key", "source_file"))
+    assert len(file_states(tmp_path / "source_file=0")) > 3
 
 
 def test_top_origins_are_thinned_out_before_the_shuffle(spark, odd_dir):
