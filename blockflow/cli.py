@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import argparse
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
 
@@ -15,12 +15,13 @@ from blockflow.functions.months import Period
 from blockflow.functions.taxonomy import CORRECTED, PUBLISHED
 from blockflow.operators.metros import OFF_MAINLAND, TOP_METROS, county_lookup
 from blockflow.plans.dataset import DAYTIME_MONTHS, HOME_MONTHS, Dataset
-from blockflow.plans.deliveries.ingest import LoadedTable
 from blockflow.plans.mobility.refresh import MonthlyFlowStore
-from blockflow.plans.mobility.run import MobilityRun
+from blockflow.plans.mobility.run import MobilityRun, StageFailed
 from blockflow.plans.places.counts import run_place_counts
 from blockflow.session import build_session
-from blockflow.sources.csv_files import WRITE_OPTIONS
+from blockflow.sources import filesystem
+from blockflow.sources.csv_files import WRITE_OPTIONS, UnreadableFile
+from blockflow.sources.loaded import LoadedTable
 from blockflow.sources.schemas import PATTERNS, PLACES
 from blockflow.streaming import jobs
 from blockflow.streaming.feeds import watch_line_files, watch_vendor_files
@@ -29,7 +30,6 @@ FEEDS = {feed.name: feed for feed in (PATTERNS, PLACES)}
 TAXONOMIES = {"published": PUBLISHED, "corrected": CORRECTED}
 STREAMS = ("monthly-flows", "metro-totals", "restated-flows", "place-counts", "deliveries")
 _STREAMS_WITH_LOOKUPS = ("metro-totals", "place-counts")
-_STREAMS_WITH_LINE_ORDER = ("metro-totals", "restated-flows")
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -41,12 +41,16 @@ def main(arguments: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("blockflow").setLevel(logging.INFO)
-    options.run(SparkSession.getActiveSession() or build_session(options.master), options)
+    try:
+        options.run(SparkSession.getActiveSession() or build_session(options.master), options)
+    except (FileExistsError, FileNotFoundError, StageFailed, UnreadableFile) as error:
+        raise SystemExit(f"blockflow: {error}") from None
 
 
 def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
     table = LoadedTable(spark, options.table, FEEDS[options.feed])
-    table.load_new_files(options.landing, Period(options.first, options.last))
+    period = Period(options.first, options.last) if options.first or options.last else None
+    table.load_new_files(options.landing, period)
 
 
 def _mobility(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -79,10 +83,11 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
 def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
     if options.job in _STREAMS_WITH_LOOKUPS and not options.data:
         raise SystemExit(f"{options.job} needs --data")
-    if options.job in _STREAMS_WITH_LINE_ORDER and options.format == "csv":
-        raise SystemExit(f"{options.job} depends on the order of lines, and needs --format parquet")
-    watch = watch_vendor_files if options.format == "csv" else watch_line_files
-    lines = watch(spark, options.landing, PLACES if options.job == "place-counts" else PATTERNS)
+    feed = PLACES if options.job == "place-counts" else PATTERNS
+    if options.format == "csv":
+        lines = watch_vendor_files(spark, options.landing, feed, options.output)
+    else:
+        lines = watch_line_files(spark, options.landing, feed)
     data = Dataset(spark, options.data)
     match options.job:
         case "monthly-flows":
@@ -99,6 +104,8 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+    if options.output and filesystem.exists(spark, options.output):
+        raise FileExistsError(f"{options.output} exists already")
     result = catalog.queries()[options.name](spark, options.data)
     if options.output:
         result.write.save(options.output, options.format, **(WRITE_OPTIONS if options.format == "csv" else {}))
@@ -128,7 +135,7 @@ def _parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, such as local[8]; by default that of spark-submit")
     commands = parser.add_subparsers(dest="command", required=True)
 
-    def command(name: str, run, purpose: str, *flags: str) -> argparse.ArgumentParser:
+    def command(name: str, run: Callable | None, purpose: str, *flags: str) -> argparse.ArgumentParser:
         added = commands.add_parser(name, help=purpose, description=purpose)
         added.set_defaults(run=run)
         for flag in flags:

@@ -1,9 +1,7 @@
-"""Loading landed CSV files into a Parquet table, each file once."""
+"""Loading the subscribed months' files, run by run as they arrive."""
 
 from __future__ import annotations
 
-import logging
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,71 +9,34 @@ from pyspark.sql import DataFrame, SparkSession
 from blockflow.functions.months import Period
 from blockflow.plans.dataset import Dataset
 from blockflow.scratch import scratch_folder, staging_folder
-from blockflow.sources import filesystem
-from blockflow.sources.csv_files import empty_frame
-from blockflow.sources.journal import Journal
-from blockflow.sources.landing import landed_files, read_lines
-from blockflow.sources.partitioned import replace_partitions
+from blockflow.sources.loaded import LoadedTable
 from blockflow.sources.replay import in_arrival_order, restore_files
-from blockflow.sources.schemas import PATTERNS, PLACES, Feed, ddl
-
-log = logging.getLogger(__name__)
+from blockflow.sources.schemas import PATTERNS, PLACES, Feed
 
 SUBSCRIBED_MONTHS = Period(date(2024, 1, 1), date(2024, 5, 1))
 
 
-@dataclass(frozen=True)
-class LoadedTable:
-    """A feed's lines under ``path``, divided by month and file, with a journal of the files that are complete.
+def ingest_pattern_files(
+    spark: SparkSession, data_dir: str, period: Period = SUBSCRIBED_MONTHS, output: str | None = None
+) -> DataFrame:
+    """The foot-traffic lines of ``period``, loaded from their files over several runs as those arrive.
 
-    Kept as ``<data folder>/<feed>.parquet``, it is the archive that the queries read.
+    Missing cells become null. All others stay exactly as delivered, malformed or not.
     """
-
-    spark: SparkSession
-    path: str
-    feed: Feed
-
-    @property
-    def journal(self) -> Journal:
-        return Journal(self.spark, filesystem.join(self.path, "_loaded"))
-
-    def load_new_files(self, landing: str, period: Period = SUBSCRIBED_MONTHS) -> list[str]:
-        """Append the files of ``period`` that are not loaded yet, and return their names. No other file is opened.
-
-        A run that stops before it reaches the journal does no harm: the next one writes the same files' folders
-        again, in place of whatever they hold.
-        """
-        loaded = {name for names in self.journal.entries() for name in names}
-        files = [file for file in landed_files(self.spark, landing, self.feed, period) if file.name not in loaded]
-        names = [file.name for file in files]
-        if files:
-            replace_partitions(read_lines(self.spark, files, self.feed), self.path, ["month", "source_file"])
-            self.journal.append(names)
-        log.info("Loaded %d new files into %s", len(files), self.path)
-        return names
-
-    def read(self) -> DataFrame:
-        """One row per loaded line."""
-        schema = {"source_file": "string", "row_seq": "bigint", "month": "date", **self.feed.columns}
-        if not filesystem.list_folder(self.spark, self.path):
-            return empty_frame(self.spark, schema)
-        return self.spark.read.schema(ddl(schema)).parquet(filesystem.literal(self.path)).select(*schema)
-
-
-def ingest_pattern_files(spark: SparkSession, data_dir: str, period: Period = SUBSCRIBED_MONTHS) -> DataFrame:
-    """The foot-traffic lines of ``period``, loaded from their files over several runs as those arrive."""
-    return _load_as_delivered(spark, data_dir, PATTERNS, period)
+    return _load_as_delivered(Dataset(spark, data_dir), PATTERNS, period, output or scratch_folder(spark))
 
 
-def ingest_place_files(spark: SparkSession, data_dir: str, period: Period = SUBSCRIBED_MONTHS) -> DataFrame:
-    """The place lines of ``period``, loaded from their files over several runs as those arrive."""
-    return _load_as_delivered(spark, data_dir, PLACES, period)
+def ingest_place_files(
+    spark: SparkSession, data_dir: str, period: Period = SUBSCRIBED_MONTHS, output: str | None = None
+) -> DataFrame:
+    """The place lines of ``period``, loaded from their compressed or plain files over several runs as those arrive."""
+    return _load_as_delivered(Dataset(spark, data_dir), PLACES, period, output or scratch_folder(spark))
 
 
-def _load_as_delivered(spark: SparkSession, data_dir: str, feed: Feed, period: Period) -> DataFrame:
-    table = LoadedTable(spark, scratch_folder(spark), feed)
-    with staging_folder(spark) as landing:
-        for wave in in_arrival_order(Dataset(spark, data_dir).table(feed.name)):
+def _load_as_delivered(data: Dataset, feed: Feed, period: Period, output: str) -> DataFrame:
+    table = LoadedTable(data.spark, output, feed)
+    with staging_folder(data.spark) as landing:
+        for wave in in_arrival_order(data.table(feed.name)):
             restore_files(wave, feed, landing)
             table.load_new_files(landing, period)
     return table.read()

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from blockflow.functions.missing import number_or_null, text_or_null
 from blockflow.sources import filesystem
-from blockflow.sources.schemas import Schema, ddl
+from blockflow.sources.schemas import Schema, ddl, empty_frame
 
 # Quotes are doubled, as in RFC 4180, and cells keep their outer spaces. One task has to read a part whole.
 WRITE_OPTIONS = {
@@ -56,7 +56,7 @@ class CsvFile:
 def list_csv_files(spark: SparkSession, folder: str) -> list[CsvFile]:
     """The files of a folder. None of them is opened."""
     if not filesystem.exists(spark, folder):
-        raise FileNotFoundError(folder)
+        raise FileNotFoundError(f"{folder} does not exist")
     entries = filesystem.list_folder(spark, folder)
     return [CsvFile(entry) for entry in entries if not entry.is_folder or entry.name.startswith(_PARTS_PREFIX)]
 
@@ -64,10 +64,11 @@ def list_csv_files(spark: SparkSession, folder: str) -> list[CsvFile]:
 def read_csv_files(
     spark: SparkSession, files: Sequence[CsvFile], schema: Schema, optional: Collection[str] = ()
 ) -> DataFrame:
-    """Read ``schema``'s columns, in any order and header case, with the :func:`provenance` and ``row_seq``.
+    """Read ``schema``'s columns, in any order and header case, and add where each line came from.
 
     Other columns are ignored. Missing cells, numbers that cannot be read and absent ``optional`` columns become
-    null. ``row_seq`` orders a file's lines; it is the file's own column of that name if there is one.
+    null. ``source_file`` is the file's name and ``landed_at`` the time it was written, in UTC. ``row_seq`` orders its
+    lines; it is the file's own column of that name if there is one.
     """
     columns = {"row_seq": "bigint", **schema}
     with ThreadPoolExecutor(_HEADER_THREADS) as pool:
@@ -94,29 +95,6 @@ def read_csv_files(
     return reduce(DataFrame.unionByName, scans)
 
 
-def typed_cell(text: Column, kind: str) -> Column:
-    """A cell's text as a value of its declared type; null if it is missing or no such value."""
-    if kind == "string":
-        return text_or_null(text)
-    if kind == "double":
-        return number_or_null(text.try_cast(kind))
-    # Exports write whole numbers as 4.0 when their column has gaps.
-    return F.regexp_replace(text, r"\.0*\z", "").try_cast(kind)
-
-
-def provenance() -> dict[str, Column]:
-    """``source_file``, the name of the file that a row is read from, and ``landed_at``, when that was written."""
-    return {
-        "source_file": F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B"))),
-        "landed_at": F.convert_timezone(None, F.lit("UTC"), F.col("_metadata.file_modification_time")),
-    }
-
-
-def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
-    """No rows, in a form that the optimizer removes from unions and joins."""
-    return spark.range(0).selectExpr(*[f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in schema.items()]).limit(0)
-
-
 def _header(spark: SparkSession, file: CsvFile) -> tuple[str, ...]:
     """The file's column names in lower case; none for an empty file."""
     parts = filesystem.list_folder(spark, file.entry.path) if file.entry.is_folder else [file.entry]
@@ -131,20 +109,27 @@ def _header(spark: SparkSession, file: CsvFile) -> tuple[str, ...]:
 def _scan(spark: SparkSession, paths: list[str], header: tuple[str, ...], parent_of_parts: str | None) -> DataFrame:
     """The files' cells as text, with their provenance. Unnamed and repeated columns get placeholder names."""
     names = tuple(
-        name if name.isidentifier() and name not in (*_PROVENANCE, *header[:index]) else f"_c{index}"
-        for index, name in enumerate(header)
+        name if name not in ("", *_PROVENANCE, *header[:index]) else f"_c{index}" for index, name in enumerate(header)
     )
     cells = dict.fromkeys(names, "string")
     reader = spark.read.options(**READ_OPTIONS).option("enforceSchema", names != header)
     paths = [filesystem.literal(path) for path in paths]
-    if not parent_of_parts:
-        return reader.csv(paths, ddl(cells)).withColumns(provenance())
-    parts = reader.option("basePath", parent_of_parts).csv(paths, ddl({**cells, "source_file": "string"}))
-    return parts.withColumn("landed_at", provenance()["landed_at"])
+    if parent_of_parts:
+        lines = reader.option("basePath", parent_of_parts).csv(paths, ddl({**cells, "source_file": "string"}))
+    else:
+        unescaped_name = F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+        lines = reader.csv(paths, ddl(cells)).withColumn("source_file", unescaped_name)
+    return lines.withColumn("landed_at", F.expr("convert_timezone('UTC', _metadata.file_modification_time)"))
 
 
 def _cell(name: str, kind: str, header: tuple[str, ...]) -> Column:
-    if name in header:
-        return typed_cell(F.col(name), kind)
-    # One task reads a whole file from the top, also when it is retried, so the id follows the lines.
-    return F.monotonically_increasing_id() if name == "row_seq" else F.lit(None).cast(kind)
+    """A column's text as values of its declared type."""
+    if name not in header:
+        # One task reads a whole file from the top, also when it is retried, so the id follows the lines.
+        return F.monotonically_increasing_id() if name == "row_seq" else F.lit(None).cast(kind)
+    if kind == "string":
+        return text_or_null(F.col(name))
+    if kind == "double":
+        return number_or_null(F.col(name).try_cast(kind))
+    # Exports write whole numbers as 4.0 when their column has gaps.
+    return F.regexp_replace(name, r"\.0*\z", "").try_cast(kind)

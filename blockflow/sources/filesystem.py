@@ -77,7 +77,7 @@ def publish_line(spark: SparkSession, path: str, line: str) -> None:
     with closing(system.create(draft, False)) as stream:
         stream.write(f"{line}\n".encode())
     if system.exists(location) or not system.rename(draft, location):
-        raise FileExistsError(path)
+        raise FileExistsError(f"{path} exists already; is another run writing there?")
 
 
 class TemporaryFolder:

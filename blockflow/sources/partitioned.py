@@ -15,9 +15,9 @@ from pyspark.sql import functions as F
 
 from blockflow.counters import Counters
 from blockflow.sources import filesystem
-from blockflow.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS, empty_frame
+from blockflow.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
 from blockflow.sources.journal import Journal
-from blockflow.sources.schemas import Schema, ddl
+from blockflow.sources.schemas import Schema, ddl, empty_frame
 
 log = logging.getLogger(__name__)
 

@@ -5,12 +5,19 @@ from __future__ import annotations
 from collections.abc import Mapping
 from dataclasses import dataclass
 
+from pyspark.sql import DataFrame, SparkSession
+
 Schema = Mapping[str, str]
 
 
 def ddl(schema: Schema) -> str:
     """The schema in the form that Spark's readers take."""
-    return ", ".join(f"`{name}` {kind}" for name, kind in schema.items())
+    return ", ".join(f"`{name.replace('`', '``')}` {kind}" for name, kind in schema.items())
+
+
+def empty_frame(spark: SparkSession, schema: Schema) -> DataFrame:
+    """No rows, in a form that the optimizer removes from unions and joins."""
+    return spark.range(0).selectExpr(*[f"CAST(NULL AS {kind}) AS {name}" for name, kind in schema.items()]).limit(0)
 
 
 @dataclass(frozen=True)

@@ -15,9 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockflow.sources import filesystem
-from blockflow.sources.csv_files import empty_frame
 from blockflow.sources.journal import Journal
-from blockflow.sources.schemas import Schema, ddl
+from blockflow.sources.schemas import Schema, ddl, empty_frame
 
 _WHOLE_TABLE = "all"
 

@@ -5,33 +5,36 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from blockflow.session import temporary_settings
 from blockflow.sources import filesystem
-from blockflow.sources.csv_files import READ_OPTIONS, provenance, typed_cell
+from blockflow.sources.loaded import LoadedTable
 from blockflow.sources.schemas import Feed, ddl
 
 # Running aggregates have a row per delivered file or per block group, which a few state stores hold easily.
 STATE_PARTITIONS = 4
+FILES_PER_BATCH = 10_000
+# By default, Spark passes over a new file whose own date is a week behind the newest.
+_ANY_AGE = "36500d"
 
 
-def watch_line_files(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int = 1000) -> DataFrame:
+def watch_line_files(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """The lines of Parquet files that land in ``folder`` with the columns of the feed's archive."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch)
-    return reader.schema(ddl(feed.archive_columns)).parquet(folder)
+    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=_ANY_AGE)
+    # A loaded table is divided by month, and a stream has to declare the columns that stand in folder names.
+    return reader.schema(ddl({**feed.archive_columns, "month": "date"})).parquet(folder).drop("month")
 
 
-def watch_vendor_files(spark: SparkSession, folder: str, feed: Feed, files_per_batch: int = 1000) -> DataFrame:
-    """The lines of CSV files that land in ``folder`` with exactly the feed's columns; any other header fails.
+def watch_vendor_files(spark: SparkSession, landing: str, feed: Feed, folder: str) -> DataFrame:
+    """The lines of the CSV files that have landed so far, for a job that keeps its state in ``folder``.
 
-    A stream cannot number a file's lines, so ``row_seq`` is absent and only jobs that add lines up can use this.
+    A CSV stream could neither find columns by their header nor number a file's lines. So new files are first loaded
+    into ``<folder>/lines``, and the stream follows that.
     """
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, **READ_OPTIONS)
-    texts = reader.csv(folder, ddl(dict.fromkeys(feed.columns, "string")), pathGlobFilter=f"*{feed.name_contains}*")
-    cells = {name: typed_cell(F.col(name), kind) for name, kind in feed.columns.items()}
-    return texts.withColumns({**cells, **provenance()})
+    table = LoadedTable(spark, filesystem.join(folder, "lines"), feed)
+    table.load_new_files(landing)
+    return watch_line_files(spark, table.path, feed)
 
 
 def for_each_batch(lines: DataFrame, folder: str, apply: Callable[[DataFrame, int], None]) -> None:

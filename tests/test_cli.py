@@ -56,5 +56,16 @@ def test_streams_and_the_list_of_queries(folders, capsys):
     folders("list")
     shown = capsys.readouterr().out
     assert "2024-01-01" in shown and "nearest_place: Every block group's nearest place" in shown
-    with pytest.raises(SystemExit, match="order of lines"):
-        folders("stream restated-flows --landing {0}/patterns --output {0}/restated")
+
+
+@pytest.mark.parametrize(
+    ("line", "message"),
+    [
+        ("stream metro-totals --landing {0}/patterns --output {0}/totals", "needs --data"),
+        ("ingest places --landing {0}/typo --table {0}/table", "typo does not exist"),
+        ("query top_metro_counties --data {0}/data --output {0}/data", "exists already"),
+    ],
+)
+def test_mistakes_end_with_a_message(folders, line, message):
+    with pytest.raises(SystemExit, match=message):
+        folders(line)

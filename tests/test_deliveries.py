@@ -4,9 +4,10 @@ from datetime import date, datetime
 
 from blockflow.plans.dataset import Dataset
 from blockflow.plans.deliveries import upserts
-from blockflow.plans.deliveries.ingest import LoadedTable
+from blockflow.plans.deliveries.ingest import SUBSCRIBED_MONTHS
 from blockflow.plans.quality import audits
 from blockflow.sources.journal import Journal
+from blockflow.sources.loaded import LoadedTable
 from blockflow.sources.schemas import PATTERNS, PLACES, TABLES
 from tests.support import file_states, frame, pattern, place, rows_of, stopping_at, write_csv
 
@@ -20,15 +21,15 @@ def test_each_file_is_loaded_once(spark, tmp_path):
     table = LoadedTable(spark, str(tmp_path / "places.parquet"), PLACES)
     write_csv(landing / "a-2024-01-01.csv.gz", HEADER, [1, "A", 722, 2, 1], [1, "A", 722, 2, 1])
     (landing / "old-2023-12-01.csv.gz").write_text("never opened")
-    assert table.load_new_files(str(landing)) == ["a-2024-01-01.csv.gz"]
+    assert table.load_new_files(str(landing), SUBSCRIBED_MONTHS) == ["a-2024-01-01.csv.gz"]
     first = file_states(table.path)
 
     (landing / "a-2024-01-01.csv.gz").write_text("never opened again")
     write_csv(landing / "b-2024-01-01.csv", HEADER, [2, "NA", "", "NaN", 3])
     with stopping_at(Journal, "append"):
-        table.load_new_files(str(landing))
-    assert table.load_new_files(str(landing)) == ["b-2024-01-01.csv"]
-    assert table.load_new_files(str(landing)) == []
+        table.load_new_files(str(landing), SUBSCRIBED_MONTHS)
+    assert table.load_new_files(str(landing), SUBSCRIBED_MONTHS) == ["b-2024-01-01.csv"]
+    assert table.load_new_files(str(landing), SUBSCRIBED_MONTHS) == []
 
     assert first.items() <= file_states(table.path).items()
     expected = [(1, "A", "722", 1.0, 2.0)] * 2 + [(2, None, None, 3.0, None)]

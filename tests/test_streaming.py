@@ -84,15 +84,17 @@ def test_a_file_split_over_batches_is_reported_once(deliver):
     ]
 
 
-def test_vendor_files_are_watched_against_their_header(spark, tmp_path):
-    def catch_up():
-        return jobs.keep_monthly_flows(watch_vendor_files(spark, str(tmp_path / "in"), PATTERNS), str(tmp_path / "job"))
+def test_vendor_files_are_followed_whatever_their_header(spark, tmp_path):
+    landing, folder = tmp_path / "in", str(tmp_path / "job")
 
-    write_csv(
-        tmp_path / "in" / FILE, ",".join(PATTERNS.columns).upper(), [1, 722511, A, "NA", f'{{"{B}":4,"{B}":5}}', ""]
-    )
-    write_csv(tmp_path / "in/Other-2024-01-01.csv", "unrelated", [1])
-    assert rows_of(catch_up().read(), "month", "visitor_count") == [(JANUARY, 9)]
-    write_csv(tmp_path / "in" / RESTATED, ",".join(reversed(PATTERNS.columns)), ["", "{}", 5, A, 722511, 1])
-    with pytest.raises(StreamingQueryException, match=RESTATED):
-        catch_up()
+    def catch_up():
+        table = jobs.keep_restated_flows(watch_vendor_files(spark, str(landing), PATTERNS, folder), folder)
+        return rows_of(table.read(), "month", "visitor_count")
+
+    write_csv(landing / "Other-2024-01-01.csv", "unrelated", [1])
+    assert catch_up() == []
+    lines = [[1, 722511, A, "NA", f'{{"{B}":{count}}}', ""] for count in (9, 5, 7)]
+    write_csv(landing / FILE, ",".join(PATTERNS.columns).upper(), *lines[:2])
+    assert catch_up() == [(JANUARY, 5)]
+    write_csv(landing / RESTATED, ",".join(["opening hours", *reversed(PATTERNS.columns)]), ["", *reversed(lines[2])])
+    assert catch_up() == [(JANUARY, 7)]
