@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import argparse
+import inspect
 import logging
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -23,6 +25,7 @@ from blockflow.sources import filesystem
 from blockflow.sources.csv_files import WRITE_OPTIONS, UnreadableFile
 from blockflow.sources.loaded import LoadedTable
 from blockflow.sources.schemas import PATTERNS, PLACES
+from blockflow.sources.versioned import VersionedTable
 from blockflow.streaming import jobs
 from blockflow.streaming.feeds import watch_line_files, watch_vendor_files
 
@@ -104,13 +107,25 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    if options.output and filesystem.exists(spark, options.output):
+    query = catalog.queries()[options.name]
+    if options.store:
+        if "output" not in inspect.signature(query).parameters:
+            raise SystemExit(f"{options.name} stores no tables of its own")
+        query = partial(query, output=options.store)
+    _deliver(spark, options, lambda: query(spark, options.data))
+
+
+def _export(spark: SparkSession, options: argparse.Namespace) -> None:
+    _deliver(spark, options, VersionedTable.open(spark, options.table).read)
+
+
+def _deliver(spark: SparkSession, options: argparse.Namespace, compute: Callable[[], DataFrame]) -> None:
+    if not options.output:
+        _show(compute())
+    elif filesystem.exists(spark, options.output):
         raise FileExistsError(f"{options.output} exists already")
-    result = catalog.queries()[options.name](spark, options.data)
-    if options.output:
-        result.write.save(options.output, options.format, **(WRITE_OPTIONS if options.format == "csv" else {}))
     else:
-        _show(result)
+        compute().write.save(options.output, options.format, **(WRITE_OPTIONS if options.format == "csv" else {}))
 
 
 def _show(frame: DataFrame, n_rows: int = 20) -> None:
@@ -165,8 +180,12 @@ def _parser() -> argparse.ArgumentParser:
 
     query = command("query", _query, "run a report or model on the input tables", "--data")
     query.add_argument("name", choices=catalog.queries(), metavar="name", help="see the list command")
-    query.add_argument("--output", help="a new folder for the result; without it, the first rows are shown")
-    query.add_argument("--format", choices=("parquet", "csv"), default="parquet")
+    query.add_argument("--store", help="folder for the tables that the query keeps, such as an audit's quarantine")
+    export = command("export", _export, "copy out the current rows of a table that is kept in versions")
+    export.add_argument("table", help="its folder, such as OUTPUT/flows of a stream")
+    for with_result in (query, export):
+        with_result.add_argument("--output", help="a new folder for the rows; without it, the first are shown")
+        with_result.add_argument("--format", choices=("parquet", "csv"), default="parquet")
 
     command("list", None, "list the queries")
     return parser

@@ -41,6 +41,11 @@ def sum_where(condition: Column, value: Column) -> Column:
     return F.sum(F.when(condition, value).otherwise(0))
 
 
+def repeatable_sum(value: Column) -> Column:
+    """Aggregate: the sum of doubles below a million, the same to the last bit however the rows are partitioned."""
+    return F.sum(value.cast("decimal(24,18)")).cast("double")
+
+
 def entropy(weight: Column) -> Column:
     """Aggregate: the Shannon entropy, in nats, of the rows' shares of a positive ``weight``."""
     total = F.sum(weight)

@@ -1,13 +1,13 @@
 """Dividing many weighted graphs into groups by merging the best pair of groups again and again.
 
-Exact greedy merging is sequential, and a task does it for a graph of bounded size. A larger graph is first shrunk
-to that size by passes in which Spark makes many good merges at once.
+Greedy merging is sequential, so one task does it for one graph, but never for more than a bounded number of groups.
+A larger graph takes several passes. Each hands the task the groups whose merges are due first, and Spark then adds
+up the links between the groups that result.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from itertools import count
 from types import SimpleNamespace
 from typing import Any
 
@@ -17,16 +17,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockflow.operators.graphs import relabel
-from blockflow.operators.joins import spread_by
-from blockflow.scratch import materialize, materialize_all
+from blockflow.operators.joins import join_figures
+from blockflow.scratch import materialize, materialize_all, materialize_measured
 
 # Two square matrices of this size take 256 MB.
 MAX_GROUPS_PER_TASK = 4000
 
-# The merit of merging two groups; they merge only if it is positive, and a pair without merit must not gain any when
-# one side merges with a third group that has none either. The pair has ``weight`` and ``contact`` (sums over the links
-# between the two), ``degree_a``, ``degree_b``, ``size_a``, ``size_b`` and its graph's ``total`` weight. These are
-# Spark columns or numpy arrays, so a merit keeps to arithmetic.
+# The merit of merging two groups, which merge only if it is positive. The pair has ``weight`` and ``contact`` (sums
+# over the links between the two), ``degree_a``, ``degree_b``, ``size_a``, ``size_b`` and its graph's ``total`` weight.
+# These are Spark columns or numpy arrays, so a merit keeps to arithmetic.
 Merit = Callable[[SimpleNamespace], Any]
 
 _PAIR = ("weight", "contact", "degree_a", "degree_b", "size_a", "size_b", "total")
@@ -55,59 +54,49 @@ def agglomerate(links: DataFrame, merit: Merit, max_groups_per_task: int = MAX_G
 
     ``links`` is a stored table with one row per ``graph`` and pair of nodes ``a < b``, with ``weight`` and ``contact``.
     """
+    if max_groups_per_task < 2:
+        raise ValueError("A task needs at least two groups to merge")
     links = links.selectExpr("graph", "a", "b", "double(weight) AS weight", "double(contact) AS contact")
     ends = links.selectExpr("graph", "explode(array(a, b)) AS node", "weight")
     nodes = materialize(ends.groupBy("graph", "node").agg(F.sum("weight").alias("degree")))
     members = nodes.withColumn("group", F.col("node"))
-    pairs, open_groups = _described_pairs(links, members), members
-    for seed in count():
-        oversized = open_groups.groupBy("graph").count().where(F.col("count") > max_groups_per_task)
-        if oversized.isEmpty():
-            break
-        merges = materialize(_parallel_merges(pairs.join(oversized, "graph", "left_semi"), merit, seed))
-        members, links = materialize_all(relabel(members, "group", merges), _links_after(pairs, merges))
-        pairs = _described_pairs(links, members)
-        worthy = pairs.where(merit(_pair_columns()) > 0)
-        open_groups = materialize(worthy.selectExpr("graph", "explode(array(a, b)) AS group").distinct())
-        for end in "ab":
-            pairs = pairs.join(open_groups.select(F.col("group").alias(end)), end, "left_semi")
-
-    merges = spread_by(pairs, "graph").groupBy("graph").applyInArrow(_greedy_merging(merit), "group long, into long")
-    return materialize(relabel(members, "group", merges).select("graph", "node", "group"))
-
-
-def _pair_columns(**replacements: Any) -> SimpleNamespace:
-    return SimpleNamespace(**{**{name: F.col(name) for name in _PAIR}, **replacements})
+    while True:
+        pairs = materialize(_described_pairs(links, members))
+        queue, measured = materialize_measured(
+            _queue(pairs, merit),
+            graphs=F.count_if(F.col("turn") == 1),
+            waiting=F.count_if(F.col("turn") > max_groups_per_task),
+        )
+        due = queue.where(F.col("turn") <= max_groups_per_task).select("group")
+        among_due = pairs.join(due.toDF("a"), "a", "left_semi").join(due.toDF("b"), "b", "left_semi")
+        n_tasks = max(1, min(measured["graphs"], links.sparkSession.sparkContext.defaultParallelism))
+        graphs = among_due.repartition(n_tasks, "graph").groupBy("graph")
+        merges = materialize(graphs.applyInArrow(_greedy_merging(merit), "group long, into long"))
+        members = relabel(members, "group", merges)
+        if not measured["waiting"]:
+            return members.select("graph", "node", "group")
+        members, links = materialize_all(members, _links_after(links, merges))
 
 
 def _described_pairs(links: DataFrame, members: DataFrame) -> DataFrame:
+    """Add to the links between groups all else that a merit needs."""
     groups = members.groupBy("group").agg(F.sum("degree"), F.count("*").cast("double"))
     totals = members.groupBy("graph").agg((F.sum("degree") / 2).alias("total"))
     for end in "ab":
         links = links.join(groups.toDF(end, f"degree_{end}", f"size_{end}"), end)
-    return links.join(totals, "graph")
+    return join_figures(links, totals, ["graph"])
 
 
-def _parallel_merges(pairs: DataFrame, merit: Merit, seed: int) -> DataFrame:
-    """A random half of the groups stays put, and each other group joins its best partner if that is one of them.
+def _queue(pairs: DataFrame, merit: Merit) -> DataFrame:
+    """The groups that can still merge, with their ``turn`` in their graph by the merit of their best merge.
 
-    Those that join one group queue up by merit, and each must still have merit after all before it have joined.
+    A group's best partner comes no later than right after it, so any front of the queue has a merge to make.
     """
-    swapped = {f"{name}{end}": f"{name}{other}" for name in ("", "degree_", "size_") for end, other in ("ab", "ba")}
-    pairs = pairs.withColumn("merit", merit(_pair_columns())).where("merit > 0")
-    both_ways = pairs.unionByName(pairs.toDF(*[swapped.get(name, name) for name in pairs.columns]))
-    favourite = F.max_by(F.struct("b", "merit", *_PAIR), F.struct("merit", "b"))
-    stays = {end: F.xxhash64(end, F.lit(seed)) < 0 for end in "ab"}
-    joining = both_ways.groupBy("a").agg(favourite.alias("best")).select("a", "best.*").where(~stays["a"] & stays["b"])
-
-    queue = Window.partitionBy("b").orderBy(F.desc("merit"), "a")
-    grown = {
-        f"{name}_b": F.col(f"{name}_b") + F.sum(f"{name}_a").over(queue) - F.col(f"{name}_a")
-        for name in ("degree", "size")
-    }
-    accepted = joining.withColumn("merit", merit(_pair_columns(**grown))).where("merit > 0")
-    smallest = F.least("b", F.min("a").over(Window.partitionBy("b")))
-    return accepted.withColumn("into", smallest).select(F.explode(F.array("a", "b")), "into").distinct()
+    rated = pairs.withColumn("merit", merit(SimpleNamespace(**{name: F.col(name) for name in _PAIR})))
+    offers = rated.where("merit > 0").withColumn("group", F.explode(F.array("a", "b")))
+    best = offers.groupBy("graph", "group").agg(F.max(F.struct("merit", "a", "b")).alias("best"))
+    turn = F.row_number().over(Window.partitionBy("graph").orderBy(F.desc("best"), "group"))
+    return best.select("group", turn.alias("turn"))
 
 
 def _links_after(links: DataFrame, merges: DataFrame) -> DataFrame:
@@ -117,6 +106,8 @@ def _links_after(links: DataFrame, merges: DataFrame) -> DataFrame:
 
 
 def _greedy_merging(merit: Merit) -> Callable[[pa.Table], pa.Table]:
+    """A task's work: from described pairs to each ``group`` and the smallest group ``into`` which it merges."""
+
     def merge(table: pa.Table) -> pa.Table:
         given = {name: table[name].to_numpy() for name in ("a", "b", *_PAIR)}
         ids, ends = np.unique([given["a"], given["b"]], return_inverse=True)
@@ -131,22 +122,26 @@ def _greedy_merging(merit: Merit) -> Callable[[pa.Table], pa.Table]:
             figures = weight[i], contact[i], degree[i], degree, size[i], size, given["total"][0]
             return merit(SimpleNamespace(**dict(zip(_PAIR, figures))))
 
-        # An upper bound of each group's best merit, made exact only when it comes to the top.
-        ceiling, into = np.full(len(ids), np.inf), np.arange(len(ids))
-        while ceiling[i := ceiling.argmax()] > 0:
-            merits = merits_of(i)
-            j = merits.argmax()
-            if merits[j] < ceiling[i]:
-                ceiling[i] = merits[j]
-                continue
-            i, j = sorted((i, j))
+        def absorb(i: int, j: int) -> None:
             for matrix in (weight, contact):
                 matrix[i] += matrix[j]
                 matrix[:, i] = matrix[i]
                 matrix[j] = matrix[:, j] = matrix[i, i] = 0
-            degree[i], size[i], into[into == j] = degree[i] + degree[j], size[i] + size[j], i
-            ceiling = np.maximum(ceiling, merits_of(i))
-            ceiling[i], ceiling[j] = np.inf, 0
+            degree[i] += degree[j]
+            size[i] += size[j]
+
+        # An upper bound of each group's best merit, made exact only when it comes to the top.
+        ceiling, into = np.full(len(ids), np.inf), np.arange(len(ids))
+        while ceiling[top := ceiling.argmax()] > 0:
+            merits = merits_of(top)
+            if merits.max() < ceiling[top]:
+                ceiling[top] = merits.max()
+                continue
+            kept, gone = sorted((top, merits.argmax()))
+            absorb(kept, gone)
+            into[into == gone] = kept
+            ceiling = np.maximum(ceiling, merits_of(kept))
+            ceiling[kept], ceiling[gone] = np.inf, 0
         return pa.table({"group": ids, "into": ids[into]})
 
     return merge

@@ -20,7 +20,6 @@ _PRIOR_REPORTS = 50
 _NEGLIGIBLE = 1e-6
 _STRATUM = ["category", "band"]
 _TARGET = ["month", "category", "destination"]
-_LINK = ["year", "category", "destination", "origin"]
 
 
 def estimate_censored_flows(spark: SparkSession, data_dir: str, period: Period = HOME_MONTHS) -> DataFrame:
@@ -101,11 +100,11 @@ def _with_hidden_visitors(listed: DataFrame, destinations: DataFrame) -> DataFra
     Origins with many small reports get most, and none gets more than one per place that does not list it.
     """
     year = F.year("month").alias("year")
-    known = listed.groupBy(year, *_LINK[1:]).agg(F.sum("weakness").alias("propensity"))
+    known = listed.groupBy(year, "category", "destination", "origin").agg(F.sum("weakness").alias("propensity"))
     unlisted = F.greatest(F.col("n_places") - F.col("n_reports"), F.lit(0))
     candidates = materialize(
         destinations.select("*", year)
-        .join(known, _LINK[:-1])
+        .join(known, ["year", "category", "destination"])
         .join(listed.drop("weakness"), [*_TARGET, "origin"], "left")
         .fillna(0)
         .withColumns({"unlisted": unlisted, "claim": unlisted * F.col("propensity")})

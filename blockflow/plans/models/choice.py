@@ -18,6 +18,9 @@ from blockflow.plans.dataset import STUDY_MONTHS, Dataset
 from blockflow.scratch import cached, materialize_all, materialize_measured
 from blockflow.session import partitions_for
 
+_ORIGIN_FIELDS = ("position.x", "position.y", "position.z", "visitors", "chosen_supply", "chosen_distance")
+_OPTION_FIELDS = ("position.x", "position.y", "position.z", "n_places")
+_N_SUMS = 7
 _ORIGINS_PER_PACK = 128
 _PAIRS_PER_TASK = 2_000_000
 _FIRST_GUESS = (1.0, -1.0)
@@ -63,7 +66,8 @@ def destination_choice_model(spark: SparkSession, data_dir: str, period: Period
 def fit_choices(choosers: DataFrame, options: DataFrame) -> DataFrame:
     """Maximise each category's log likelihood, less half its squared coefficients, by Newton's method.
 
-    One job per pass evaluates all categories and each task returns seven sums for each.
+    ``choosers`` has each origin's ``visitors`` and the sums of the two features over what they chose; ``options`` has
+    each destination's ``n_places``. One job per pass evaluates all categories, and a task returns seven sums for each.
     """
     packs, categories = _packs(choosers, options)
     searches = {category: _Search(np.array(_FIRST_GUESS)) for category in sorted(categories)}
@@ -95,7 +99,7 @@ class _Search:
         self.passes += 1
         if self.passes > _MAX_PASSES:
             raise RuntimeError("The choice model does not converge")
-        likelihood, slopes, curvature, self.visitors = sums[0], sums[1:3], sums[[[3, 4], [4, 5]]], round(sums[6])
+        likelihood, slopes, curvature, self.visitors = sums[0], sums[1:3], sums[[[3, 4], [4, 5]]], int(sums[6])
         objective = likelihood - self.trial @ self.trial / 2
         if objective < self.objective - _ROUNDING_PER_VISITOR * self.visitors:
             self.trial = (self.trial + self.accepted) / 2
@@ -115,14 +119,13 @@ def _packs(choosers: DataFrame, options: DataFrame) -> tuple[DataFrame, list[str
     market = ["category", "msa"]
     choosers, measured = materialize_measured(choosers, categories=F.collect_set("category"))
     n_packs = choosers.groupBy(*market).agg(F.ceil(F.count("*") / _ORIGINS_PER_PACK).alias("n_packs"))
-    origin = F.array("position.x", "position.y", "position.z", "visitors", "chosen_supply", "chosen_distance")
-    option = F.array("position.x", "position.y", "position.z", F.log("n_places"))
+    origin, option = F.array(*_ORIGIN_FIELDS), F.array(*_OPTION_FIELDS)
     packs, work = materialize_measured(
         choosers.join(n_packs, market)
         .groupBy(*market, F.pmod(F.xxhash64("origin"), F.col("n_packs")).alias("pack"))
         .agg(F.flatten(F.collect_list(origin)).alias("origins"))
         .join(options.groupBy(*market).agg(F.flatten(F.collect_list(option)).alias("options")), market),
-        pairs=F.sum(F.size("origins") / 6 * F.size("options") / 4),
+        pairs=F.sum(F.size("origins") / len(_ORIGIN_FIELDS) * F.size("options") / len(_OPTION_FIELDS)),
     )
     n_tasks = partitions_for(packs.sparkSession, work["pairs"] or 0, _PAIRS_PER_TASK)
     return packs.repartition(n_tasks, *market, "pack"), measured["categories"]
@@ -132,8 +135,10 @@ def _likelihood_sums(packs: DataFrame, coefficients: dict[str, np.ndarray]) -> d
     """Per category: the log likelihood, its two slopes, its negated curvature's three entries, and the visitors."""
 
     def pack_sums(origins: np.ndarray, options: np.ndarray, beta: np.ndarray) -> np.ndarray:
-        visitors, chosen, supply = origins[:, 3], origins[:, 4:].sum(axis=0), options[:, 3]
-        chords = np.sqrt(sum((origins[:, axis, None] - options[:, axis]) ** 2 for axis in range(3)))
+        *start, visitors, chosen_supply, chosen_distance = origins.reshape(-1, len(_ORIGIN_FIELDS)).T
+        *finish, n_places = options.reshape(-1, len(_OPTION_FIELDS)).T
+        chosen, supply = np.array([chosen_supply.sum(), chosen_distance.sum()]), np.log(n_places)
+        chords = np.sqrt(sum(np.subtract.outer(here, there) ** 2 for here, there in zip(start, finish)))
         distance = np.log1p(2 * EARTH_RADIUS_KM * np.arcsin(np.minimum(chords / (2 * EARTH_RADIUS_KM), 1)))
         utility = beta[0] * supply + beta[1] * distance
         top = utility.max(axis=1)
@@ -148,15 +153,15 @@ def _likelihood_sums(packs: DataFrame, coefficients: dict[str, np.ndarray]) -> d
             odds @ supply**2 / total - mean_supply**2,
             far @ supply / total - mean_supply * mean_distance,
             (far * distance).sum(axis=1) / total - mean_distance**2,
-            np.ones(len(origins)),
+            np.ones_like(visitors),
         ]
         return np.array(expected) @ visitors + [chosen @ beta, *chosen, 0, 0, 0, 0]
 
     def evaluate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals = {category: np.zeros(7) for category in coefficients}
+        totals = {category: np.zeros(_N_SUMS) for category in coefficients}
         for batch in batches:
             for category, origins, options in zip(batch["category"].to_pylist(), batch["origins"], batch["options"]):
-                pack = origins.values.to_numpy().reshape(-1, 6), options.values.to_numpy().reshape(-1, 4)
+                pack = origins.values.to_numpy(), options.values.to_numpy()
                 totals[category] += pack_sums(*pack, coefficients[category])
         yield pa.record_batch({"category": list(totals), "sums": list(totals.values())})
 

@@ -7,6 +7,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blockflow.functions.expressions import repeatable_sum
 from blockflow.functions.months import Period
 from blockflow.plans.dataset import Dataset
 from blockflow.scratch import materialize
@@ -32,6 +33,7 @@ def forecast(history: DataFrame, month: date) -> DataFrame:
     The logarithm of a count is taken as the place's level in that year, plus an effect of its category and the
     month of the year that is learnt from all places, plus noise with outliers.
     """
+    # At most twelve rows, one per month.
     place_year = Window.partitionBy("place_id", F.year("month"))
     season = ["category", "month_of_year"]
     logged = history.withColumns({"value": F.log("visitors"), "month_of_year": F.month("month")})
@@ -39,7 +41,7 @@ def forecast(history: DataFrame, month: date) -> DataFrame:
     effects = (
         logged.withColumn("swing", _limited(F.col("value") - F.median("value").over(place_year), 2 * _OUTLIER_LIMIT))
         .groupBy(*season)
-        .agg((F.sum("swing") / (F.count("*") + _SEASON_PRIOR_PLACES)).alias("effect"))
+        .agg((repeatable_sum(F.col("swing")) / (F.count("*") + _SEASON_PRIOR_PLACES)).alias("effect"))
     )
 
     level, usual, effect = F.col("level"), F.col("usual"), F.coalesce("effect", F.lit(0.0))
@@ -50,7 +52,7 @@ def forecast(history: DataFrame, month: date) -> DataFrame:
         .withColumn("usual", F.median(level).over(place_year))
         .groupBy("place_id")
         .agg(
-            F.avg(usual + _limited(level - usual, _OUTLIER_LIMIT)).alias("level"),
+            (repeatable_sum(usual + _limited(level - usual, _OUTLIER_LIMIT)) / F.count("*")).alias("level"),
             F.max_by("visitors", "month").alias("last_visitors"),
             F.max_by("category", "month").alias("category"),
             F.lit(month.month).alias("month_of_year"),

@@ -6,6 +6,7 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockflow.functions.expressions import repeatable_sum
 from blockflow.operators.place_counts import COUNT_COLUMNS, across_categories
 from blockflow.plans.dataset import Dataset
 from blockflow.scratch import materialize_measured, scratch_folder
@@ -39,34 +40,45 @@ def learn_types(mixes: DataFrame, n_types: int, means_table: VersionedTable) ->
     """Divide mixes into ``n_types``, numbered by their smallest ``geoid``, and store the types' means.
 
     Many starts are tried on a lattice summary of bounded size, and Lloyd's algorithm then refines the best on all
-    rows. Sums are decimal, so the result does not depend on the partitioning.
+    rows. The result does not depend on how they are partitioned.
     """
     mixes, least = materialize_measured(mixes, **{name: F.coalesce(F.min(name), F.lit(0.0)) for name in COUNT_COLUMNS})
     spread = max(1 - sum(least[name] for name in COUNT_COLUMNS), _SAME_MIX / _SETTLED)
-    mean_mix = [F.avg(F.col(name).cast("decimal(20,18)")).cast("double").alias(name) for name in COUNT_COLUMNS]
     cell = [F.floor((F.col(name) - least[name]) / spread * _LATTICE_STEPS) for name in COUNT_COLUMNS[1:]]
-    summary = mixes.groupBy(*cell).agg(F.count("*").alias("weight"), *mean_mix).select(*COUNT_COLUMNS, "weight")
-    cells = np.array(sorted(summary.collect())).reshape(-1, len(COUNT_COLUMNS) + 1)
-    centres = _best_start(cells[:, :-1], cells[:, -1], n_types)
+    summary = mixes.groupBy(*cell).agg(*_mean_mix(), F.count("*").alias("weight")).select(*COUNT_COLUMNS, "weight")
+    cells = np.array(sorted(summary.collect())).reshape(-1, len(summary.columns))
+    assigned, means = _refine(mixes, _best_start(cells[:, :-1], cells[:, -1], n_types), n_types, _SETTLED * spread)
 
+    type_id = F.array_position(F.lit(list(means)).cast("array<int>"), F.col("slot")) - 1
+    typed = assigned.withColumn("type_id", type_id.cast("int"))
+    means_table.update(typed.groupBy("type_id").agg(F.count("*").alias("n_block_groups"), *_mean_mix()))
+    distance = F.get(F.array(*map(_distance, means.values())).cast("array<double>"), "type_id")
+    return typed.select("geoid", "n_places", "type_id", distance.alias("distance"))
+
+
+def _refine(
+    mixes: DataFrame, centres: list[np.ndarray], n_types: int, tolerance: float
+) -> tuple[DataFrame, dict[int, np.ndarray]]:
+    """Lloyd's algorithm: the mixes with their ``slot``, and each slot's mean in order of its smallest ``geoid``.
+
+    While there are too few types, the mix that fits worst starts a new one.
+    """
+    figures = [F.min("geoid").alias("first"), F.max(F.array("gap", *COUNT_COLUMNS)).alias("worst"), *_mean_mix()]
     while True:
         assigned = _assign(mixes, centres)
-        figures = F.min("geoid").alias("first"), F.max(F.array("gap", *COUNT_COLUMNS)).alias("outlier")
-        types = sorted(assigned.groupBy("slot").agg(*figures, *mean_mix).collect(), key=lambda row: row.first)
-        means = [np.array([row[name] for name in COUNT_COLUMNS]) for row in types]
-        gap, *outlier = max((row.outlier for row in types), default=[0.0])
-        if len(types) < n_types and gap > _SAME_MIX:
-            centres = [*means, np.array(outlier)]
-        elif any(np.linalg.norm(mean - centres[row.slot]) > _SETTLED * spread for row, mean in zip(types, means)):
-            centres = means
+        types = sorted(assigned.groupBy("slot").agg(*figures).collect(), key=lambda row: row.first)
+        means = {row.slot: np.array([row[name] for name in COUNT_COLUMNS]) for row in types}
+        worst_gap, *worst_mix = max((row.worst for row in types), default=[0.0])
+        if len(types) < n_types and worst_gap > _SAME_MIX:
+            centres = [*means.values(), np.array(worst_mix)]
+        elif any(np.linalg.norm(mean - centres[slot]) > tolerance for slot, mean in means.items()):
+            centres = list(means.values())
         else:
-            break
+            return assigned, means
 
-    type_id = F.array_position(F.lit([row.slot for row in types]).cast("array<int>"), F.col("slot")) - 1
-    typed = assigned.withColumn("type_id", type_id.cast("int"))
-    means_table.update(typed.groupBy("type_id").agg(F.count("*").alias("n_block_groups"), *mean_mix))
-    distance = F.get(F.array(*[_distance(mean) for mean in means]).cast("array<double>"), "type_id")
-    return typed.select("geoid", "n_places", "type_id", distance.alias("distance"))
+
+def _mean_mix() -> list[Column]:
+    return [(repeatable_sum(F.col(name)) / F.count("*")).alias(name) for name in COUNT_COLUMNS]
 
 
 def _assign(mixes: DataFrame, centres: list[np.ndarray]) -> DataFrame:

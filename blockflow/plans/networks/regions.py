@@ -40,7 +40,7 @@ def flow_communities(spark: SparkSession, data_dir: str, period: Period = STUDY_
     """Each metro divided into communities that mostly visit one another, with the division's modularity."""
     parts = Dataset(spark, data_dir).metro_flow_parts(period).withColumn("contact", F.lit(0))
     pairs = materialize(_undirected(parts))
-    members = agglomerate(pairs, modularity_gain())
+    members = materialize(agglomerate(pairs, modularity_gain()))
     return members.join(modularity(pairs, members), "graph").select(
         padded(F.col("node")).alias("geoid"),
         F.col("graph").alias("msa"),

@@ -33,10 +33,10 @@ def quarantine_table(spark: SparkSession, path: str, feed: Feed) -> VersionedTab
     return VersionedTable(spark, path, schema)
 
 
-def pattern_row_audit(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+def pattern_row_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each foot-traffic file's lines by outcome: used for home flows, or set aside and why.
 
-    Faulty lines go to the ``quarantine`` folder. ``n_repeats`` counts copies of an earlier line of the same file.
+    Faulty lines go to a quarantine in ``output``. ``n_repeats`` counts copies of an earlier line of the same file.
     """
     outcome = (
         F.when(~F.col("source_file").contains(PATTERNS.name_contains), "skipped_file")
@@ -52,7 +52,7 @@ def pattern_row_audit(spark: SparkSession, data_dir: str, quarantine: str | None
     lines = classified(Dataset(spark, data_dir).all_pattern_lines())
     lines = with_pieces(lines, HOME).withColumn("n_entries", entry_count("pieces"))
     lines = lines.withColumns({"outcome": outcome, "digest": digest})
-    audited = _set_aside(lines, PATTERNS, QUARANTINED_PATTERNS, quarantine, "digest")
+    audited = _set_aside(lines, PATTERNS, QUARANTINED_PATTERNS, output, "digest")
     return audited.groupBy("source_file", "outcome").agg(
         file_month(F.col("source_file")).alias("month"),
         F.count("*").alias("n_rows"),
@@ -60,10 +60,10 @@ def pattern_row_audit(spark: SparkSession, data_dir: str, quarantine: str | None
     )
 
 
-def place_row_audit(spark: SparkSession, data_dir: str, quarantine: str | None = None) -> DataFrame:
+def place_row_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Each place file's lines by outcome: counted once, counted in several block groups, or lost and why.
 
-    Lines that are lost for their coordinates go to the ``quarantine`` folder.
+    Lines that are lost for their coordinates go to a quarantine in ``output``.
     """
     data = Dataset(spark, data_dir)
     places = data.all_place_lines()
@@ -76,7 +76,7 @@ def place_row_audit(spark: SparkSession, data_dir: str, quarantine: str | None =
         .otherwise("shared")
     )
     lines = places.join(hits, _LINE, "left").fillna(0, "n_counted").withColumn("outcome", outcome)
-    audited = _set_aside(lines, PLACES, QUARANTINED_PLACES, quarantine, "n_counted")
+    audited = _set_aside(lines, PLACES, QUARANTINED_PLACES, output, "n_counted")
     totals = F.count("*").alias("n_rows"), F.sum("n_counted").alias("n_counted")
     return audited.groupBy("source_file", "outcome").agg(*totals)
 

@@ -15,6 +15,7 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    "spark.sql.ui.explainMode": "simple",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # These let jobs and streams share generated code, which is then compiled once and stays warm.
     "spark.sql.codegen.useIdInClassName": "false",

@@ -33,7 +33,7 @@ class Journal:
     def append(self, content: Any, number: int | None = None) -> None:
         """Add an entry, by default under the next number. Fails if another writer has taken it."""
         number = self.last_number() + 1 if number is None else number
-        filesystem.publish_line(self.spark, self._path(number), json.dumps(content, sort_keys=True))
+        filesystem.publish_line(self.spark, self._path(number), json.dumps(content))
 
     def _numbers(self) -> list[int]:
         return [int(entry.name.removesuffix(".json")) for entry in filesystem.list_folder(self.spark, self.folder)]

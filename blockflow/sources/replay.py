@@ -39,15 +39,16 @@ def restored_landing(archive: DataFrame, feed: Feed) -> Iterator[str]:
 
 
 def in_arrival_order(archive: DataFrame, waves: int = WAVES) -> list[DataFrame]:
-    """Split the archive by ``landed_at`` into waves of about equally many files, never in the middle of one."""
-    spans = F.min("landed_at").cast("string"), F.max("landed_at").cast("string")
-    # One row per file, like the listing of a landing folder.
-    files = archive.groupBy("source_file").agg(*spans).collect()
-    ends = sorted(end for _, _, end in files)
-    wanted = {ends[len(ends) * wave // waves] for wave in range(1, waves) if ends}
-    cuts = [cut for cut in sorted(wanted) if cut < ends[-1] and not any(start <= cut < end for _, start, end in files)]
-    landed_by = ["false", *[f"landed_at <= TIMESTAMP_NTZ '{cut}'" for cut in cuts], "true"]
-    return [archive.where(f"NOT {before} AND {now}") for before, now in pairwise(landed_by)]
+    """Split the archive into waves of about equally many delivery days, never in the middle of a file."""
+    day = F.to_date("landed_at")
+    files = archive.groupBy("source_file").agg(F.min(day).alias("start"), F.max(day).alias("end"))
+    # The calendar bounds these, however many files there are.
+    spans = files.select("start", "end").distinct().collect()
+    days = sorted({start for start, _ in spans})
+    wanted = {days[index] for wave in range(1, waves) if (index := len(days) * wave // waves)}
+    cuts = [cut for cut in sorted(wanted) if not any(start < cut <= end for start, end in spans)]
+    landed_before = ["false", *[f"landed_at < TIMESTAMP_NTZ '{cut}'" for cut in cuts], "true"]
+    return [archive.where(f"NOT {earlier} AND {later}") for earlier, later in pairwise(landed_before)]
 
 
 def out_of_order(archive: DataFrame, waves: int = WAVES) -> list[DataFrame]:

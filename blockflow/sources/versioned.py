@@ -30,53 +30,65 @@ class VersionedTable:
     schema: Schema
     by_month: bool = False
 
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> VersionedTable:
+        """The table that a job has stored at ``path``."""
+        manifests = cls(spark, path, {}).manifests
+        version = manifests.last_number()
+        if version < 0:
+            raise FileNotFoundError(f"{path} holds no table")
+        manifest = manifests.entry(version)
+        return cls(spark, path, manifest["schema"], manifest["by_month"])
+
     @property
     def manifests(self) -> Journal:
         return Journal(self.spark, filesystem.join(self.path, "manifests"))
 
     def read(self, months: Collection[date] | None = None) -> DataFrame:
         """The current rows, of all months or only of ``months``."""
-        _, manifest = self._current()
-        wanted = manifest.keys() if months is None else manifest.keys() & {str(month) for month in months}
+        _, parts = self._current()
+        wanted = parts.keys() if months is None else parts.keys() & {str(month) for month in months}
         if not wanted:
             return empty_frame(self.spark, self.schema)
-        folders = [filesystem.literal(filesystem.join(self.path, manifest[part])) for part in sorted(wanted)]
+        folders = [filesystem.literal(filesystem.join(self.path, parts[part])) for part in sorted(wanted)]
         return self.spark.read.schema(ddl(self.schema)).parquet(*folders)
 
     def update(self, frame: DataFrame, months: Collection[date] = (), version: int | None = None) -> None:
         """Make ``frame`` the content of the table or, if that is divided by month, of ``months``.
 
-        A stream passes its batch number as ``version``. An update that is not newer than the table is skipped, so a
-        replayed batch has no effect.
+        A stream passes its batch number as ``version``. The batch that was stored last may come again after a stop,
+        and then has no effect.
         """
-        current, manifest = self._current()
-        version = current + 1 if version is None else version
-        if version <= current:
+        current, parts = self._current()
+        if version == current:
             return
+        if version is not None and version < current:
+            raise ValueError(f"{self.path} is at version {current}, past {version}; has the stream lost its progress?")
+        version = current + 1 if version is None else version
         folder = f"data/{version:08d}-{uuid.uuid4().hex}"
         target = filesystem.join(self.path, folder)
         rows = frame.select(*self.schema)
         if self.by_month:
             rows.withColumn("part", F.col("month")).write.partitionBy("part").parquet(target)
             for month in months:
-                manifest.pop(str(month), None)
+                parts.pop(str(month), None)
             for entry in filesystem.list_folder(self.spark, target):
-                manifest[entry.name.removeprefix("part=")] = filesystem.join(folder, entry.name)
+                parts[entry.name.removeprefix("part=")] = filesystem.join(folder, entry.name)
         else:
             rows.write.parquet(target)
-            manifest = {_WHOLE_TABLE: folder}
-        self.manifests.append(manifest, version)
+            parts = {_WHOLE_TABLE: folder}
+        self.manifests.append({"schema": dict(self.schema), "by_month": self.by_month, "parts": parts}, version)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use, which housekeeping may remove between runs."""
-        _, manifest = self._current()
-        in_use = {folder.split("/")[1] for folder in manifest.values()}
+        _, parts = self._current()
+        in_use = {folder.split("/")[1] for folder in parts.values()}
         written = filesystem.list_folder(self.spark, filesystem.join(self.path, "data"))
         return [entry.path for entry in written if entry.name not in in_use]
 
     def _current(self) -> tuple[int, dict[str, str]]:
         version = self.manifests.last_number()
-        return version, self.manifests.entry(version) if version >= 0 else {}
+        return version, self.manifests.entry(version)["parts"] if version >= 0 else {}
 
 
 def months_in(frame: DataFrame) -> list[date]:

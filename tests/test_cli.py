@@ -34,6 +34,8 @@ def test_ingest_then_query_and_refresh(folders, tmp_path, capsys):
     folders("ingest patterns --landing {0}/patterns --table {0}/data/patterns.parquet --first 2024-01")
     folders("query flow_summary --data {0}/data --output {0}/summary --format csv")
     assert lines_in(tmp_path / "summary")[1:] == ["2024-01-01,1,7,1,1,7"]
+    folders("query monthly_od_home --data {0}/data --store {0}/monthly --output {0}/copy")
+    assert len(lines_in(tmp_path / "monthly/month=2024-01-01")) == 2
     for _ in range(2):
         folders("refresh --data {0}/data --output {0}/store")
     assert capsys.readouterr().out.splitlines() == ["Refreshed: 2024-01", "Refreshed: nothing"]
@@ -53,6 +55,8 @@ def test_file_jobs(folders, tmp_path):
 
 def test_streams_and_the_list_of_queries(folders, capsys):
     folders("stream deliveries --landing {0}/patterns --output {0}/monitor")
+    capsys.readouterr()
+    folders("export {0}/monitor/report")
     folders("list")
     shown = capsys.readouterr().out
     assert "2024-01-01" in shown and "nearest_place: Every block group's nearest place" in shown
@@ -62,6 +66,8 @@ def test_streams_and_the_list_of_queries(folders, capsys):
     ("line", "message"),
     [
         ("stream metro-totals --landing {0}/patterns --output {0}/totals", "needs --data"),
+        ("query flow_summary --data {0}/data --store {0}/store", "stores no tables"),
+        ("export {0}/data", "holds no table"),
         ("ingest places --landing {0}/typo --table {0}/table", "typo does not exist"),
         ("query top_metro_counties --data {0}/data --output {0}/data", "exists already"),
     ],

@@ -130,7 +130,10 @@ def test_an_update_happens_whole_and_once(spark, tmp_path):
     for _ in range(2):
         table.update(table.read([FEBRUARY]).withColumn("n", F.col("n") + 10), [FEBRUARY], version=1)
     assert rows_of(table.read()) == [(JANUARY, 1), (FEBRUARY, 12)]
+    with pytest.raises(ValueError, match="lost its progress"):
+        table.update(table.read(), [JANUARY], version=0)
     table.update(table.read([]), [JANUARY])
+    assert VersionedTable.open(spark, table.path) == table
     assert rows_of(table.read()) == [(FEBRUARY, 12)]
     superseded = [folder.rpartition("/")[2] for folder in table.superseded_folders()]
     assert superseded and not any(name in path for name in superseded for path in table.read().inputFiles())
