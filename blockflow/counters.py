@@ -4,11 +4,16 @@ from __future__ import annotations
 
 from typing import Any
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import Column, DataFrame, Observation
 
 
 class Counters:
-    """Named aggregates over the rows that pass given points of one plan."""
+    """Named aggregates over the rows that pass given points of one plan.
+
+    In a job's last stage they are exact. An earlier stage that is run again after losing an executor counts its rows
+    again, so figures from there serve reports but no decisions.
+    """
 
     def __init__(self) -> None:
         self._points: list[tuple[Observation, DataFrame, list[Column]]] = []
@@ -24,9 +29,9 @@ class Counters:
         """The aggregates by name. Call it after the action that ran the plan."""
         values: dict[str, Any] = {}
         for observation, frame, columns in self._points:
-            # Spark drops a branch that turns out to be empty from the plan, and its observation with it.
-            if observation._jo.getRow().length():
+            try:
                 values.update(observation.get)
-            else:
+            except Py4JJavaError:
+                # Spark drops a branch that turns out to be empty from the plan, and its observation with it.
                 values.update(frame.agg(*columns).first().asDict())
         return values

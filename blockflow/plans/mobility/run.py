@@ -4,15 +4,17 @@ from __future__ import annotations
 
 import hashlib
 import logging
+from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import date
 from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blockflow.functions.months import Period
+from blockflow.functions.months import Period, month_of_name
 from blockflow.functions.taxonomy import PUBLISHED, Taxonomy
 from blockflow.operators.flows import DAYTIME, HOME, DuplicateRule
 from blockflow.plans.dataset import DAYTIME_MONTHS, HOME_MONTHS
@@ -36,6 +38,10 @@ STAGES = {
     "monthly_od_daytime": (stages.monthly_flows_table, DAYTIME),
 }
 
+# A digest of all that a stage's output depends on, for each month. Files without a month come under None.
+Digests = dict[date | None, str]
+Report = dict[str, Any]
+
 
 class StageFailed(RuntimeError):
     """A stage did not finish. Its marker holds the cause, and the next run does it again."""
@@ -45,8 +51,8 @@ class StageFailed(RuntimeError):
 class MobilityRun:
     """The home and daytime chains, with each stage's output in its own folder under ``output``.
 
-    A marker under ``_stages`` records which input and settings a stage finished with. A restart skips the stage if
-    they are still the same, and otherwise does it and those after it again.
+    A marker under ``_stages`` records the files and settings with which a stage finished each month. The next run
+    does only the months that are unfinished or for which those have changed, so a late file costs just its month.
     """
 
     spark: SparkSession
@@ -62,13 +68,13 @@ class MobilityRun:
     def run(self) -> DataFrame:
         """Bring all outputs up to date and return their :meth:`reconciliation`."""
         files = landed_files(self.spark, self.landing, PATTERNS)
-        rolled_up, _, lookup = run_together(
+        home_flows, _, lookup = run_together(
             self.spark,
-            lambda: self._monthly_flows(files, "od_home", HOME, self.home_months),
-            lambda: self._monthly_flows(files, "od_daytime", DAYTIME, self.daytime_months),
+            lambda: self._roll_up("od_home", self._extract("od_home", files), self.home_months),
+            lambda: self._roll_up("od_daytime", self._extract("od_daytime", files), self.daytime_months),
             lambda: materialize(self.lookup),
         )
-        self._keep_metro_flows(rolled_up, lookup)
+        self._keep_metro_flows(home_flows, lookup)
         return self.reconciliation()
 
     def table(self, stage: str) -> PartitionedTable:
@@ -78,9 +84,7 @@ class MobilityRun:
 
     def marker(self, stage: str) -> dict[str, Any]:
         """What the last attempt at a stage left: its ``state``, and its report or error. Empty if there was none."""
-        journal = self._journal(stage)
-        last = journal.last_number()
-        return journal.entry(last) if last >= 0 else {}
+        return self._journal(stage).last(default={})
 
     def reconciliation(self) -> DataFrame:
         """Rows and visitors per stage and month, counted from the stored outputs. Neither grows along a chain."""
@@ -90,44 +94,57 @@ class MobilityRun:
         totals = F.count("*").alias("n_rows"), F.sum("visitor_count").alias("visitors")
         return reduce(DataFrame.unionByName, stored).groupBy("stage", "month").agg(*totals)
 
-    def _monthly_flows(self, files: list[CsvFile], stage: str, origins: str, period: Period) -> str:
-        settings = self.taxonomy, self.on_duplicate, self.strict
-        extracted = self._once(
-            stage, (files, settings), lambda output: stages.extract_file_flows(files, output, origins, *settings)
-        )
-        return self._once(
-            f"monthly_{stage}",
-            (extracted, period),
-            lambda output: stages.roll_up_months(self.table(stage), output, period, origins, self.strict),
-        )
+    def _extract(self, stage: str, files: list[CsvFile]) -> Digests:
+        settings = STAGES[stage][1], self.taxonomy, self.on_duplicate, self.strict
+        by_month = defaultdict(list)
+        for file in files:
+            by_month[month_of_name(file.name)].append(file)
 
-    def _keep_metro_flows(self, rolled_up: str, lookup: DataFrame) -> None:
-        source = self.table("monthly_od_home")
-        lookup_digest = lookup.agg(F.bit_xor(F.xxhash64("countyfips", "msa"))).first()[0]
-        self._once(
-            "intra_metro_flows",
-            (rolled_up, lookup_digest),
-            lambda output: stages.keep_metro_flows(source, output, lookup, self.home_months),
-        )
+        def extract(months: set[date | None]) -> Report:
+            due = [file for month in months for file in by_month[month]]
+            return stages.extract_file_flows(due, self.table(stage), *settings)
+
+        return self._update(stage, {month: _digest(its, settings) for month, its in by_month.items()}, extract)
+
+    def _roll_up(self, source: str, extracted: Digests, period: Period) -> Digests:
+        stage = f"monthly_{source}"
+
+        def roll_up(months: set[date]) -> Report:
+            return stages.roll_up_months(self.table(source), self.table(stage), months, STAGES[stage][1], self.strict)
+
+        return self._update(stage, {month: digest for month, digest in extracted.items() if month in period}, roll_up)
 
-    def _once(self, stage: str, inputs: object, write: Callable[[PartitionedTable], dict[str, Any]]) -> str:
-        """Do a stage unless it is done for these ``inputs``, and return their digest."""
-        digest = hashlib.sha256(repr(inputs).encode()).hexdigest()
-        earlier = self.marker(stage)
-        if (earlier.get("state"), earlier.get("inputs")) == ("done", digest):
+    def _keep_metro_flows(self, rolled_up: Digests, lookup: DataFrame) -> Digests:
+        stage = "intra_metro_flows"
+        metros = lookup.agg(F.bit_xor(F.xxhash64("countyfips", "msa"))).first()[0]
+
+        def keep(months: set[date]) -> Report:
+            return stages.keep_metro_flows(self.table("monthly_od_home"), self.table(stage), lookup, months)
+
+        return self._update(stage, {month: _digest(digest, metros) for month, digest in rolled_up.items()}, keep)
+
+    def _update(self, stage: str, wanted: Digests, write: Callable[[set], Report]) -> Digests:
+        """Write the months that the stage has not finished with the ``wanted`` digests, and pass those on."""
+        finished = self.marker(stage).get("finished", {})
+        due = {month for month, digest in wanted.items() if finished.get(str(month)) != digest}
+        if not due:
             log.info("Stage %s is up to date", stage)
-            return digest
-        self._mark(stage, state="started", inputs=digest)
+            return wanted
+
+        journal, renewed = self._journal(stage), {str(month): wanted[month] for month in due}
+        intact = {month: digest for month, digest in finished.items() if month not in renewed}
+        journal.append({"state": "started", "finished": intact})
         try:
-            report = write(self.table(stage))
+            report = write(due)
         except Exception as error:
-            self._mark(stage, state="failed", inputs=digest, error=str(error))
+            journal.append({"state": "failed", "finished": intact, "error": str(error)})
             raise StageFailed(f"Stage {stage} failed: {error}") from error
-        self._mark(stage, state="done", inputs=digest, report=report)
-        return digest
-
-    def _mark(self, stage: str, **content: Any) -> None:
-        self._journal(stage).append(content)
+        journal.append({"state": "done", "finished": {**intact, **renewed}, "report": report})
+        return wanted
 
     def _journal(self, stage: str) -> Journal:
         return Journal(self.spark, filesystem.join(self.output, "_stages", stage))
+
+
+def _digest(*inputs: object) -> str:
+    return hashlib.sha256(repr(inputs).encode()).hexdigest()

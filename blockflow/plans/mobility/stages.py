@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Container, Sequence
 from datetime import date
 from typing import Any
 
@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from blockflow.counters import Counters
 from blockflow.functions.geoid import padded
-from blockflow.functions.months import Period, month_of_name
+from blockflow.functions.months import month_of_name
 from blockflow.functions.taxonomy import PUBLISHED, Taxonomy
 from blockflow.operators import flows
 from blockflow.operators.flows import HOME, DuplicateRule
@@ -21,6 +21,9 @@ from blockflow.sources.landing import read_lines
 from blockflow.sources.partitioned import PartitionedTable
 from blockflow.sources.schemas import PATTERNS
 
+# A Period, or any set of first days of months.
+Months = Container[date | None]
+
 
 def file_flows_table(spark: SparkSession, path: str, origins: str = HOME) -> PartitionedTable:
     """Flows with origins as written: one CSV output per input file."""
@@ -77,7 +80,7 @@ def as_file_flows(merged: DataFrame, origins: str = HOME) -> DataFrame:
     return named.select("source_file", "month", origins, "category", poi_cbg, "visitor_count")
 
 
-def stored_months(table: PartitionedTable, period: Period) -> list[date]:
+def stored_months(table: PartitionedTable, period: Months) -> list[date]:
     """The months of ``period`` that a monthly table has a folder for."""
     return [month for month in table.keys() if month in period]
 
@@ -99,7 +102,7 @@ def extract_file_flows(
 
 
 def roll_up_months(
-    source: PartitionedTable, output: PartitionedTable, period: Period, origins: str = HOME, strict: bool = False
+    source: PartitionedTable, output: PartitionedTable, period: Months, origins: str = HOME, strict: bool = False
 ) -> dict[str, Any]:
     """Add up the per-file flows of each month in ``period``, and report the origins dropped."""
     files = [name for name in source.keys() if month_of_name(name) in period]
@@ -118,7 +121,7 @@ def roll_up_months(
 
 
 def keep_metro_flows(
-    source: PartitionedTable, output: PartitionedTable, lookup: DataFrame, period: Period, origins: str = HOME
+    source: PartitionedTable, output: PartitionedTable, lookup: DataFrame, period: Months, origins: str = HOME
 ) -> dict[str, Any]:
     """Keep the monthly flows that stay inside one metro, and report the metros and rows kept for each month."""
     months = stored_months(source, period)

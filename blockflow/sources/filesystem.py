@@ -47,16 +47,18 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def describe(spark: SparkSession, path: str) -> Entry | None:
+    """The file or folder at ``path``, if there is one."""
+    system, location = _locate(spark, path)
+    return _entry(path, system.getFileStatus(location)) if system.exists(location) else None
+
+
 def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     """A folder's entries by name, without those that Spark hides. A folder that is absent is empty."""
     system, location = _locate(spark, folder)
     statuses = system.listStatus(location) if system.exists(location) else []
     by_path = {status.getPath().toString(): status for status in statuses}
-    return [
-        Entry(path, status.isDirectory(), status.getLen(), status.getModificationTime())
-        for path, status in sorted(by_path.items())
-        if not _name(path).startswith(("_", "."))
-    ]
+    return [_entry(path, by_path[path]) for path in sorted(by_path) if not _name(path).startswith(("_", "."))]
 
 
 def first_line(spark: SparkSession, path: str) -> str:
@@ -96,6 +98,10 @@ class TemporaryFolder:
         self._system.delete(self._location, True)
 
 
+def _entry(path: str, status: JavaObject) -> Entry:
+    return Entry(path, status.isDirectory(), status.getLen(), status.getModificationTime())
+
+
 def _name(path: str) -> str:
     return path.rpartition("/")[2]
 

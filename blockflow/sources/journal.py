@@ -26,6 +26,11 @@ class Journal:
         """The content of one entry."""
         return json.loads(filesystem.first_line(self.spark, self._path(number)))
 
+    def last(self, default: Any = None) -> Any:
+        """The content of the newest entry, or ``default`` if there is none."""
+        number = self.last_number()
+        return self.entry(number) if number >= 0 else default
+
     def entries(self) -> list[Any]:
         """The content of all entries, oldest first."""
         return [self.entry(number) for number in self._numbers()]

@@ -8,7 +8,7 @@ from blockflow.sources import filesystem
 from blockflow.sources.csv_files import list_csv_files, read_csv_files
 from blockflow.sources.schemas import TABLES, ddl
 
-# A Parquet table with less than this for each core has too few row groups to keep them all busy.
+# A Parquet file with less than this for each core has too few row groups to keep them all busy.
 _BYTES_PER_CORE = 4 << 20
 
 
@@ -22,8 +22,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def read_table_spread(spark: SparkSession, data_dir: str, name: str, *row_key: str) -> DataFrame:
-    """Read a table whose rows are costly to decode. A small one is first dealt out to all cores by ``row_key``."""
-    table = read_table(spark, data_dir, name)
-    cores = spark.sparkContext.defaultParallelism
-    size = table._jdf.queryExecution().analyzed().stats().sizeInBytes()
-    return table.repartition(cores, *row_key) if size < cores * _BYTES_PER_CORE else table
+    """Read a table whose rows are costly to decode. One small file is first dealt out to all cores by ``row_key``."""
+    table, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    stored = filesystem.describe(spark, filesystem.join(data_dir, f"{name}.parquet"))
+    is_small_file = stored and not stored.is_folder and stored.size < cores * _BYTES_PER_CORE
+    return table.repartition(cores, *row_key) if is_small_file else table

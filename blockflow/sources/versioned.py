@@ -33,11 +33,9 @@ class VersionedTable:
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> VersionedTable:
         """The table that a job has stored at ``path``."""
-        manifests = cls(spark, path, {}).manifests
-        version = manifests.last_number()
-        if version < 0:
+        manifest = cls(spark, path, {}).manifests.last()
+        if manifest is None:
             raise FileNotFoundError(f"{path} holds no table")
-        manifest = manifests.entry(version)
         return cls(spark, path, manifest["schema"], manifest["by_month"])
 
     @property

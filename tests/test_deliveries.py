@@ -38,6 +38,15 @@ def test_each_file_is_loaded_once(spark, tmp_path):
     assert rows_of(archive.dropna(subset=["source_file", "row_seq", "landed_at"]), *PLACES.columns) == expected
 
 
+def test_queries_leave_other_months_of_the_archive_unread(spark, tmp_path):
+    for month in ("2024-01-01", "2024-06-01"):
+        write_csv(tmp_path / f"landing/Foot-{month}.csv", ",".join(PATTERNS.columns), [1, 722, 1, 9, '{"2":4}', "{}"])
+    LoadedTable(spark, str(tmp_path / "patterns.parquet"), PATTERNS).load_new_files(str(tmp_path / "landing"))
+    (june,) = file_states(tmp_path / "patterns.parquet/month=2024-06-01")
+    june.write_text("must stay unread")
+    assert rows_of(Dataset(spark, str(tmp_path)).flows()) == [(JANUARY, 2, "Dining", 1, 4)]
+
+
 def test_an_older_release_overwrites_nothing(spark, tmp_path):
     newer = [place(1, "NA", 1, 1, "New", "P-2024-02-01")]
     older = [place(1, "722", 0, 0, "Old", "P-2024-01-01", landed=LATER), place(2, "722", 0, 0, "Only", "P-undated")]

@@ -86,6 +86,15 @@ def test_the_chain_from_files_to_metro_flows(run):
     assert {(JANUARY, B, "Dining", A, 22), (JANUARY, B, "Maintenance", A, 9)} <= set(corrected)
 
 
+def test_a_late_file_costs_only_its_own_month(run, landing):
+    run.run()
+    before = file_states(run.output)
+    write_csv(landing / "Foot-40-2019-02-01.csv.gz", HEADER, [445110, B, f'{{"{A}":30}}', ""])
+    assert ("intra_metro_flows", FEBRUARY, 1, 34) in rows_of(run.run())
+    kept = before.items() & file_states(run.output).items()
+    assert {path for path, _ in kept} == {path for path in before if "2019-01-01" in path.parent.name}
+
+
 def test_a_restart_redoes_only_the_failed_stage(run, tmp_path):
     with stopping_at(stages, "_kept_per_month", StageFailed):
         run.run()
