@@ -62,7 +62,11 @@ def merge_monthly_records(
 
 
 def upsert_latest_places(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The current line of every place, after merging the releases in the order they landed."""
+    """The current line of every place, after merging the releases in the order they landed.
+
+    A line is newer by its file month, then by when it landed, so an old release that lands late overwrites nothing.
+    All cells come from that one line: missing ones are null, not filled from older lines. Places are never deleted.
+    """
     table = current_places_table(spark, scratch_folder(spark))
     for batch in in_arrival_order(Dataset(spark, data_dir).table("places")):
         merge_places(table, batch)
@@ -70,7 +74,11 @@ def upsert_latest_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_restated_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current foot-traffic record per place and month, with restated figures in place of earlier ones."""
+    """One current foot-traffic record per place and month, with restated figures in place of earlier ones.
+
+    The line that landed last wins whole, however dirty. ``category`` and the padded ``poi_cbg`` are null where it has
+    none, and its maps stay as written.
+    """
     table = current_patterns_table(spark, scratch_folder(spark))
     for batch in in_arrival_order(Dataset(spark, data_dir).table("patterns")):
         merge_patterns(table, batch)
@@ -86,7 +94,11 @@ def upsert_restated_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def place_history(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Dated versions of each place, which show when it was renamed, reclassified or moved."""
+    """Dated versions of each place, which show when it was renamed, reclassified or moved.
+
+    A version runs from ``valid_from`` up to ``valid_to``, which is null for the current one. A month without a line
+    ends nothing, and returning to earlier values starts a new version.
+    """
     table = place_history_table(spark, output or scratch_folder(spark))
     table.update(place_versions(Dataset(spark, data_dir).place_lines()))
     return table.read()

@@ -14,18 +14,29 @@ from blockflow.plans.dataset import Dataset
 def top_metro_counties(
     spark: SparkSession, data_dir: str, n_metros: int = TOP_METROS, excluded_states: Collection[int] = OFF_MAINLAND
 ) -> DataFrame:
-    """The counties of the most populous mainland metros, one row per crosswalk line."""
+    """The counties of the most populous mainland metros, one row per crosswalk line.
+
+    Only areas with a metropolitan county outside ``excluded_states`` and with a boundary compete, and ties go to the
+    smaller code. ``pop`` is the area's population over all its states.
+    """
     counties = Dataset(spark, data_dir).metro_counties(n_metros, excluded_states)
     return counties.select("cbsacode", "countyfips", "msa", "pop")
 
 
 def county_metro_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exactly one metro for each county of the largest metros, and where the crosswalk is ambiguous."""
+    """Exactly one metro for each county of the largest metros, and where the crosswalk is ambiguous.
+
+    The county's last line decides. ``n_lines`` counts its lines, and ``n_metros`` above 1 marks a conflict.
+    """
     return Dataset(spark, data_dir).metro_lookup()
 
 
 def metro_population_ranking(spark: SparkSession, data_dir: str, n_metros: int = TOP_METROS) -> DataFrame:
-    """The eligible metros ranked under both population tables, to see which would enter or leave the top list."""
+    """The eligible metros ranked under both population tables, to see which would enter or leave the top list.
+
+    ``status`` is ``stays``, ``leaves``, ``enters`` or ``outside``. Population and rank are null for a table that
+    lacks the area's code.
+    """
     data = Dataset(spark, data_dir)
     census = area_populations(data.table("msa_pop")).withColumn("later", F.lit(False))
     estimate = area_populations(data.table("msa_pop_later")).withColumn("later", F.lit(True))

@@ -13,7 +13,10 @@ from blockflow.plans.dataset import BASE_YEAR, HOME_MONTHS, STUDY_YEAR, Dataset
 
 
 def lookup_metro(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every monthly flow with the county and metro of its destination (``poi_``) and its origin (``bg_``)."""
+    """Every monthly flow with the county and metro of its destination (``poi_``) and its origin (``bg_``).
+
+    No flow is dropped or repeated. An end outside the largest metros has a null metro.
+    """
     data = Dataset(spark, data_dir)
     return published(with_both_metros(data.flows(), data.metro_lookup())).select(
         "month",
@@ -48,7 +51,11 @@ def flow_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def inter_metro_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly travel from one metro to another, which the intra-metro filter discards, with each pair's balance."""
+    """Monthly travel from one metro to another, which the intra-metro filter discards, with each pair's balance.
+
+    ``reverse_count`` is the travel in the opposite direction in that month and category, and ``net_count`` the
+    difference. A direction without flows has no row.
+    """
     data = Dataset(spark, data_dir)
     start, end, count = F.col("origin_msa"), F.col("destination_msa"), F.col("visitor_count")
     both_ways = Window.partitionBy("month", "category", F.least(start, end), F.greatest(start, end))
@@ -63,7 +70,11 @@ def inter_metro_flows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def metro_self_containment(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many of each metro's visits stay inside it, leave it or come from elsewhere, per month and category."""
+    """How many of each metro's visits stay inside it, leave it or come from elsewhere, per month and category.
+
+    ``containment`` is the share of its residents' visits that stay, and ``internal_per_1000`` those visits per 1,000
+    residents. An end outside the largest metros counts as elsewhere.
+    """
     data = Dataset(spark, data_dir)
     lookup = data.metro_lookup()
     start, end, msa, visitors = F.col("origin_msa"), F.col("destination_msa"), F.col("msa"), F.col("visitors")
@@ -89,7 +100,10 @@ def metro_self_containment(spark: SparkSession, data_dir: str) -> DataFrame:
 def metro_recovery(
     spark: SparkSession, data_dir: str, base_year: int = BASE_YEAR, year: int = STUDY_YEAR
 ) -> DataFrame:
-    """Each metro's internal visitors against the same month of the base year, ranked per category and month."""
+    """Each metro's internal visitors against the same month of the base year, ranked per category and month.
+
+    ``recovery`` is the ratio of the two, and null without visitors in the base year. Equal ratios share a rank.
+    """
     before, after = f"visitors_{base_year}", f"visitors_{year}"
     flow_year, visitors, recovery = F.year("month"), F.col("visitors"), F.col("recovery")
     rank = F.rank().over(Window.partitionBy("category", "month_of_year").orderBy(recovery.desc_nulls_last()))

@@ -15,7 +15,11 @@ from blockflow.plans.dataset import Dataset
 
 
 def parse_origin_maps(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every line's home map as aligned lists of origins and counts, or marked as missing or malformed."""
+    """Every line's home map as aligned lists of origins and counts, or marked as missing or malformed.
+
+    Keys stay as written, foreign and junk ones included. A repeated key stands where it first appears, with its last
+    count, and ``visitors`` is the sum of the counts.
+    """
     is_valid = F.col("origins").isNotNull()
     status = F.when(is_valid, "valid").when(is_missing(F.col(HOME)), "missing").otherwise("malformed")
     visitors = F.aggregate("counts", F.lit(0).cast("long"), lambda total, count: total + count)
@@ -25,7 +29,11 @@ def parse_origin_maps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def explode_origins(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both maps of every foot-traffic line as one row per origin. An empty map gives one row without an origin."""
+    """Both maps of every foot-traffic line as one row per origin. An empty map gives one row without an origin.
+
+    ``origin`` is the key as written, and ``origin_cbg`` its padded form if it is a block-group id. A missing or
+    malformed map gives no row.
+    """
     lines = Dataset(spark, data_dir).pattern_lines().withColumnsRenamed({HOME: "home", DAYTIME: "daytime"})
     maps = lines.unpivot(["source_file", "row_seq", "place_id", "month"], ["home", "daytime"], "origin_kind", "text")
     return distinct_entries(with_pieces(maps, "text"), keep_empty=True).select(

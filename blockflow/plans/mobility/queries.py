@@ -69,7 +69,10 @@ def monthly_od_daytime(
 def monthly_od_home_summed(
     spark: SparkSession, data_dir: str, period: Period = HOME_MONTHS, output: str | None = None
 ) -> DataFrame:
-    """Monthly home flows that add up all places' visitors instead of keeping the last count."""
+    """Monthly home flows that add up all places' visitors instead of keeping the last count.
+
+    Every entry counts, so neither the order of lines nor their split into files matters. Use this for new analysis.
+    """
     table = stages.monthly_flows_table(spark, output or scratch_folder(spark), file_format="parquet")
     monthly = flows.roll_up(Dataset(spark, data_dir).visits(period))
     table.replace(flows.published(monthly), stages.stored_months(table, period))
@@ -86,7 +89,11 @@ def monthly_od_home_restated(spark: SparkSession, data_dir: str, period: Period
 def intra_metro_flows(
     spark: SparkSession, data_dir: str, period: Period = HOME_MONTHS, output: str | None = None
 ) -> DataFrame:
-    """The monthly home flows that start and end in the same one of the 100 largest metros."""
+    """The monthly home flows that start and end in the same one of the 100 largest metros.
+
+    An end's metro is that of its county, and ``msa`` is the one they share. Flows within one block group stay; flows
+    with an end outside these metros go. The metros and rows kept for each month are recorded with the output.
+    """
     data = Dataset(spark, data_dir)
     table = stages.metro_flows_table(spark, output or scratch_folder(spark))
     with staging_folder(spark) as folder:

@@ -20,7 +20,10 @@ _SEASON_PRIOR_PLACES = 10
 
 
 def forecast_place_visitors(spark: SparkSession, data_dir: str, month: date = FORECAST_MONTH) -> DataFrame:
-    """A forecast for ``month`` for each place seen earlier in that year, beside its last and its actual count."""
+    """A forecast for ``month`` for each place seen earlier in that year, beside its last and its actual count.
+
+    Only earlier months are learnt from. ``actual`` is there to score the forecast, and null until it is delivered.
+    """
     records = Dataset(spark, data_dir).current_patterns("category", "raw_visitor_counts", period=Period(last=month))
     records = materialize(records.withColumnRenamed("raw_visitor_counts", "visitors").where("visitors > 0"))
     actual = records.where(F.col("month") == month).select("place_id", F.col("visitors").alias("actual"))

@@ -28,7 +28,11 @@ def type_means_table(spark: SparkSession, path: str) -> VersionedTable:
 def block_group_typology(
     spark: SparkSession, data_dir: str, n_types: int = 6, min_places: int = 3, output: str | None = None
 ) -> DataFrame:
-    """Each block group with ``min_places``, its type, and the distance of its mix from the type's mean mix."""
+    """Each block group with ``min_places``, its type, and the distance of its mix from the type's mean mix.
+
+    A mix is the five categories' shares of its places. The types' mean mixes, which say what each stands for, are
+    stored in ``output``.
+    """
     counts = Dataset(spark, data_dir).place_counts().withColumn("n_places", across_categories())
     mixes = counts.where(F.col("n_places") >= min_places).withColumns(
         {name: F.col(name) / F.col("n_places") for name in COUNT_COLUMNS}

@@ -18,7 +18,11 @@ SIGNIFICANT_Z = 1.96
 
 
 def block_group_pagerank(spark: SparkSession, data_dir: str, period: Period = STUDY_MONTHS) -> DataFrame:
-    """How central each block group is in the national network of visits, as its weighted PageRank."""
+    """How central each block group is in the national network of visits, as its weighted PageRank.
+
+    ``score`` is the share of time spent there by someone who follows visits from origin to destination, and jumps
+    anywhere 15% of the time. Visits within one block group are no links.
+    """
     scores = pagerank(links(Dataset(spark, data_dir).flow_parts(period)))
     return scores.select(padded(F.col("node")).alias("geoid"), "score")
 

@@ -14,7 +14,10 @@ from blockflow.plans.dataset import STUDY_MONTHS, Dataset
 
 
 def similar_catchments(spark: SparkSession, data_dir: str, period: Period = STUDY_MONTHS, k: int = 5) -> DataFrame:
-    """For each destination, the ``k`` others that draw on the most similar mix of home block groups, by cosine."""
+    """For each destination, the ``k`` others that draw on the most similar mix of home block groups, by cosine.
+
+    Only destinations that share an origin are compared, so one may have fewer than ``k`` rows. The search is exact.
+    """
     return most_similar(links(Dataset(spark, data_dir).flow_parts(period)), k).select(
         padded(F.col("destination")).alias("poi_cbg"),
         padded(F.col("other")).alias("similar_cbg"),
@@ -26,6 +29,10 @@ def similar_catchments(spark: SparkSession, data_dir: str, period: Period = STUD
 def block_group_embeddings(
     spark: SparkSession, data_dir: str, period: Period = STUDY_MONTHS, dimensions: int = 32
 ) -> DataFrame:
-    """A unit vector for each block group with flows. The dot product of two says how alike their visits are."""
+    """A unit vector for each block group with flows. The dot product of two says how alike their visits are.
+
+    The vectors serve as features, or to find comparable neighbourhoods. Those of different periods can be compared
+    too, since a block group's starting vector depends on its id alone.
+    """
     vectors = embed(links(Dataset(spark, data_dir).flow_parts(period)), dimensions)
     return vectors.select(padded(F.col("node")).alias("geoid"), "embedding")

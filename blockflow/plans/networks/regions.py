@@ -20,7 +20,11 @@ from blockflow.scratch import materialize, materialize_all
 def flow_components(
     spark: SparkSession, data_dir: str, period: Period = STUDY_MONTHS, min_percent: int = 5
 ) -> DataFrame:
-    """Local markets: block groups chained together by flows that make up ``min_percent`` of both ends' traffic."""
+    """Local markets: block groups chained together by flows that make up ``min_percent`` of both ends' traffic.
+
+    Direction does not matter. ``component`` is the market's smallest id, and a block group without such flows is a
+    market of one.
+    """
     flows = materialize(links(Dataset(spark, data_dir).flow_parts(period)))
     sent = flows.groupBy("origin").agg(F.sum("visitors").alias("sent"))
     received = flows.groupBy("destination").agg(F.sum("visitors").alias("received"))
@@ -37,7 +41,11 @@ def flow_components(
 
 
 def flow_communities(spark: SparkSession, data_dir: str, period: Period = STUDY_MONTHS) -> DataFrame:
-    """Each metro divided into communities that mostly visit one another, with the division's modularity."""
+    """Each metro divided into communities that mostly visit one another, with the division's modularity.
+
+    Starting from single block groups, the two communities whose union raises modularity most are merged until no
+    union does. So each is connected by its own flows. ``community`` is its smallest id.
+    """
     parts = Dataset(spark, data_dir).metro_flow_parts(period).withColumn("contact", F.lit(0))
     pairs = materialize(_undirected(parts))
     members = materialize(agglomerate(pairs, modularity_gain()))

@@ -16,7 +16,10 @@ from blockflow.plans.dataset import Dataset
 
 
 def places_within_reach(spark: SparkSession, data_dir: str, radii_km: Sequence[int] = (1, 5)) -> DataFrame:
-    """The places of each category within walking and short driving distance of every block group's internal point."""
+    """The places of each category within walking and short driving distance of every block group's internal point.
+
+    Each place counts once, where its newest line puts it. Distances are great circles, and borders are no barrier.
+    """
     data = Dataset(spark, data_dir)
     radii = {f"within_{radius}km": radius for radius in radii_km}
     counts = count_within(data.centres(), data.mapped_places(), radii)
@@ -26,7 +29,10 @@ def places_within_reach(spark: SparkSession, data_dir: str, radii_km: Sequence[i
 
 
 def nearest_place(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every block group's nearest place of each category and its distance, which reveals underserved areas."""
+    """Every block group's nearest place of each category and its distance, which reveals underserved areas.
+
+    There is no limit to the distance. Among places at one position, the smallest ``place_id`` wins.
+    """
     data = Dataset(spark, data_dir)
     return nearest(data.centres(), data.mapped_places()).withColumn("geoid", padded(F.col("geoid")))
 

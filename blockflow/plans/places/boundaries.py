@@ -35,7 +35,11 @@ def store_boundaries(decoded: DataFrame, table: PartitionedTable) -> None:
 
 
 def scan_boundaries(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Decode and store the boundaries, and describe each: its polygons, holes, positions and extent."""
+    """Decode and store the boundaries, and describe each: its polygons, holes, positions and extent.
+
+    A shape is ``usable`` if it is a GeoJSON Polygon or MultiPolygon whose rings are all closed and have at least four
+    positions. For any other, the remaining columns are null.
+    """
     table = boundaries_table(spark, output or scratch_folder(spark))
     store_boundaries(Dataset(spark, data_dir).boundaries(), table)
     n_polygons = F.array_size("shape")
@@ -50,6 +54,10 @@ def scan_boundaries(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def block_group_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ordered pairs of block groups that touch, and whether along an edge or only at corners."""
+    """The ordered pairs of block groups that touch, and whether along an edge or only at corners.
+
+    Two touch if their outlines have a position exactly in common. Each pair appears in both directions, as the
+    neighbour lists of spatial statistics need.
+    """
     ids = {name: padded(F.col(name)) for name in ("geoid", "neighbour")}
     return Dataset(spark, data_dir).neighbours().withColumns(ids)

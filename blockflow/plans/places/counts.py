@@ -59,7 +59,11 @@ def run_place_counts(
 
 
 def place_counts_by_file(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Each place file's places per block group, one column per category."""
+    """Each place file's places per block group, one column per category.
+
+    A line counts in every block group that holds its point. A category without places is 0, and a block group without
+    any has no row.
+    """
     data = Dataset(spark, data_dir)
     table = file_counts_table(spark, output or scratch_folder(spark))
     with restored_landing(data.table("places"), PLACES) as landing:
@@ -68,7 +72,10 @@ def place_counts_by_file(spark: SparkSession, data_dir: str, output: str | None
 
 
 def place_counts_by_block_group(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The places of all files per block group, one column per category."""
+    """The places of all files per block group, one column per category.
+
+    Nothing is deduplicated: a place that was sent twice counts twice, and one on a border counts on both sides.
+    """
     data = Dataset(spark, data_dir)
     with restored_landing(data.table("places"), PLACES) as landing:
         return run_place_counts(spark, landing, data.shape_index(), output or scratch_folder(spark))
@@ -89,7 +96,10 @@ def count_places(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def point_in_polygon(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every place line with each block group that holds its coordinates, boundary included."""
+    """Every place line with each block group that holds its coordinates, boundary included.
+
+    A point on a shared edge or corner gives a row for each block group there, and a point outside all gives none.
+    """
     data = Dataset(spark, data_dir)
     category = PUBLISHED.category(F.col("naics_code")).alias("category")
     located = data.shape_index().locate(data.all_place_lines())
@@ -116,7 +126,10 @@ def place_density(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def visitors_per_place(spark: SparkSession, data_dir: str, period: Period = STUDY_MONTHS) -> DataFrame:
-    """Each block group's visitors against its number of places, to find crowded and unvisited supply."""
+    """Each block group's visitors against its number of places, to find crowded and unvisited supply.
+
+    There is a row for each category with visitors or places. The ratio is null where there are no places.
+    """
     data = Dataset(spark, data_dir)
     demand = data.flow_parts(period).groupBy("destination", "category").agg(F.sum("visitors").alias("visitors"))
     both = demand.join(data.supply(), ["destination", "category"], "full").fillna(0, ["visitors", "n_places"])

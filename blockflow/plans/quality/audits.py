@@ -82,7 +82,11 @@ def place_row_audit(spark: SparkSession, data_dir: str, output: str | None = Non
 
 
 def origin_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the reported traffic has a usable home origin, and how much sits at the vendor's privacy floor."""
+    """How much of the reported traffic has a usable home origin, and how much sits at the vendor's privacy floor.
+
+    Per month, state and category, over each place's current record. ``coverage`` is the visitors with a domestic
+    origin over all visitors, and ``floor_share`` the share of those origins that are reported as exactly 4.
+    """
     records = Dataset(spark, data_dir).current_patterns("category", "destination", "raw_visitor_counts", HOME)
     records = records.dropna(subset=["category", "destination"]).where(F.col("raw_visitor_counts") > 0)
     entries = distinct_entries(with_pieces(records, HOME), keep_empty=True)
@@ -105,7 +109,11 @@ def origin_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unknown_block_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ids in the monthly flows that the boundary table lacks, with their traffic and whether their tract is known."""
+    """Ids in the monthly flows that the boundary table lacks, with their traffic and whether their tract is known.
+
+    Such ids point to another census vintage or to a fault, and they drop out of all distance reports. ``outbound``
+    and ``inbound`` are the visitors from and to the id.
+    """
     data = Dataset(spark, data_dir)
     ends = data.flow_parts().unpivot(["month", "visitors"], ["origin", "destination"], "end", "geoid")
     traffic = ends.groupBy("geoid").agg(
@@ -124,7 +132,11 @@ def unknown_block_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def poi_cbg_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vendor's block group of each place, checked against the block groups that its coordinates fall in."""
+    """The vendor's block group of each place, checked against the block groups that its coordinates fall in.
+
+    ``status`` is ``match``, ``mismatch``, ``unlocated`` if its newest line lies in none, or ``no_place`` if the place
+    feed lacks the id. For a mismatch, ``geoid`` is the smallest block group that does hold it.
+    """
     data = Dataset(spark, data_dir)
     lines = classified(feed_lines(data.table("patterns"), PATTERNS)).dropna(subset="destination")
     claimed = newest(lines, ["place_id"], ["destination"]).withColumn("poi_cbg", padded(F.col("destination")))
@@ -147,14 +159,21 @@ def poi_cbg_mismatch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def duplicate_places(spark: SparkSession, data_dir: str, radius_km: float = 0.1, max_edits: int = 2) -> DataFrame:
-    """Places that seem to be listed under an earlier id too, which inflates the place counts. Matches do not chain."""
+    """Places that seem to be listed under an earlier id too, which inflates the place counts. Matches do not chain.
+
+    Two match if they lie within ``radius_km`` and their names, ignoring case and white space, are at most
+    ``max_edits`` apart. ``n_matches`` counts the matches with smaller ids, and ``duplicate_of`` is the smallest.
+    """
     places = Dataset(spark, data_dir).current_places("location_name", "longitude", "latitude")
     named = places.withColumn("name", comparable_name(F.col("location_name"))).where(F.col("name") != "")
     return earlier_matches(named.where(usable_point()), radius_km, max_edits)
 
 
 def visitor_anomalies(spark: SparkSession, data_dir: str, factor: float = 3.0, min_months: int = 4) -> DataFrame:
-    """Months in which a place's visitors exceed ``factor`` times its median for the year, or fall as far below it."""
+    """Months in which a place's visitors exceed ``factor`` times its median for the year, or fall as far below it.
+
+    ``direction`` is ``spike`` or ``drop``. A place's year needs ``min_months`` with a positive count to be tested.
+    """
     records = Dataset(spark, data_dir).current_patterns("raw_visitor_counts")
     visitors, median = F.col("visitors"), F.col("median_visitors")
     # At most twelve records, one per month.

@@ -13,7 +13,11 @@ from blockflow.plans.dataset import HOME_MONTHS, Dataset
 
 
 def recode_category(spark: SparkSession, data_dir: str, taxonomy: Taxonomy = PUBLISHED) -> DataFrame:
-    """Every industry prefix in both feeds: its label, whether that is kept, and its lines and places."""
+    """Every industry prefix in both feeds: its label, whether that is kept, and its lines and places.
+
+    This shows what the taxonomy throws away. A prefix without a label is its own, and a missing code has a null
+    prefix.
+    """
     data = Dataset(spark, data_dir)
     prefix = naics_prefix(F.col("naics_code")).alias("prefix")
     patterns, places = (
@@ -33,7 +37,10 @@ def recode_category(spark: SparkSession, data_dir: str, taxonomy: Taxonomy = PUB
 
 
 def last_wins_undercount(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The visitors that keeping the last count loses against adding up, per month, destination county and category."""
+    """The visitors that keeping the last count loses against adding up, per month, destination county and category.
+
+    ``n_changed`` counts the flows on which the two rules disagree, and ``lost_share`` is the loss over the full sum.
+    """
     entries = flows.map_entries(Dataset(spark, data_dir).pattern_lines(HOME_MONTHS))
     per_file = entries.groupBy(*FILE_GROUP, "key").agg(
         flows.last_count().alias("last"), F.sum("visitors").alias("summed")

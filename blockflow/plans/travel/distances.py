@@ -20,7 +20,10 @@ QUARTER_HOUR_WALK_KM = 1.2
 
 
 def travel_distance_by_metro(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean, median and 90th percentile of the distance that visitors travel inside each metro, all exact."""
+    """The mean, median and 90th percentile of the distance that visitors travel inside each metro, all exact.
+
+    One row per month, metro and category. Each flow weighs its visitors, and percentiles are not interpolated.
+    """
     data = Dataset(spark, data_dir)
     group = ["month", "msa", "category"]
     percentiles = weighted_percentiles(data.with_distance(data.metro_flow_parts()), group, "km", "visitors", (50, 90))
@@ -46,7 +49,10 @@ def approx_distance_quantiles(
 
 
 def distance_decay(spark: SparkSession, data_dir: str, band_starts_km: Sequence[int] = BAND_STARTS_KM) -> DataFrame:
-    """How visits fall off with distance from home: flows, visitors and their share per band, month and category."""
+    """How visits fall off with distance from home: flows, visitors and their share per band, month and category.
+
+    A band runs from its ``from_km`` up to the next. ``cumulative_share`` includes the shorter bands.
+    """
     data = Dataset(spark, data_dir)
     bands = Window.partitionBy("month", "category")
     total, so_far = F.sum("visitors").over(bands), F.sum("visitors").over(bands.orderBy("from_km"))

@@ -17,7 +17,10 @@ ALL_CATEGORIES = "All"
 
 
 def od_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monthly flows rolled up to tract, county and state matrices, per category and for ``All`` together."""
+    """The monthly flows rolled up to tract, county and state matrices, per category and for ``All`` together.
+
+    ``level`` says which; both ends are cut to it. ``n_flows`` counts the block-group flows behind a row.
+    """
 
     def ends(digits: int) -> Column:
         areas = [enclosing(F.col(end), digits).alias(end) for end in ("origin", "destination")]
@@ -48,7 +51,11 @@ def od_by_geography(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_inflow_change(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A gap-free monthly series of each destination's visitors, with the change, growth and year-to-date total."""
+    """A gap-free monthly series of each destination's visitors, with the change, growth and year-to-date total.
+
+    A destination and category with any flow in a year has all that year's months, with 0 where there are none. The
+    first month has no ``change``, so years never link.
+    """
     numbers = HOME_MONTHS.months_of_year
     yearly = (
         Dataset(spark, data_dir)
@@ -71,7 +78,11 @@ def monthly_inflow_change(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def home_vs_daytime_flows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far the mix of each destination's daytime origins overlaps that of its home origins, from 0 to 1."""
+    """How far the mix of each destination's daytime origins overlaps that of its home origins, from 0 to 1.
+
+    ``overlap`` adds up the smaller of each origin's two shares, and is null if one side has no visitors. A low value
+    marks a destination that people visit from work rather than from home.
+    """
     data = Dataset(spark, data_dir)
     group = ["month", "destination", "category"]
     at_home = data.flow_parts(DAYTIME_MONTHS, HOME).withColumn("at_home", F.lit(True))
@@ -111,7 +122,10 @@ def top_origins_per_destination(spark: SparkSession, data_dir: str, n_origins: i
 
 
 def place_trade_areas(spark: SparkSession, data_dir: str, percent: int = 80) -> DataFrame:
-    """Each place's trade area: the fewest home block groups that supply ``percent`` of its visitors in a year."""
+    """Each place's trade area: the fewest home block groups that supply ``percent`` of its visitors in a year.
+
+    ``trade_area`` lists them from the largest, ties to the smaller id. Only each month's current record counts.
+    """
     # A place has at most twelve records a year. Brought together before unnesting, they need no further shuffle.
     group = ["place_id", "year"]
     records = Dataset(spark, data_dir).current_patterns(HOME).withColumn("year", F.year("month")).repartition(*group)
@@ -135,7 +149,10 @@ def place_trade_areas(spark: SparkSession, data_dir: str, percent: int = 80) ->
 
 
 def origin_activity_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What each home block group's residents visit in a month, and how widely they spread over destinations."""
+    """What each home block group's residents visit in a month, and how widely they spread over destinations.
+
+    There is a column of visitors per category. ``destination_entropy`` is in nats, and 0 for a single destination.
+    """
     parts = Dataset(spark, data_dir).flow_parts()
     return (
         parts.groupBy("month", "origin", "destination")

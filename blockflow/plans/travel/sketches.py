@@ -41,14 +41,22 @@ def estimate_origins(sketches: DataFrame) -> DataFrame:
 
 
 def approx_distinct_origins(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """About how many home block groups each county draws from, per category and month or year."""
+    """About how many home block groups each county draws from, per category and month or year.
+
+    The monthly sketches are stored in ``output``, and the years come from those alone. So a new month never needs the
+    earlier months' flows again.
+    """
     table = origin_sketches_table(spark, output or scratch_folder(spark))
     table.replace(sketch_origins(Dataset(spark, data_dir).visits()))
     return estimate_origins(table.read())
 
 
 def approx_heavy_flows(spark: SparkSession, data_dir: str, share: float = 0.001, error: float = 0.0001) -> DataFrame:
-    """The tract-to-tract corridors with at least ``share`` of a year's visitors, right to ``error`` of them."""
+    """The tract-to-tract corridors with at least ``share`` of a year's visitors, right to ``error`` of them.
+
+    Visitors are added up under the sum rule in one pass, without building the flow matrix. A corridor just under
+    ``share`` may be reported too. ``year_visitors`` is exact.
+    """
     ends = {f"{end}_tract": enclosing(F.col(end), TRACT) for end in ("origin", "destination")}
     visits = Dataset(spark, data_dir).visits().withColumns({"year": F.year("month"), **ends})
     return heavy_hitters(visits, "year", list(ends), "visitors", share, error).select(

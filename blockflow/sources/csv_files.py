@@ -31,7 +31,14 @@ WRITE_OPTIONS = {
     "maxRecordsPerFile": "500000",
 }
 # Cells may hold line breaks. With enforceSchema off, Spark fails on a header other than the one it expects.
-READ_OPTIONS = {"header": "true", "escape": '"', "multiLine": "true", "enforceSchema": "false"}
+READ_OPTIONS = {
+    "header": "true",
+    "escape": '"',
+    # Left at its default, this makes the parser swallow NUL characters in quoted cells.
+    "charToEscapeQuoteEscaping": '"',
+    "multiLine": "true",
+    "enforceSchema": "false",
+}
 
 _PARTS_PREFIX = "source_file="
 _PROVENANCE = {"source_file": "string", "landed_at": "timestamp_ntz"}

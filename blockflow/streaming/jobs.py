@@ -33,6 +33,8 @@ _LAST_COUNTS = {
     "category": "string",
     "destination": "bigint",
     "key": "string",
+    "origin": "bigint",
+    "msa": "string",
     "row_seq": "bigint",
     "visitors": "bigint",
 }
@@ -74,7 +76,8 @@ def keep_monthly_flows(lines: DataFrame, folder: str, period: Period = HOME_MONT
 def keep_metro_totals(lines: DataFrame, folder: str, lookup: DataFrame, period: Period = HOME_MONTHS) -> VersionedTable:
     """Keep each metro's flows and visitors per month and category, under the last-count-wins rule.
 
-    Each file's last counts are stored with the line that they came from, so its lines may arrive in any order.
+    Each file's last counts are stored with the line that they came from, so its lines may arrive in any order. Only
+    counts inside a metro are kept, so ``lookup`` must stay the same for as long as ``folder`` is used.
     """
     last_counts = _table(lines, folder, "last_counts", _LAST_COUNTS, by_month=True)
     totals = _table(lines, folder, "totals", _METRO_TOTALS, by_month=True)
@@ -82,13 +85,14 @@ def keep_metro_totals(lines: DataFrame, folder: str, lookup: DataFrame, period:
     def merge(batch: DataFrame, number: int) -> None:
         months = months_in(batch)
         stored = last_counts.read(months).withColumn("at", F.lit(0))
-        entries = stored.unionByName(flows.map_entries(batch).select(*stored.columns))
+        arrived = within_one_metro(flows.domestic(flows.map_entries(batch)), lookup).select(*stored.columns)
+        entries = stored.unionByName(arrived).groupBy(*FILE_GROUP, "key", "origin", "msa")
         last_entry = flows.last_count().alias("visitors"), F.max("row_seq").alias("row_seq")
-        last_counts.update(entries.groupBy(*FILE_GROUP, "key").agg(*last_entry), months, number)
+        last_counts.update(entries.agg(*last_entry), months, number)
 
-        inside = within_one_metro(flows.roll_up(flows.domestic(last_counts.read(months))), lookup)
+        group = ["month", "msa", "category"]
         figures = F.count("*").alias("n_flows"), F.sum("visitors").alias("visitors")
-        totals.update(inside.groupBy("month", "msa", "category").agg(*figures), months, number)
+        totals.update(flows.links(last_counts.read(months), *group).groupBy(*group).agg(*figures), months, number)
 
     for_each_batch(feed_lines(lines, PATTERNS, period), folder, merge)
     return totals

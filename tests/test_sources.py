@@ -74,7 +74,7 @@ def test_any_text_survives_the_trip_through_files(spark, tmp_path):
     lines = [
         place(number, " 7", chance.uniform(-400, 400), 1e-7 * number, name, chance.choice(files))
         for number in range(4000)
-        for name in ["".join(chance.choices('"\\,\n\r\t #\'aé😀', k=chance.randint(1, 6)))]
+        for name in ["".join(chance.choices('"\\,\n\r\t #\'aé😀\0\x1a\x85\u2028\ufeff', k=chance.randint(1, 6)))]
     ]
     archive = frame(spark, lines, **PLACES.archive_columns)
     restore_files(archive, PLACES, str(tmp_path))
