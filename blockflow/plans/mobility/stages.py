@@ -17,7 +17,7 @@ from blockflow.operators import flows
 from blockflow.operators.flows import HOME, DuplicateRule
 from blockflow.operators.metros import within_one_metro
 from blockflow.sources.csv_files import CsvFile
-from blockflow.sources.landing import read_lines
+from blockflow.sources.landing import read_lines_spread
 from blockflow.sources.partitioned import PartitionedTable
 from blockflow.sources.schemas import PATTERNS
 
@@ -95,7 +95,7 @@ def extract_file_flows(
 ) -> dict[str, Any]:
     """Turn each foot-traffic file into its flows, and report the lines dropped for a malformed id or map."""
     counters = Counters()
-    lines = read_lines(output.spark, files, PATTERNS, ["naics_code", "poi_cbg", origins])
+    lines = read_lines_spread(output.spark, files, PATTERNS, ["naics_code", "poi_cbg", origins])
     entries = flows.map_entries(lines, origins, taxonomy, strict=strict, counters=counters)
     output.replace(as_file_flows(flows.merge_entries(entries, on_duplicate), origins), [file.name for file in files])
     return output.record({"files": len(files), **counters.values()})

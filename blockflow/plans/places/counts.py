@@ -20,7 +20,7 @@ from blockflow.plans.dataset import STUDY_MONTHS, Dataset
 from blockflow.scratch import scratch_folder
 from blockflow.sources import filesystem
 from blockflow.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS, CsvFile, list_csv_files, read_csv_files
-from blockflow.sources.landing import landed_files, read_lines
+from blockflow.sources.landing import landed_files, read_lines_spread
 from blockflow.sources.partitioned import PartitionedTable
 from blockflow.sources.replay import restored_landing
 from blockflow.sources.schemas import PLACES, ddl
@@ -35,7 +35,7 @@ def count_file_places(
     files: Sequence[CsvFile], index: ShapeIndex, output: PartitionedTable, taxonomy: Taxonomy = PUBLISHED
 ) -> None:
     """Count each file's places per block group and category, and replace those files' outputs."""
-    lines = read_lines(output.spark, files, PLACES, ["naics_code", "longitude", "latitude"])
+    lines = read_lines_spread(output.spark, files, PLACES, ["naics_code", "longitude", "latitude"])
     counts = place_counts.count_places(place_counts.locate_places(lines, index, taxonomy), "source_file")
     output.replace(counts, [file.name for file in files])
     output.record({"files": len(files), "unusable_boundaries": index.n_unusable})

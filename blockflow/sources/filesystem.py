@@ -61,6 +61,14 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     return [_entry(path, by_path[path]) for path in sorted(by_path) if not _name(path).startswith(("_", "."))]
 
 
+def total_size(spark: SparkSession, entry: Entry) -> int:
+    """The bytes of a file, or of all files in a folder."""
+    if not entry.is_folder:
+        return entry.size
+    system, location = _locate(spark, entry.path)
+    return system.getContentSummary(location).getLength()
+
+
 def first_line(spark: SparkSession, path: str) -> str:
     """The first line of a text file, decompressed according to its extension; empty for an empty file."""
     system, location = _locate(spark, path)

@@ -8,9 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockflow.functions.months import Period, file_month, month_of_name
+from blockflow.sources import filesystem
 from blockflow.sources.csv_files import CsvFile, list_csv_files, read_csv_files
 from blockflow.sources.schemas import Feed
 
+_LOPSIDED_SHARES = 2
+# How much of a file in parts Spark packs into one task by default.
+_PARTS_BYTES_PER_TASK = 128 << 20
+
 
 def landed_files(spark: SparkSession, folder: str, feed: Feed, period: Period | None = None) -> list[CsvFile]:
     """The feed's files, chosen by name alone. With a ``period``, only those whose month lies in it."""
@@ -29,6 +34,18 @@ def read_lines(
     return read_csv_files(spark, files, schema).withColumn("month", file_month(F.col("source_file")))
 
 
+def read_lines_spread(spark: SparkSession, files: Sequence[CsvFile], feed: Feed, columns: Sequence[str]) -> DataFrame:
+    """:func:`read_lines` for costly work. If one task would get far more than its share, the lines are dealt out first.
+
+    That task still has to read its file, but no longer does all that follows as well.
+    """
+    lines, cores = read_lines(spark, files, feed, columns), spark.sparkContext.defaultParallelism
+    sizes = {file: filesystem.total_size(spark, file.entry) for file in files}
+    per_task = [min(size, _PARTS_BYTES_PER_TASK) if file.entry.is_folder else size for file, size in sizes.items()]
+    is_lopsided = max(per_task, default=0) * cores > _LOPSIDED_SHARES * sum(sizes.values())
+    return lines.hint("rebalance", "source_file", "row_seq") if is_lopsided else lines
+
+
 def feed_lines(archive: DataFrame, feed: Feed, period: Period | None = None) -> DataFrame:
     """The same choice of files, made on a table or stream of delivered lines. Adds ``month``."""
     lines = archive.withColumn("month", file_month(F.col("source_file")))

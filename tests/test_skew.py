@@ -7,8 +7,10 @@ from blockflow.operators.place_counts import count_places, locate_places
 from blockflow.plans.dataset import Dataset
 from blockflow.plans.travel.origins import top_origins_per_destination
 from blockflow.session import temporary_settings
+from blockflow.sources.landing import landed_files, read_lines_spread
 from blockflow.sources.partitioned import PartitionedTable
-from tests.support import file_states
+from blockflow.sources.schemas import PLACES
+from tests.support import file_states, write_csv
 
 SMALL_PARTITIONS = {
     "spark.sql.shuffle.partitions": "32",
@@ -48,6 +50,19 @@ def test_a_large_file_is_written_by_several_tasks(spark, tmp_path):
     assert len(file_states(tmp_path / "source_file=0")) > 3
 
 
+def test_lines_are_dealt_out_only_if_one_file_dwarfs_the_others(spark, tmp_path, monkeypatch):
+    def is_shuffled():
+        files = landed_files(spark, str(tmp_path), PLACES)
+        return "Exchange" in final_plan(read_lines_spread(spark, files, PLACES, ["place_id"]))
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 8)
+    for number in range(8):
+        write_csv(tmp_path / f"{number}.csv", "place_id", [number])
+    assert not is_shuffled()
+    write_csv(tmp_path / "large.csv", "place_id", *zip(range(100)))
+    assert is_shuffled()
+
+
 def test_top_origins_are_thinned_out_before_the_shuffle(spark, odd_dir):
     assert "row_number(), 10, Partial" in final_plan(top_origins_per_destination(spark, odd_dir))
 
