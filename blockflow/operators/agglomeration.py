@@ -95,6 +95,7 @@ def _queue(pairs: DataFrame, merit: Merit) -> DataFrame:
     rated = pairs.withColumn("merit", merit(SimpleNamespace(**{name: F.col(name) for name in _PAIR})))
     offers = rated.where("merit > 0").withColumn("group", F.explode(F.array("a", "b")))
     best = offers.groupBy("graph", "group").agg(F.max(F.struct("merit", "a", "b")).alias("best"))
+    # Only the groups are sorted together, which for block groups the census bounds; their links are not.
     turn = F.row_number().over(Window.partitionBy("graph").orderBy(F.desc("best"), "group"))
     return best.select("group", turn.alias("turn"))
 

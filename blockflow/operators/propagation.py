@@ -1,7 +1,7 @@
 """Methods that pass values along weighted links again and again: PageRank, matrix balancing and embeddings.
 
-The links are stored once, and cached by the end that they are joined on. Each step is then one shuffle of partial
-sums per node, and the links never move.
+The links are stored once. For the many steps of the first two, they are also cached by the end that they are joined
+on: a step is then one shuffle of partial sums per node, and the links never move.
 """
 
 from __future__ import annotations

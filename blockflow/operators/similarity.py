@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -22,43 +24,56 @@ def most_similar(links: DataFrame, k: int, entries_per_block: int = ENTRIES_PER_
     meet only with the entries of origins that they share. A task holds two blocks at most, works through one
     destination at a time and emits its best ``k``. So pairs are never shuffled, even if one origin visits everything.
     """
-
-    def best_partners(seekers: pa.Table, candidates: pa.Table) -> pa.Table:
-        candidates, seekers = candidates.sort_by("shared"), seekers.sort_by("destination")
-        partners, partner_at = np.unique(candidates["other"].to_numpy(), return_inverse=True)
-        origins, their_values = candidates["shared"].to_numpy(), candidates["other_value"].to_numpy()
-        first, last = (np.searchsorted(origins, seekers["origin"].to_numpy(), side) for side in ("left", "right"))
-        destinations, starts = np.unique(seekers["destination"].to_numpy(), return_index=True)
-        own_values = seekers["value"].to_numpy()
-        found = {"destination": [], "other": [], "similarity": []}
-        for destination, start, end in zip(destinations, starts, [*starts[1:], len(seekers)]):
-            lengths = last[start:end] - first[start:end]
-            shared = np.arange(lengths.sum()) + np.repeat(last[start:end] - lengths.cumsum(), lengths)
-            products = their_values[shared] * np.repeat(own_values[start:end], lengths)
-            cosines = np.bincount(partner_at[shared], products, len(partners))
-            met = np.flatnonzero((cosines > 0) & (partners != destination))
-            if len(met) > k:
-                met = met[cosines[met] >= np.partition(cosines[met], -k)[-k]]
-            best = met[np.argsort(-cosines[met], kind="stable")[:k]]
-            found["destination"].append(np.full(len(best), destination))
-            found["other"].append(partners[best])
-            found["similarity"].append(cosines[best])
-        return pa.table({name: np.concatenate(parts) for name, parts in found.items()})
-
     links, limits = materialize_in_ranges(links, "destination", entries_per_block, _MIN_BLOCKS)
-    block, n_blocks = range_bucket("destination", limits), len(limits) + 1
     links = with_group_figures(links, ["destination"], length=F.sqrt(F.sum(F.pow("visitors", 2))))
-    value = (F.col("visitors") / F.col("length")).alias("value")
-    entries = materialize(links.select("origin", "destination", value, block.alias("own")))
-    sent = entries.join(entries.select("origin", F.col("own").alias("met")).distinct(), "origin")
-    seekers = sent.repartition(n_blocks**2, "own", "met").groupBy("own", "met")
-    candidates = sent.toDF("shared", "other", "other_value", "right", "left")
-    per_tile = seekers.cogroup(candidates.repartition(n_blocks**2, "left", "right").groupBy("left", "right"))
+    value, block = F.col("visitors") / F.col("length"), range_bucket("destination", limits)
+    entries = materialize(links.select("origin", "destination", value.alias("value"), block.alias("own")))
 
+    # Each entry goes to every block that its origin visits: once to seek partners there, and once as a candidate.
+    seekers = entries.join(entries.select("origin", F.col("own").alias("met")).distinct(), "origin")
+    candidates = seekers.toDF("shared", "other", "other_value", "home", "seeking")
+    n_meetings = (len(limits) + 1) ** 2
+    seeking, sought = (
+        side.repartition(n_meetings, *blocks).groupBy(*blocks)
+        for side, blocks in ((seekers, ("own", "met")), (candidates, ("seeking", "home")))
+    )
     best_first = Window.partitionBy("destination").orderBy(F.desc("similarity"), "other")
     return (
-        per_tile.applyInArrow(best_partners, "destination long, other long, similarity double")
+        seeking.cogroup(sought)
+        .applyInArrow(_best_partners(k), "destination long, other long, similarity double")
         .withColumn("similarity", F.least("similarity", F.lit(1.0)))
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") <= k)
     )
+
+
+def _best_partners(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
+    """A task's work: the best ``k`` candidates of one block for each seeker of another."""
+
+    def best_of(cosines: np.ndarray) -> np.ndarray:
+        met = np.flatnonzero(cosines)
+        if len(met) > k:
+            met = met[cosines[met] >= np.partition(cosines[met], -k)[-k]]
+        return met[np.argsort(-cosines[met], kind="stable")[:k]]
+
+    def search(seekers: pa.Table, candidates: pa.Table) -> pa.Table:
+        candidates, seekers = candidates.sort_by("shared"), seekers.sort_by("destination")
+        partners, partner_at = np.unique(candidates["other"].to_numpy(), return_inverse=True)
+        destinations, starts = np.unique(seekers["destination"].to_numpy(), return_index=True)
+        own_values, their_values = seekers["value"].to_numpy(), candidates["other_value"].to_numpy()
+        # For each entry of a seeker, the run of candidates' entries with the same origin.
+        their_origins, own_origins = candidates["shared"].to_numpy(), seekers["origin"].to_numpy()
+        run_start, run_end = (np.searchsorted(their_origins, own_origins, side) for side in ("left", "right"))
+
+        found = []
+        for destination, own in zip(destinations, map(slice, starts, [*starts[1:], None])):
+            lengths = run_end[own] - run_start[own]
+            theirs = np.arange(lengths.sum()) + np.repeat(run_end[own] - lengths.cumsum(), lengths)
+            products = their_values[theirs] * np.repeat(own_values[own], lengths)
+            cosines = np.bincount(partner_at[theirs], products, len(partners))
+            cosines[partners == destination] = 0
+            best = best_of(cosines)
+            found.append((np.full(len(best), destination), partners[best], cosines[best]))
+        return pa.table([np.concatenate(column) for column in zip(*found)], ["destination", "other", "similarity"])
+
+    return search

@@ -44,6 +44,7 @@ def metro_population_ranking(spark: SparkSession, data_dir: str, n_metros: int =
     areas = eligible_areas(census.unionByName(estimate), counties, data.table("msa_boundaries"))
 
     later, pop, rank = F.col("later"), F.col("pop"), F.col("rank")
+    # One row per five-digit area code.
     ranked = areas.withColumn("rank", F.row_number().over(Window.partitionBy(later).orderBy(pop.desc(), "msa")))
     was_in, is_in = F.bool_or(~later & (rank <= n_metros)), F.bool_or(later & (rank <= n_metros))
     status = F.when(was_in & is_in, "stays").when(was_in, "leaves").when(is_in, "enters").otherwise("outside")

@@ -106,6 +106,7 @@ def metro_recovery(
     """
     before, after = f"visitors_{base_year}", f"visitors_{year}"
     flow_year, visitors, recovery = F.year("month"), F.col("visitors"), F.col("recovery")
+    # One row per metro of the top list.
     rank = F.rank().over(Window.partitionBy("category", "month_of_year").orderBy(recovery.desc_nulls_last()))
     return (
         Dataset(spark, data_dir)

@@ -38,6 +38,9 @@ READ_OPTIONS = {
     "charToEscapeQuoteEscaping": '"',
     "multiLine": "true",
     "enforceSchema": "false",
+    # Whatever the session says, a broken file must not pass for a short one.
+    "ignoreCorruptFiles": "false",
+    "ignoreMissingFiles": "false",
 }
 
 _PARTS_PREFIX = "source_file="
