@@ -17,7 +17,7 @@ from blockflow.scratch import materialize_measured
 # as its largest polygon, so it touches few cells, and a cell holds few shapes.
 _CELL_DEGREES = (1 / 128, 1 / 32, 1 / 8, 1 / 2, 2.0)
 # A long outline is cut into horizontal bands, and a point is tested against the edges of its own band only.
-_POSITIONS_PER_BAND = 32
+_POSITIONS_PER_BAND = 8
 _MAX_BANDS = 64
 _BAND_OVERLAP_DEGREES = 1e-9
 _CELL_BYTES = 96

@@ -48,11 +48,8 @@ def search(spark):
         (place_id, category, *point) for place_id, category, point in zip(ids.tolist(), categories.tolist(), points)
     ]
     places = frame(spark, rows, place_id="bigint", category="string", longitude="double", latitude="double")
-    seekers = frame(
-        spark, [
-            (geoid, *centre) for geoid, centre in enumerate(centres)
-        ], geoid="bigint", longitude="double", latitude="double"
-    )
+    numbered_centres = [(geoid, *centre) for geoid, centre in enumerate(centres)]
+    seekers = frame(spark, numbered_centres, geoid="bigint", longitude="double", latitude="double")
     seekers = seekers.withColumn("position", to_position())
     km = haversine_km(centres, points)
     truth = {

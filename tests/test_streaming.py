@@ -6,11 +6,13 @@ from functools import partial
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from blockflow.operators.shapes import ShapeIndex, decode_boundaries
 from blockflow.sources.journal import Journal
-from blockflow.sources.schemas import PATTERNS, TABLES
+from blockflow.sources.schemas import PATTERNS, PLACES, TABLES
+from blockflow.sources.versioned import VersionedTable
 from blockflow.streaming import jobs
 from blockflow.streaming.feeds import watch_line_files, watch_vendor_files
-from tests.support import Stopped, frame, pattern, rows_of, stopping_at, write_csv
+from tests.support import Stopped, frame, geojson, pattern, ring, rows_of, stopping_at, write_csv
 
 A, B = "010730001001", "010730002002"
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
@@ -84,6 +86,22 @@ def test_a_file_split_over_batches_is_reported_once(deliver):
     ]
 
 
+def test_a_place_sent_again_counts_again_but_a_replayed_batch_does_not(spark, tmp_path):
+    landing, folder = tmp_path / "in", str(tmp_path / "job")
+    boundaries = frame(spark, [(A, geojson([ring(0, 0, 2, 2)]))], geoid="string", geometry="string")
+    index = ShapeIndex.build(decode_boundaries(boundaries))
+
+    def deliver_place(*files):
+        for file in files:
+            write_csv(landing / file, ",".join(PLACES.columns), [1, "Grill", 722511, 1, 1])
+        return jobs.keep_place_counts(watch_vendor_files(spark, str(landing), PLACES, folder), folder, index)
+
+    deliver_place("Places-2024-01-01.csv")
+    with stopping_at(VersionedTable, "update", StreamingQueryException):
+        deliver_place("Places-undated.csv")
+    assert rows_of(deliver_place().read()) == [(A, 2, 0, 0, 0, 0)]
+
+
 def test_vendor_files_are_followed_whatever_their_header(spark, tmp_path):
     landing, folder = tmp_path / "in", str(tmp_path / "job")
 
