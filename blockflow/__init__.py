@@ -4,4 +4,11 @@
 ``plans`` the batch jobs and reports, and ``streaming`` the jobs that keep tables current as files land.
 """
 
+import sys
+
+from pyspark import cloudpickle
+
+# Functions that run in tasks travel with the job, so executors need not have the library installed.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 __version__ = "0.1.0"

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column
@@ -18,6 +18,11 @@ def or_empty(array: Column) -> Column:
     return F.coalesce(array, F.array())
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body(value)`` with the value computed once per row, even if the body uses it inside a lambda."""
+    return F.transform(F.array(value), lambda bound: body(bound))[0]
+
+
 def add_up(terms: Iterable[Column]) -> Column:
     """The sum of several columns of one row."""
     return reduce(lambda total, term: total + term, terms)

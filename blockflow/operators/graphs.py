@@ -1,7 +1,7 @@
 """Connectivity in graphs whose nodes are whole numbers.
 
 All loops run until nothing changes, and store their state after each pass so that a lost executor costs one pass at
-most. The functions that tasks run are nested, so they travel with the job and executors need not have the library.
+most.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from blockflow.operators.joins import join_figures
 from blockflow.operators.ordered import materialize_in_ranges, range_bucket
-from blockflow.scratch import materialize, materialize_measured
+from blockflow.scratch import LoopTable
 from blockflow.session import run_together
 
 LINKS_PER_TASK = 100_000
@@ -29,36 +29,41 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
     the ties form the next, smaller graph. Links are shared out in a fresh random order of their ends, so even a
     long chain shrinks by a constant factor per pass.
     """
-
-    def find_roots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        chunks = [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]
-        if not chunks:
-            return
-        nodes, ends = np.unique(np.hstack(chunks), return_inverse=True)
-        ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-        while (ends := ends[:, ends[0] != ends[1]]).size:
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-        yield pa.record_batch({"node": nodes, "root": nodes[root]})
-
-    links, measured = materialize_measured(links.toDF("a", "b"))
+    link_table, root_table, label_table = LoopTable(), LoopTable(), LoopTable()
+    links, measured = link_table.replace_measured(links.toDF("a", "b"))
     labels, seed = None, 0
     while True:
         n_tasks = max(1, math.ceil(measured["rows"] / links_per_task))
         ranks = F.xxhash64("a", F.lit(seed)), F.xxhash64("b", F.lit(seed))
         shares = links.repartitionByRange(n_tasks, F.least(*ranks), F.greatest(*ranks))
-        roots = materialize(shares.mapInArrow(find_roots, "node long, root long"))
+        roots = root_table.replace(shares.mapInArrow(_roots_of_share, "node long, root long"))
         if n_tasks == 1:
+            link_table.release()
             return roots.toDF("node", "component") if labels is None else relabel(labels, "component", roots)
         step = roots.groupBy("node").agg(F.min("root").alias("component"))
-        labels = step if labels is None else materialize(relabel(labels, "component", step))
+        labels = label_table.replace(step if labels is None else relabel(labels, "component", step))
         ties = roots.join(step, "node").where("root != component").select("root", "component")
-        links, measured = materialize_measured(ties.distinct().toDF("a", "b"))
+        links, measured = link_table.replace_measured(ties.distinct().toDF("a", "b"))
         seed += 1
 
 
+def find_roots(links: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Within a task: the nodes of ``links`` (two rows of ends), and for each the smallest node that it reaches."""
+    nodes, ends = np.unique(links, return_inverse=True)
+    ends, root = ends.reshape(2, -1), np.arange(len(nodes))
+    while (ends := ends[:, ends[0] != ends[1]]).size:
+        np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
+        while (root != root[root]).any():
+            root = root[root]
+        ends = root[ends]
+    return nodes, nodes[root]
+
+
+def _roots_of_share(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if chunks := [np.stack([column.to_numpy() for column in batch.columns]) for batch in batches]:
+        yield pa.record_batch(list(find_roots(np.hstack(chunks))), ["node", "root"])
+
+
 def relabel(frame: DataFrame, column: str, renames: DataFrame) -> DataFrame:
     """Replace the values of ``column`` that occur in the first column of ``renames`` by those in its second."""
     joined = join_figures(frame, renames.toDF(column, "new_label"), [column], "left")
@@ -67,14 +72,14 @@ def relabel(frame: DataFrame, column: str, renames: DataFrame) -> DataFrame:
 
 def climb_to_roots(forest: DataFrame) -> DataFrame:
     """Add ``root`` and ``depth`` to rows of ``node`` and ``parent`` (null at a root), doubling the stride each pass."""
-    has_parent = F.col("parent").isNotNull()
-    state = materialize(forest.withColumns({"root": F.coalesce("parent", "node"), "depth": has_parent.cast("int")}))
+    has_parent, table = F.col("parent").isNotNull(), LoopTable()
+    state = table.replace(forest.withColumns({"root": F.coalesce("parent", "node"), "depth": has_parent.cast("int")}))
     while True:
         above = state.where(has_parent).selectExpr("node AS root", "root AS higher", "depth AS further")
         climbed = state.join(above, "root", "left").withColumns(
             {"root": F.coalesce("higher", "root"), "depth": F.col("depth") + F.coalesce("further", F.lit(0))}
         )
-        stored, measured = materialize_measured(climbed, moved=F.count("higher"))
+        stored, measured = table.replace_measured(climbed, moved=F.count("higher"))
         state = stored.drop("higher", "further")
         if not measured["moved"]:
             return state
@@ -103,10 +108,11 @@ def hops_to_sources(links: DataFrame, sources: DataFrame, links_per_task: int =
         hops, rank = np.divmod(label[reached], one_hop)
         return pa.table({"node": nodes[reached], "hops": hops, "source": source_ids[rank]})
 
+    table = LoopTable()
     (links, limits), labels = run_together(
         links.sparkSession,
         lambda: materialize_in_ranges(links.toDF("node", "next"), "next", links_per_task),
-        lambda: materialize(sources.toDF("node").selectExpr("node", "0L AS hops", "node AS source")),
+        lambda: table.replace(sources.toDF("node").selectExpr("node", "0L AS hops", "node AS source")),
     )
     links = links.withColumn("range", range_bucket("next", limits))
     while True:
@@ -114,7 +120,7 @@ def hops_to_sources(links: DataFrame, sources: DataFrame, links_per_task: int =
         found = ranges.applyInArrow(search, "node long, hops long, source long")
         both = labels.withColumn("is_new", F.lit(False)).unionByName(found.withColumn("is_new", F.lit(True)))
         best = both.groupBy("node").agg(F.min(F.struct("hops", "source", "is_new")).alias("best"))
-        stored, measured = materialize_measured(best.select("node", "best.*"), improved=F.count_if("is_new"))
+        stored, measured = table.replace_measured(best.select("node", "best.*"), improved=F.count_if("is_new"))
         labels = stored.drop("is_new")
         if not measured["improved"]:
             return labels

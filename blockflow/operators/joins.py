@@ -33,6 +33,6 @@ def with_group_figures(rows: DataFrame, keys: Sequence[str], **aggregates: Colum
     return join_figures(rows, figures, keys)
 
 
-def spread_by(frame: DataFrame, *columns: str) -> DataFrame:
+def spread_by(frame: DataFrame, *columns: str | Column) -> DataFrame:
     """Shuffle into all partitions, which Spark would otherwise merge: for few rows that each cause much work."""
     return frame.repartition(int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from blockflow.scratch import materialize, materialize_measured
 
 _BUCKETS_PER_E_FOLD = 32
-_MAX_RANGES = 512
+_BUCKETS_PER_PARTITION = 8
 
 
 def weighted_percentiles(
@@ -58,26 +58,34 @@ def weighted_percentiles(
 
 
 def range_bucket(column: str, limits: Sequence[int]) -> Column:
-    """How many of the ``limits`` lie at or below a whole-number column, by binary search."""
+    """How many distinct ``limits`` lie at or below a whole-number column, by binary search; 0 for null."""
     limits = sorted(set(limits))
+    if not limits:
+        return F.lit(0)
+    table = _literal_array(limits, "bigint")
 
-    def search(low: int, high: int) -> str:
-        if low == high:
-            return str(low)
-        middle = (low + high) // 2
-        return f"IF(`{column}` < {limits[middle]}L, {search(low, middle)}, {search(middle + 1, high)})"
+    def advance(found: Column, stride: Column) -> Column:
+        return F.when(F.try_element_at(table, found + stride) <= F.col(column), found + stride).otherwise(found)
 
-    return F.expr(search(0, len(limits)))
+    strides = [1 << power for power in reversed(range(len(limits).bit_length()))]
+    return F.aggregate(F.lit(strides), F.lit(0), advance)
+
+
+def range_limits(frame: DataFrame, column: str, n_ranges: int) -> list[int]:
+    """Values of ``column``, ascending, at which :func:`range_bucket` cuts ``frame`` into about equal ranges."""
+    if n_ranges < 2:
+        return []
+    shares = _literal_array([index / n_ranges for index in range(1, n_ranges)], "double")
+    return frame.agg(F.percentile_approx(column, shares, max(10_000, 10 * n_ranges))).first()[0] or []
 
 
 def materialize_in_ranges(
     frame: DataFrame, column: str, rows_per_range: int, min_ranges: int = 1
 ) -> tuple[DataFrame, list[int]]:
     """Store ``frame``, and find limits for :func:`range_bucket` that leave about ``rows_per_range`` in each bucket."""
-    steps = f"array({', '.join(str(step / _MAX_RANGES) for step in range(_MAX_RANGES))})"
-    stored, measured = materialize_measured(frame, quantiles=F.expr(f"percentile_approx({column}, {steps})"))
-    n_ranges = min(max(min_ranges, math.ceil(measured["rows"] / rows_per_range)), _MAX_RANGES, measured["rows"])
-    return stored, [measured["quantiles"][index * _MAX_RANGES // n_ranges] for index in range(1, n_ranges)]
+    stored, measured = materialize_measured(frame)
+    n_ranges = min(max(min_ranges, math.ceil(measured["rows"] / rows_per_range)), measured["rows"])
+    return stored, range_limits(stored, column, n_ranges)
 
 
 def counts_before(
@@ -97,3 +105,25 @@ def counts_before(
     earlier_rows = Window.partitionBy(*group, "bucket").orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     counts = {name: F.col(name) + F.count_if(condition).over(earlier_rows) for name, condition in conditions.items()}
     return bucketed.join(offsets, [*group, "bucket"]).withColumns(counts).drop("bucket")
+
+
+def with_positions(
+    rows: DataFrame, group: Sequence[str], identity: Sequence[str], first_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add a ``position`` that numbers each group's rows from 0 without gaps.
+
+    Rows are ordered by ``first_by``, which should have few values, and then by a hash of ``identity``, so the numbers
+    do not depend on the partitioning. Only ``identity`` may hold nulls. ``rows`` is read twice.
+    """
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    scatter, cell = F.xxhash64(*identity), [*group, *first_by, "bucket"]
+    bucketed = rows.withColumn("bucket", F.shiftright(scatter, 64 - (partitions * _BUCKETS_PER_PARTITION).bit_length()))
+    so_far = F.sum("count").over(Window.partitionBy(*group).orderBy(*first_by, "bucket"))
+    offsets = bucketed.groupBy(*cell).count().select(*cell, (so_far - F.col("count")).alias("position"))
+    within = F.row_number().over(Window.partitionBy(*cell).orderBy(scatter, *identity))
+    return bucketed.join(offsets, cell).select(*rows.columns, (F.col("position") + within - 1).alias("position"))
+
+
+def _literal_array(values: Sequence[float], element_type: str) -> Column:
+    """One constant in the plan, however many values it holds."""
+    return F.split(F.lit(",".join(map(str, values))), ",").cast(f"array<{element_type}>")

@@ -40,10 +40,7 @@ def staging_folder(spark: SparkSession) -> TemporaryFolder:
 
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute ``frame`` once into a scratch table and read that, which cuts its lineage."""
-    spark = frame.sparkSession
-    folder = scratch_folder(spark)
-    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder, "append")
-    return spark.read.schema(frame.schema).parquet(folder)
+    return _store(frame, scratch_folder(frame.sparkSession))
 
 
 def materialize_all(*frames: DataFrame) -> list[DataFrame]:
@@ -53,9 +50,40 @@ def materialize_all(*frames: DataFrame) -> list[DataFrame]:
 
 def materialize_measured(frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
     """Like :func:`materialize`, and evaluate ``aggregates`` and a count named ``rows`` in the same pass."""
-    counters = Counters()
-    stored = materialize(counters.attach(frame, rows=F.count("*"), **aggregates))
-    return stored, counters.values()
+    return _store_measured(frame, scratch_folder(frame.sparkSession), aggregates)
+
+
+class LoopTable:
+    """A scratch table that a loop replaces in each pass, so that storage does not grow with the passes.
+
+    A pass may read the one before it. That one is removed as soon as the new one is complete.
+    """
+
+    def __init__(self) -> None:
+        self._folder: TemporaryFolder | None = None
+
+    def replace(self, frame: DataFrame) -> DataFrame:
+        """Like :func:`materialize`."""
+        with self._next_folder(frame.sparkSession) as folder:
+            return _store(frame, folder)
+
+    def replace_measured(self, frame: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, Any]]:
+        """Like :func:`materialize_measured`."""
+        with self._next_folder(frame.sparkSession) as folder:
+            return _store_measured(frame, folder, aggregates)
+
+    def release(self) -> None:
+        """Remove the latest pass too, once nothing reads it."""
+        if self._folder:
+            self._folder.remove()
+            self._folder = None
+
+    @contextmanager
+    def _next_folder(self, spark: SparkSession) -> Iterator[str]:
+        folder = staging_folder(spark)
+        yield folder.path
+        self.release()
+        self._folder = folder
 
 
 @contextmanager
@@ -66,3 +94,14 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+def _store(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(folder, "append")
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
+def _store_measured(frame: DataFrame, folder: str, aggregates: dict[str, Column]) -> tuple[DataFrame, dict[str, Any]]:
+    counters = Counters()
+    stored = _store(counters.attach(frame, rows=F.count("*"), **aggregates), folder)
+    return stored, counters.values()

@@ -41,6 +41,12 @@ def literal(path: str) -> str:
     return "".join(f"\\{character}" if character in "\\*?[]{}" else character for character in path)
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its scheme and from its root, so that it means the same on every machine."""
+    system, location = _locate(spark, path)
+    return system.makeQualified(location).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     system, location = _locate(spark, path)
@@ -103,6 +109,10 @@ class TemporaryFolder:
         return self.path
 
     def __exit__(self, *_: object) -> None:
+        self.remove()
+
+    def remove(self) -> None:
+        """Remove the folder now."""
         self._system.delete(self._location, True)
 
 
