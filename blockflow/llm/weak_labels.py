@@ -52,14 +52,20 @@ def _vocabulary_growth(_: Column, words: Column) -> Column:
     return F.try_divide(F.log(F.size(F.array_distinct(words))), F.log(F.size(words)))
 
 
-# For prose in scripts that have letter case and put spaces between words.
+def _stutter(_: Column, words: Column) -> Column:
+    """The share of the words that are the same as the next."""
+    return F.try_divide(F.size(F.filter(words, lambda word, at: word == F.get(words, at + 1))), F.size(words))
+
+
+# Signs of prose, in scripts that have letter case and put spaces between words.
 PROSE_LABELLERS = (
     Labeller("symbols", _per_word(r"[!#$%&*+<=>@^_{|}~]"), good=(0, 0.1), tolerable=(0, 0.25)),
     Labeller("plain_words", _per_word(r" \p{Ll}++[.,;:]?+(?!\S)", 8), good=(0.55, 0.98), tolerable=(0.5, 0.995)),
-    Labeller("short_words", _per_word(r" \p{Ll}{1,3}+(?!\S)", 20), good=(0.12, 0.6), tolerable=(0.06, 0.75)),
-    Labeller("clause_ends", _per_word(r"[.,;:?](?!\S)", 20), good=(0.05, 0.4), tolerable=(0.03, 0.7)),
-    Labeller("sentence_starts", _per_word(r"[.?]\s++\p{Lu}", 60), good=(0.025, 0.3), tolerable=(0.015, 0.5)),
-    Labeller("vocabulary", _vocabulary_growth, good=(0.8, 1), tolerable=(0.7, math.inf)),
+    Labeller("function_words", _per_word(r" \p{Ll}{1,3}+ \p{L}{4}", 30), good=(0.06, 0.5), tolerable=(0.03, 0.5)),
+    Labeller("clauses", _per_word(r"[.,;:?]\s\p{L}++ (?=\p{L})", 40), good=(0.04, 0.35), tolerable=(0.02, 0.45)),
+    Labeller("sentences", _per_word(r"[.?]\s\p{Lu}\p{Ll}*+ \p{Ll}", 80), good=(0.02, 0.3), tolerable=(0.01, 0.45)),
+    Labeller("vocabulary", _vocabulary_growth, good=(0.8, 1), tolerable=(0.7, 1)),
+    Labeller("stutter", _stutter, good=(0, 0.05), tolerable=(0, 0.2)),
 )
 
 
