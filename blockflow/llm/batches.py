@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
-BYTES_PER_SLICE = 2 << 20
+BYTES_PER_SLICE = 1 << 19
 
 
 def slices_by_weight(weights: np.ndarray, limit: int) -> Iterator[slice]:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from blockflow.llm.batches import places_in_runs, text_slices
 from blockflow.llm.corpus import ids_and_texts, small_table
-from blockflow.llm.tokenizing import END_ID, TEXT_BYTES_PER_CALL, SharedEncoder, ids_as_binary
+from blockflow.llm.tokenizing import END_ID, SharedEncoder, ids_as_binary
 from blockflow.operators.joins import broadcast_if_small
 from blockflow.operators.ordered import with_positions
 from blockflow.scratch import materialize
@@ -149,7 +149,7 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
 
 
 def _cut_pieces(encoder: SharedEncoder, capacity: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_slices(batches, TEXT_BYTES_PER_CALL):
+    for batch in text_slices(batches):
         ids, n_tokens = encoder.encode(batch["text"])
         n_pieces = -(-n_tokens // capacity)
         row, piece = np.repeat(np.arange(len(batch)), n_pieces), places_in_runs(n_pieces)

@@ -6,7 +6,7 @@ separately for each combination of how long they have been right and whether the
 things in the same order, so no model is stored.
 
 Every block starts from a fresh model and decodes on its own. That also lets a task step through many blocks side by
-side, one numpy lane each. All arithmetic is on integers, so a block decodes alike on every machine.
+side, one numpy lane each. Every number is a whole one below 2^53, so a block decodes alike on every machine.
 
 A block is a header (``_HEADER``), its distinct ids as gaps, the code, and a CRC-32 of all that.
 """
@@ -27,14 +27,15 @@ BLOCK_IDS = 4096
 
 # Coded steps, ids among them (the rest is padding), bytes of the gaps, CRC-32 of the ids as little-endian uint32.
 _HEADER = "<HHII"
-_ORDER_2_SLOTS, _ORDER_2_MULTIPLIER = 4096, 2531
-_RECOUNT_STEPS = (64, 192, 512, 1024, 2048)
-# Weights are in 4096ths. They start by how often in a row an order has named the same id, and leave order 0 a share.
-_WEIGHT_BITS, _MAX_WEIGHT, _LEARNING_SHIFT = 12, 4064, 5
-_FIRST_WEIGHTS = (0, 128, 768, 1792)
-# The range stays between 2^30 and 2^62, and is widened by one 32-bit digit at a time.
-_RANGE_BITS, _DIGIT_BITS = 62, 32
-_MIN_RANGE = 1 << _RANGE_BITS - _DIGIT_BITS
+_ORDER_2_SLOTS, _ORDER_2_MULTIPLIER = 1024, 633
+# Counts and weights are brought up to date at ever longer intervals, which costs little compression.
+_LEARNING_STEPS = (64, 256, 768, 2048)
+# Hits per miss expected at first of an order that has named the same id 0 to 3 times in a row, over so many misses.
+_PRIOR_ODDS, _PRIOR_MISSES = (0, 1 / 32, 1 / 4, 1), 8
+_N_STATES, _MAX_WEIGHT = 16, 13_000
+# The range stays between 2^20 and 2^52, where floating point is exact, and is widened by one 32-bit digit at a time.
+_RANGE_BITS, _DIGIT_BITS = 52, 32
+_MIN_RANGE, _DIGIT_BASE = 2.0 ** (_RANGE_BITS - _DIGIT_BITS), 2.0**_DIGIT_BITS
 
 
 class CorruptBlock(ValueError):
@@ -52,15 +53,14 @@ class _Block(NamedTuple):
 class _Mixer:
     """The models of many blocks. A symbol is an id's rank among the distinct ids of its block.
 
-    The range is divided in symbol order. Each symbol gets a ``unit`` per count, and a symbol that order 1 or 2 guesses
-    gets that order's ``share`` on top. Arrays with two rows hold order 1 and order 2.
+    Symbols take up units in their order: one per count, and a symbol that order 1 or 2 guesses gets that order's weight
+    on top. Arrays with two rows hold order 1 and order 2.
     """
 
     def __init__(self, alphabet_sizes: np.ndarray, symbols: np.ndarray) -> None:
         lanes, offsets = np.arange(len(alphabet_sizes)), offsets_of(alphabet_sizes)
-        self._symbols, self._sizes, self._first, self._counted_steps = symbols, alphabet_sizes, offsets[:-1], 0
+        self._symbols, self._sizes, self._first = symbols, alphabet_sizes, offsets[:-1]
         self._counts = np.ones(offsets[-1], np.int16)
-        self._recount(0)
 
         # A successor is a symbol times four, plus how often in a row it has followed its context, up to three.
         self._successors = np.zeros(offsets[-1] + len(lanes) * _ORDER_2_SLOTS, np.int16)
@@ -68,60 +68,68 @@ class _Mixer:
         self._context = np.stack([self._first, self._first_pair])
         self._previous = np.zeros(len(lanes), np.int16)
 
-        states = [(0 if agree else one, two) for one in _FIRST_WEIGHTS for two in _FIRST_WEIGHTS for agree in (0, 1)]
-        self._weights = np.tile(np.array(states, np.int16).T.ravel(), len(lanes))
-        self._first_weight = np.stack([2 * lanes, 2 * lanes + 1]) * len(states)
+        # A state is the two runs. Its outcomes are tallied as: neither was right, only order 1, only order 2, both.
+        prior = [(1, one, two, 0) for one in _PRIOR_ODDS for two in _PRIOR_ODDS]
+        self._tallies = np.tile(np.array(prior) * _PRIOR_MISSES, (len(lanes), 1))
+        self._first_state, self._outcomes = lanes * _N_STATES, []
+        self._learn(0)
 
-    def predict(self, step: int, span: np.ndarray) -> None:
-        """Divide each lane's range among the symbols that may come next."""
-        if step in _RECOUNT_STEPS:
-            self._recount(step)
+    def predict(self, step: int) -> np.ndarray:
+        """Guess the next symbols, and return each lane's total of units."""
+        if step in _LEARNING_STEPS:
+            self._learn(step)
         successor = self._successors.take(self._context)
-        self._guess, self._run = guess, run = successor >> 2, successor & 3
-        self._agree = guess[0] == guess[1]
-        self._weight_index = self._first_weight + (run[0] * 8 + run[1] * 2 + self._agree).astype(np.int64)
-        self._weight = self._weights.take(self._weight_index)
-        self._share = share = self._weight.astype(np.int64) * (span >> _WEIGHT_BITS)
-        self._unit = (span - share[0] - share[1]) // self._total
-
-    def symbol_at(self, point: np.ndarray) -> np.ndarray:
-        """The symbols whose intervals hold ``point``. With both shares cut out of the range, a table tells."""
+        self._guess, self._run = successor >> 2, successor & 3
+        self._state = self._run[0] * 4 + self._run[1]
+        self._weight = self._weights.take(self._first_state + self._state, axis=1)
+        return self._total + self._weight[0] + self._weight[1]
+
+    def symbol_at(self, unit: np.ndarray) -> np.ndarray:
+        """The symbols that own these units. With both weights cut out, a table tells."""
         if self._by_unit is None:
             self._by_unit = np.repeat(places_in_runs(self._sizes).astype(np.int16), self._counts)
-        guess, share = self._guess, self._share
-        past = point - self._unit * self._below.take(self._first + guess)
-        second_is_lower = guess[1] < guess[0]
-        past[0] -= share[1] * second_is_lower
-        past[1] -= share[0] * ~second_is_lower
-        covered = np.minimum(np.maximum(past, 0, out=past), share, out=past)
-        return self._by_unit.take(self._first_unit + (point - covered[0] - covered[1]) // self._unit)
-
-    def take(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Learn that ``symbol`` came next, and return the start and the width of its interval."""
-        index, hit = self._first + symbol, self._guess == symbol
-        before, own = self._share * (self._guess < symbol), self._share * hit
-        start = self._unit * self._below.take(index) + before[0] + before[1]
-        width = self._unit * self._counts.take(index) + own[0] + own[1]
-
-        self._successors[self._context] = np.minimum(self._run, 2) * hit + (symbol * 4 + 1)
-        # Only order 2 is rewarded for a shared hit, so the two weights never add up to more than the maximum.
-        hit[0] &= ~self._agree
-        target = hit * np.int16(_MAX_WEIGHT)
-        self._weights[self._weight_index] = self._weight + (target - self._weight >> _LEARNING_SHIFT)
+        guess, weight = self._guess, self._weight
+        past = unit - self._intervals.take(self._first + guess).astype(np.int16)
+        second_is_lower = _all_bits_if_negative(guess[1] - guess[0])
+        past[0] -= weight[1] & second_is_lower
+        past[1] -= weight[0] & ~second_is_lower
+        covered = np.minimum(past & ~_all_bits_if_negative(past), weight)
+        return self._by_unit.take(self._first_unit + (unit - covered[0] - covered[1]))
+
+    def advance(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Note that ``symbol`` came next, and return its first unit and its number of units."""
+        index, gap = self._first + symbol, self._guess - symbol
+        interval, hit = self._intervals.take(index), (gap == 0).astype(np.int16)
+        before, own = self._weight & _all_bits_if_negative(gap), self._weight * hit
+        if self._outcomes is not None:
+            self._outcomes.append(self._state * 4 + hit[0] + hit[1] * 2)
+        self._successors[self._context.ravel()] = (np.minimum(self._run, hit * 2) + (symbol * 4 + 1)).ravel()
         self._context[0] = index
         self._context[1] = self._first_pair + (self._previous * _ORDER_2_MULTIPLIER + symbol & _ORDER_2_SLOTS - 1)
         self._previous = symbol
-        return start, width
+        return interval.astype(np.int16) + before[0] + before[1], (interval >> 16).astype(np.int16) + own[0] + own[1]
 
-    def _recount(self, step: int) -> None:
-        """Bring the order-0 counts up to date. Doing so at ever longer intervals costs little compression."""
+    def _learn(self, step: int) -> None:
         if step:
-            recent = np.ascontiguousarray(self._symbols[self._counted_steps : step].T)
+            recent = np.ascontiguousarray(self._symbols[step - len(self._outcomes) : step].T)
             self._counts += np.concatenate([np.bincount(own, minlength=n) for own, n in zip(recent, self._sizes)])
+            outcomes = (4 * self._first_state + np.array(self._outcomes)).ravel()
+            self._tallies += np.bincount(outcomes, minlength=self._tallies.size).reshape(-1, 4)
+        self._outcomes = [] if step < _LEARNING_STEPS[-1] else None
+
+        # An interval holds a symbol's count in its high half, and the counts of the symbols before it in its low half.
         units = offsets_of(self._counts)[:-1]
-        self._first_unit = units[self._first]
-        self._below = (units - np.repeat(self._first_unit, self._sizes)).astype(np.int16)
-        self._total, self._counted_steps, self._by_unit = self._sizes + step, step, None
+        self._first_unit, self._total, self._by_unit = units[self._first], (self._sizes + step).astype(np.int16), None
+        below = (units - np.repeat(self._first_unit, self._sizes)).astype(np.int32)
+        self._intervals = self._counts.astype(np.int32) << 16 | below
+
+        misses, only_one, only_two, both = self._tallies.T
+        hits = np.stack([only_one, only_two]) + both / 2
+        self._weights = np.minimum(hits * np.repeat(self._total, _N_STATES) / misses, _MAX_WEIGHT).astype(np.int16)
+
+
+def _all_bits_if_negative(values: np.ndarray) -> np.ndarray:
+    return values >> 15
 
 
 def encode_blocks(blocks: Sequence[np.ndarray]) -> Iterator[bytes]:
@@ -137,22 +145,25 @@ def encode_blocks(blocks: Sequence[np.ndarray]) -> Iterator[bytes]:
     symbols = np.ascontiguousarray(symbols.T)
 
     mixer = _Mixer(np.array([len(alphabet) for alphabet in alphabets]), symbols)
-    low, span = np.zeros(n_lanes, np.int64), np.full(n_lanes, 1 << _RANGE_BITS)
-    digits, cursor = np.empty(steps * n_lanes, np.int64), np.arange(n_lanes)
+    low, span = np.zeros(n_lanes), np.full(n_lanes, 2.0**_RANGE_BITS)
+    # A symbol costs under 16 bits, so there is at most a digit for every two.
+    digits, cursor = np.empty((steps // 2 + 1) * n_lanes), np.arange(n_lanes)
     for step, symbol in enumerate(symbols):
-        mixer.predict(step, span)
-        start, span = mixer.take(symbol)
-        low += start
+        unit = np.floor(span / mixer.predict(step))
+        first_unit, n_units = mixer.advance(symbol)
+        low += unit * first_unit
+        span = unit * n_units
         (narrow,) = (span < _MIN_RANGE).nonzero()
         leaving, place = low[narrow], cursor[narrow]
-        digits[place], cursor[narrow] = leaving >> _RANGE_BITS - _DIGIT_BITS, place + n_lanes
-        low[narrow] = (leaving & _MIN_RANGE - 1) << _DIGIT_BITS
-        span[narrow] <<= _DIGIT_BITS
+        digits[place] = digit = np.floor(leaving / _MIN_RANGE)
+        low[narrow], cursor[narrow] = (leaving - digit * _MIN_RANGE) * _DIGIT_BASE, place + n_lanes
+        span[narrow] *= _DIGIT_BASE
 
     for lane, (ids, alphabet) in enumerate(zip(blocks, alphabets)):
         gaps = _as_gaps(alphabet)
         header = struct.pack(_HEADER, steps, len(ids), len(gaps), ids_crc32(ids))
-        yield with_checksum(header + gaps + _as_code(digits[lane : cursor[lane] : n_lanes].copy(), int(low[lane])))
+        code = _as_code(digits[lane : cursor[lane] : n_lanes].astype(np.int64), int(low[lane]))
+        yield with_checksum(header + gaps + code)
 
 
 def decode_blocks(blocks: Sequence[bytes]) -> Iterator[np.ndarray]:
@@ -163,17 +174,17 @@ def decode_blocks(blocks: Sequence[bytes]) -> Iterator[np.ndarray]:
         mixer = _Mixer(np.array([len(block.alphabet) for block in lanes]), symbols)
         digits = np.concatenate([block.digits for block in lanes], dtype=np.uint32)
         cursor = offsets_of([len(block.digits) for block in lanes])[:-1] + 2
-        point = digits[cursor - 2].astype(np.int64) << _DIGIT_BITS | digits[cursor - 1]
-        span = np.full(len(lanes), 1 << _RANGE_BITS)
+        point, span = digits[cursor - 2] * _DIGIT_BASE + digits[cursor - 1], np.full(len(lanes), 2.0**_RANGE_BITS)
         for step in range(steps):
-            mixer.predict(step, span)
-            symbols[step] = symbol = mixer.symbol_at(point)
-            start, span = mixer.take(symbol)
-            point -= start
+            unit = np.floor(span / mixer.predict(step))
+            symbols[step] = symbol = mixer.symbol_at((point / unit).astype(np.int16))
+            first_unit, n_units = mixer.advance(symbol)
+            point -= unit * first_unit
+            span = unit * n_units
             (narrow,) = (span < _MIN_RANGE).nonzero()
             place = cursor[narrow]
-            point[narrow], cursor[narrow] = point[narrow] << _DIGIT_BITS | digits[place], place + 1
-            span[narrow] <<= _DIGIT_BITS
+            point[narrow], cursor[narrow] = point[narrow] * _DIGIT_BASE + digits[place], place + 1
+            span[narrow] *= _DIGIT_BASE
 
         for block, own in zip(lanes, np.ascontiguousarray(symbols.T)):
             ids = block.alphabet.take(own[: block.n_ids])
@@ -207,10 +218,12 @@ def _as_code(digits: np.ndarray, low: int) -> bytes:
 
 def _as_gaps(alphabet: np.ndarray) -> bytes:
     """Ascending ids as bytes that add up to them. A byte of 255 only adds; any other also ends a gap."""
-    fillers, rests = np.divmod(np.diff(alphabet.astype(np.int64), prepend=0), 255)
-    ends = np.cumsum(fillers + 1)
+    steps = alphabet.copy()
+    steps[1:] -= alphabet[:-1]
+    fillers = steps // 255
+    ends = (fillers + 1).cumsum(dtype=np.int64)
     gaps = np.full(ends[-1], 255, np.uint8)
-    gaps[ends - 1] = rests
+    gaps[ends - 1] = steps - 255 * fillers
     return gaps.tobytes()
 
 

@@ -27,7 +27,7 @@ from blockflow.llm.batches import as_rows, offsets_of, slices_by_weight, text_sl
 from blockflow.llm.corpus import ids_and_texts
 from blockflow.llm.range_coder import BLOCK_IDS, decode_blocks, encode_blocks, verified, with_checksum
 from blockflow.llm.task_files import attempt_file_name, commit_manifest, create_file, open_file, read_manifest
-from blockflow.llm.tokenizing import END_ID, TEXT_BYTES_PER_CALL, SharedEncoder, ids_as_binary
+from blockflow.llm.tokenizing import END_ID, SharedEncoder, ids_as_binary
 from blockflow.sources.filesystem import qualified
 
 MAGIC = b"BFTOKEN1"
@@ -72,7 +72,6 @@ def read_token_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _write_file(folder: str, encoder: SharedEncoder, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    slices = text_slices(batches, TEXT_BYTES_PER_CALL)
     entries, block_sizes = [], []
 
     def tokenize(batch: pa.RecordBatch) -> np.ndarray:
@@ -81,7 +80,7 @@ def _write_file(folder: str, encoder: SharedEncoder, batches: Iterator[pa.Record
         entries.append(np.rec.fromarrays(columns, _DOCUMENT))
         return ids
 
-    blocks = _cut_into_blocks(map(tokenize, slices))
+    blocks = _cut_into_blocks(map(tokenize, text_slices(batches)))
     if (first := next(blocks, None)) is None:
         return
     name = attempt_file_name("tokens")

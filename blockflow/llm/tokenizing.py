@@ -2,96 +2,154 @@
 
 from __future__ import annotations
 
+import json
 import os
-from functools import cached_property
-from itertools import batched, chain
+import re
+import string
+from collections.abc import Callable
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
-from blockflow.llm.batches import as_lists, offsets_of
+from blockflow.llm.batches import offsets_of
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 END_ID = 1
-TEXT_BYTES_PER_CALL = 4 << 20
+MEMO_BITS = 21
+
+# The preparation of lower-case word tokenizers. It ignores case, and never joins a letter with a mark or across spaces.
+_WORD_NORMALIZERS = [
+    {"type": "NFC"},
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+    {"type": "Lowercase"},
+]
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_PRE_TOKENIZERS = [
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+    {"type": "ByteLevel", "add_prefix_space": False, "trim_offsets": True, "use_regex": False},
+]
+_SMALL_LATIN_LETTERS = re.compile("[a-zß-öø-ÿ]+")
+_SPACE, _LETTER, _MARK = 1, 2, 3
+_ASCII_KINDS = {_SPACE: string.whitespace, _LETTER: string.ascii_letters, _MARK: string.punctuation}
+_KIND_OF_BYTE = bytes(sum(kind for kind, own in _ASCII_KINDS.items() if chr(byte) in own) for byte in range(256))
+_KEY_BYTES = 16
+# Odd 64-bit constants for multiplicative hashing.
+_MULTIPLIERS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F], np.uint64)
+
+
+class _WordMemo:
+    """Remembers the ids of short words in a hash table of fixed size, and looks up a whole text's words at once.
+
+    A slot holds a word's bytes as two numbers, so a hit is exact, and then the place and count of its ids in a pool.
+    A new word takes over its slot, and everything is forgotten when the pool is full.
+    """
 
-_MAX_REMEMBERED_BYTES = 64 << 20
-_WORDS_PER_CALL = 256
-_SEPARATOR = "\a"
-_SPACING_PROBE = " It's  a\ttest,\r\nof 12\x0bspaced\x0c \u0301words \u03a3 . 's "
+    def __init__(self, bits: int) -> None:
+        self._bits = bits
+        self._slots = np.zeros(1 << bits, [("head", "u8"), ("tail", "u8"), ("place", "i4"), ("count", "i4")])
+        self._pool, self._used = np.empty(4 << bits, np.uint32), 0
+
+    def look_up(
+        self, text: bytes, starts: np.ndarray, ends: np.ndarray, encode_word: Callable[[bytes], list[int]]
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The ids of the words ``text[start:end]`` in a row, and the offsets of each word's."""
+        if self._used > 3 << self._bits:
+            self._slots[:], self._used = 0, 0
+        head, tail = self._keys(text, starts, ends - starts)
+        slot = ((head * _MULTIPLIERS[0] + tail * _MULTIPLIERS[1]) >> 64 - self._bits).view(np.int64)
+        found, is_long = self._slots.take(slot), ends - starts > _KEY_BYTES
+        places, counts = found["place"].astype(np.int64), found["count"].astype(np.int64)
+
+        missed = np.flatnonzero((found["head"] != head) | (found["tail"] != tail) | (counts == 0) | is_long)
+        words = [text[start:end] for start, end in zip(starts[missed].tolist(), ends[missed].tolist())]
+        places[missed], counts[missed] = self._add_to_pool(words, encode_word)
+        new = missed[~is_long[missed]]
+        self._slots[slot[new]] = np.rec.fromarrays([head[new], tail[new], places[new], counts[new]], self._slots.dtype)
+
+        offsets = offsets_of(counts)
+        return self._pool.take(np.repeat(places - offsets[:-1], counts) + np.arange(offsets[-1])), offsets
+
+    @staticmethod
+    def _keys(text: bytes, starts: np.ndarray, lengths: np.ndarray) -> list[np.ndarray]:
+        """Each word's first and second eight bytes, filled up with 0xFF, which UTF-8 never uses."""
+        eights = np.ndarray(len(text) + 9, "<u8", text + bytes(_KEY_BYTES), strides=1)
+        filling = np.array([(1 << 64) - (1 << 8 * length) for length in range(9)], np.uint64)
+        return [eights[starts + skip] | filling.take(lengths - skip, mode="clip") for skip in (0, 8)]
+
+    def _add_to_pool(self, words: list[bytes], encode_word: Callable) -> tuple[np.ndarray, np.ndarray]:
+        numbers: dict[bytes, int] = {}
+        which = np.array([numbers.setdefault(word, len(numbers)) for word in words], np.int64)
+        encoded = list(map(encode_word, numbers))
+        offsets = self._used + offsets_of(list(map(len, encoded)))
+        if offsets[-1] > len(self._pool):
+            self._pool = np.resize(self._pool, offsets[-1])
+        self._pool[self._used : offsets[-1]], self._used = list(chain.from_iterable(encoded)), offsets[-1]
+        return offsets[which], np.diff(offsets)[which]
 
 
 class TextEncoder:
     """Encodes texts exactly as ``Tokenizer.encode(text, add_special_tokens=False)`` does, plus an end id.
 
-    If the tokenizer drops white space, a text's ids are those of its words in turn. Each distinct word is then encoded
-    once and remembered, up to a fixed amount of memory, which is many times faster. Other tokenizers get whole texts.
+    Under a lower-case word tokenizer, a text's ids are those of its words in turn. The library is then asked once per
+    word and its answers are remembered in ``2 ** memo_bits`` slots, which is many times faster. Other tokenizers get
+    whole texts, and so does a text that spells a special token.
     """
 
-    def __init__(self, definition: str, end_id: int) -> None:
-        self._definition, self._end_id = definition, end_id
-        self._remembered = pa.schema({"word": pa.string(), "ids": pa.list_(pa.uint32())}).empty_table()
+    def __init__(self, definition: str, end_id: int, memo_bits: int = MEMO_BITS) -> None:
+        self._tokenizer, self._end_id = Tokenizer.from_str(definition), end_id
+        self._tokenizer.no_truncation()
+        self._tokenizer.no_padding()
+        self._merge = self._tokenizer.model.tokenize
+        self._spell_bytes = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self._memo = _WordMemo(memo_bits)
+        parts = json.loads(definition)
+        self._special_tokens = [token["content"].encode() for token in parts["added_tokens"]]
+        self._by_word = (
+            (parts["normalizer"] or {}).get("normalizers") == _WORD_NORMALIZERS
+            and (parts["pre_tokenizer"] or {}).get("pretokenizers") == _WORD_PRE_TOKENIZERS
+            and not any(token["normalized"] for token in parts["added_tokens"])
+            # Otherwise, putting a word in lower case could turn it into a special token.
+            and all(len(_word_bounds(token)[0]) > 1 for token in self._special_tokens)
+        )
 
     def encode(self, texts: pa.StringArray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``texts`` in a row, as uint32, and how many belong to each text."""
-        if self._drops_white_space:
-            words = pc.ascii_split_whitespace(texts.cast(pa.string()))
-            coded = words.flatten().dictionary_encode()
-            per_word = self._recall(coded.dictionary).take(coded.indices)
-            ids, offsets = per_word.flatten().to_numpy(), per_word.offsets.to_numpy()[words.offsets.to_numpy()]
-        else:
-            per_text = pa.array([self._ids(text) for text in texts.to_pylist()], pa.list_(pa.uint32()))
-            ids, offsets = per_text.flatten().to_numpy(), per_text.offsets.to_numpy()
-        return np.insert(ids, offsets[1:], self._end_id), np.diff(offsets).astype(np.int64) + 1
-
-    @cached_property
-    def _tokenizer(self) -> Tokenizer:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        tokenizer = Tokenizer.from_str(self._definition)
-        tokenizer.no_truncation()
-        tokenizer.no_padding()
-        return tokenizer
-
-    @cached_property
-    def _drops_white_space(self) -> bool:
-        by_word = list(chain.from_iterable(map(self._ids, _SPACING_PROBE.split())))
-        return self._ids(_SPACING_PROBE) == by_word and len(self._ids(_SEPARATOR)) == 1
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
-
-    def _recall(self, words: pa.StringArray) -> pa.ListArray:
-        """The ids of each of some distinct words."""
-        places = pc.index_in(self._remembered["word"], value_set=words)
-        known_ids, known = self._remembered["ids"].filter(places.is_valid()), places.drop_null().to_numpy()
-        unknown = np.delete(np.arange(len(words)), known)
-        new_words = words.take(unknown)
-        new_ids = self._encode_words(new_words.to_pylist())
-        if self._remembered.nbytes > _MAX_REMEMBERED_BYTES:
-            # Frequent words are met early, so the older half is the one worth keeping.
-            self._remembered = self._remembered.slice(0, len(self._remembered) // 2)
-        self._remembered = pa.concat_tables([self._remembered, pa.table({"word": new_words, "ids": new_ids})])
-        return pa.concat_arrays([*known_ids.chunks, new_ids]).take(np.argsort(np.concatenate([known, unknown])))
-
-    def _encode_words(self, words: list[str]) -> pa.ListArray:
-        """Many words go into one call, between separators. Where the words hold that token too, they go one by one."""
-        (separator,) = self._ids(_SEPARATOR)
-        ids, lengths = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
-        for group in batched(words, _WORDS_PER_CALL):
-            joined = np.array(self._ids(f" {_SEPARATOR} ".join([*group, ""])), np.uint32)
-            ends = np.flatnonzero(joined == separator)
-            if len(ends) == len(group):
-                ids.append(joined[joined != separator])
-                lengths.append(np.diff(ends, prepend=-1) - 1)
-            else:
-                single = [np.array(self._ids(word), np.uint32) for word in group]
-                ids += single
-                lengths.append(np.array([len(each) for each in single]))
-        return as_lists(np.concatenate(ids), np.concatenate(lengths))
+        originals = texts.cast(pa.binary()).to_pylist()
+        by_word = [self._by_word and not any(token in text for token in self._special_tokens) for text in originals]
+        simple = [text if is_simple else b"" for text, is_simple in zip(originals, by_word)]
+        joined = b" ".join(simple).lower()
+        starts, ends = _word_bounds(joined)
+        ids, word_offsets = self._memo.look_up(joined, starts, ends, self._encode_word)
+        offsets = word_offsets[np.searchsorted(starts, offsets_of([len(text) + 1 for text in simple]))]
+        per_text = [
+            own if is_simple else np.array(self._encode_whole(text), np.uint32)
+            for own, text, is_simple in zip(np.split(ids, offsets[1:-1]), originals, by_word)
+        ]
+        end = np.array([self._end_id], np.uint32)
+        return np.concatenate([run for own in per_text for run in (own, end)]), np.array(list(map(len, per_text))) + 1
+
+    def _encode_word(self, word: bytes) -> list[int]:
+        """A run of small letters is already normalised and in one piece, so it goes straight to the library's model."""
+        if word.isalpha():
+            return [token.id for token in self._merge(word.decode())]
+        if _SMALL_LATIN_LETTERS.fullmatch(letters := word.decode(errors="replace")):
+            return [token.id for token in self._merge(self._spell_bytes(letters)[0][0])]
+        return self._encode_whole(word)
+
+    def _encode_whole(self, text: bytes) -> list[int]:
+        return self._tokenizer.encode(text.decode(errors="replace"), add_special_tokens=False).ids
+
+
+def _word_bounds(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """Where words start and end: at white space, and between a letter and a mark, which leaves fewer distinct ones."""
+    kinds = np.frombuffer((b" " + text + b" ").translate(_KIND_OF_BYTE), np.uint8)
+    is_space, cut = kinds == _SPACE, (kinds[:-1] == _LETTER) & (kinds[1:] == _MARK)
+    return np.flatnonzero((is_space[:-1] > is_space[1:]) | cut), np.flatnonzero((is_space[:-1] < is_space[1:]) | cut)
 
 
 class SharedEncoder:
