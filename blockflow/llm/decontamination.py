@@ -35,9 +35,10 @@ def shingle_hashes(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
     """A 64-bit hash for each shingle of a text, repeats included."""
 
     def hash_all(words: Column) -> Column:
-        n_shingles = F.least(F.size(words), F.greatest(F.size(words) - shingle_words + 1, F.lit(1)))
-        firsts = F.slice(words, 1, n_shingles)
-        return F.transform(firsts, lambda word, at: F.xxhash64(word, *[words[at + n] for n in range(1, shingle_words)]))
+        def hash_from(word: Column, at: Column) -> Column:
+            return F.xxhash64(word, *[F.get(words, at + ahead) for ahead in range(1, shingle_words)])
+
+        return F.transform(F.slice(words, 1, F.greatest(F.size(words) - shingle_words + 1, F.lit(1))), hash_from)
 
     return let(F.regexp_extract_all(F.lower(whole_text(text)), F.lit(r"[\p{L}\p{N}]+"), 0), hash_all)
 
