@@ -8,6 +8,8 @@ cut no link wherever they lie, so they stay out of the passes and fill the remai
 
 from __future__ import annotations
 
+from collections import Counter
+
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,6 +24,7 @@ N_SHARDS = 8
 MAX_PASSES = 12
 
 _UNLINKED = -1
+_BANDS_PER_DOUBLING = 4
 _BYTES_PER_QUOTA = 128
 
 
@@ -46,30 +49,25 @@ def shard_documents(
     )
     numbered = with_positions(materialize(described), [], ["doc_id", "text_hash"]).withColumnRenamed("position", "node")
     nodes, measured = materialize_measured(numbered)
-
-    # Copies are linked as a star around the first of them, not pair by pair.
-    same_text = ["text_hash", "text_crc32", "size"]
-    centres = nodes.groupBy(*same_text).agg(F.min("node").alias("centre"), F.count("*").alias("copies"))
-    edges = join_figures(nodes, centres.where("copies > 1"), same_text).select("node", "centre")
+    capacities = measured["rows"] // n_shards + (np.arange(n_shards) < measured["rows"] % n_shards)
+    edges = _stars_of_copies(nodes, capacities)
     if links is not None:
         starts, ends = (nodes.select(F.col("doc_id").alias(end), F.col("node").alias(f"node_{end}")) for end in "ab")
-        edges = edges.union(links.toDF("a", "b").join(starts, "a").join(ends, "b").select("node_a", "node_b"))
-
-    capacities = measured["rows"] // n_shards + (np.arange(n_shards) < measured["rows"] % n_shards)
+        linked = links.toDF("a", "b").join(starts, "a").join(ends, "b")
+        edges = edges.union(linked.selectExpr("greatest(node_a, node_b)", "least(node_a, node_b)", "1D"))
     placed = propagate_labels(edges, capacities, max_passes)
     return _fill_up(nodes, placed, capacities).select("doc_id", "size", "text_crc32", "shard", "slot")
 
 
 def propagate_labels(edges: DataFrame, capacities: np.ndarray, max_passes: int = MAX_PASSES) -> DataFrame:
-    """A ``shard`` for each linked ``node``, within the ``capacities``, with the fewest cut ``edges`` of any pass.
+    """A ``shard`` for each linked ``node``, within the ``capacities``, from the pass that cuts the least weight.
 
-    Node n starts in shard n mod k, which must fit the capacities. Neighbours that moved at once would only trade
-    places. So nodes that are lower than all their neighbours, such as the centre of a star, take turns with the rest.
-    The passes end when no link is cut or when neither turn has lowered the cut.
+    ``edges`` have a follower, a leader and a weight. Node n starts in shard n mod k, which must fit the capacities.
+    Neighbours that moved at once would only trade places. So nodes that lead in all their edges, such as the centre of
+    a star, take turns with the rest. The passes end when no link is cut or when neither turn has lowered the cut.
     """
-    n_shards, edges = len(capacities), edges.toDF("a", "b").where("a != b")
-    both_ways = edges.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    arcs = materialize(both_ways)
+    n_shards, edges = len(capacities), edges.toDF("a", "b", "weight").where("a != b")
+    arcs = materialize(edges.selectExpr("stack(2, a, b, false, b, a, true) AS (node, neighbour, leads)", "weight"))
     placed = materialize(arcs.select("node").distinct().withColumn("shard", (F.col("node") % n_shards).cast("int")))
     best, least_cut, best_pass = placed, np.inf, 0
     best_table, table = LoopTable(), LoopTable()
@@ -80,22 +78,39 @@ def propagate_labels(edges: DataFrame, capacities: np.ndarray, max_passes: int =
             best_table, table = table, best_table
         if not cut or number - best_pass >= 2 or number == max_passes:
             break
-        movers = wishes.where((F.col("gain") > 0) & (F.col("is_lowest") == bool(number % 2)))
+        movers = wishes.where((F.col("gain") > 0) & (F.col("leads") == bool(number % 2)))
         moved = _admit(movers, capacities - _loads(wishes, n_shards)).select("node", F.col("target").alias("moved_to"))
         placed = wishes.join(moved, "node", "left").select("node", F.coalesce("moved_to", "shard").alias("shard"))
     table.release()
     return best.select("node", "shard")
 
 
+def _stars_of_copies(nodes: DataFrame, capacities: np.ndarray) -> DataFrame:
+    """Edges from copies to one of them, their centre, instead of pair by pair.
+
+    A star's edges weigh about 1 together, in powers of two, which add up alike in any order. So a large group cannot
+    crowd small ones apart. There are at most as many groups that fill a shard as there are shards, and the others take
+    a centre outside those shards if they can.
+    """
+    same_text, start = ["text_hash", "text_crc32", "size"], F.col("node") % len(capacities)
+    groups, fills_a_shard = nodes.groupBy(*same_text), F.count("*") >= int(capacities[0])
+    largest = groups.agg(F.min("node").alias("node"), fills_a_shard.alias("fills")).where("fills")
+    taken = [shard for (shard,) in largest.select(start).collect()]
+    elsewhere = F.when(~fills_a_shard, F.min(F.when(~start.isin(taken), F.col("node"))))
+    stars = groups.agg(F.coalesce(elsewhere, F.min("node")).alias("centre"), (F.count("*") - 1).alias("n_edges"))
+    weight = F.pow(0.5, F.length(F.bin("n_edges")) - 1)
+    return join_figures(nodes, stars.where("n_edges > 0"), same_text).select("node", "centre", weight)
+
+
 def _wishes(arcs: DataFrame, placed: DataFrame) -> DataFrame:
-    """Each node's ``shard``, its links that are ``cut``, and the ``gain`` in links of moving to its best ``target``."""
+    """Each node's ``shard``, the weight of its ``cut`` links, and the ``gain`` of moving to its best ``target``."""
     neighbours = arcs.join(placed.toDF("neighbour", "shard"), "neighbour")
     by_shard = (
         neighbours.unionByName(placed, allowMissingColumns=True)
         .groupBy("node", "shard")
         .agg(
-            F.count("neighbour").alias("links"),
-            F.min("neighbour").alias("lowest"),
+            F.coalesce(F.sum("weight"), F.lit(0.0)).alias("links"),
+            F.bool_and("leads").alias("leads"),
             F.bool_or(F.isnull("neighbour")).alias("is_own"),
         )
     )
@@ -105,25 +120,30 @@ def _wishes(arcs: DataFrame, placed: DataFrame) -> DataFrame:
         F.max_by("shard", F.struct("links", F.xxhash64("node", "shard"))).alias("target"),
         (F.max("links") - own_links).alias("gain"),
         (F.sum("links") - own_links).alias("cut"),
-        (F.col("node") < F.min("lowest")).alias("is_lowest"),
+        F.bool_and("leads").alias("leads"),
     )
 
 
 def _admit(movers: DataFrame, room: np.ndarray) -> DataFrame:
-    """The movers within the quota of their pair of shards. Only the counts per pair are collected."""
-    asking = {(shard, target): count for shard, target, count in movers.groupBy("shard", "target").count().collect()}
-    room, quotas = room.tolist(), {}
-    for (shard, target), count in sorted(asking.items()):
-        swapped = min(count, asking.get((target, shard), 0))
+    """The movers within the quota of their pair of shards. Only counts per pair and band of gain are collected."""
+    movers = movers.withColumn("band", F.floor(-F.log2("gain") * _BANDS_PER_DOUBLING))
+    requests = sorted(movers.groupBy("band", "shard", "target").count().collect())
+    room, asking, quotas = room.tolist(), Counter(), Counter()
+    for _, shard, target, count in requests:
+        asking[shard, target] += count
+    swaps = {(shard, target): min(count, asking[target, shard]) for (shard, target), count in asking.items()}
+    for _, shard, target, count in requests:
+        swapped = min(count, swaps[shard, target])
         added = min(count - swapped, room[target])
+        swaps[shard, target] -= swapped
         room[target] -= added
         room[shard] += added
-        quotas[shard, target] = swapped + added
+        quotas[shard, target] += swapped + added
     if quotas == asking:
         return movers
     rows = [(*pair, quota) for pair, quota in quotas.items()]
     limits = small_table(movers.sparkSession, rows, "shard int, target int, quota long")
-    queued = with_positions(movers.withColumn("loss", -F.col("gain")), ["shard", "target"], ["node"], ["loss"])
+    queued = with_positions(movers, ["shard", "target"], ["node"], ["band"])
     limits = broadcast_if_small(limits, len(rows) * _BYTES_PER_QUOTA)
     return queued.join(limits, ["shard", "target"]).where("position < quota")
 

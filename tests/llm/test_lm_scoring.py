@@ -98,7 +98,8 @@ def test_held_out_prose_costs_fewer_bits_than_its_shuffled_letters(spark, model)
     text = prose("held out")
     # Deliberately corrupted text, made up for the test.
     shuffled = "".join(random.Random(8).sample(text, len(text)))
-    (_, natural), (_, noise) = rows_of(model.score(documents(spark, enumerate([text, shuffled]))), "doc_id", "bits_per_byte")
+    scores = model.score(documents(spark, enumerate([text, shuffled])))
+    (_, natural), (_, noise) = rows_of(scores, "doc_id", "bits_per_byte")
     assert natural < 2.2 and noise > 6
 
 

@@ -15,7 +15,7 @@ from tests.llm.test_quality import junk
 from tests.llm.test_warc import ROWS as ODD_PAGES
 from tests.support import assert_same_table, rows_of
 
-QUERIES = [query for _, query in inspect.getmembers(queries, inspect.isfunction) if query.__module__ == queries.__name__]
+QUERIES = [each for _, each in inspect.getmembers(queries, inspect.isfunction) if each.__module__ == queries.__name__]
 
 
 @pytest.mark.parametrize("query", [*QUERIES, corpus_pipeline.run])

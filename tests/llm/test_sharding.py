@@ -35,9 +35,10 @@ def test_copies_end_up_together_under_any_partitioning(spark):
 def test_quotas_hold_against_a_group_larger_than_a_shard(spark, without_broadcasts):
     rows = [(n, "the same" if n % 3 == 0 else f"text {n % 30 if n < 90 else n}") for n in range(603)]
     found = checked_layout(shard_documents(documents(spark, rows)), rows, 8)
-    crowd = Counter(row.shard for row in found if row.doc_id % 3 == 0)
-    assert max(crowd.values()) >= 65
-    assert sum(count > 1 for count in shards_per_text(found).values()) <= 2
+    ((fullest, n_copies),) = Counter(row.shard for row in found if row.doc_id % 3 == 0).most_common(1)
+    assert n_copies >= 65
+    assert all(row.doc_id % 3 == 0 or row.doc_id < 90 for row in found if row.shard == fullest)
+    assert sum(count > 1 for count in shards_per_text(found).values()) == 1
 
 
 def test_full_shards_trade_documents_to_cut_fewer_links(spark):

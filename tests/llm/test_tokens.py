@@ -16,7 +16,8 @@ from blockflow.llm.token_files import read_token_files, write_token_files
 from blockflow.llm.tokenizing import TextEncoder
 from tests.llm.support import documents, in_order, odd_documents, packed, prose, token_ids, tokenizer_file
 
-FRAGMENTS = [*"aZé É'.,!<|>\t\n\x00\x1c\x85\xa0\u0301\u0338İΣß×7😀", "'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "x" * 15]
+FRAGMENTS = [*"aZé É'.,!<|>\t\n\x00\x1c\x85\xa0\u0301\u0338İΣß×7😀", "'s", "'LL", "x" * 15]
+FRAGMENTS += ["<|endoftext|>", "<|ENDOFTEXT|>"]
 
 
 def encoder_of(name="word_bpe_49k.json", **options):
