@@ -1,148 +1,131 @@
-"""Dividing many weighted graphs into groups by merging the best pair of groups again and again.
+"""Dividing many weighted graphs into groups by merging linked groups, many at a time.
 
-Greedy merging is sequential, so one task does it for one graph, but never for more than a bounded number of groups.
-A larger graph takes several passes. Each hands the task the groups whose merges are due first, and Spark then adds
-up the links between the groups that result.
+In each pass, every group chooses the neighbour whose merge has most merit. One that chooses a greater group asks to
+join it; one that chooses a lesser group stays where it is and hosts. A host takes its own choice first and then the
+others by merit, as long as those before them have not spoilt the merge. So a hub gathers its followers in one pass, and
+the best merge of each graph always happens.
+
+All of it is joins and aggregates over the links. No task holds a graph, and ties fall by hashes of the ids, so the
+result depends neither on the partitioning nor on which other graphs are there.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from types import SimpleNamespace
-from typing import Any
+from dataclasses import dataclass
+from functools import partial
 
-import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockflow.operators.graphs import relabel
-from blockflow.operators.joins import join_figures
-from blockflow.scratch import materialize, materialize_all, materialize_measured
+from blockflow.operators.joins import with_group_figures
+from blockflow.scratch import LoopTable
+from blockflow.session import run_together
 
-# Two square matrices of this size take 256 MB.
-MAX_GROUPS_PER_TASK = 4000
+# A group waits for the next pass if those that join before it leave less than this share of its merge's merit.
+_MIN_MERIT_LEFT = 0.5
+# A host's queue is added up by bands of merit and lots within them, so it is short however many ask to join.
+_BANDS_PER_E_FOLD, _LOTS_PER_BAND = 16, 64
 
-# The merit of merging two groups, which merge only if it is positive. The pair has ``weight`` and ``contact`` (sums
-# over the links between the two), ``degree_a``, ``degree_b``, ``size_a``, ``size_b`` and its graph's ``total`` weight.
-# These are Spark columns or numpy arrays, so a merit keeps to arithmetic.
-Merit = Callable[[SimpleNamespace], Any]
 
-_PAIR = ("weight", "contact", "degree_a", "degree_b", "size_a", "size_b", "total")
+@dataclass(frozen=True)
+class MergeRule:
+    """Which groups should merge.
 
+    ``merit`` must be positive for a merge and the same from both sides. It may use ``weight`` and ``contact`` (sums
+    over the links between the two), ``degree_a``, ``degree_b``, ``size_a``, ``size_b`` and their graph's ``total``
+    weight. ``greater_by`` says by which of ``size`` and ``degree`` one group is greater than another.
+    """
 
-def modularity_gain() -> Merit:
-    """The rise in weighted modularity (Clauset, Newman and Moore, 2004)."""
-    return lambda pair: (2 * pair.weight * pair.total - pair.degree_a * pair.degree_b) / (2 * pair.total * pair.total)
+    merit: Column
+    greater_by: tuple[str, ...]
 
 
-def compact_districts(max_size: int) -> Merit:
-    """Visits per pair of members, for groups that are in contact and have at most ``max_size`` members together.
+def modularity_gain() -> MergeRule:
+    """The rise in weighted modularity (Clauset, Newman and Moore, 2004).
 
-    A longer common border and more room to spare count in favour, which keeps districts compact and even.
+    It is damped by the groups' degrees, or large groups would swallow small ones before those had found each other.
     """
+    degrees = F.col("degree_a") * F.col("degree_b")
+    return MergeRule(F.try_divide(2 * F.col("weight") * F.col("total") - degrees, F.sqrt(F.sqrt(degrees))), ("degree",))
 
-    def merit(pair: SimpleNamespace) -> Any:
-        room = max_size + 1 - pair.size_a - pair.size_b
-        return (pair.weight + 1) / (pair.size_a * pair.size_b) * room * pair.contact / (pair.contact + 1)
 
-    return merit
+def compact_districts(max_size: int) -> MergeRule:
+    """Visits per pair of members, for groups that are in contact and have at most ``max_size`` members together.
+
+    A longer common border counts as up to one more visit, which keeps districts compact where there are no flows.
+    """
+    density = F.expr("(weight + contact / (contact + 1)) / (size_a * size_b)")
+    fits = (F.col("contact") > 0) & (F.col("size_a") + F.col("size_b") <= max_size)
+    return MergeRule(F.when(fits, density), ("size", "degree"))
 
 
-def agglomerate(links: DataFrame, merit: Merit, max_groups_per_task: int = MAX_GROUPS_PER_TASK) -> DataFrame:
+def agglomerate(links: DataFrame, rule: MergeRule) -> DataFrame:
     """Each ``node`` with its ``graph`` and the smallest node of its ``group``, once no merge has any merit.
 
-    ``links`` is a stored table with one row per ``graph`` and pair of nodes ``a < b``, with ``weight`` and ``contact``.
+    ``links`` is a stored table with one row per ``graph`` and pair of nodes ``a < b``, with a whole-number ``weight``
+    and ``contact``. No node is in two graphs.
     """
-    if max_groups_per_task < 2:
-        raise ValueError("A task needs at least two groups to merge")
     links = links.selectExpr("graph", "a", "b", "double(weight) AS weight", "double(contact) AS contact")
     ends = links.selectExpr("graph", "explode(array(a, b)) AS node", "weight")
-    nodes = materialize(ends.groupBy("graph", "node").agg(F.sum("weight").alias("degree")))
-    members = nodes.withColumn("group", F.col("node"))
+    nodes = ends.groupBy("graph", "node").agg(F.sum("weight").alias("degree")).withColumn("group", F.col("node"))
+    member_table, link_table, choice_table, merge_table = (LoopTable() for _ in range(4))
+    members = member_table.replace(with_group_figures(nodes, ["graph"], total=F.sum("degree") / 2))
     while True:
-        pairs = materialize(_described_pairs(links, members))
-        queue, measured = materialize_measured(
-            _queue(pairs, merit),
-            graphs=F.count_if(F.col("turn") == 1),
-            waiting=F.count_if(F.col("turn") > max_groups_per_task),
+        choices, measured = choice_table.replace_measured(_choices(links, members, rule))
+        if not measured["rows"]:
+            break
+        merges = merge_table.replace(_merges(choices, rule))
+        members, links = run_together(
+            links.sparkSession,
+            partial(member_table.replace, relabel(members, "group", merges)),
+            partial(link_table.replace, _links_after(links, merges)),
         )
-        due = queue.where(F.col("turn") <= max_groups_per_task).select("group")
-        among_due = pairs.join(due.toDF("a"), "a", "left_semi").join(due.toDF("b"), "b", "left_semi")
-        n_tasks = max(1, min(measured["graphs"], links.sparkSession.sparkContext.defaultParallelism))
-        graphs = among_due.repartition(n_tasks, "graph").groupBy("graph")
-        merges = materialize(graphs.applyInArrow(_greedy_merging(merit), "group long, into long"))
-        members = relabel(members, "group", merges)
-        if not measured["waiting"]:
-            return members.select("graph", "node", "group")
-        members, links = materialize_all(members, _links_after(links, merges))
-
-
-def _described_pairs(links: DataFrame, members: DataFrame) -> DataFrame:
-    """Add to the links between groups all else that a merit needs."""
-    groups = members.groupBy("group").agg(F.sum("degree"), F.count("*").cast("double"))
-    totals = members.groupBy("graph").agg((F.sum("degree") / 2).alias("total"))
-    for end in "ab":
-        links = links.join(groups.toDF(end, f"degree_{end}", f"size_{end}"), end)
-    return join_figures(links, totals, ["graph"])
-
+    for table in (link_table, choice_table, merge_table):
+        table.release()
+    return with_group_figures(members, ["group"], first=F.min("node")).selectExpr("graph", "node", "first AS `group`")
 
-def _queue(pairs: DataFrame, merit: Merit) -> DataFrame:
-    """The groups that can still merge, with their ``turn`` in their graph by the merit of their best merge.
 
-    A group's best partner comes no later than right after it, so any front of the queue has a merge to make.
-    """
-    rated = pairs.withColumn("merit", merit(SimpleNamespace(**{name: F.col(name) for name in _PAIR})))
-    offers = rated.where("merit > 0").withColumn("group", F.explode(F.array("a", "b")))
-    best = offers.groupBy("graph", "group").agg(F.max(F.struct("merit", "a", "b")).alias("best"))
-    # Only the groups are sorted together, which for block groups the census bounds; their links are not.
-    turn = F.row_number().over(Window.partitionBy("graph").orderBy(F.desc("best"), "group"))
-    return best.select("group", turn.alias("turn"))
+def _choices(links: DataFrame, members: DataFrame, rule: MergeRule) -> DataFrame:
+    """Each group ``a`` that can still merge, its best partner ``b``, their figures, and whether ``a`` ``joins``."""
+    groups = members.groupBy("group").agg(F.sum("degree"), F.count("*").cast("double"), F.max("total"))
+    for end in "ab":
+        links = links.join(groups.toDF(end, f"degree_{end}", f"size_{end}", f"total_{end}").hint("rebalance"), end)
+    rated = links.withColumn("total", F.greatest("total_a", "total_b")).withColumn("merit", rule.merit)
+
+    def seen_from(own: str, other: str) -> Column:
+        sides, figures = {"a": own, "b": other}, ("", "degree_", "size_")
+        return F.struct(*[F.col(figure + sides[side]).alias(figure + side) for side in sides for figure in figures])
+
+    def greatness(end: str) -> Column:
+        return F.struct(*[F.col(f"{name}_{end}").alias(name) for name in rule.greater_by], F.col(end).alias("id"))
+
+    both_sides = F.inline(F.array(seen_from("a", "b"), seen_from("b", "a")))
+    offers = rated.where("merit > 0").select(
+        "merit", F.xxhash64("a", "b").alias("tie"), "weight", "contact", "total", both_sides
+    )
+    best = offers.groupBy("a").agg(F.max(F.struct(*offers.columns)).alias("best")).select("best.*")
+    return best.withColumn("joins", greatness("b") > greatness("a"))
+
+
+def _merges(choices: DataFrame, rule: MergeRule) -> DataFrame:
+    """Each group ``a`` that joins its host ``b`` in this pass."""
+    hosts = choices.where("NOT joins").selectExpr("a AS b", "b AS favourite")
+    turn = F.struct(
+        (F.col("a") != F.col("favourite")).alias("waits"),
+        F.floor(-F.log("merit") * _BANDS_PER_E_FOLD).alias("band"),
+        F.pmod("tie", _LOTS_PER_BAND).alias("lot"),
+    )
+    guests = choices.where("joins").join(hosts, "b").withColumn("turn", turn)
+    so_far = Window.partitionBy("b").orderBy("turn")
+    queues = guests.groupBy("b", "turn").agg(F.sum("degree_a").alias("degree"), F.sum("size_a").alias("size"))
+    queues = queues.withColumns({name: F.sum(name).over(so_far) for name in ("degree", "size")})
+    grown = {f"{name}_b": F.col(f"{name}_b") + F.col(name) - F.col(f"{name}_a") for name in ("degree", "size")}
+    queued = guests.join(queues, ["b", "turn"]).withColumns(grown)
+    return queued.where(rule.merit >= _MIN_MERIT_LEFT * F.col("merit")).select("a", "b")
 
 
 def _links_after(links: DataFrame, merges: DataFrame) -> DataFrame:
     between = relabel(relabel(links, "a", merges), "b", merges).where("a != b")
     pair = F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")
-    return between.groupBy("graph", *pair).agg(F.sum("weight").alias("weight"), F.sum("contact").alias("contact"))
-
-
-def _greedy_merging(merit: Merit) -> Callable[[pa.Table], pa.Table]:
-    """A task's work: from described pairs to each ``group`` and the smallest group ``into`` which it merges."""
-
-    def merge(table: pa.Table) -> pa.Table:
-        given = {name: table[name].to_numpy() for name in ("a", "b", *_PAIR)}
-        ids, ends = np.unique([given["a"], given["b"]], return_inverse=True)
-        a, b = ends.reshape(2, -1)
-        weight, contact = np.zeros((2, len(ids), len(ids)))
-        degree, size = np.zeros((2, len(ids)))
-        for here, there, end in ((a, b, "a"), (b, a, "b")):
-            weight[here, there], contact[here, there] = given["weight"], given["contact"]
-            degree[here], size[here] = given[f"degree_{end}"], given[f"size_{end}"]
-
-        def merits_of(i: int) -> np.ndarray:
-            figures = weight[i], contact[i], degree[i], degree, size[i], size, given["total"][0]
-            return merit(SimpleNamespace(**dict(zip(_PAIR, figures))))
-
-        def absorb(i: int, j: int) -> None:
-            for matrix in (weight, contact):
-                matrix[i] += matrix[j]
-                matrix[:, i] = matrix[i]
-                matrix[j] = matrix[:, j] = matrix[i, i] = 0
-            degree[i] += degree[j]
-            size[i] += size[j]
-
-        # An upper bound of each group's best merit, made exact only when it comes to the top.
-        ceiling, into = np.full(len(ids), np.inf), np.arange(len(ids))
-        while ceiling[top := ceiling.argmax()] > 0:
-            merits = merits_of(top)
-            if merits.max() < ceiling[top]:
-                ceiling[top] = merits.max()
-                continue
-            kept, gone = sorted((top, merits.argmax()))
-            absorb(kept, gone)
-            into[into == gone] = kept
-            ceiling = np.maximum(ceiling, merits_of(kept))
-            ceiling[kept], ceiling[gone] = np.inf, 0
-        return pa.table({"group": ids, "into": ids[into]})
-
-    return merge
+    return between.groupBy(*pair).agg(F.sum("weight").alias("weight"), F.sum("contact").alias("contact"))

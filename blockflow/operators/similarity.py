@@ -1,79 +1,43 @@
-"""Exact top-k cosine similarity between destinations' catchments."""
+"""Top-k cosine similarity between destinations' catchments, in work that is linear in their entries."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from blockflow.operators.joins import with_group_figures
-from blockflow.operators.ordered import materialize_in_ranges, range_bucket
 from blockflow.scratch import materialize
 
-ENTRIES_PER_BLOCK = 2_000_000
-_MIN_BLOCKS = 4
-
+CHAMPIONS_PER_ORIGIN = 64
+_CANDIDATES_PER_RESULT = 8
 
-def most_similar(links: DataFrame, k: int, entries_per_block: int = ENTRIES_PER_BLOCK) -> DataFrame:
-    """For each ``destination``, the ``k`` others with the most similar ``visitors`` per ``origin``.
 
-    This is a blocked sparse matrix product. Destinations are cut into blocks of neighbouring ids, and two blocks
-    meet only with the entries of origins that they share. A task holds two blocks at most, works through one
-    destination at a time and emits its best ``k``. So pairs are never shuffled, even if one origin visits everything.
-    """
-    links, limits = materialize_in_ranges(links, "destination", entries_per_block, _MIN_BLOCKS)
-    links = with_group_figures(links, ["destination"], length=F.sqrt(F.sum(F.pow("visitors", 2))))
-    value, block = F.col("visitors") / F.col("length"), range_bucket("destination", limits)
-    entries = materialize(links.select("origin", "destination", value.alias("value"), block.alias("own")))
+def most_similar(links: DataFrame, k: int, champions_per_origin: int = CHAMPIONS_PER_ORIGIN) -> DataFrame:
+    """For each ``destination``, ``k`` ``other`` ones with very similar ``visitors`` per ``origin``, by ``rank``.
 
-    # Each entry goes to every block that its origin visits: once to seek partners there, and once as a candidate.
-    seekers = entries.join(entries.select("origin", F.col("own").alias("met")).distinct(), "origin")
-    candidates = seekers.toDF("shared", "other", "other_value", "home", "seeking")
-    n_meetings = (len(limits) + 1) ** 2
-    seeking, sought = (
-        side.repartition(n_meetings, *blocks).groupBy(*blocks)
-        for side, blocks in ((seekers, ("own", "met")), (candidates, ("seeking", "home")))
-    )
-    best_first = Window.partitionBy("destination").orderBy(F.desc("similarity"), "other")
-    return (
-        seeking.cogroup(sought)
-        .applyInArrow(_best_partners(k), "destination long, other long, similarity double")
-        .withColumn("similarity", F.least("similarity", F.lit(1.0)))
-        .withColumn("rank", F.row_number().over(best_first))
-        .where(F.col("rank") <= k)
-    )
+    An origin's champions are the destinations in whose catchments it weighs most. Each destination meets the champions
+    of all its origins, and the few that it has most in common with there get their exact ``similarity``, from both
+    whole catchments. An origin that visits everything thus costs no more per destination than any other.
 
+    The search is exact while no origin has more destinations than champions. Beyond that it can miss a partner for
+    which the shared origins all matter less than they do for many others.
+    """
+    links = with_group_figures(materialize(links), ["destination"], length=F.sqrt(F.sum(F.pow("visitors", 2))))
+    entries = materialize(links.selectExpr("origin", "destination", "visitors / length AS value"))
+    theirs = entries.toDF("origin", "other", "other_value")
 
-def _best_partners(k: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
-    """A task's work: the best ``k`` candidates of one block for each seeker of another."""
-
-    def best_of(cosines: np.ndarray) -> np.ndarray:
-        met = np.flatnonzero(cosines)
-        if len(met) > k:
-            met = met[cosines[met] >= np.partition(cosines[met], -k)[-k]]
-        return met[np.argsort(-cosines[met], kind="stable")[:k]]
+    def cosines(matched: DataFrame) -> DataFrame:
+        cosine = F.least(F.sum(F.col("value") * F.col("other_value")), F.lit(1.0))
+        return matched.groupBy("destination", "other").agg(cosine.alias("similarity"))
 
-    def search(seekers: pa.Table, candidates: pa.Table) -> pa.Table:
-        candidates, seekers = candidates.sort_by("shared"), seekers.sort_by("destination")
-        partners, partner_at = np.unique(candidates["other"].to_numpy(), return_inverse=True)
-        destinations, starts = np.unique(seekers["destination"].to_numpy(), return_index=True)
-        own_values, their_values = seekers["value"].to_numpy(), candidates["other_value"].to_numpy()
-        # For each entry of a seeker, the run of candidates' entries with the same origin.
-        their_origins, own_origins = candidates["shared"].to_numpy(), seekers["origin"].to_numpy()
-        run_start, run_end = (np.searchsorted(their_origins, own_origins, side) for side in ("left", "right"))
+    champions = _best(theirs, "origin", "other_value", max(champions_per_origin, k + 1))
+    partial = cosines(entries.join(champions, "origin").where("destination != other"))
+    candidates = _best(partial, "destination", "similarity", _CANDIDATES_PER_RESULT * k).select("destination", "other")
+    exact = cosines(entries.join(materialize(candidates), "destination").join(theirs, ["other", "origin"]))
+    return _best(exact, "destination", "similarity", k)
 
-        found = []
-        for destination, own in zip(destinations, map(slice, starts, [*starts[1:], None])):
-            lengths = run_end[own] - run_start[own]
-            theirs = np.arange(lengths.sum()) + np.repeat(run_end[own] - lengths.cumsum(), lengths)
-            products = their_values[theirs] * np.repeat(own_values[own], lengths)
-            cosines = np.bincount(partner_at[theirs], products, len(partners))
-            cosines[partners == destination] = 0
-            best = best_of(cosines)
-            found.append((np.full(len(best), destination), partners[best], cosines[best]))
-        return pa.table([np.concatenate(column) for column in zip(*found)], ["destination", "other", "similarity"])
 
-    return search
+def _best(rows: DataFrame, group: str, score: str, n: int) -> DataFrame:
+    """Each task keeps only its own best ``n`` of a group before the shuffle, so a busy group does not pile up."""
+    best_first = Window.partitionBy(group).orderBy(F.desc(score), "other")
+    return rows.withColumn("rank", F.row_number().over(best_first)).where(F.col("rank") <= n)

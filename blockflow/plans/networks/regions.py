@@ -43,8 +43,8 @@ def flow_components(
 def flow_communities(spark: SparkSession, data_dir: str, period: Period = STUDY_MONTHS) -> DataFrame:
     """Each metro divided into communities that mostly visit one another, with the division's modularity.
 
-    Starting from single block groups, the two communities whose union raises modularity most are merged until no
-    union does. So each is connected by its own flows. ``community`` is its smallest id.
+    Starting from single block groups, communities join the neighbour that suits them best until no union raises
+    modularity. So each is connected by its own flows. ``community`` is its smallest id.
     """
     parts = Dataset(spark, data_dir).metro_flow_parts(period).withColumn("contact", F.lit(0))
     pairs = materialize(_undirected(parts))

@@ -1,7 +1,9 @@
 """Graph methods against brute force and against the laws that their results must keep."""
 
+import heapq
 import random
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -14,6 +16,8 @@ from blockflow.plans.networks.centres import block_group_pagerank
 from blockflow.plans.networks.likeness import block_group_embeddings, similar_catchments
 from blockflow.plans.networks.regions import contiguous_flow_regions, flow_communities, flow_components
 from blockflow.plans.places.access import hops_to_health_care
+from blockflow.scratch import materialize, shared_root
+from blockflow.session import temporary_settings
 from tests.support import by_sql, components_of, frame, rows_of
 
 LINKS = {"origin": "bigint", "destination": "bigint", "visitors": "bigint"}
@@ -138,43 +142,73 @@ def test_similar_catchments_when_one_origin_visits_everything(spark):
         for origin in {0, *chance.sample(range(200), place % 6)}
     ]
     links += [(900, 500, 4), (901, 501, 4), (901, 502, 8)]
-    check_best_partners(rows_of(most_similar(frame(spark, links, **LINKS), 3, entries_per_block=90)), links, 3)
+    check_best_partners(rows_of(most_similar(frame(spark, links, **LINKS), 3, champions_per_origin=120)), links, 3)
 
 
-def test_similar_catchments_of_block_groups(spark, odd_dir):
-    check_best_partners(rows_of(similar_catchments(spark, odd_dir)), study_links(odd_dir), 5)
+def test_few_champions_find_most_partners_and_give_exact_cosines(spark):
+    chance, catchments = np.random.default_rng(17), np.zeros((800, 400))
+    for place, own in enumerate(catchments):
+        homes = (place // 2 + chance.normal(0, 8, 25).astype(int)) % 400
+        own[homes], own[0] = 4 + chance.pareto(1.5, 25) // 0.2, chance.integers(4, 40)
+    links = [(int(home), int(place), int(catchments[place, home])) for place, home in np.argwhere(catchments)]
+    catchments /= np.linalg.norm(catchments, axis=1, keepdims=True)
+    cosines = catchments @ catchments.T * (1 - np.eye(800))
+    found = rows_of(most_similar(frame(spark, links, **LINKS), 5, champions_per_origin=24))
+    assert [row[2] for row in found] == pytest.approx([cosines[place, other] for place, other, _, _ in found])
+    fifth_best = np.sort(cosines)[:, -5]
+    assert sum(similarity >= fifth_best[place] - 1e-9 for place, _, similarity, _ in found) >= 0.9 * 5 * 800
 
 
-def merge_gains(weights):
-    shares = weights / weights.sum()
-    return shares - np.outer(shares.sum(axis=0), shares.sum(axis=0))
+def test_similar_catchments_of_block_groups(spark, odd_dir):
+    check_best_partners(rows_of(similar_catchments(spark, odd_dir)), study_links(odd_dir), 5)
 
 
-def greedy_modularity(weights):
-    gains = merge_gains(weights)
-    while (between := gains - np.diag(gains.diagonal())).max() > 1e-15:
-        i, j = np.unravel_index(between.argmax(), between.shape)
-        gains[i] += gains[j]
-        gains[:, i] += gains[:, j]
-        gains[j] = gains[:, j] = 0
-    return gains.trace()
+def group_shares(links, group_of):
+    """Each group's share of all link ends, and the share of the weight between each two groups."""
+    total, degree, between = sum(link[2] for link in links), Counter(), defaultdict(Counter)
+    for a, b, weight in links:
+        for one, other in ((group_of[a], group_of[b]), (group_of[b], group_of[a])):
+            degree[one] += weight / total / 2
+            between[one][other] += weight / total
+    return degree, between
+
+
+def greedy_modularity(links):
+    degree, between = group_shares(links, {node: node for link in links for node in link[:2]})
+
+    def loss(a, b):
+        return 2 * degree[a] * degree[b] - between[a][b]
+
+    modularity = -sum(share**2 for share in degree.values())
+    queue = sorted((loss(a, b), a, b) for a in between for b in between[a] if a < b)
+    while queue and queue[0][0] < 0:
+        queued, a, b = heapq.heappop(queue)
+        if b not in between.get(a, ()):
+            continue
+        if loss(a, b) > queued:
+            heapq.heappush(queue, (loss(a, b), a, b))
+            continue
+        modularity -= loss(a, b)
+        gone, kept = sorted((a, b), key=lambda group: len(between[group]))
+        degree[kept] += degree[gone]
+        for other, share in between.pop(gone).items():
+            del between[other][gone]
+            if other != kept:
+                between[kept][other] = between[other][kept] = between[kept][other] + share
+                heapq.heappush(queue, (loss(kept, other), kept, other))
+    return modularity
 
 
 def check_communities(links, community_of):
     """Assert the laws of one graph's division, and return its modularity."""
-    nodes = {node: index for index, node in enumerate(sorted({node for link in links for node in link[:2]}))}
+    nodes = {node for link in links for node in link[:2]}
     inside = [(a, b) for a, b, _ in links if community_of[a] == community_of[b]]
     assert components_of(nodes, inside) == {node: community_of[node] for node in nodes}
-    weights = np.zeros((len(nodes), len(nodes)))
-    for a, b, weight in links:
-        weights[nodes[a], nodes[b]] += weight
-        weights[nodes[b], nodes[a]] += weight
-    labels = np.array([community_of[node] for node in nodes])
-    members = (labels == np.unique(labels)[:, None]).astype(float)
-    gains = merge_gains(members @ weights @ members.T)
-    assert 2 * (gains - np.diag(gains.diagonal())).max() <= 1e-12
-    assert gains.trace() >= greedy_modularity(weights) - 0.05
-    return gains.trace()
+    degree, between = group_shares(links, community_of)
+    assert all(between[a][b] - 2 * degree[a] * degree[b] <= 1e-12 for a in between for b in between[a] if a != b)
+    modularity = sum(between[group][group] / 2 - degree[group] ** 2 for group in degree)
+    assert modularity >= greedy_modularity(links) - 0.05
+    return modularity
 
 
 def test_communities_of_every_metro(spark, sample_dir):
@@ -197,10 +231,22 @@ def planted_pairs(chance, n_nodes=240, size=20):
     ]
 
 
-def test_communities_of_a_graph_too_large_for_one_task(spark):
-    links = planted_pairs(random.Random(10)) + [(0, leaf, 4) for leaf in range(1000, 1100)]
-    members = agglomerate(frame(spark, [("metro", *link, 0) for link in links], **PAIRS), modularity_gain(), 120)
-    check_communities(links, dict(rows_of(members, "node", "group")))
+def test_communities_of_a_large_metro_with_a_hub_under_any_partitioning(spark):
+    chance, weights = random.Random(10), Counter()
+    for node in range(1, 4500):
+        nearby = [node // 50 * 50 + chance.randrange(50) for _ in range(4)]
+        for other in {*nearby, *[chance.randrange(4500)] * (node % 4 == 0), *[0] * (node % 3 == 0)} - {node}:
+            weights[min(node, other), max(node, other)] += chance.randint(4, 30)
+    links = [(*pair, weight) for pair, weight in weights.items()] + [(0, leaf, 4) for leaf in range(5000, 5300)]
+
+    def divide(partitions):
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            pairs = frame(spark, [("metro", *link, 0) for link in links], **PAIRS).repartition(partitions)
+            return dict(rows_of(agglomerate(materialize(pairs), modularity_gain()), "node", "group"))
+
+    community_of = divide(5)
+    check_communities(links, community_of)
+    assert divide(1) == community_of
 
 
 def check_districts(district_of, borders, max_size):
@@ -212,11 +258,13 @@ def check_districts(district_of, borders, max_size):
     )
 
 
-def test_districts_of_a_graph_too_large_for_one_task(spark):
+def test_districts_fill_up_and_their_passes_leave_no_tables_behind(spark):
     weights = {(a, b): weight for a, b, weight in planted_pairs(random.Random(11))}
     borders = {(a, a + step) for a in range(235) for step in (1, 5)}
     pairs = [("metro", *pair, weights.get(pair, 0), int(pair in borders)) for pair in borders | weights.keys()]
-    members = agglomerate(frame(spark, pairs, **PAIRS), compact_districts(6), 110)
+    before = set(Path(shared_root(spark)).iterdir())
+    members = agglomerate(frame(spark, pairs, **PAIRS), compact_districts(6))
+    assert len(set(Path(shared_root(spark)).iterdir()) - before) == 1
     check_districts(dict(rows_of(members, "node", "group")), borders, 6)
 
 
