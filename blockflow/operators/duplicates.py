@@ -62,9 +62,9 @@ def _similar_units(units: DataFrame, reach_km: float, max_chord: float, max_edit
     named = units.select("unit", "name", "sample")
     a = tiles.with_cubes_near(tiles.suffixed(named, "a"), "sample_a", reach_km)
     b = tiles.with_own_cube(tiles.suffixed(named, "b"), "sample_b", reach_km)
-    one_way = F.expr("length(name_a) < length(name_b) OR unit_a < unit_b")
+    one_way = F.expr("length_a < length_b OR unit_a < unit_b")
     similar = join_similar_names(a, b, "cube", (chord("sample_a", "sample_b") <= reach_km) & one_way, max_edits)
-    pairs = similar.select("unit_a", "unit_b").distinct()
+    pairs = similar.select("unit_a", "unit_b")
     for side in "ab":
         pairs = pairs.join(tiles.suffixed(units, side), f"unit_{side}")
     return pairs.where(shortest_chord("box_a", "box_b") <= max_chord)

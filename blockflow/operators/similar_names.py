@@ -2,20 +2,28 @@
 
 A name cut into ``max_edits + 1`` segments keeps one of them intact, and near its place, under that many edits. So two
 names need comparing only if they share a segment. Where very many do, as with "... Market", what is left of them is
-just as close, and the same step narrows that crowd down again.
+just as close. So is what is left without the start and the end that they all have in common. The same step is tried on
+that rest, and kept if it pays. A crowd of names that really are close stays as it is and is divided over tasks.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockflow.scratch import materialize_all, materialize_measured
+from blockflow.functions.expressions import let
+from blockflow.operators.joins import join_figures, spread_by
+from blockflow.scratch import materialize, materialize_measured
 
 # A shared segment is worth narrowing down if it makes more comparisons per row than this.
 MAX_COMPARISONS_PER_ROW = 100
+# Narrowing down pays if it leaves at most this share of a bucket's comparisons.
+_MAX_SHARE_LEFT = 0.5
+_ROWS_PER_SHARE = 256
+_SHORT_NAME = 128
 
 
 def join_similar_names(
@@ -26,30 +34,82 @@ def join_similar_names(
     max_edits: int,
     max_comparisons_per_row: int = MAX_COMPARISONS_PER_ROW,
 ) -> DataFrame:
-    """Pairs of rows with the same ``key`` that meet ``condition``, whose ``name_a`` and ``name_b`` are that close.
+    """The distinct pairs of :func:`candidate_pairs` whose ``name_a`` and ``name_b`` are within ``max_edits``."""
+    candidates = candidate_pairs(a, b, key, condition, max_edits, max_comparisons_per_row).distinct()
+    for side, rows in (("a", a), ("b", b)):
+        names = rows.select(_name_id(side).alias(f"name_id_{side}"), f"name_{side}").distinct()
+        candidates = join_figures(candidates, names, [f"name_id_{side}"])
+    return candidates.where(_is_close(F.col("name_a"), F.col("name_b"), max_edits))
 
-    Only pairs in which ``name_a`` is not the longer one are found. A pair comes once for each segment it shares.
+
+def candidate_pairs(
+    a: DataFrame,
+    b: DataFrame,
+    key: str,
+    condition: Column,
+    max_edits: int,
+    max_comparisons_per_row: int = MAX_COMPARISONS_PER_ROW,
+) -> DataFrame:
+    """Pairs of rows with the same ``key`` that meet ``condition``, once for each bucket that they share.
+
+    Only pairs in which ``name_a`` is not the longer one are found. In place of the names, they and the condition have
+    ``length_a``, ``length_b``, ``name_id_a`` and ``name_id_b``.
     """
-    shorter = a.withColumns({"rest": F.col("name_a"), "surplus": F.lit(0)})
-    longer = b.withColumn("rest", F.col("name_b")).withColumn("surplus", F.explode(F.lit(list(range(max_edits + 1)))))
-    bucket = F.xxhash64(key, F.length("rest") - F.col("surplus"))
-    shorter, longer = (side.withColumn("bucket", bucket).drop(key) for side in (shorter, longer))
 
-    candidates = []
+    def start(rows: DataFrame, side: str, surpluses: list[int]) -> DataFrame:
+        name = F.col(f"name_{side}")
+        return (
+            rows.withColumn("surplus", F.explode(F.lit(surpluses)))
+            .withColumns({"rest": name, f"length_{side}": F.length(name), f"name_id_{side}": _name_id(side)})
+            .withColumns({"in_a": F.lit(side == "a"), "bucket": F.xxhash64(key, F.length(name) - F.col("surplus"))})
+            .drop(key, f"name_{side}")
+        )
+
+    shorter, longer = start(a, "a", [0]), start(b, "b", list(range(max_edits + 1)))
+    rows, settled = _without_a_segment(shorter.unionByName(longer, allowMissingColumns=True), max_edits), []
     while True:
-        shorter, longer = _without_a_segment(shorter, max_edits, 0), _without_a_segment(longer, max_edits, max_edits)
-        crowded, measured = materialize_measured(_crowded_buckets(shorter, longer, max_edits, max_comparisons_per_row))
+        crowded, measured = materialize_measured(_sizes(rows).where(F.col("per_row") > max_comparisons_per_row))
+        settled.append(rows.join(crowded, "bucket", "left_anti").withColumn("n_shares", F.lit(1).cast("long")))
         if not measured["rows"]:
-            candidates.append(_pairs(shorter, longer))
-            is_close = F.levenshtein("name_a", "name_b", max_edits) >= 0
-            return reduce(DataFrame.unionByName, candidates).where(condition & is_close)
-        candidates.append(_pairs(*[side.join(crowded, "bucket", "left_anti") for side in (shorter, longer)]))
-        shorter, longer = materialize_all(*[side.join(crowded, "bucket", "left_semi") for side in (shorter, longer)])
+            return _pairs(reduce(DataFrame.unionByName, settled), shorter.columns, longer.columns).where(condition)
+        crowds = materialize(rows.join(crowded.select("bucket", "comparisons", "n_shares"), "bucket"))
+        narrowed = materialize(_without_a_segment(_without_shared_ends(crowds, max_edits), max_edits))
+        left = _sizes(narrowed, "parent").groupBy("parent").agg(F.sum("comparisons").alias("left"))
+        pays = F.col("left") <= _MAX_SHARE_LEFT * F.col("comparisons")
+        paying = materialize(left.join(crowded, F.col("parent") == F.col("bucket")).where(pays).select("parent"))
+        settled.append(crowds.join(paying.toDF("bucket"), "bucket", "left_anti").drop("comparisons"))
+        rows = narrowed.join(paying, "parent", "left_semi").select(*rows.columns)
+
+
+def _is_close(a: Column, b: Column, max_edits: int) -> Column:
+    """Spark's edit distance takes time in the square of the length, so long names first lose the ends that they share.
+
+    Those are found by binary search on the bytes, and given a margin in case the search ends inside a character.
+    """
 
+    def shared(end: Callable[[Column, Column], Column]) -> Column:
+        def extend(n_bytes: Column, stride: Column) -> Column:
+            more = F.least(n_bytes + stride, F.octet_length(a), F.octet_length(b))
+            return F.when(end(a.cast("binary"), more) == end(b.cast("binary"), more), more).otherwise(n_bytes)
 
-def _without_a_segment(rows: DataFrame, max_edits: int, max_shift: int) -> DataFrame:
+        n_bytes = F.aggregate(F.lit([1 << power for power in range(20, -1, -1)]), F.lit(0), extend)
+        return F.greatest(F.length(end(a.cast("binary"), n_bytes).cast("string")) - 3, F.lit(0))
+
+    def between(ends: Column) -> Column:
+        head, tail = ends[0], F.least(ends[1], F.least(F.length(a), F.length(b)) - ends[0])
+        return F.levenshtein(*[F.substr(name, head + 1, F.length(name) - head - tail) for name in (a, b)], max_edits)
+
+    ends = F.array(shared(lambda text, n: F.substr(text, F.lit(1), n)), shared(lambda text, n: F.substr(text, -n, n)))
+    return F.when(F.octet_length(a) > _SHORT_NAME, let(ends, between)).otherwise(F.levenshtein(a, b, max_edits)) >= 0
+
+
+def _name_id(side: str) -> Column:
+    return F.unhex(F.md5(f"name_{side}"))
+
+
+def _without_a_segment(rows: DataFrame, max_edits: int) -> DataFrame:
     """Move one segment from ``rest`` into ``bucket``, in every way that the shorter name's segment can appear in it."""
-    n_segments = max_edits + 1
+    n_segments, max_shift = max_edits + 1, f"IF(in_a, 0, {max_edits})"
     start, end = (f"int((length(rest) - surplus) * {part} div {n_segments})" for part in ("segment", "(segment + 1)"))
     # The intact segment can be taken to have at most ``segment`` edits before it, and the others after it.
     least_shift = f"greatest(-{max_shift}, -segment, surplus - ({max_edits} - segment))"
@@ -65,13 +125,39 @@ def _without_a_segment(rows: DataFrame, max_edits: int, max_shift: int) -> DataF
     )
 
 
-def _crowded_buckets(shorter: DataFrame, longer: DataFrame, max_edits: int, max_comparisons_per_row: int) -> DataFrame:
-    divisible = shorter.where(F.length("rest") > max_edits)
-    sides = divisible.selectExpr("bucket", "1 AS in_a").union(longer.selectExpr("bucket", "0 AS in_a"))
-    comparisons_per_row = F.expr("sum(in_a) * (1 - avg(in_a)) AS per_row")
-    return sides.groupBy("bucket").agg(comparisons_per_row).where(F.col("per_row") > max_comparisons_per_row)
+def _without_shared_ends(crowds: DataFrame, max_edits: int) -> DataFrame:
+    """Cut off the start and the end that all rests in a ``parent`` bucket share, where enough is left to segment."""
 
+    def shared(text: Column) -> Column:
+        least, greatest = (F.split(extreme(text), "") for extreme in (F.min, F.max))
+        same = F.zip_with(least, greatest, lambda one, other: one.eqNullSafe(other))
+        return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
 
-def _pairs(shorter: DataFrame, longer: DataFrame) -> DataFrame:
+    rest = F.col("rest")
+    ends = crowds.groupBy("bucket").agg(
+        shared(rest).alias("head"), shared(F.reverse(rest)).alias("tail"), F.min(F.length(rest)).alias("shortest")
+    )
+    divisible = join_figures(crowds, ends.where(f"shortest - head - tail > {max_edits}"), ["bucket"])
+    middle = F.expr("substring(rest, head + 1, length(rest) - head - tail)")
+    return divisible.withColumns({"rest": middle, "parent": F.col("bucket")}).select(*crowds.columns, "parent")
+
+
+def _sizes(rows: DataFrame, *also_by: str) -> DataFrame:
+    in_a, in_b = F.count_if("in_a").cast("double"), F.count_if(~F.col("in_a"))
+    return rows.groupBy(*also_by, "bucket").agg(
+        (in_a * in_b).alias("comparisons"),
+        (in_a * in_b / (in_a + in_b)).alias("per_row"),
+        F.ceil(in_a / _ROWS_PER_SHARE).alias("n_shares"),
+    )
+
+
+def _pairs(rows: DataFrame, columns_a: list[str], columns_b: list[str]) -> DataFrame:
+    """The pairs within each bucket. Its shorter names are dealt into shares, and each share meets all longer ones."""
+    own_a, own_b = [name for name in columns_a if name not in columns_b], [n for n in columns_b if n not in columns_a]
+    one_share, all_shares = F.pmod(F.xxhash64(*own_a), "n_shares"), F.expr("explode(sequence(0L, n_shares - 1))")
+    shorter, longer = (
+        spread_by(rows.where(side).select("bucket", share.alias("share"), *own), "bucket", "share")
+        for side, share, own in (("in_a", one_share, own_a), ("NOT in_a", all_shares, own_b))
+    )
     # Spark's size estimates ignore explode, so left to itself it might broadcast a side many times too large.
-    return shorter.drop("rest", "surplus").join(longer.drop("rest", "surplus").hint("merge"), "bucket")
+    return shorter.join(longer.hint("merge"), ["bucket", "share"]).drop("bucket", "share")

@@ -12,7 +12,7 @@ from blockflow.functions.sphere import to_position
 from blockflow.operators.access import count_within, nearest
 from blockflow.operators.clusters import density_clusters
 from blockflow.operators.duplicates import earlier_matches
-from blockflow.operators.similar_names import join_similar_names
+from blockflow.operators.similar_names import candidate_pairs, join_similar_names
 from blockflow.plans.places.access import place_clusters
 from tests.support import by_sql, components_of, frame, haversine_km, rows_of
 
@@ -166,4 +166,17 @@ def test_names_in_a_crowd_are_narrowed_down_without_losing_a_pair(spark):
     expected = {
         (short, long) for short in names for long in names if len(short) <= len(long) and edits(short, long) <= 2
     }
-    assert set(rows_of(pairs, "name_a", "name_b")) == expected
+    assert rows_of(pairs, "name_a", "name_b") == sorted(expected)
+
+
+@pytest.mark.parametrize("padding", ["", "xé😀" * 325], ids=["short", "long"])
+def test_a_crowd_of_close_names_is_not_multiplied(spark, padding):
+    suites = [f"{number:03d}" for number in range(300)]
+    names = [f"{padding}universitymedicalcenterphysiciansgroupoutpatientsuite{suite}{padding}" for suite in suites]
+    a, b = (frame(spark, [(1, name) for name in names], key="int", **{f"name_{side}": "string"}) for side in "ab")
+    assert candidate_pairs(a, b, "key", F.lit(True), 2).count() < 3 * len(names) ** 2
+
+    rows = [(number, name, 5.0, 5.0) for number, name in enumerate(names)]
+    places = frame(spark, rows, place_id="bigint", name="string", longitude="double", latitude="double")
+    earlier = {i: [j for j in range(i) if edits(suites[i], suites[j]) <= 2] for i in range(1, 300)}
+    assert rows_of(earlier_matches(places, 0.1, 2)) == [(i, others[0], len(others)) for i, others in earlier.items()]
