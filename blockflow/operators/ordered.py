@@ -27,7 +27,7 @@ def weighted_percentiles(
     weighted ``mean``.
     """
     bucket = F.floor(F.log1p(value) * _BUCKETS_PER_E_FOLD)
-    bucketed = materialize(rows.select(*group, value, weight)).withColumn("bucket", bucket)
+    bucketed = materialize(rows.groupBy(*group, value).agg(F.sum(weight).alias(weight))).withColumn("bucket", bucket)
     histogram = bucketed.groupBy(*group, "bucket").agg(
         F.sum(weight).alias("inside"), F.sum(F.col(weight) * F.col(value)).alias("moment")
     )

@@ -13,7 +13,7 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from blockflow.scratch import cached, materialize, materialize_measured
+from blockflow.scratch import LoopTable, cached, materialize, materialize_measured, reopen
 from blockflow.session import fixed_partitioning
 
 _STEPS_PER_JOB = 12
@@ -39,8 +39,9 @@ def pagerank(links: DataFrame, damping: float = 0.85, tolerance: float = 1e-8) -
     to_others = moves.where("visited AND weight > 0").selectExpr("node", "destination", "share", "0D AS constant")
     matrix, measured = materialize_measured(to_others.union(to_itself))
 
-    with fixed_partitioning(links.sparkSession, measured["rows"]), cached(matrix.repartition("node")) as by_sender:
-        solved = _fixed_point(by_sender, damping, tolerance).select("node", "score")
+    matrix = reopen(matrix, fixed_partitioning(links.sparkSession, measured["rows"]))
+    with cached(matrix.repartition("node")) as by_sender:
+        solved = reopen(_fixed_point(by_sender, damping, tolerance), links.sparkSession).select("node", "score")
     unvisited = nodes.where("NOT visited").selectExpr("node", "1D")
     scores, measured = materialize_measured(solved.union(unvisited), total=F.sum("score"))
     return scores.withColumn("score", F.col("score") / F.lit(measured["total"]))
@@ -53,7 +54,7 @@ def _fixed_point(matrix: DataFrame, damping: float, tolerance: float) -> DataFra
     saves about a third of the steps.
     """
     receiver, received = F.col("destination").alias("node"), F.expr("sum(constant + share * score) AS score")
-    shrinkage = damping**_STEPS_PER_JOB
+    shrinkage, table = damping**_STEPS_PER_JOB, LoopTable()
     state = matrix.where("constant > 0").selectExpr("node", "constant AS start")
     for job in count():
         scores = state.selectExpr("node", "start AS score")
@@ -64,7 +65,7 @@ def _fixed_point(matrix: DataFrame, damping: float, tolerance: float) -> DataFra
         earlier = [f"{name}_{past}" for past in recent[:-1] for name in ("result", "change")]
         latest = [f"score AS result_{job}", f"score - start AS change_{job}"]
         products = ", ".join(f"sum(change_{a} * change_{b} / (score * score))" for a in recent for b in recent)
-        state, measured = materialize_measured(
+        state, measured = table.replace_measured(
             scores.join(state, "node").selectExpr("node", "greatest(score, 1) AS score", *earlier, *latest),
             largest=F.expr(f"coalesce(max(abs(change_{job}) / score), 0)"),
             products=F.expr(f"array({products})"),
@@ -98,18 +99,15 @@ def balance(cells: DataFrame, sweeps: int) -> DataFrame:
         return factors.hint("shuffle_hash").join(matrix, fixed).groupBy(fitted).agg(factor)
 
     cells, measured = materialize_measured(cells)
-    columns = cells.groupBy("destination").agg(F.lit(1.0).alias("destination_factor"))
-    with (
-        fixed_partitioning(cells.sparkSession, measured["rows"]),
-        cached(cells.repartition("origin")) as by_origin,
-        cached(cells.repartition("destination")) as by_destination,
-    ):
+    matrix, table = reopen(cells, fixed_partitioning(cells.sparkSession, measured["rows"])), LoopTable()
+    columns = matrix.groupBy("destination").agg(F.lit(1.0).alias("destination_factor"))
+    with cached(matrix.repartition("origin")) as by_origin, cached(matrix.repartition("destination")) as by_destination:
         for sweep in range(1, sweeps + 1):
             rows = fit(by_destination, columns, "destination", "origin")
             if sweep == sweeps or 2 * sweep % _STEPS_PER_JOB == 0:
-                rows = materialize(rows)
+                rows = table.replace(rows)
             columns = fit(by_origin, rows, "origin", "destination")
-        columns = materialize(columns)
+        rows, columns = (reopen(factors, cells.sparkSession) for factors in (rows, materialize(columns)))
     balanced = F.col("seed") * F.col("origin_factor") * F.col("destination_factor")
     return cells.join(rows, "origin").join(columns, "destination").select(*cells.columns, balanced.alias("balanced"))
 

@@ -88,7 +88,8 @@ def balance_od_matrix(
         sum_where(F.year("month") == wanted, F.col("visitors")).alias(name)
         for name, wanted in (("seed", base_year), ("actual", year))
     ]
-    matrix = materialize(Dataset(spark, data_dir).flow_parts().groupBy(*ends).agg(*totals))
+    parts = Dataset(spark, data_dir).flow_parts().where(F.year("month").isin(base_year, year))
+    matrix = materialize(parts.groupBy(*ends).agg(*totals))
     cells = matrix.where("seed > 0")
     for end in ("origin", "destination"):
         targets = matrix.where("actual > 0").groupBy(end).agg(F.sum("actual").alias(f"{end}_target"))

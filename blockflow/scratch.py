@@ -7,13 +7,14 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import partial
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockflow.counters import Counters
 from blockflow.session import run_together
-from blockflow.sources.filesystem import TemporaryFolder
+from blockflow.sources.filesystem import TemporaryFolder, literal, parent
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -86,6 +87,19 @@ class LoopTable:
         self._folder = folder
 
 
+@contextmanager
+def staged(frame: DataFrame) -> Iterator[DataFrame]:
+    """Like :func:`materialize`, for the length of the block."""
+    with staging_folder(frame.sparkSession) as folder:
+        yield _store(frame, folder)
+
+
+def reopen(stored: DataFrame, spark: SparkSession) -> DataFrame:
+    """The scratch table that :func:`materialize` returned, as a frame of another session."""
+    folders = {literal(parent(unquote(file))) for file in stored.inputFiles()}
+    return spark.read.schema(stored.schema).parquet(*folders)
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` in the executors' memory inside the block. A lost part is computed again from its source."""

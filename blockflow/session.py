@@ -5,7 +5,7 @@ from __future__ import annotations
 import math
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -52,12 +52,12 @@ def partitions_for(spark: SparkSession, rows: int, rows_per_task: int = ROWS_PER
     return max(1, min(math.ceil(rows / rows_per_task), int(spark.conf.get("spark.sql.shuffle.partitions"))))
 
 
-def fixed_partitioning(spark: SparkSession, rows: int) -> AbstractContextManager[None]:
-    """Settings for a long chain of joins against one cached table of ``rows`` rows.
+def fixed_partitioning(spark: SparkSession, rows: int) -> SparkSession:
+    """A session of its own for a long chain of joins against one cached table of ``rows`` rows.
 
     With one partition count throughout, the cached table is never shuffled again and each link of the chain is a
     single stage. Adaptive execution would replan the whole chain after every one of them, and numbered class names
-    would have the same code compiled anew for each.
+    would have the same code compiled anew for each. All other settings are those of ``spark``, which stays as it is.
     """
     settings = {
         "spark.sql.shuffle.partitions": str(partitions_for(spark, rows)),
@@ -65,7 +65,10 @@ def fixed_partitioning(spark: SparkSession, rows: int) -> AbstractContextManager
         "spark.sql.codegen.useIdInClassName": "false",
         "spark.sql.constraintPropagation.enabled": "false",
     }
-    return temporary_settings(spark, settings)
+    session = spark.newSession()
+    for key, value in (spark.conf.getAll | settings).items() - session.conf.getAll.items():
+        session.conf.set(key, value)
+    return session
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
