@@ -74,6 +74,18 @@ def strip_inner_braces(text: Column) -> Column:
     return F.regexp_replace(text, r"[{}](?<!\A.)(?!\z)", "")
 
 
+def fuse_chunks(chunks: Column) -> Column:
+    """:func:`strip_inner_braces` of comma-joined texts that have each been through it, looking at their ends only."""
+
+    def trimmed(text: Column, nth: Column) -> Column:
+        follows, precedes, is_long = nth > 0, nth < F.size(chunks) - 1, F.length(text) > 1
+        head = (follows & (precedes | is_long) & F.left(text, F.lit(1)).isin("{", "}")).cast("int")
+        tail = (precedes & (follows | is_long) & F.right(text, F.lit(1)).isin("{", "}")).cast("int")
+        return F.substr(text, head + 1, F.length(text) - head - tail)
+
+    return F.array_join(F.transform(chunks, trimmed), ",")
+
+
 def _all_positions(pieces: str) -> str:
     return f"IF(size({pieces}) > 1, sequence(1, size({pieces}) - 2, 2), NULL)"
 

@@ -14,10 +14,11 @@ from pyspark.sql import functions as F
 from blockflow.counters import Counters
 from blockflow.functions.geoid import flow_id, if_geoid, is_foreign, is_geoid, padded
 from blockflow.functions.missing import is_missing
-from blockflow.functions.origin_maps import entry_count
 from blockflow.functions.taxonomy import PUBLISHED, Taxonomy
 from blockflow.operators.maps import all_entries, distinct_entries, with_pieces
+from blockflow.operators.metros import with_metro
 from blockflow.operators.records import classified
+from blockflow.scratch import materialize
 
 HOME = "visitor_home_cbgs"
 DAYTIME = "visitor_daytime_cbgs"
@@ -83,9 +84,16 @@ def merge_entries(entries: DataFrame, on_duplicate: DuplicateRule = "last") -> D
 
 def with_silent_destinations(lines: DataFrame, origins: str = HOME) -> DataFrame:
     """The lines' merged entries, plus one row without a key for each group whose maps are all empty."""
-    sizes = parse_lines(lines, origins).groupBy(*FILE_GROUP).agg(F.max(entry_count("pieces")).alias("longest"))
-    silent = sizes.where("longest = 0").drop("longest")
-    return merge_entries(map_entries(lines, origins)).unionByName(silent, allowMissingColumns=True)
+    merged = materialize(merge_entries(all_entries(parse_lines(lines, origins), keep_empty=True)))
+    keyed, group = merged.dropna(subset="key"), ["source_file", "category", "destination"]
+    return keyed.unionByName(merged.where("key IS NULL").join(keyed.select(*group).distinct(), group, "left_anti"))
+
+
+def metro_entries(lines: DataFrame, lookup: DataFrame) -> DataFrame:
+    """The domestic home entries that stay inside one metro, with their ``msa``. Other places' maps are not parsed."""
+    in_metros = with_metro(classified(lines), lookup, "destination").dropna(subset="msa")
+    entries = with_metro(domestic(map_entries(in_metros)), lookup, "origin", "origin_msa")
+    return entries.where("origin_msa = msa").drop("origin_msa")
 
 
 def domestic(keyed: DataFrame, *, strict: bool = False, counters: Counters | None = None) -> DataFrame:

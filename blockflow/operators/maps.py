@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from blockflow.functions.expressions import or_empty
-from blockflow.functions.origin_maps import all_positions, entries_at, entry_at, map_pieces, winning_positions
+from blockflow.functions.origin_maps import (
+    all_positions,
+    entries_at,
+    entry_at,
+    entry_count,
+    map_pieces,
+    winning_positions,
+)
 
 
 def with_pieces(lines: DataFrame, map_column: str) -> DataFrame:
@@ -14,9 +21,13 @@ def with_pieces(lines: DataFrame, map_column: str) -> DataFrame:
     return lines.withColumn("pieces", map_pieces(F.col(map_column)))
 
 
-def all_entries(maps: DataFrame) -> DataFrame:
-    """One row per entry, repeated keys included: ``key`` as written, ``visitors``, and ``at``, its place in the map."""
-    return _unnest(maps, all_positions("pieces"))
+def all_entries(maps: DataFrame, keep_empty: bool = False) -> DataFrame:
+    """One row per entry, repeated keys included: ``key`` as written, ``visitors``, and ``at``, its place in the map.
+
+    With ``keep_empty``, an empty map gives one row in which all three are null.
+    """
+    positions, is_empty = all_positions("pieces"), entry_count("pieces") == 0
+    return _unnest(maps, F.when(is_empty, F.array(F.lit(None))).otherwise(positions) if keep_empty else positions)
 
 
 def distinct_entries(maps: DataFrame, keep_empty: bool = False) -> DataFrame:

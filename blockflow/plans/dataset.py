@@ -49,11 +49,6 @@ class Dataset:
         """The lines of the foot-traffic files, with their ``month``."""
         return feed_lines(self.all_pattern_lines(), PATTERNS, period)
 
-    def pattern_files(self) -> list[str]:
-        """The names of the foot-traffic files."""
-        names = feed_lines(self.table("patterns"), PATTERNS).select("source_file").distinct()
-        return sorted(name for (name,) in names.collect())
-
     def current_patterns(self, *columns: str, period: Period = Period()) -> DataFrame:
         """``columns`` of the newest foot-traffic line per ``place_id`` and ``month``."""
         lines = classified(feed_lines(self.table("patterns"), PATTERNS, period))
@@ -83,8 +78,9 @@ class Dataset:
         return metros.county_lookup(self.metro_counties())
 
     def metro_flow_parts(self, period: Period = HOME_MONTHS) -> DataFrame:
-        """The :meth:`flow_parts` that stay inside one metro, with their ``msa``."""
-        return metros.within_one_metro(self.flow_parts(period), self.metro_lookup())
+        """The :meth:`flow_parts` that stay inside one metro, with their ``msa``. The others go before the shuffle."""
+        entries = flows.metro_entries(self.pattern_lines(period), self.metro_lookup())
+        return entries.groupBy(*flows.FILE_GROUP, "key", "origin", "msa").agg(flows.last_count().alias("visitors"))
 
     def centres(self) -> DataFrame:
         """Each block group's ``geoid``, and the ``longitude``, ``latitude`` and ``position`` of its internal point."""

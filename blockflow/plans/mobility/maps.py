@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from blockflow.functions.expressions import let
 from blockflow.functions.geoid import padded, parse_geoid
 from blockflow.functions.missing import is_missing
-from blockflow.functions.origin_maps import strip_inner_braces
+from blockflow.functions.origin_maps import fuse_chunks, strip_inner_braces
 from blockflow.operators.flows import DAYTIME, HOME
 from blockflow.operators.maps import as_lists, distinct_entries, with_pieces
 from blockflow.operators.records import classified
@@ -48,15 +49,20 @@ def explode_origins(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def concat_origin_maps(spark: SparkSession, data_dir: str) -> DataFrame:
+def concat_origin_maps(spark: SparkSession, data_dir: str, lines_per_chunk: int = 1024) -> DataFrame:
     """One home map text per file, destination and category: the lines' texts, undecoded, fused in line order.
 
-    The result holds a whole group in one cell, so it suits inspection and export. Flows never go through it.
+    The result holds a whole group in one cell, so it suits inspection and export. Flows never go through it. Ranges of
+    lines are sorted and fused all over the cluster, and a group's own task only strings those chunks together.
     """
     lines = classified(Dataset(spark, data_dir).pattern_lines()).dropna(subset=["category", "destination"])
     joined = F.array_join(F.sort_array(F.collect_list(F.struct("row_seq", HOME)))[HOME], ",")
     return (
         lines.where(~is_missing(F.col(HOME)))
+        .groupBy("source_file", "destination", "category", F.expr(f"row_seq div {lines_per_chunk}").alias("chunk"))
+        .agg(F.count("*").alias("n_lines"), strip_inner_braces(joined).alias("text"))
         .groupBy("source_file", padded(F.col("destination")).alias("poi_cbg"), "category")
-        .agg(F.count("*").alias("n_lines"), strip_inner_braces(joined).alias("merged_text"))
+        .agg(F.sum("n_lines").alias("n_lines"), F.sort_array(F.collect_list(F.struct("chunk", "text"))).alias("chunks"))
+        .withColumn("merged_text", let(F.col("chunks.text"), fuse_chunks))
+        .drop("chunks")
     )

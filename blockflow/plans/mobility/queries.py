@@ -7,7 +7,9 @@ folder takes its place. With one, a rerun replaces only the files or months that
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from blockflow.counters import Counters
 from blockflow.functions.months import Period
 from blockflow.operators import flows
 from blockflow.operators.flows import DAYTIME, HOME
@@ -37,9 +39,11 @@ def od_daytime(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 def od_edges_outer(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Per-file home flows, plus a row without an origin for each destination whose places report none."""
-    data = Dataset(spark, data_dir)
+    counters = Counters()
+    lines = counters.attach(Dataset(spark, data_dir).pattern_lines(), files=F.collect_set("source_file"))
+    edges = stages.as_file_flows(flows.with_silent_destinations(lines))
     table = stages.file_flows_table(spark, output or scratch_folder(spark))
-    table.replace(stages.as_file_flows(flows.with_silent_destinations(data.pattern_lines())), data.pattern_files())
+    table.replace(edges, counters.values()["files"])
     return stages.read_file_flows(table)
 
 

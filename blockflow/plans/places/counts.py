@@ -17,7 +17,7 @@ from blockflow.operators import place_counts
 from blockflow.operators.place_counts import COUNT_COLUMNS, COUNTS_SCHEMA
 from blockflow.operators.shapes import ShapeIndex
 from blockflow.plans.dataset import STUDY_MONTHS, Dataset
-from blockflow.scratch import scratch_folder
+from blockflow.scratch import materialize, scratch_folder
 from blockflow.sources import filesystem
 from blockflow.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS, CsvFile, list_csv_files, read_csv_files
 from blockflow.sources.landing import landed_files, read_lines_spread
@@ -112,9 +112,10 @@ def place_density(spark: SparkSession, data_dir: str) -> DataFrame:
     area = planar_area("shape") * KM_PER_DEGREE**2 * F.cos(F.radians("intptlat"))
     n_places = place_counts.across_categories()
     terms = [F.when(count > 0, count * F.log(n_places / count)).otherwise(0.0) for count in map(F.col, COUNT_COLUMNS)]
+    shapes = materialize(data.boundaries().drop("geometry"))
     return (
-        data.place_counts()
-        .join(data.boundaries().select("geoid", area.alias("area_km2")), "geoid")
+        place_counts.count_places(place_counts.locate_places(data.all_place_lines(), ShapeIndex.build(shapes)))
+        .join(shapes.select("geoid", area.alias("area_km2")), "geoid")
         .select(
             "geoid",
             n_places.alias("n_places"),

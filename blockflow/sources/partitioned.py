@@ -7,6 +7,8 @@ import re
 from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
+from itertools import batched
 from typing import Any
 from urllib.parse import unquote
 
@@ -14,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockflow.counters import Counters
+from blockflow.session import run_together
 from blockflow.sources import filesystem
 from blockflow.sources.csv_files import READ_OPTIONS, WRITE_OPTIONS
 from blockflow.sources.journal import Journal
@@ -24,6 +27,7 @@ log = logging.getLogger(__name__)
 Key = str | date
 # The characters that Spark percent-encodes in the name of a partition folder.
 _RESERVED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+_EMPTY_WRITES_AT_ONCE = 32
 
 
 def replace_partitions(frame: DataFrame, path: str, columns: list[str], file_format: str = "parquet") -> None:
@@ -75,9 +79,8 @@ class PartitionedTable:
         if keys:
             rows = counters.attach(rows, written=F.collect_set(self.key))
         replace_partitions(rows, self.path, [self.key], self.file_format)
-        for key in set(keys).difference(counters.values().get("written", ())):
-            nothing = empty_frame(self.spark, self.schema).drop(self.key)
-            nothing.write.save(self._folder(key), self.file_format, "overwrite", header="true")
+        for some in batched(set(keys).difference(counters.values().get("written", ())), _EMPTY_WRITES_AT_ONCE):
+            run_together(self.spark, *[partial(self._write_empty, key) for key in some])
 
     def record(self, report: dict[str, Any]) -> dict[str, Any]:
         """Log a run's figures, keep them beside the rows, and return them."""
@@ -85,6 +88,10 @@ class PartitionedTable:
         self.reports.append(report)
         return report
 
+    def _write_empty(self, key: Key) -> None:
+        nothing = empty_frame(self.spark, self.schema).drop(self.key)
+        nothing.write.save(self._folder(key), self.file_format, "overwrite", header="true")
+
     def _folder(self, key: Key) -> str:
         escaped = _RESERVED.sub(lambda found: f"%{ord(found.group()):02X}", str(key))
         return filesystem.join(self.path, f"{self.key}={escaped}")
