@@ -6,9 +6,6 @@ changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Collection
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,15 +47,9 @@ def merge_places(table: VersionedTable, batch: DataFrame) -> None:
 def merge_patterns(table: VersionedTable, batch: DataFrame) -> None:
     """Merge a batch of foot-traffic lines. Months for which it has none are neither read nor written."""
     lines = feed_lines(batch, PATTERNS, Period())
-    merge_monthly_records(table, lines, months_in(lines))
-
-
-def merge_monthly_records(
-    table: VersionedTable, lines: DataFrame, months: Collection[date], version: int | None = None
-) -> None:
-    """Keep the newest of the stored rows and ``lines`` for each place in ``months``."""
+    months = months_in(lines)
     both = table.read(months).unionByName(lines.select(*table.schema))
-    table.update(newest(both, ["place_id", "month"], both.columns), months, version)
+    table.update(newest(both, ["place_id", "month"], both.columns), months)
 
 
 def upsert_latest_places(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -96,13 +96,25 @@ def publish_line(spark: SparkSession, path: str, line: str) -> None:
         raise FileExistsError(f"{path} exists already; is another run writing there?")
 
 
-class TemporaryFolder:
-    """A new, uniquely named folder below ``root``. It goes when its ``with`` block or the application ends."""
+class OwnFolder:
+    """A new, uniquely named folder below ``root``. Only such folders are ever removed, and only by their maker."""
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.path = join(root, f"blockflow-{uuid.uuid4().hex}")
+    def __init__(self, spark: SparkSession, root: str, prefix: str) -> None:
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = join(root, self.name)
         self._system, self._location = _locate(spark, self.path)
         self._system.mkdirs(self._location)
+
+    def remove(self) -> None:
+        """Remove the folder with all that it holds."""
+        self._system.delete(self._location, True)
+
+
+class TemporaryFolder(OwnFolder):
+    """An :class:`OwnFolder` that goes when its ``with`` block or the application ends."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        super().__init__(spark, root, "blockflow")
         self._system.deleteOnExit(self._location)
 
     def __enter__(self) -> str:
@@ -111,10 +123,6 @@ class TemporaryFolder:
     def __exit__(self, *_: object) -> None:
         self.remove()
 
-    def remove(self) -> None:
-        """Remove the folder now."""
-        self._system.delete(self._location, True)
-
 
 def _entry(path: str, status: JavaObject) -> Entry:
     return Entry(path, status.isDirectory(), status.getLen(), status.getModificationTime())

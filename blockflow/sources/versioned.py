@@ -1,34 +1,69 @@
 """A Parquet table that jobs update from its own earlier content, and that a stop cannot damage.
 
 Overwriting such a table in place would lose rows if the job stopped halfway. Here each update writes new files, and
-then publishes a one-line manifest that names the current folder of every month. Nothing is ever overwritten.
+then publishes a one-line manifest that names the current folders of every month. Nothing is ever overwritten.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Collection
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass, field
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockflow.sources import filesystem
+from blockflow.sources.filesystem import OwnFolder, total_size
 from blockflow.sources.journal import Journal
 from blockflow.sources.schemas import Schema, ddl, empty_frame
 
+KEEP_VERSIONS = 2
+
 _WHOLE_TABLE = "all"
+_LAYERS_PER_COMPACTION = 4
+
+# For each month, or for the whole table, its layers from the oldest on: a folder and its bytes each.
+_Parts = dict[str, list[tuple[str, int]]]
+
+
+@dataclass(frozen=True)
+class Merge:
+    """How rows with the same ``key`` become one.
+
+    With ``latest_by``, the row that is greatest in those columns wins. Without, all other columns are added up, and a
+    row in which they all come to zero disappears.
+    """
+
+    key: list[str]
+    latest_by: list[str] | None = None
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        others, groups = [name for name in rows.columns if name not in self.key], rows.groupBy(*self.key)
+        if self.latest_by:
+            latest = F.max_by(F.struct(*others), F.struct(*self.latest_by)).alias("latest")
+            merged = groups.agg(latest).select(*self.key, "latest.*")
+        else:
+            summed = groups.agg(*[F.sum(name).alias(name) for name in others])
+            merged = summed.where(" OR ".join(f"`{name}` != 0" for name in others))
+        return merged.select(*rows.columns)
 
 
 @dataclass(frozen=True)
 class VersionedTable:
-    """A table with one writer at a time. With ``by_month``, an update rewrites only the months that it names."""
+    """A table with one writer at a time. With ``by_month``, a change touches only its own months.
+
+    Readers may stay on any of the last ``keep_versions`` versions. This object removes the folders that it wrote itself
+    once none of those uses them. What earlier runs have left is named by :meth:`superseded_folders`.
+    """
 
     spark: SparkSession
     path: str
     schema: Schema
     by_month: bool = False
+    merge: Merge | None = None
+    keep_versions: int = field(default=KEEP_VERSIONS, compare=False)
+    _own_folders: dict[str, tuple[OwnFolder, int]] = field(default_factory=dict, init=False, compare=False, repr=False)
 
     @classmethod
     def open(cls, spark: SparkSession, path: str) -> VersionedTable:
@@ -36,20 +71,24 @@ class VersionedTable:
         manifest = cls(spark, path, {}).manifests.last()
         if manifest is None:
             raise FileNotFoundError(f"{path} holds no table")
-        return cls(spark, path, manifest["schema"], manifest["by_month"])
+        merge = manifest.get("merge")
+        return cls(spark, path, manifest["schema"], manifest["by_month"], merge and Merge(**merge))
 
     @property
     def manifests(self) -> Journal:
         return Journal(self.spark, filesystem.join(self.path, "manifests"))
 
-    def read(self, months: Collection[date] | None = None) -> DataFrame:
-        """The current rows, of all months or only of ``months``."""
+    def read(self, months: Collection[date] | None = None, matching: DataFrame | None = None) -> DataFrame:
+        """The current rows, of all months or only of ``months``.
+
+        ``matching`` has some of the key columns. Rows that match none of its rows are dropped before any are merged.
+        """
         _, parts = self._current()
-        wanted = parts.keys() if months is None else parts.keys() & {str(month) for month in months}
-        if not wanted:
-            return empty_frame(self.spark, self.schema)
-        folders = [filesystem.literal(filesystem.join(self.path, parts[part])) for part in sorted(wanted)]
-        return self.spark.read.schema(ddl(self.schema)).parquet(*folders)
+        wanted = sorted(parts.keys() if months is None else parts.keys() & {str(month) for month in months})
+        rows = self._scan([folder for part in wanted for folder, _ in parts[part]])
+        if matching is not None:
+            rows = rows.join(matching, matching.columns, "left_semi").select(*self.schema)
+        return self.merge(rows) if any(len(parts[part]) > 1 for part in wanted) else rows
 
     def update(self, frame: DataFrame, months: Collection[date] = (), version: int | None = None) -> None:
         """Make ``frame`` the content of the table or, if that is divided by month, of ``months``.
@@ -57,38 +96,83 @@ class VersionedTable:
         A stream passes its batch number as ``version``. The batch that was stored last may come again after a stop,
         and then has no effect.
         """
-        current, parts = self._current()
-        if version == current:
-            return
-        if version is not None and version < current:
-            raise ValueError(f"{self.path} is at version {current}, past {version}; has the stream lost its progress?")
-        version = current + 1 if version is None else version
-        folder = f"data/{version:08d}-{uuid.uuid4().hex}"
-        target = filesystem.join(self.path, folder)
-        rows = frame.select(*self.schema)
-        if self.by_month:
-            rows.withColumn("part", F.col("month")).write.partitionBy("part").parquet(target)
-            for month in months:
-                parts.pop(str(month), None)
-            for entry in filesystem.list_folder(self.spark, target):
-                parts[entry.name.removeprefix("part=")] = filesystem.join(folder, entry.name)
-        else:
-            rows.write.parquet(target)
-            parts = {_WHOLE_TABLE: folder}
-        self.manifests.append({"schema": dict(self.schema), "by_month": self.by_month, "parts": parts}, version)
+        if begun := self._begin(version):
+            version, parts = begun
+            untouched = {part: layers for part, layers in parts.items() if part not in map(str, months)}
+            self._publish(untouched | self._write(frame, version), version)
+
+    def append(self, changes: DataFrame, version: int | None = None) -> None:
+        """Add ``changes`` as a layer, which readers combine with the earlier ones by the table's ``merge``.
+
+        Layers of about equal size are compacted once there are a few. So a row is rewritten only as often as the rows
+        after it double, and a small change leaves a large month alone. ``version`` works as in :meth:`update`.
+        """
+        if begun := self._begin(version):
+            version, parts = begun
+            for part, layer in self._write(self.merge(changes.select(*self.schema)), version).items():
+                parts[part] = self._compacted(part, parts.get(part, []) + layer, version)
+            self._publish(parts, version)
 
     def superseded_folders(self) -> list[str]:
         """Data folders that the current version does not use, which housekeeping may remove between runs."""
-        _, parts = self._current()
-        in_use = {folder.split("/")[1] for folder in parts.values()}
+        in_use = _folders_of(self._current()[1])
         written = filesystem.list_folder(self.spark, filesystem.join(self.path, "data"))
         return [entry.path for entry in written if entry.name not in in_use]
 
-    def _current(self) -> tuple[int, dict[str, str]]:
+    def _begin(self, version: int | None) -> tuple[int, _Parts] | None:
+        current, parts = self._current()
+        if version is not None and version < current:
+            raise ValueError(f"{self.path} is at version {current}, past {version}; has the stream lost its progress?")
+        return None if version == current else (current + 1 if version is None else version, parts)
+
+    def _write(self, frame: DataFrame, version: int) -> _Parts:
+        folder = OwnFolder(self.spark, filesystem.join(self.path, "data"), f"{version:08d}")
+        self._own_folders[folder.name] = folder, version
+        part = F.col("month") if self.by_month else F.lit(_WHOLE_TABLE)
+        frame.select(*self.schema, part.alias("part")).write.parquet(folder.path, "append", partitionBy="part")
+        written = {
+            entry.name.removeprefix("part="): [(f"data/{folder.name}/{entry.name}", total_size(self.spark, entry))]
+            for entry in filesystem.list_folder(self.spark, folder.path)
+        }
+        return written if self.by_month else {_WHOLE_TABLE: []} | written
+
+    def _compacted(self, part: str, layers: list[tuple[str, int]], version: int) -> list[tuple[str, int]]:
+        first = len(layers) - 1
+        while first and layers[first - 1][1] <= 2 * sum(size for _, size in layers[first:]):
+            first -= 1
+        if len(layers) - first < _LAYERS_PER_COMPACTION:
+            return layers
+        merged = self.merge(self._scan([folder for folder, _ in layers[first:]]))
+        return layers[:first] + self._write(merged, version).get(part, [])
+
+    def _publish(self, parts: _Parts, version: int) -> None:
+        layout = {"schema": dict(self.schema), "by_month": self.by_month, "merge": self.merge and asdict(self.merge)}
+        self.manifests.append({**layout, "layers": parts}, version)
+        in_use = _folders_of(parts)
+        for name, (folder, last_used) in list(self._own_folders.items()):
+            if name in in_use:
+                self._own_folders[name] = folder, version
+            elif version - last_used >= self.keep_versions:
+                self._own_folders.pop(name)
+                folder.remove()
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        paths = [filesystem.literal(filesystem.join(self.path, folder)) for folder in folders]
+        reader = self.spark.read.schema(ddl(self.schema))
+        return reader.parquet(*paths) if paths else empty_frame(self.spark, self.schema)
+
+    def _current(self) -> tuple[int, _Parts]:
         version = self.manifests.last_number()
-        return version, self.manifests.entry(version)["parts"] if version >= 0 else {}
+        manifest = self.manifests.entry(version) if version >= 0 else {}
+        # A manifest from before there were layers names one folder per part.
+        single = {part: [(folder, 0)] for part, folder in manifest.get("parts", {}).items()}
+        return version, manifest.get("layers", single)
 
 
 def months_in(frame: DataFrame) -> list[date]:
     """The distinct values of ``month``: twelve a year at most, however many rows there are."""
     return sorted(row.month for row in frame.select("month").dropna().distinct().collect())
+
+
+def _folders_of(parts: _Parts) -> set[str]:
+    return {folder.split("/")[1] for layers in parts.values() for folder, _ in layers}

@@ -42,9 +42,14 @@ def for_each_batch(lines: DataFrame, folder: str, apply: Callable[[DataFrame, in
     _start(lines, folder, apply, "append").awaitTermination()
 
 
-def for_each_total(aggregate: DataFrame, folder: str, store: Callable[[DataFrame], None]) -> None:
-    """Call ``store`` with the whole of a small running aggregate after each batch."""
-    with temporary_settings(aggregate.sparkSession, {"spark.sql.shuffle.partitions": str(STATE_PARTITIONS)}):
+def for_each_total(
+    aggregate: DataFrame, folder: str, store: Callable[[DataFrame], None], state_partitions: int = STATE_PARTITIONS
+) -> None:
+    """Call ``store`` with the whole of a small running aggregate after each batch.
+
+    A stream keeps the number of ``state_partitions`` with which it first ran.
+    """
+    with temporary_settings(aggregate.sparkSession, {"spark.sql.shuffle.partitions": str(state_partitions)}):
         query = _start(aggregate, folder, lambda totals, _: store(totals), "complete")
     query.awaitTermination()
 

@@ -1,7 +1,7 @@
 """The streaming jobs. Each takes a stream of lines and a folder of its own, and returns the table that it keeps there.
 
-Flows are too many for a state store that can never evict them. Their state lives in tables divided by month, so a
-batch reads and writes only the months that it has lines for, and the batch number makes each update happen once.
+Flows are too many for a state store that can never evict them. Their state lives in tables divided by month. A batch
+appends only its own changes to them, and its number makes each change happen once.
 """
 
 from __future__ import annotations
@@ -11,20 +11,20 @@ from pyspark.sql import functions as F
 
 from blockflow.functions.months import Period
 from blockflow.operators import flows
-from blockflow.operators.flows import FILE_GROUP, HOME
-from blockflow.operators.metros import within_one_metro
+from blockflow.operators.flows import FILE_GROUP, FLOW_KEY, HOME
 from blockflow.operators.place_counts import COUNTS_SCHEMA, count_places, locate_places
-from blockflow.operators.records import RECENCY, classified, newest
+from blockflow.operators.records import RECENCY, classified
 from blockflow.operators.shapes import ShapeIndex
 from blockflow.plans.dataset import HOME_MONTHS
-from blockflow.plans.deliveries.upserts import merge_monthly_records
 from blockflow.plans.mobility.stages import monthly_flows_schema
+from blockflow.scratch import staged
 from blockflow.sources import filesystem
 from blockflow.sources.landing import feed_lines
 from blockflow.sources.schemas import PATTERNS, Schema
-from blockflow.sources.versioned import VersionedTable, months_in
-from blockflow.streaming.feeds import for_each_batch, for_each_total
+from blockflow.sources.versioned import Merge, VersionedTable, months_in
+from blockflow.streaming.feeds import STATE_PARTITIONS, for_each_batch, for_each_total
 
+_FLOW = ["month", HOME, "category", "poi_cbg"]
 _FLOWS = {"month": "date", HOME: "string", "category": "string", "poi_cbg": "string", "visitor_count": "bigint"}
 _METRO_TOTALS = {"month": "date", "msa": "string", "category": "string", "n_flows": "bigint", "visitors": "bigint"}
 _LAST_COUNTS = {
@@ -60,14 +60,10 @@ _DELIVERIES = {
 
 def keep_monthly_flows(lines: DataFrame, folder: str, period: Period = HOME_MONTHS) -> VersionedTable:
     """Add each batch's visitors to the monthly home flows, under the sum rule."""
-    table = _table(lines, folder, "flows", monthly_flows_schema(), by_month=True)
-    ends = {"origin": F.col(HOME).cast("long"), "destination": F.col("poi_cbg").cast("long")}
+    table = _table(lines, folder, "flows", monthly_flows_schema(), Merge([*_FLOW, "id"]))
 
     def add(batch: DataFrame, number: int) -> None:
-        months = months_in(batch)
-        stored = table.read(months).withColumns({**ends, "visitors": F.col("visitor_count")})
-        both = stored.unionByName(flows.domestic(flows.map_entries(batch)), allowMissingColumns=True)
-        table.update(flows.published(flows.roll_up(both)), months, number)
+        table.append(flows.published(flows.domestic(flows.map_entries(batch))), number)
 
     for_each_batch(feed_lines(lines, PATTERNS, period), folder, add)
     return table
@@ -79,20 +75,22 @@ def keep_metro_totals(lines: DataFrame, folder: str, lookup: DataFrame, period:
     Each file's last counts are stored with the line that they came from, so its lines may arrive in any order. Only
     counts inside a metro are kept, so ``lookup`` must stay the same for as long as ``folder`` is used.
     """
-    last_counts = _table(lines, folder, "last_counts", _LAST_COUNTS, by_month=True)
-    totals = _table(lines, folder, "totals", _METRO_TOTALS, by_month=True)
+    latest, group = Merge([*FILE_GROUP, "key", "origin", "msa"], latest_by=["row_seq"]), ["month", "msa", "category"]
+    last_counts = _table(lines, folder, "last_counts", _LAST_COUNTS, latest)
+    totals = _table(lines, folder, "totals", _METRO_TOTALS, Merge(group))
+
+    def as_totals(counts: DataFrame, sign: int) -> DataFrame:
+        signed = {"n_flows": F.lit(sign).cast("long"), "visitors": sign * F.col("visitors")}
+        return flows.links(counts, *group).withColumns(signed)
 
     def merge(batch: DataFrame, number: int) -> None:
-        months = months_in(batch)
-        stored = last_counts.read(months).withColumn("at", F.lit(0))
-        arrived = within_one_metro(flows.domestic(flows.map_entries(batch)), lookup).select(*stored.columns)
-        entries = stored.unionByName(arrived).groupBy(*FILE_GROUP, "key", "origin", "msa")
         last_entry = flows.last_count().alias("visitors"), F.max("row_seq").alias("row_seq")
-        last_counts.update(entries.agg(*last_entry), months, number)
-
-        group = ["month", "msa", "category"]
-        figures = F.count("*").alias("n_flows"), F.sum("visitors").alias("visitors")
-        totals.update(flows.links(last_counts.read(months), *group).groupBy(*group).agg(*figures), months, number)
+        with staged(flows.metro_entries(batch, lookup).groupBy(*latest.key).agg(*last_entry)) as arrived:
+            before = last_counts.read(months_in(arrived), matching=arrived.select(*FLOW_KEY))
+            after = latest(before.unionByName(arrived))
+            # The totals go first: if the batch comes again, they are either done or still see the earlier counts.
+            totals.append(as_totals(after, 1).unionByName(as_totals(before, -1)), number)
+            last_counts.append(arrived, number)
 
     for_each_batch(feed_lines(lines, PATTERNS, period), folder, merge)
     return totals
@@ -100,32 +98,32 @@ def keep_metro_totals(lines: DataFrame, folder: str, lookup: DataFrame, period:
 
 def keep_restated_flows(lines: DataFrame, folder: str, period: Period = HOME_MONTHS) -> VersionedTable:
     """Keep the home flows of each place's newest record per month, withdrawing the visitors of older ones."""
-    records = _table(lines, folder, "records", _RECORDS, by_month=True)
-    table = _table(lines, folder, "flows", _FLOWS, by_month=True)
+    newest = Merge(["place_id", "month"], latest_by=RECENCY)
+    records = _table(lines, folder, "records", _RECORDS, newest)
+    table = _table(lines, folder, "flows", _FLOWS, Merge(_FLOW))
 
     def restate(batch: DataFrame, number: int) -> None:
-        months = months_in(batch)
-        changes = _changed_records(records.read(months), newest(batch, ["place_id", "month"], list(_RECORDS)))
+        stored = records.read(months_in(batch), matching=batch.select(*newest.key))
+        changes = _changed_records(stored, newest(batch))
         visits = flows.record_origins(changes.dropna(subset=["category", "destination"]))
-        signed = flows.published(visits.withColumn("visitors", F.col("visitors") * F.col("sign")))
-        both = table.read(months).unionByName(signed.select(*_FLOWS))
-        summed = both.groupBy("month", HOME, "category", "poi_cbg").agg(F.sum("visitor_count").alias("visitor_count"))
         # The flows go first: if the batch comes again, they are either done or still see the earlier records.
-        table.update(summed.where("visitor_count > 0"), months, number)
-        merge_monthly_records(records, batch, months, number)
+        table.append(flows.published(visits.withColumn("visitors", F.col("visitors") * F.col("sign"))), number)
+        records.append(batch, number)
 
     for_each_batch(classified(feed_lines(lines, PATTERNS, period)).select(*_RECORDS), folder, restate)
     return table
 
 
-def keep_place_counts(lines: DataFrame, folder: str, index: ShapeIndex) -> VersionedTable:
+def keep_place_counts(
+    lines: DataFrame, folder: str, index: ShapeIndex, state_partitions: int = STATE_PARTITIONS
+) -> VersionedTable:
     """Keep the count of place lines per block group and category."""
     table = _table(lines, folder, "counts", COUNTS_SCHEMA)
-    for_each_total(count_places(locate_places(lines, index)), folder, table.update)
+    for_each_total(count_places(locate_places(lines, index)), folder, table.update, state_partitions)
     return table
 
 
-def keep_delivery_report(lines: DataFrame, folder: str) -> VersionedTable:
+def keep_delivery_report(lines: DataFrame, folder: str, state_partitions: int = STATE_PARTITIONS) -> VersionedTable:
     """Keep the files, lines and incomplete lines that landed each day for each month.
 
     A delivery is ``late`` from the second month after its own, and then calls for a refresh of that month.
@@ -142,7 +140,11 @@ def keep_delivery_report(lines: DataFrame, folder: str) -> VersionedTable:
         F.sum("n_incomplete").alias("n_incomplete"),
         (F.col("landed_on") >= F.add_months("month", 2)).alias("late"),
     ]
-    for_each_total(per_file, folder, lambda files: table.update(files.groupBy("landed_on", "month").agg(*figures)))
+
+    def store(files: DataFrame) -> None:
+        table.update(files.groupBy("landed_on", "month").agg(*figures))
+
+    for_each_total(per_file, folder, store, state_partitions)
     return table
 
 
@@ -158,5 +160,6 @@ def _changed_records(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     return pairs.where(wins).select("month", F.inline(F.array("old", "new")))
 
 
-def _table(lines: DataFrame, folder: str, name: str, schema: Schema, by_month: bool = False) -> VersionedTable:
-    return VersionedTable(lines.sparkSession, filesystem.join(folder, name), schema, by_month)
+def _table(lines: DataFrame, folder: str, name: str, schema: Schema, merge: Merge | None = None) -> VersionedTable:
+    """Tables that take changes are divided by month. The others are small and replaced whole."""
+    return VersionedTable(lines.sparkSession, filesystem.join(folder, name), schema, merge is not None, merge)

@@ -18,7 +18,7 @@ from blockflow.sources.partitioned import PartitionedTable
 from blockflow.sources.replay import in_arrival_order, out_of_order, restore_files
 from blockflow.sources.schemas import PATTERNS, PLACES
 from blockflow.sources.tables import read_table
-from blockflow.sources.versioned import VersionedTable
+from blockflow.sources.versioned import Merge, VersionedTable
 from tests.support import file_states, frame, place, rows_of, write_csv
 
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
@@ -139,6 +139,28 @@ def test_an_update_happens_whole_and_once(spark, tmp_path):
     assert superseded and not any(name in path for name in superseded for path in table.read().inputFiles())
 
 
+def test_small_layers_are_compacted_beside_a_large_one_and_do_not_pile_up(spark, tmp_path):
+    schema = {"month": "date", "key": "bigint", "n": "bigint"}
+    table = VersionedTable(spark, str(tmp_path), schema, True, Merge(["month", "key"]), keep_versions=1)
+    table.append(frame(spark, [(JANUARY, key, 1) for key in range(20_000)], **schema))
+    large = file_states(tmp_path)
+    for key in range(9):
+        table.append(frame(spark, [(JANUARY, key, -1), (JANUARY, 100, 10)], **schema))
+    assert large.items() <= file_states(tmp_path).items()
+    assert len(list((tmp_path / "data").iterdir())) <= 4 and table.superseded_folders() == []
+    assert rows_of(table.read().where("key < 10 OR n > 1"), "key", "n") == [(9, 1), (100, 91)]
+
+
+def test_a_later_run_removes_nothing_that_an_earlier_one_wrote(spark, tmp_path):
+    VersionedTable(spark, str(tmp_path), MONTHLY).update(frame(spark, [(JANUARY, 0)], **MONTHLY))
+    earlier, table = file_states(tmp_path), VersionedTable(spark, str(tmp_path), MONTHLY, keep_versions=2)
+    for _ in range(4):
+        previous = table.read()
+        table.update(previous.withColumn("n", F.col("n") + 1))
+    assert (rows_of(previous), rows_of(table.read())) == ([(JANUARY, 3)], [(JANUARY, 4)])
+    assert earlier.items() <= file_states(tmp_path).items() and len(table.superseded_folders()) == 2
+
+
 def test_a_journal_entry_cannot_be_written_twice(spark, tmp_path):
     journal = Journal(spark, str(tmp_path))
     journal.append(["é\n"])

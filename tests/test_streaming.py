@@ -3,6 +3,7 @@
 from datetime import date, datetime
 from functools import partial
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
@@ -12,7 +13,7 @@ from blockflow.sources.schemas import PATTERNS, PLACES, TABLES
 from blockflow.sources.versioned import VersionedTable
 from blockflow.streaming import jobs
 from blockflow.streaming.feeds import watch_line_files, watch_vendor_files
-from tests.support import Stopped, frame, geojson, pattern, ring, rows_of, stopping_at, write_csv
+from tests.support import Stopped, file_states, frame, geojson, pattern, ring, rows_of, stopping_at, write_csv
 
 A, B = "010730001001", "010730002002"
 JANUARY, FEBRUARY = date(2024, 1, 1), date(2024, 2, 1)
@@ -52,6 +53,21 @@ def test_a_batch_that_comes_again_is_not_added_twice(deliver, monkeypatch):
     assert table.read([FEBRUARY]).inputFiles() == february
 
 
+@pytest.mark.parametrize("job", [jobs.keep_monthly_flows, jobs.keep_metro_totals, jobs.keep_restated_flows])
+def test_a_small_file_in_a_large_month_writes_only_its_own_changes(spark, deliver, tmp_path, job):
+    if job is jobs.keep_metro_totals:
+        job = partial(job, lookup=frame(spark, [("01073", "13820")], countyfips="string", msa="string"))
+    homes = {f"01073{number:07d}": 4 for number in range(50)}
+    deliver(job, *[pattern(FILE, n, "722", f"01073{n:07d}", homes, place_id=n) for n in range(40)])
+    before = file_states(tmp_path / "job")
+    table = deliver(job, pattern(RESTATED, 1, "722", A, {B: 7}, place_id=99, landed=LATER))
+    after = file_states(tmp_path / "job")
+    assert before.items() <= after.items()
+    assert sum(pq.read_metadata(path).num_rows for path in after.keys() - before.keys()) <= 2
+    rows = VersionedTable.open(spark, table.path).read().withColumnRenamed("visitor_count", "visitors")
+    assert sum(row.visitors for row in rows.collect()) == 40 * 50 * 4 + 7
+
+
 def test_a_later_line_can_lower_a_metro_total(spark, deliver):
     job = partial(jobs.keep_metro_totals, lookup=frame(spark, [("01073", "13820")], countyfips="string", msa="string"))
     table = deliver(job, pattern(FILE, 5, "722", A, {B: 50}), pattern(RESTATED, 1, "722", A, {B: 7}))
