@@ -15,10 +15,15 @@ from pyspark.sql import DataFrame, SparkSession
 from blockflow import catalog
 from blockflow.functions.months import Period
 from blockflow.functions.taxonomy import CORRECTED, PUBLISHED
+from blockflow.operators.flows import DAYTIME, HOME
 from blockflow.operators.metros import OFF_MAINLAND, TOP_METROS, county_lookup
+from blockflow.operators.shapes import ShapeIndex
 from blockflow.plans.dataset import DAYTIME_MONTHS, HOME_MONTHS, Dataset
+from blockflow.plans.mobility import stages
+from blockflow.plans.mobility.flat_files import stored_flows
 from blockflow.plans.mobility.refresh import MonthlyFlowStore
 from blockflow.plans.mobility.run import MobilityRun, StageFailed
+from blockflow.plans.places.boundaries import boundaries_table
 from blockflow.plans.places.counts import run_place_counts
 from blockflow.session import build_session
 from blockflow.sources import filesystem
@@ -27,9 +32,10 @@ from blockflow.sources.loaded import LoadedTable
 from blockflow.sources.schemas import PATTERNS, PLACES
 from blockflow.sources.versioned import VersionedTable
 from blockflow.streaming import jobs
-from blockflow.streaming.feeds import watch_line_files, watch_vendor_files
+from blockflow.streaming.feeds import STATE_PARTITIONS, watch_line_files, watch_vendor_files
 
 FEEDS = {feed.name: feed for feed in (PATTERNS, PLACES)}
+ORIGINS = {"home": HOME, "daytime": DAYTIME}
 TAXONOMIES = {"published": PUBLISHED, "corrected": CORRECTED}
 STREAMS = ("monthly-flows", "metro-totals", "restated-flows", "place-counts", "deliveries")
 _STREAMS_WITH_LOOKUPS = ("metro-totals", "place-counts")
@@ -57,25 +63,51 @@ def _ingest(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _mobility(spark: SparkSession, options: argparse.Namespace) -> None:
-    counties = Dataset(spark, options.data).metro_counties(options.metros, options.exclude_states)
     period = Period(options.first, options.last)
     run = MobilityRun(
         spark,
         options.landing,
         options.output,
-        county_lookup(counties),
+        _metro_lookup(spark, options),
         home_months=replace(period, months_of_year=tuple(options.home_months)),
         daytime_months=replace(period, months_of_year=tuple(options.daytime_months)),
         taxonomy=TAXONOMIES[options.taxonomy],
         on_duplicate=options.on_duplicate,
         strict=options.strict,
+        origins=tuple(ORIGINS[name] for name in options.origins),
     )
     _show(run.run().orderBy("stage", "month"), 1000)
 
 
+def _roll_up(spark: SparkSession, options: argparse.Namespace) -> None:
+    origins = ORIGINS[options.origins]
+    source = stored_flows(stages.file_flows_table(spark, options.input, origins), origins)
+    output = stages.monthly_flows_table(spark, options.output, origins)
+    stages.roll_up_months(source, output, Period(options.first, options.last), origins)
+
+
+def _metro_flows(spark: SparkSession, options: argparse.Namespace) -> None:
+    origins = ORIGINS[options.origins]
+    source = stored_flows(stages.monthly_flows_table(spark, options.input, origins), origins, options.year)
+    output = stages.metro_flows_table(spark, options.output, origins)
+    stages.keep_metro_flows(source, output, _metro_lookup(spark, options), Period(options.first, options.last), origins)
+
+
+def _metro_lookup(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return county_lookup(Dataset(spark, options.data).metro_counties(options.metros, options.exclude_states))
+
+
 def _place_counts(spark: SparkSession, options: argparse.Namespace) -> None:
-    index = Dataset(spark, options.data).shape_index()
-    run_place_counts(spark, options.landing, index, options.output, TAXONOMIES[options.taxonomy])
+    run_place_counts(spark, options.landing, _shape_index(spark, options), options.output, TAXONOMIES[options.taxonomy])
+
+
+def _shape_index(spark: SparkSession, options: argparse.Namespace) -> ShapeIndex:
+    if not options.shapes:
+        return Dataset(spark, options.data).shape_index()
+    stored = boundaries_table(spark, options.shapes)
+    if not stored.keys():
+        raise FileNotFoundError(f"{options.shapes} holds no decoded shapes")
+    return ShapeIndex.build(stored.read())
 
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -91,18 +123,17 @@ def _stream(spark: SparkSession, options: argparse.Namespace) -> None:
         lines = watch_vendor_files(spark, options.landing, feed, options.output)
     else:
         lines = watch_line_files(spark, options.landing, feed)
-    data = Dataset(spark, options.data)
     match options.job:
         case "monthly-flows":
             table = jobs.keep_monthly_flows(lines, options.output)
         case "metro-totals":
-            table = jobs.keep_metro_totals(lines, options.output, data.metro_lookup())
+            table = jobs.keep_metro_totals(lines, options.output, Dataset(spark, options.data).metro_lookup())
         case "restated-flows":
             table = jobs.keep_restated_flows(lines, options.output)
         case "place-counts":
-            table = jobs.keep_place_counts(lines, options.output, data.shape_index())
+            table = jobs.keep_place_counts(lines, options.output, _shape_index(spark, options), options.state_tasks)
         case _:
-            table = jobs.keep_delivery_report(lines, options.output)
+            table = jobs.keep_delivery_report(lines, options.output, options.state_tasks)
     _show(table.read())
 
 
@@ -164,19 +195,32 @@ def _parser() -> argparse.ArgumentParser:
     mobility = command("mobility", _mobility, "turn foot-traffic files into monthly and metro flows", *shared)
     mobility.add_argument("--home-months", type=int, nargs="+", default=HOME_MONTHS.months_of_year)
     mobility.add_argument("--daytime-months", type=int, nargs="+", default=DAYTIME_MONTHS.months_of_year)
-    mobility.add_argument("--metros", type=int, default=TOP_METROS, help="how many of the largest metros to keep")
-    mobility.add_argument("--exclude-states", type=int, nargs="*", default=OFF_MAINLAND)
+    mobility.add_argument("--origins", choices=ORIGINS, nargs="+", default=list(ORIGINS), help="the chains to run")
     mobility.add_argument("--on-duplicate", choices=("last", "sum"), default="last")
     mobility.add_argument("--strict", action="store_true", help="fail on a malformed id or map")
 
+    span = "--output", "--first", "--last"
+    roll_up = command("roll-up", _roll_up, "add up existing per-file flows by month", *span)
+    metro_flows = command("metro-flows", _metro_flows, "filter existing monthly flows by metro", "--data", *span)
+    metro_flows.add_argument("--year", type=int, help="for files whose names end in just the month's number")
+    for stage in (roll_up, metro_flows):
+        stage.add_argument("--input", required=True, help="the earlier stage's output, or a flat folder of CSV files")
+        stage.add_argument("--origins", choices=ORIGINS, default="home")
+    for by_metro in (mobility, metro_flows):
+        by_metro.add_argument("--metros", type=int, default=TOP_METROS, help="how many of the largest metros to keep")
+        by_metro.add_argument("--exclude-states", type=int, nargs="*", default=OFF_MAINLAND)
+
     counting = "count the places of all files per block group"
-    command("place-counts", _place_counts, counting, "--landing", "--data", "--output", "--taxonomy")
+    place_counts = command("place-counts", _place_counts, counting, "--landing", "--data", "--output", "--taxonomy")
     command("refresh", _refresh, "rebuild the months that have new deliveries", "--data", "--output")
 
     stream = command("stream", _stream, "bring a streamed table up to date", "--landing", "--output")
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--data", help="folder with the lookups, for metro-totals and place-counts")
     stream.add_argument("--format", choices=("csv", "parquet"), default="csv", help="the form in which lines land")
+    stream.add_argument("--state-tasks", type=int, default=STATE_PARTITIONS, help="for place-counts and deliveries")
+    for spatial in (place_counts, stream):
+        spatial.add_argument("--shapes", help="what scan_boundaries has stored, to save decoding the boundaries again")
 
     query = command("query", _query, "run a report or model on the input tables", "--data")
     query.add_argument("name", choices=catalog.queries(), metavar="name", help="see the list command")

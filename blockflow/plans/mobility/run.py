@@ -49,7 +49,7 @@ class StageFailed(RuntimeError):
 
 @dataclass(frozen=True)
 class MobilityRun:
-    """The home and daytime chains, with each stage's output in its own folder under ``output``.
+    """The chains of the map columns ``origins``, with each stage's output in its own folder under ``output``.
 
     A marker under ``_stages`` records the files and settings with which a stage finished each month. The next run
     does only the months that are unfinished or for which those have changed, so a late file costs just its month.
@@ -64,17 +64,24 @@ class MobilityRun:
     taxonomy: Taxonomy = PUBLISHED
     on_duplicate: DuplicateRule = "last"
     strict: bool = False
+    origins: tuple[str, ...] = (HOME, DAYTIME)
 
     def run(self) -> DataFrame:
-        """Bring all outputs up to date and return their :meth:`reconciliation`."""
+        """Bring all outputs up to date and return their :meth:`reconciliation`. A failed chain stops no other."""
         files = landed_files(self.spark, self.landing, PATTERNS)
-        home_flows, _, lookup = run_together(
-            self.spark,
-            lambda: self._roll_up("od_home", self._extract("od_home", files), self.home_months),
-            lambda: self._roll_up("od_daytime", self._extract("od_daytime", files), self.daytime_months),
-            lambda: materialize(self.lookup),
-        )
-        self._keep_metro_flows(home_flows, lookup)
+
+        def home() -> None:
+            monthly, lookup = run_together(
+                self.spark,
+                lambda: self._roll_up("od_home", self._extract("od_home", files), self.home_months),
+                lambda: materialize(self.lookup),
+            )
+            self._keep_metro_flows(monthly, lookup)
+
+        def daytime() -> None:
+            self._roll_up("od_daytime", self._extract("od_daytime", files), self.daytime_months)
+
+        run_together(self.spark, *[{HOME: home, DAYTIME: daytime}[origins] for origins in dict.fromkeys(self.origins)])
         return self.reconciliation()
 
     def table(self, stage: str) -> PartitionedTable:
@@ -89,7 +96,9 @@ class MobilityRun:
     def reconciliation(self) -> DataFrame:
         """Rows and visitors per stage and month, counted from the stored outputs. Neither grows along a chain."""
         stored = [
-            self.table(stage).read().select(F.lit(stage).alias("stage"), "month", "visitor_count") for stage in STAGES
+            self.table(stage).read().select(F.lit(stage).alias("stage"), "month", "visitor_count")
+            for stage, (_, origins) in STAGES.items()
+            if origins in self.origins
         ]
         totals = F.count("*").alias("n_rows"), F.sum("visitor_count").alias("visitors")
         return reduce(DataFrame.unionByName, stored).groupBy("stage", "month").agg(*totals)

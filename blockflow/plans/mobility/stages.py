@@ -16,6 +16,7 @@ from blockflow.functions.taxonomy import PUBLISHED, Taxonomy
 from blockflow.operators import flows
 from blockflow.operators.flows import HOME, DuplicateRule
 from blockflow.operators.metros import within_one_metro
+from blockflow.plans.mobility.flat_files import FlowSource
 from blockflow.sources.csv_files import CsvFile
 from blockflow.sources.landing import read_lines_spread
 from blockflow.sources.partitioned import PartitionedTable
@@ -102,7 +103,7 @@ def extract_file_flows(
 
 
 def roll_up_months(
-    source: PartitionedTable, output: PartitionedTable, period: Months, origins: str = HOME, strict: bool = False
+    source: FlowSource, output: PartitionedTable, period: Months, origins: str = HOME, strict: bool = False
 ) -> dict[str, Any]:
     """Add up the per-file flows of each month in ``period``, and report the origins dropped."""
     files = [name for name in source.keys() if month_of_name(name) in period]
@@ -121,7 +122,7 @@ def roll_up_months(
 
 
 def keep_metro_flows(
-    source: PartitionedTable, output: PartitionedTable, lookup: DataFrame, period: Months, origins: str = HOME
+    source: FlowSource, output: PartitionedTable, lookup: DataFrame, period: Months, origins: str = HOME
 ) -> dict[str, Any]:
     """Keep the monthly flows that stay inside one metro, and report the metros and rows kept for each month."""
     months = stored_months(source, period)

@@ -10,6 +10,7 @@ from blockflow.sources.schemas import PATTERNS, PLACES
 from tests.support import write_csv
 
 A, B = "010730000003", "011170000001"
+METRO_FLOW = f"{A},Dining,{B},7,13820,11170000001Dining10730000003"
 
 
 @pytest.fixture
@@ -45,7 +46,7 @@ def test_file_jobs(folders, tmp_path):
     folders("mobility --landing {0}/patterns --data {0}/data --output {0}/flows --home-months 1 --metros 2")
     assert lines_in(tmp_path / "flows/intra_metro_flows") == [
         "poi_cbg,category,visitor_home_cbgs,visitor_count,msa,id",
-        f"{A},Dining,{B},7,13820,11170000001Dining10730000003",
+        METRO_FLOW,
     ]
     folders("place-counts --landing {0}/places --data {0}/data --output {0}/counts --taxonomy corrected")
     assert lines_in(tmp_path / "counts/by_block_group") == [
@@ -53,6 +54,37 @@ def test_file_jobs(folders, tmp_path):
     ]
 
 
+def test_a_delivery_without_daytime_origins_gives_the_metro_flows(folders, tmp_path):
+    header = "naics_code,poi_cbg,visitor_home_cbgs"
+    write_csv(tmp_path / "home/Foot-0-2024-01-01.csv", header, [722511, A, f'{{"{B}":7}}'])
+    with pytest.raises(SystemExit, match="no column visitor_daytime_cbgs"):
+        folders("mobility --landing {0}/home --data {0}/data --output {0}/flows")
+    assert lines_in(tmp_path / "flows/intra_metro_flows")[1:] == [METRO_FLOW]
+    folders("mobility --landing {0}/home --data {0}/data --output {0}/flows --origins home")
+
+
+def test_later_stages_start_from_flat_folders_with_an_index_column(folders, tmp_path):
+    header = ",visitor_home_cbgs,category,poi_cbg,visitor_count"
+    shards = tmp_path / "shards"
+    write_csv(shards / "a-2024-01-01.csv", header, [0, B, "Dining", f"{A[1:]}.0", 3], [1, "CA:1", "Dining", A, 9])
+    write_csv(shards / "b-2024-01-01.csv", "poi_cbg,visitor_count,category,visitor_home_cbgs", [A, 4, "Dining", B])
+    folders("roll-up --input {0}/shards --output {0}/monthly")
+    folders("metro-flows --input {0}/monthly --data {0}/data --output {0}/from_stage")
+
+    write_csv(tmp_path / "flat/flows_01.csv", header, [0, B[1:], "Dining", A[1:], 7], [1, 99, "Dining", A[1:], 5])
+    with pytest.raises(SystemExit, match="give the year"):
+        folders("metro-flows --input {0}/flat --data {0}/data --output {0}/from_flat")
+    folders("metro-flows --input {0}/flat --data {0}/data --output {0}/from_flat --year 2024")
+    for output in ("from_stage", "from_flat"):
+        assert lines_in(tmp_path / output / "month=2024-01-01")[1:] == [METRO_FLOW]
+
+
+def test_place_counts_from_stored_shapes(folders, tmp_path):
+    folders("query scan_boundaries --data {0}/data --store {0}/shapes")
+    folders("place-counts --landing {0}/places --data {0} --shapes {0}/shapes --output {0}/counts --taxonomy corrected")
+    assert lines_in(tmp_path / "counts/by_block_group")[1:] == [f"{A},0,0,0,1,0"]
+
+
 def test_streams_and_the_list_of_queries(folders, capsys):
     folders("stream deliveries --landing {0}/patterns --output {0}/monitor")
     capsys.readouterr()
