@@ -9,7 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-SHAPE_TYPE = "array<array<array<array<double>>>>"
+_POLYGON_TYPE = "array<array<array<double>>>"
+SHAPE_TYPE = f"array<{_POLYGON_TYPE}>"
 EXTENT_TYPE = "struct<min_lon: double, min_lat: double, max_lon: double, max_lat: double>"
 KM_PER_DEGREE = 111.195
 # Added to a ring's count of crossings when the point lies on the ring; no count gets that high.
@@ -17,18 +18,19 @@ _ON_RING = 1 << 32
 
 
 def decode_shape(geojson: str) -> Column:
-    """The shape of a Polygon or MultiPolygon text; null unless it has a polygon and every ring is sound."""
-    without_trailing_text = rf"IF(substring_index({geojson}, '}}', -1) RLIKE '^\\s*$', {geojson}, NULL)"
-    decoded = f"""transform(
-        array(from_json({without_trailing_text}, 'type string, coordinates string')),
-        object -> from_json(
-            CASE object.type
-                WHEN 'MultiPolygon' THEN object.coordinates
-                WHEN 'Polygon' THEN concat('[', object.coordinates, ']')
-            END,
-            '{SHAPE_TYPE}'
-        )
-    )"""
+    """The shape of a text that is one Polygon or MultiPolygon object; null unless all its rings are sound."""
+    # The JSON reader ignores what follows a value. So the text is read as the first of two elements of a list, and the
+    # second, which the text cannot forge, shows that the reader went through all of it.
+    seal = f"string(xxhash64({geojson}))"
+    sealed = f"""concat('[', {geojson}, ',{{"type":"', {seal}, '"}}]')"""
+
+    def coordinates(kind: str, nesting: str, as_shape: str) -> str:
+        schema = f"array<struct<type: string, coordinates: {nesting}>>"
+        parsed = f"from_json({sealed}, '{schema}', map('allowSingleQuotes', 'false'))"
+        return f"transform(array({parsed}), list -> IF(list.type = array('{kind}', {seal}), {as_shape}, NULL))[0]"
+
+    polygon = coordinates("Polygon", _POLYGON_TYPE, "array(list[0].coordinates)")
+    decoded = f"array(coalesce({polygon}, {coordinates('MultiPolygon', SHAPE_TYPE, 'list[0].coordinates')}))"
     sound_ring = """
         size(ring) >= 4 AND get(ring, 0) = get(ring, size(ring) - 1)
         AND forall(ring, xy -> abs(get(xy, 0)) + abs(get(xy, 1)) < double('Infinity'))

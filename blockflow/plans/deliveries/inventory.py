@@ -9,6 +9,7 @@ from blockflow.functions.expressions import ratio, sum_where
 from blockflow.functions.months import file_month
 from blockflow.plans.dataset import DAYTIME_MONTHS, HOME_MONTHS, Dataset
 from blockflow.plans.deliveries.ingest import SUBSCRIBED_MONTHS
+from blockflow.scratch import materialize
 from blockflow.sources.schemas import PATTERNS
 
 
@@ -33,21 +34,39 @@ def scan_files_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def place_turnover(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the set of reporting places changes from the month before, and the growth of those that stay.
 
-    Totals move when the vendor adds or drops places. ``same_place_growth`` compares only places that have a positive
-    count in both months, and is null if there are none.
+    Totals move when the vendor adds or drops places: ``n_entering`` and ``n_leaving``. Both are null if the month
+    before was not delivered. ``same_place_growth`` compares only places that have a positive count in both months, and
+    is null if there are none. A category whose places have all left still has its row.
     """
-    records = Dataset(spark, data_dir).current_patterns("category", "raw_visitor_counts")
+    records = materialize(Dataset(spark, data_dir).current_patterns("category", "raw_visitor_counts"))
     visitors, before = F.col("raw_visitor_counts"), F.col("before")
     in_time = Window.partitionBy("place_id", "category").orderBy("month")
     follows = F.add_months(F.lag("month").over(in_time), 1) == F.col("month")
-    return (
+    panels = materialize(
         records.where(F.col("category").isNotNull() & (visitors > 0))
         .withColumn("before", F.when(follows, F.lag(visitors).over(in_time)))
         .groupBy("month", "category")
         .agg(
             F.count("*").alias("n_places"),
-            F.count_if(before.isNull()).alias("n_entering"),
+            F.count(before).alias("n_staying"),
             F.sum(visitors).alias("visitors"),
             (ratio(sum_where(before.isNotNull(), visitors), F.sum(before)) - 1).alias("same_place_growth"),
         )
     )
+    delivered, next_month = records.select("month").distinct(), F.add_months("month", 1).alias("month")
+    earlier_panels = panels.select(next_month, "category", F.col("n_places").alias("n_before"))
+    return (
+        panels.join(earlier_panels, ["month", "category"], "full")
+        .fillna(0, ["n_places", "n_staying", "n_before", "visitors"])
+        .join(delivered, "month", "left_semi")
+        .join(delivered.select(next_month, F.lit(True).alias("comparable")), "month", "left")
+        .selectExpr(
+            "month",
+            "category",
+            "n_places",
+            "IF(comparable, n_places - n_staying, NULL) AS n_entering",
+            "IF(comparable, n_before - n_staying, NULL) AS n_leaving",
+            "visitors",
+            "same_place_growth",
+        )
+    )

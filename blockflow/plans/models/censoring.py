@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockflow.functions.expressions import band_start, ratio
-from blockflow.functions.geoid import padded
+from blockflow.functions.geoid import padded, parse_geoid
 from blockflow.functions.months import Period
 from blockflow.functions.origin_maps import PRIVACY_FLOOR
-from blockflow.operators.flows import HOME, record_origins
-from blockflow.operators.joins import with_group_figures
+from blockflow.operators.flows import HOME
+from blockflow.operators.joins import join_figures, with_group_figures
+from blockflow.operators.maps import distinct_entries, with_pieces
 from blockflow.plans.dataset import HOME_MONTHS, Dataset
 from blockflow.plans.travel.distances import BAND_STARTS_KM
 from blockflow.scratch import materialize, materialize_all
@@ -31,7 +32,8 @@ def estimate_censored_flows(spark: SparkSession, data_dir: str, period: Period =
     """
     data = Dataset(spark, data_dir)
     records = data.current_patterns("category", "destination", "raw_visitor_counts", HOME, period=period)
-    reports = record_origins(records.dropna(subset=["category", "destination"]))
+    entries = distinct_entries(with_pieces(records.dropna(subset=["category", "destination"]), HOME), keep_empty=True)
+    reports = entries.withColumn("origin", parse_geoid(F.col("key")))
     return uncensor(data.with_distance(reports, keep_unknown=True)).select(
         "month",
         padded(F.col("origin")).alias(HOME),
@@ -45,7 +47,10 @@ def estimate_censored_flows(spark: SparkSession, data_dir: str, period: Period =
 
 
 def uncensor(reports: DataFrame) -> DataFrame:
-    """Estimate flows from one row per place, month and listed origin, with its ``km`` and ``raw_visitor_counts``."""
+    """Estimate flows from one row per place, month and listed origin, with its ``km`` and ``raw_visitor_counts``.
+
+    A null ``origin`` stands for a foreign or invalid one, or, with null ``visitors``, for an empty map.
+    """
     band = F.coalesce(band_start(F.col("km"), BAND_STARTS_KM), F.lit(-1)).alias("band")
     reports = materialize(reports.select("place_id", *_TARGET, "origin", "visitors", "raw_visitor_counts", band))
     at_floor = F.col("visitors") == PRIVACY_FLOOR
@@ -55,7 +60,7 @@ def uncensor(reports: DataFrame) -> DataFrame:
             "lone": F.when(at_floor, F.col("lone_per_floor")).otherwise(0.0),
         }
     )
-    listed = reports.groupBy(*_TARGET, "origin").agg(
+    listed = reports.dropna(subset="origin").groupBy(*_TARGET, "origin").agg(
         F.count("*").alias("n_reports"),
         F.sum("visitors").alias("reported_visitors"),
         F.count_if(at_floor).alias("n_floor_reports"),
@@ -87,11 +92,25 @@ def _small_count_model(reports: DataFrame) -> DataFrame:
 
 
 def _hidden_per_destination(reports: DataFrame) -> DataFrame:
-    """Lone visitors per destination. A place has no more of them than its total leaves unexplained."""
-    unexplained = F.max("raw_visitor_counts") - F.sum("expected")
-    hidden = F.greatest(F.least(F.sum("lone"), unexplained), F.lit(0.0))
-    places = reports.groupBy(*_TARGET, "place_id").agg(hidden.alias("hidden"))
-    return places.groupBy(*_TARGET).agg(F.count("*").alias("n_places"), F.sum("hidden").alias("hidden"))
+    """Lone visitors per destination. A place has no more of them than its total leaves unexplained.
+
+    Its reports at the floor say how many to expect. A place without such reports hides the share of its unexplained
+    visitors that is usual in its category, and one with an empty map hides them all.
+    """
+    places = materialize(
+        reports.groupBy(*_TARGET, "place_id").agg(
+            (F.max("raw_visitor_counts") - F.coalesce(F.sum("expected"), F.lit(0.0))).alias("unexplained"),
+            F.sum("lone").alias("lone"),
+            F.count("visitors").alias("n_entries"),
+        )
+    )
+    unexplained, has_floor = F.greatest("unexplained", F.lit(0.0)), F.col("lone") > 0
+    by_floor = F.greatest(F.least("lone", "unexplained"), F.lit(0.0))
+    telling = places.where(has_floor & (unexplained > 0))
+    usual = telling.groupBy("category").agg((F.sum(by_floor) / F.sum(unexplained)).alias("usual_share"))
+    share = F.coalesce(F.when(F.col("n_entries") > 0, F.col("usual_share")), F.lit(1.0))
+    hidden = F.sum(F.when(has_floor, by_floor).otherwise(share * unexplained)).alias("hidden")
+    return join_figures(places, usual, ["category"], "left").groupBy(*_TARGET).agg(F.expr("count(*) n_places"), hidden)
 
 
 def _with_hidden_visitors(listed: DataFrame, destinations: DataFrame) -> DataFrame:
@@ -112,7 +131,9 @@ def _with_hidden_visitors(listed: DataFrame, destinations: DataFrame) -> DataFra
     candidates = with_group_figures(candidates, _TARGET, claims=F.sum("claim"))
     share = F.coalesce(ratio(F.col("claim"), F.col("claims")), F.lit(0.0)) * F.col("hidden")
     placed = candidates.withColumn("hidden_visitors", F.least(share, F.col("unlisted")))
-    left_over = placed.groupBy(*_TARGET).agg((F.max("hidden") - F.sum("hidden_visitors")).alias("hidden_visitors"))
+    shared_out = placed.groupBy(*_TARGET).agg(F.sum("hidden_visitors").alias("shared_out"))
+    remainder = "hidden - coalesce(shared_out, 0) AS hidden_visitors"
+    left_over = destinations.join(shared_out, _TARGET, "left").selectExpr(*_TARGET, remainder)
     figures = ["reported_visitors", "n_floor_reports", "expected"]
     with_origin = placed.select(*_TARGET, "origin", *figures, "hidden_visitors")
     without_origin = left_over.where(F.col("hidden_visitors") > _NEGLIGIBLE)

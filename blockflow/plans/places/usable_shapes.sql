@@ -10,6 +10,7 @@ WITH objects AS MATERIALIZED (
             END AS JSON
         ) AS DOUBLE[][][][]) AS shape
     FROM objects
+    WHERE json_type(geometry, '$.coordinates') = 'ARRAY'
 )
 SELECT * FROM decoded
 WHERE list_min(list_transform(shape, lambda rings: len(rings))) > 0

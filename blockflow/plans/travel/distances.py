@@ -4,16 +4,17 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockflow.functions.expressions import band_start, sum_where
 from blockflow.functions.geoid import padded
 from blockflow.functions.months import Period
 from blockflow.operators.access import nearest
-from blockflow.operators.flows import HOME
+from blockflow.operators.flows import HOME, links
 from blockflow.operators.ordered import weighted_percentiles
 from blockflow.plans.dataset import STUDY_MONTHS, Dataset
+from blockflow.scratch import materialize
 
 BAND_STARTS_KM = (0, 1, 2, 5, 10, 20, 50, 100, 500)
 QUARTER_HOUR_WALK_KM = 1.2
@@ -67,25 +68,30 @@ def distance_decay(spark: SparkSession, data_dir: str, band_starts_km: Sequence[
 def excess_travel(spark: SparkSession, data_dir: str, period: Period = STUDY_MONTHS) -> DataFrame:
     """How far each metro's visitors travel, against how far the nearest place of the same category is from home.
 
-    A large ``excess_km`` means that people pass nearby places by choice; a large ``nearest_km`` that there are none.
+    Both distances run between internal points. The nearest is over all block groups that have a place of the category
+    or receive its visitors within a metro, so ``excess_km`` is never negative, and 0 if everyone goes to the nearest.
+    A large one means that people pass nearby places by choice; a large ``nearest_km`` that there are none.
     """
     data = Dataset(spark, data_dir)
-    visitors = F.col("visitors")
-    travelled = (
-        data.with_distance(data.metro_flow_parts(period))
-        .groupBy("msa", "category", F.col("origin").alias("geoid"))
-        .agg(F.sum(visitors).alias("visitors"), F.sum(visitors * F.col("km")).alias("visitor_km"))
-    )
-    total = F.sum(visitors)
+    trips = materialize(data.with_distance(links(data.metro_flow_parts(period), "msa", "category")))
+    served = data.supply().unionByName(trips, allowMissingColumns=True).select("destination", "category").distinct()
+    options = served.join(data.centres(), F.expr("destination = geoid")).withColumnRenamed("geoid", "place_id")
+    homes = data.centres().join(trips, F.expr("origin = geoid"), "left_semi")
+    closest = nearest(homes, options.select("place_id", "category", "longitude", "latitude"))
+
+    def mean(km: Column) -> Column:
+        return F.sum(F.col("visitors") * km) / F.sum("visitors")
+
+    km, nearest_km = F.col("km"), F.least("distance_km", "km")
     return (
-        travelled.join(nearest(data.centres(), data.mapped_places()), ["geoid", "category"])
+        trips.join(closest.withColumnRenamed("geoid", "origin"), ["origin", "category"])
         .groupBy("msa", "category")
         .agg(
-            total.alias("visitors"),
-            (F.sum("visitor_km") / total).alias("mean_km"),
-            (F.sum(visitors * F.col("distance_km")) / total).alias("nearest_km"),
+            F.sum("visitors").alias("visitors"),
+            mean(km).alias("mean_km"),
+            mean(nearest_km).alias("nearest_km"),
+            mean(km - nearest_km).alias("excess_km"),
         )
-        .withColumn("excess_km", F.col("mean_km") - F.col("nearest_km"))
     )
 
 

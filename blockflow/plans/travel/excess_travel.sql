@@ -1,9 +1,25 @@
--- uses: flow_distances, nearest_place
+-- uses: flow_distances, place_supply
+WITH trips AS (
+    SELECT * FROM flow_distances WHERE msa IS NOT NULL AND year(month) = 2024
+), served AS (
+    SELECT geoid, category FROM place_supply UNION SELECT poi_cbg, category FROM trips
+), closest AS (
+    SELECT
+        visitor_home_cbgs, category,
+        min(2 * 6371 * asin(sqrt(
+            sin(radians(a.intptlat - b.intptlat) / 2) ^ 2
+            + cos(radians(a.intptlat)) * cos(radians(b.intptlat)) * sin(radians(a.intptlon - b.intptlon) / 2) ^ 2
+        ))) AS least_km
+    FROM (SELECT DISTINCT visitor_home_cbgs, category FROM trips)
+    JOIN served USING (category)
+    JOIN block_groups AS a ON a.geoid = visitor_home_cbgs
+    JOIN block_groups AS b ON b.geoid = served.geoid
+    GROUP BY ALL
+)
 SELECT
-    msa, flows.category, CAST(sum(visitor_count) AS BIGINT) AS visitors,
-    sum(km * visitor_count) / visitors AS mean_km, sum(distance_km * visitor_count) / visitors AS nearest_km,
+    msa, category, CAST(sum(visitor_count) AS BIGINT) AS visitors,
+    sum(km * visitor_count) / visitors AS mean_km, sum(least_km * visitor_count) / visitors AS nearest_km,
     mean_km - nearest_km AS excess_km
-FROM flow_distances AS flows
-JOIN nearest_place ON geoid = visitor_home_cbgs AND nearest_place.category = flows.category
-WHERE msa IS NOT NULL AND year(month) = 2024
-GROUP BY msa, flows.category
+FROM trips
+JOIN closest USING (visitor_home_cbgs, category)
+GROUP BY msa, category
