@@ -5,17 +5,19 @@ each name the id that last followed the previous one and the previous two. Their
 separately for each combination of how long they have been right and whether they agree. The decoder learns the same
 things in the same order, so no model is stored.
 
-Every block starts from a fresh model and decodes on its own. That also lets a task step through many blocks side by
-side, one numpy lane each. Every number is a whole one below 2^53, so a block decodes alike on every machine.
+Every block starts from a fresh model and decodes on its own. It is cut into stretches that share this model and advance
+in lockstep, each with its own range. So a task steps through thousands of stretches side by side, one numpy lane each.
+Every number is a whole one below 2^53, so a block decodes alike on every machine.
 
-A block is a header (``_HEADER``), its distinct ids as gaps, the code, and a CRC-32 of all that.
+A block is a header (``_HEADER``), its distinct ids as gaps, each stretch's number of digits as uint16, all digits as
+big-endian uint32, and a CRC-32 of all that.
 """
 
 from __future__ import annotations
 
 import struct
 import zlib
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator
 from itertools import groupby
 from typing import NamedTuple
 
@@ -23,16 +25,17 @@ import numpy as np
 
 from blockflow.llm.batches import offsets_of, places_in_runs
 
-BLOCK_IDS = 4096
+BLOCK_IDS = 65_536
 
-# Coded steps, ids among them (the rest is padding), bytes of the gaps, CRC-32 of the ids as little-endian uint32.
-_HEADER = "<HHII"
-_ORDER_2_SLOTS, _ORDER_2_MULTIPLIER = 1024, 633
+# The number of ids, the bytes of the gaps, and the CRC-32 of the ids as little-endian uint32.
+_HEADER = "<III"
+_STRETCHES = 128
+_ORDER_2_SLOTS, _ORDER_2_MULTIPLIER = 4096, 2531
 # Counts and weights are brought up to date at ever longer intervals, which costs little compression.
-_LEARNING_STEPS = (64, 256, 768, 2048)
+_LEARNING_STEPS = (1, 4, 16, 64, 160)
 # Hits per miss expected at first of an order that has named the same id 0 to 3 times in a row, over so many misses.
 _PRIOR_ODDS, _PRIOR_MISSES = (0, 1 / 32, 1 / 4, 1), 8
-_N_STATES, _MAX_WEIGHT = 16, 13_000
+_N_STATES, _MAX_WEIGHTS = 16, 1 << 19
 # The range stays between 2^20 and 2^52, where floating point is exact, and is widened by one 32-bit digit at a time.
 _RANGE_BITS, _DIGIT_BITS = 52, 32
 _MIN_RANGE, _DIGIT_BASE = 2.0 ** (_RANGE_BITS - _DIGIT_BITS), 2.0**_DIGIT_BITS
@@ -43,10 +46,10 @@ class CorruptBlock(ValueError):
 
 
 class _Block(NamedTuple):
-    steps: int
     n_ids: int
     ids_crc: int
     alphabet: np.ndarray
+    n_digits: np.ndarray
     digits: np.ndarray
 
 
@@ -54,143 +57,91 @@ class _Mixer:
     """The models of many blocks. A symbol is an id's rank among the distinct ids of its block.
 
     Symbols take up units in their order: one per count, and a symbol that order 1 or 2 guesses gets that order's weight
-    on top. Arrays with two rows hold order 1 and order 2.
+    on top. Arrays with two rows hold order 1 and order 2. ``symbols`` has a row per step and a column per lane.
     """
 
     def __init__(self, alphabet_sizes: np.ndarray, symbols: np.ndarray) -> None:
-        lanes, offsets = np.arange(len(alphabet_sizes)), offsets_of(alphabet_sizes)
-        self._symbols, self._sizes, self._first = symbols, alphabet_sizes, offsets[:-1]
-        self._counts = np.ones(offsets[-1], np.int16)
+        n_blocks, offsets = len(alphabet_sizes), offsets_of(alphabet_sizes)
+        self._block = np.repeat(np.arange(n_blocks), _STRETCHES)
+        self._symbols, self._sizes, self._first = symbols, alphabet_sizes, offsets[self._block]
+        self._counts = np.ones(offsets[-1], np.int32)
 
         # A successor is a symbol times four, plus how often in a row it has followed its context, up to three.
-        self._successors = np.zeros(offsets[-1] + len(lanes) * _ORDER_2_SLOTS, np.int16)
-        self._first_pair = offsets[-1] + lanes * _ORDER_2_SLOTS
+        self._successors = np.zeros(offsets[-1] + n_blocks * _ORDER_2_SLOTS, np.int32)
+        self._first_pair = offsets[-1] + self._block * _ORDER_2_SLOTS
         self._context = np.stack([self._first, self._first_pair])
-        self._previous = np.zeros(len(lanes), np.int16)
+        self._previous = np.zeros(len(self._block), np.int32)
 
         # A state is the two runs. Its outcomes are tallied as: neither was right, only order 1, only order 2, both.
         prior = [(1, one, two, 0) for one in _PRIOR_ODDS for two in _PRIOR_ODDS]
-        self._tallies = np.tile(np.array(prior) * _PRIOR_MISSES, (len(lanes), 1))
-        self._first_state, self._outcomes = lanes * _N_STATES, []
+        self._tallies = np.tile(np.array(prior) * _PRIOR_MISSES, (n_blocks, 1))
+        self._first_state, self._outcomes = self._block * _N_STATES, []
         self._learn(0)
 
     def predict(self, step: int) -> np.ndarray:
         """Guess the next symbols, and return each lane's total of units."""
         if step in _LEARNING_STEPS:
             self._learn(step)
-        successor = self._successors.take(self._context)
+        successor = self._successors[self._context]
         self._guess, self._run = successor >> 2, successor & 3
-        self._state = self._run[0] * 4 + self._run[1]
-        self._weight = self._weights.take(self._first_state + self._state, axis=1)
+        self._state = self._first_state + (self._run[0] * 4 + self._run[1])
+        self._weight = self._weights.take(self._state, axis=1)
         return self._total + self._weight[0] + self._weight[1]
 
     def symbol_at(self, unit: np.ndarray) -> np.ndarray:
         """The symbols that own these units. With both weights cut out, a table tells."""
         if self._by_unit is None:
-            self._by_unit = np.repeat(places_in_runs(self._sizes).astype(np.int16), self._counts)
+            self._by_unit = np.repeat(places_in_runs(self._sizes).astype(np.uint16), self._counts)
         guess, weight = self._guess, self._weight
-        past = unit - self._intervals.take(self._first + guess).astype(np.int16)
+        past = unit - self._below[self._first + guess]
         second_is_lower = _all_bits_if_negative(guess[1] - guess[0])
         past[0] -= weight[1] & second_is_lower
         past[1] -= weight[0] & ~second_is_lower
         covered = np.minimum(past & ~_all_bits_if_negative(past), weight)
-        return self._by_unit.take(self._first_unit + (unit - covered[0] - covered[1]))
+        return self._by_unit[self._first_unit + (unit - covered[0] - covered[1])]
 
-    def advance(self, symbol: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Note that ``symbol`` came next, and return its first unit and its number of units."""
+    def advance(self, step: int) -> tuple[np.ndarray, np.ndarray]:
+        """Note the symbols of ``step``, and return each one's first unit and its number of units."""
+        symbol = self._symbols[step].astype(np.int32)
         index, gap = self._first + symbol, self._guess - symbol
-        interval, hit = self._intervals.take(index), (gap == 0).astype(np.int16)
+        hit = (gap == 0).astype(np.int32)
         before, own = self._weight & _all_bits_if_negative(gap), self._weight * hit
-        if self._outcomes is not None:
-            self._outcomes.append(self._state * 4 + hit[0] + hit[1] * 2)
+        if step < _LEARNING_STEPS[-1]:
+            self._outcomes.append(self._state * 4 + (hit[0] + hit[1] * 2))
+        # Where stretches of a block have the same context, the last of them sets its successor.
         self._successors[self._context.ravel()] = (np.minimum(self._run, hit * 2) + (symbol * 4 + 1)).ravel()
         self._context[0] = index
-        self._context[1] = self._first_pair + (self._previous * _ORDER_2_MULTIPLIER + symbol & _ORDER_2_SLOTS - 1)
+        self._context[1] = self._first_pair + ((self._previous * _ORDER_2_MULTIPLIER + symbol) & (_ORDER_2_SLOTS - 1))
         self._previous = symbol
-        return interval.astype(np.int16) + before[0] + before[1], (interval >> 16).astype(np.int16) + own[0] + own[1]
+        return self._below[index] + before[0] + before[1], self._counts[index] + own[0] + own[1]
 
     def _learn(self, step: int) -> None:
         if step:
-            recent = np.ascontiguousarray(self._symbols[step - len(self._outcomes) : step].T)
-            self._counts += np.concatenate([np.bincount(own, minlength=n) for own, n in zip(recent, self._sizes)])
-            outcomes = (4 * self._first_state + np.array(self._outcomes)).ravel()
-            self._tallies += np.bincount(outcomes, minlength=self._tallies.size).reshape(-1, 4)
-        self._outcomes = [] if step < _LEARNING_STEPS[-1] else None
-
-        # An interval holds a symbol's count in its high half, and the counts of the symbols before it in its low half.
-        units = offsets_of(self._counts)[:-1]
-        self._first_unit, self._total, self._by_unit = units[self._first], (self._sizes + step).astype(np.int16), None
-        below = (units - np.repeat(self._first_unit, self._sizes)).astype(np.int32)
-        self._intervals = self._counts.astype(np.int32) << 16 | below
+            recent = self._first + self._symbols[step - len(self._outcomes) : step]
+            self._counts += np.bincount(recent.ravel(), minlength=len(self._counts))
+            self._tallies += np.bincount(np.concatenate(self._outcomes), minlength=self._tallies.size).reshape(-1, 4)
+        self._outcomes, self._by_unit = [], None
+
+        units, totals = offsets_of(self._counts)[:-1], self._sizes + step * _STRETCHES
+        self._first_unit, self._total = units[self._first], totals[self._block].astype(np.int32)
+        self._below = (units - np.repeat(self._first_unit[::_STRETCHES], self._sizes)).astype(np.int32)
 
         misses, only_one, only_two, both = self._tallies.T
         hits = np.stack([only_one, only_two]) + both / 2
-        self._weights = np.minimum(hits * np.repeat(self._total, _N_STATES) / misses, _MAX_WEIGHT).astype(np.int16)
-
+        units_per_hit = np.minimum(np.repeat(totals, _N_STATES) / misses, _MAX_WEIGHTS / (hits[0] + hits[1] + 1))
+        self._weights = (hits * units_per_hit).astype(np.int32)
 
-def _all_bits_if_negative(values: np.ndarray) -> np.ndarray:
-    return values >> 15
 
+def encode_blocks(blocks: Iterable[np.ndarray]) -> Iterator[bytes]:
+    """Encode arrays of 1 to ``BLOCK_IDS`` ids each. Consecutive ones of equal length are held and coded together."""
+    for steps, alike in groupby(blocks, lambda ids: _steps_for(len(ids))):
+        yield from _encode_side_by_side(list(alike), steps)
 
-def encode_blocks(blocks: Sequence[np.ndarray]) -> Iterator[bytes]:
-    """Encode arrays of 1 to ``BLOCK_IDS`` ids each."""
-    steps, n_lanes = max(map(len, blocks)), len(blocks)
-    ranks = np.zeros(max(int(ids.max()) for ids in blocks) + 1, np.int16)
-    symbols, alphabets = np.zeros((n_lanes, steps), np.int16), []
-    for lane, ids in enumerate(blocks):
-        ascending = np.sort(ids)
-        alphabets.append(ascending[np.append(True, ascending[1:] != ascending[:-1])])
-        ranks[alphabets[-1]] = np.arange(len(alphabets[-1]))
-        symbols[lane, : len(ids)] = ranks.take(ids)
-    symbols = np.ascontiguousarray(symbols.T)
 
-    mixer = _Mixer(np.array([len(alphabet) for alphabet in alphabets]), symbols)
-    low, span = np.zeros(n_lanes), np.full(n_lanes, 2.0**_RANGE_BITS)
-    # A symbol costs under 16 bits, so there is at most a digit for every two.
-    digits, cursor = np.empty((steps // 2 + 1) * n_lanes), np.arange(n_lanes)
-    for step, symbol in enumerate(symbols):
-        unit = np.floor(span / mixer.predict(step))
-        first_unit, n_units = mixer.advance(symbol)
-        low += unit * first_unit
-        span = unit * n_units
-        (narrow,) = (span < _MIN_RANGE).nonzero()
-        leaving, place = low[narrow], cursor[narrow]
-        digits[place] = digit = np.floor(leaving / _MIN_RANGE)
-        low[narrow], cursor[narrow] = (leaving - digit * _MIN_RANGE) * _DIGIT_BASE, place + n_lanes
-        span[narrow] *= _DIGIT_BASE
-
-    for lane, (ids, alphabet) in enumerate(zip(blocks, alphabets)):
-        gaps = _as_gaps(alphabet)
-        header = struct.pack(_HEADER, steps, len(ids), len(gaps), ids_crc32(ids))
-        code = _as_code(digits[lane : cursor[lane] : n_lanes].astype(np.int64), int(low[lane]))
-        yield with_checksum(header + gaps + code)
-
-
-def decode_blocks(blocks: Sequence[bytes]) -> Iterator[np.ndarray]:
+def decode_blocks(blocks: Iterable[bytes]) -> Iterator[np.ndarray]:
     """The ids of each block, as uint32. Any selection of blocks will do; a damaged one raises :class:`CorruptBlock`."""
-    for steps, alike in groupby(map(_parse, blocks), lambda block: block.steps):
-        lanes = list(alike)
-        symbols = np.empty((steps, len(lanes)), np.int16)
-        mixer = _Mixer(np.array([len(block.alphabet) for block in lanes]), symbols)
-        digits = np.concatenate([block.digits for block in lanes], dtype=np.uint32)
-        cursor = offsets_of([len(block.digits) for block in lanes])[:-1] + 2
-        point, span = digits[cursor - 2] * _DIGIT_BASE + digits[cursor - 1], np.full(len(lanes), 2.0**_RANGE_BITS)
-        for step in range(steps):
-            unit = np.floor(span / mixer.predict(step))
-            symbols[step] = symbol = mixer.symbol_at((point / unit).astype(np.int16))
-            first_unit, n_units = mixer.advance(symbol)
-            point -= unit * first_unit
-            span = unit * n_units
-            (narrow,) = (span < _MIN_RANGE).nonzero()
-            place = cursor[narrow]
-            point[narrow], cursor[narrow] = point[narrow] * _DIGIT_BASE + digits[place], place + 1
-            span[narrow] *= _DIGIT_BASE
-
-        for block, own in zip(lanes, np.ascontiguousarray(symbols.T)):
-            ids = block.alphabet.take(own[: block.n_ids])
-            if ids_crc32(ids) != block.ids_crc:
-                raise CorruptBlock("a block decodes to other ids than were written")
-            yield ids
+    for steps, alike in groupby(map(_parse, blocks), lambda block: _steps_for(block.n_ids)):
+        yield from _decode_side_by_side(list(alike), steps)
 
 
 def ids_crc32(ids: np.ndarray) -> int:
@@ -210,10 +161,82 @@ def verified(stored: bytes) -> bytes:
     return stored[:-4]
 
 
-def _as_code(digits: np.ndarray, low: int) -> bytes:
-    """A digit may have overflowed into a 33rd bit. Adding those bits up as one long number settles all carries."""
+def _encode_side_by_side(blocks: list[np.ndarray], steps: int) -> Iterator[bytes]:
+    n_lanes, alphabets = len(blocks) * _STRETCHES, []
+    symbols = np.empty((steps, n_lanes), np.uint16)
+    ranks = np.zeros(max(int(ids.max()) for ids in blocks) + 1, np.uint16)
+    for ids, lanes in zip(blocks, np.hsplit(symbols, len(blocks))):
+        ascending = np.sort(ids)
+        alphabets.append(ascending[np.append(True, ascending[1:] != ascending[:-1])])
+        ranks[alphabets[-1]] = np.arange(len(alphabets[-1]))
+        lanes[:] = np.resize(ranks.take(ids), (_STRETCHES, steps)).T
+
+    mixer = _Mixer(np.array([len(alphabet) for alphabet in alphabets]), symbols)
+    low, span = np.zeros(n_lanes), np.full(n_lanes, 2.0**_RANGE_BITS)
+    # A symbol costs at most 21 bits, and two more digits end a stretch.
+    digits, cursor = np.empty((steps * 21 // _DIGIT_BITS + 3) * n_lanes), np.arange(n_lanes)
+
+    def shift_out(lanes: np.ndarray) -> None:
+        leaving, place = low[lanes], cursor[lanes]
+        digits[place] = digit = np.floor(leaving / _MIN_RANGE)
+        low[lanes], cursor[lanes] = (leaving - digit * _MIN_RANGE) * _DIGIT_BASE, place + n_lanes
+        span[lanes] *= _DIGIT_BASE
+
+    for step in range(steps):
+        unit = np.floor(span / mixer.predict(step))
+        first_unit, n_units = mixer.advance(step)
+        low += unit * first_unit
+        span = unit * n_units
+        shift_out(np.flatnonzero(span < _MIN_RANGE))
+    for _ in range(2):
+        shift_out(np.arange(n_lanes))
+
+    by_block = np.hsplit(digits.reshape(-1, n_lanes), len(blocks)), np.split(cursor // n_lanes, len(blocks))
+    for ids, alphabet, own, n_digits in zip(blocks, alphabets, *by_block):
+        gaps, code = _as_gaps(alphabet), _as_code(own.T[np.arange(len(own)) < n_digits[:, None]].astype(np.int64))
+        header = struct.pack(_HEADER, len(ids), len(gaps), ids_crc32(ids))
+        yield with_checksum(header + gaps + n_digits.astype("<u2").tobytes() + code)
+
+
+def _decode_side_by_side(blocks: list[_Block], steps: int) -> Iterator[np.ndarray]:
+    symbols = np.empty((steps, len(blocks) * _STRETCHES), np.uint16)
+    mixer = _Mixer(np.array([len(block.alphabet) for block in blocks]), symbols)
+    digits = np.concatenate([block.digits for block in blocks], dtype=np.uint32)
+    cursor = offsets_of(np.concatenate([block.n_digits for block in blocks]))[:-1] + 2
+    point, span = digits[cursor - 2] * _DIGIT_BASE + digits[cursor - 1], np.full(len(cursor), 2.0**_RANGE_BITS)
+    for step in range(steps):
+        unit = np.floor(span / mixer.predict(step))
+        symbols[step] = mixer.symbol_at((point / unit).astype(np.int32))
+        first_unit, n_units = mixer.advance(step)
+        point -= unit * first_unit
+        span = unit * n_units
+        narrow = np.flatnonzero(span < _MIN_RANGE)
+        place = cursor[narrow]
+        point[narrow], cursor[narrow] = point[narrow] * _DIGIT_BASE + digits[place], place + 1
+        span[narrow] *= _DIGIT_BASE
+
+    for block, lanes in zip(blocks, np.hsplit(symbols, len(blocks))):
+        ids = block.alphabet.take(lanes.T.ravel()[: block.n_ids])
+        if ids_crc32(ids) != block.ids_crc:
+            raise CorruptBlock("a block decodes to other ids than were written")
+        yield ids
+
+
+def _steps_for(n_ids: int) -> int:
+    return -(-n_ids // _STRETCHES)
+
+
+def _all_bits_if_negative(values: np.ndarray) -> np.ndarray:
+    return values >> 31
+
+
+def _as_code(digits: np.ndarray) -> bytes:
+    """A digit may have overflowed into a 33rd bit. Adding those bits up as one long number settles all carries.
+
+    A stretch ends in 12 unused bits. Moving them to its start makes its first two digits the decoder's first point.
+    """
     values, carries = (int.from_bytes(part.astype(">u4").tobytes()) for part in (digits, digits >> _DIGIT_BITS))
-    return ((values + (carries << _DIGIT_BITS) << _RANGE_BITS) + low).to_bytes(4 * (len(digits) + 2))
+    return ((values + (carries << _DIGIT_BITS)) >> (2 * _DIGIT_BITS - _RANGE_BITS)).to_bytes(4 * len(digits))
 
 
 def _as_gaps(alphabet: np.ndarray) -> bytes:
@@ -229,7 +252,8 @@ def _as_gaps(alphabet: np.ndarray) -> bytes:
 
 def _parse(stored: bytes) -> _Block:
     content, header_size = verified(stored), struct.calcsize(_HEADER)
-    steps, n_ids, n_gap_bytes, ids_crc = struct.unpack_from(_HEADER, content)
+    n_ids, n_gap_bytes, ids_crc = struct.unpack_from(_HEADER, content)
     gaps = np.frombuffer(content, np.uint8, n_gap_bytes, header_size)
-    digits = np.frombuffer(content, ">u4", offset=header_size + n_gap_bytes)
-    return _Block(steps, n_ids, ids_crc, np.cumsum(gaps, dtype=np.uint32)[gaps != 255], digits)
+    n_digits = np.frombuffer(content, "<u2", _STRETCHES, header_size + n_gap_bytes)
+    digits = np.frombuffer(content, ">u4", offset=header_size + n_gap_bytes + n_digits.nbytes)
+    return _Block(n_ids, ids_crc, np.cumsum(gaps, dtype=np.uint32)[gaps != 255], n_digits, digits)

@@ -34,7 +34,7 @@ MAGIC = b"BFTOKEN1"
 
 _DOCUMENT = np.dtype([("doc_id", "<i8"), ("id_is_null", "?"), ("n_tokens", "<i8")])
 _FOOTER = "<QQ"
-_BLOCKS_SIDE_BY_SIDE = 2000
+_BLOCKS_SIDE_BY_SIDE = 24
 _IDS_PER_BATCH = 1 << 19
 
 

@@ -65,6 +65,7 @@ def varied_blocks():
 def test_blocks_decode_in_any_company():
     blocks = varied_blocks()
     stored = [*encode_blocks(blocks), *encode_blocks(blocks[5:9])]
+    assert stored[-4:] == stored[5:9]
     blocks += blocks[5:9]
     for chosen in (range(len(blocks)), [3], [13, 11, 0, 0]):
         decoded = decode_blocks([stored[index] for index in chosen])
@@ -97,7 +98,7 @@ def test_any_flipped_bit_is_noticed():
 
 
 def test_files_return_every_document_in_the_order_of_the_ids(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("blockflow.llm.token_files._BLOCKS_SIDE_BY_SIDE", 16)
+    monkeypatch.setattr("blockflow.llm.token_files._BLOCKS_SIDE_BY_SIDE", 2)
     monkeypatch.setattr("blockflow.llm.token_files._IDS_PER_BATCH", 3000)
     rows, folder = odd_documents() + [(100 + n, prose(n, 300)) for n in range(60)], str(tmp_path / "my tokens 100%")
     session = spark.newSession()
