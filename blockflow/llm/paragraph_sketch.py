@@ -50,7 +50,8 @@ def difference(old: Column, new: Column) -> Column:
     """What changed between two :func:`sketch` columns, always in full.
 
     Its fields are the sorted digests ``removed`` and ``added``, the ``attempts`` that it took, and ``likeness``: the
-    shared paragraphs as a share of all. Two texts without paragraphs have a likeness of 1.
+    shared paragraphs as a share of all. Two texts without paragraphs, null ones included, have a likeness of 1. The
+    work is in proportion to the paragraphs times the attempts, however long the texts are.
     """
 
     def attempt(state: Column, shift: Column) -> Column:
@@ -130,7 +131,7 @@ def _peel(cells: Column) -> Column:
     def is_pure(cell: Column) -> Column:
         return (F.abs(cell["count"]) == 1) & (cell["checks"] == _check(cell["digests"]))
 
-    def peel_round(state: Column, _: Column) -> Column:
+    def sweep(state: Column, _: Column) -> Column:
         def take_out(pure: Column) -> Column:
             def reduced(cell: Column, place: Column) -> Column:
                 return F.aggregate(F.filter(pure, lambda each: _lands(each["digests"], place)), cell, _minus)
@@ -146,9 +147,9 @@ def _peel(cells: Column) -> Column:
         complete = F.forall(state["cells"], lambda cell: (cell["count"] == 0) & (cell["digests"] == 0))
         return _record(found=state["found"], complete=complete)
 
-    # Every round but the last empties a cell for good, so there cannot be more rounds than cells.
+    # Every sweep but the last empties a cell for good, so there cannot be more sweeps than cells.
     start = _record(cells=cells, found=_no_cells(), ended=F.lit(False))
-    return F.aggregate(F.array_repeat(F.lit(0), N_CELLS), start, peel_round, finish)
+    return F.aggregate(F.array_repeat(F.lit(0), N_CELLS), start, sweep, finish)
 
 
 def _side(found: Column, sign: int) -> Column:
