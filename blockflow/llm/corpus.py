@@ -43,7 +43,8 @@ def ids_and_texts(documents: DataFrame) -> DataFrame:
 
 def document_key() -> Column:
     """A join key that tells documents apart even where ids are null or repeated. Only repeated rows share it."""
-    return F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(whole_text()).alias("text_hash"))
+    # This is also its type when read back from Parquet, so a join needs no cast and its partitioning can be reused.
+    return F.struct("doc_id", F.xxhash64(whole_text())).cast("struct<doc_id: bigint, text_hash: bigint>")
 
 
 def unused_name(frame: DataFrame, name: str) -> str:

@@ -9,7 +9,8 @@ from xxhash import xxh64_intdigest
 
 from blockflow.llm.anchors import spanning_links
 from blockflow.llm.simhash import drop_near_duplicates, near_duplicate_groups, simhash
-from tests.llm.support import documents, in_order, odd_documents, prose
+from blockflow.scratch import materialize
+from tests.llm.support import documents, in_order, odd_documents, plan_of, prose
 from tests.support import components_of, frame, rows_of
 
 
@@ -92,3 +93,8 @@ def test_exactly_one_row_of_each_group_stays(spark):
     dropped = [(2, ""), rows[3], (None, None), (9, prose("copy"))]
     assert kept.dtypes == corpus.dtypes
     assert rows_of(kept) == rows_of(documents(spark, set(rows).difference(dropped)))
+
+
+def test_the_texts_are_shuffled_only_once(spark, without_broadcasts):
+    kept = drop_near_duplicates(materialize(documents(spark, [(1, "a"), (2, "a")])))
+    assert "Exchange" not in plan_of(kept).partition("LeftSemi")[0]
