@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blockflow.operators.joins import with_group_figures
+from blockflow.operators.joins import join_figures, with_group_figures
 from blockflow.scratch import materialize
 
 CHAMPIONS_PER_ORIGIN = 64
@@ -31,7 +31,7 @@ def most_similar(links: DataFrame, k: int, champions_per_origin: int = CHAMPIONS
         return matched.groupBy("destination", "other").agg(cosine.alias("similarity"))
 
     champions = _best(theirs, "origin", "other_value", max(champions_per_origin, k + 1))
-    partial = cosines(entries.join(champions, "origin").where("destination != other"))
+    partial = cosines(join_figures(entries, champions, ["origin"]).where("destination != other"))
     candidates = _best(partial, "destination", "similarity", _CANDIDATES_PER_RESULT * k).select("destination", "other")
     exact = cosines(entries.join(materialize(candidates), "destination").join(theirs, ["other", "origin"]))
     return _best(exact, "destination", "similarity", k)

@@ -4,10 +4,12 @@ import heapq
 import random
 from collections import Counter, defaultdict
 from pathlib import Path
+from unittest.mock import patch
 
 import numpy as np
 import pytest
 
+from blockflow.operators import similarity
 from blockflow.operators.agglomeration import agglomerate, compact_districts, modularity_gain
 from blockflow.operators.graphs import climb_to_roots, connected_components, hops_to_sources
 from blockflow.operators.propagation import embed, pagerank
@@ -159,6 +161,16 @@ def test_few_champions_find_most_partners_and_give_exact_cosines(spark):
     assert sum(similarity >= fifth_best[place] - 1e-9 for place, _, similarity, _ in found) >= 0.9 * 5 * 800
 
 
+def test_the_pairs_met_through_a_hub_grow_in_step_with_the_destinations(spark):
+    def pairs_met(n_places):
+        links = [(origin, place, 4 + place % 7) for place in range(n_places) for origin in (0, 1 + place // 3)]
+        with patch.object(similarity, "_best", wraps=similarity._best) as ranked:
+            most_similar(frame(spark, links, **LINKS), 5)
+        return max(call.args[0].count() for call in ranked.call_args_list)
+
+    assert pairs_met(1200) == pytest.approx(4 * pairs_met(300), rel=0.1)
+
+
 def test_similar_catchments_of_block_groups(spark, odd_dir):
     check_best_partners(rows_of(similar_catchments(spark, odd_dir)), study_links(odd_dir), 5)
 

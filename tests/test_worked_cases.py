@@ -7,10 +7,12 @@ the rural R.
 import math
 from datetime import date
 from itertools import count
+from unittest.mock import patch
 
 import pytest
 
 from blockflow.catalog import queries
+from blockflow.operators import flows
 from blockflow.plans.dataset import Dataset
 from tests.support import LANDED, geojson, pattern, ring, rows_of, write_tables
 
@@ -294,3 +296,10 @@ def test_flows_outside_the_metros_are_dropped_before_the_shuffle(spark, tmp_path
     above, below = parts._jdf.queryExecution().executedPlan().toString().split("Exchange hashpartitioning", 1)
     assert "Join" not in above and "Filter" not in above
     assert "BroadcastHashJoin" in below.partition("Generate posexplode")[2]
+
+
+def test_silent_destinations_are_found_in_the_same_pass_over_the_maps(spark, tmp_path):
+    lines = Dataset(spark, write_tables(tmp_path, patterns=[visit(A, {})])).pattern_lines()
+    with patch.object(flows, "materialize", wraps=flows.materialize) as stored:
+        frames = [flows.with_silent_destinations(lines), *(call.args[0] for call in stored.call_args_list)]
+    assert sum(each._jdf.queryExecution().executedPlan().toString().count("Generate") for each in frames) == 1
