@@ -85,8 +85,8 @@ def merge_entries(entries: DataFrame, on_duplicate: DuplicateRule = "last") -> D
 def with_silent_destinations(lines: DataFrame, origins: str = HOME) -> DataFrame:
     """The lines' merged entries, plus one row without a key for each group whose maps are all empty."""
     merged = materialize(merge_entries(all_entries(parse_lines(lines, origins), keep_empty=True)))
-    keyed, group = merged.dropna(subset="key"), ["source_file", "category", "destination"]
-    return keyed.unionByName(merged.where("key IS NULL").join(keyed.select(*group).distinct(), group, "left_anti"))
+    silent = merged.groupBy(*FILE_GROUP).agg(F.count("key").alias("n_keys")).where("n_keys = 0").drop("n_keys")
+    return merged.where("key IS NOT NULL").unionByName(silent, allowMissingColumns=True)
 
 
 def metro_entries(lines: DataFrame, lookup: DataFrame) -> DataFrame:
