@@ -4,15 +4,19 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from blockflow.functions.geoid import padded
+from blockflow.functions.months import Period
 from blockflow.functions.taxonomy import CATEGORIES
 from blockflow.operators.access import count_within, nearest
 from blockflow.operators.clusters import density_clusters
+from blockflow.operators.coverage import greedy_cover, sites_in_reach
 from blockflow.operators.graphs import hops_to_sources
-from blockflow.plans.dataset import Dataset
+from blockflow.operators.metros import with_metro
+from blockflow.plans.dataset import STUDY_MONTHS, Dataset
+from blockflow.scratch import materialize, materialize_all, staged
 
 
 def places_within_reach(spark: SparkSession, data_dir: str, radii_km: Sequence[int] = (1, 5)) -> DataFrame:
@@ -51,6 +55,38 @@ def hops_to_health_care(spark: SparkSession, data_dir: str, category: str = "Hea
     )
 
 
+def site_new_places(
+    spark: SparkSession, data_dir: str, period: Period = STUDY_MONTHS, n_sites: int = 10, reach_km: float = 5.0
+) -> DataFrame:
+    """Where new places of each category would bring most of each metro's unserved demand within reach.
+
+    A block group's demand is all the visitors that it sends. It is unserved while neither a place of the category nor
+    a chosen site lies within ``reach_km`` of its internal point. Any block group of the metro can be a site; they are
+    chosen one by one for the demand ``gained``, ties going to the smaller id. ``unserved`` is what is left after each.
+    """
+    data, problem = Dataset(spark, data_dir), ["msa", "category"]
+    centres, demand = materialize_all(
+        with_metro(data.centres(), data.metro_lookup(), "geoid").dropna(subset="msa"),
+        data.flow_parts(period).groupBy(F.col("origin").alias("geoid")).agg(F.sum("visitors").alias("demand")),
+    )
+    senders = centres.join(demand, "geoid")
+    served = count_within(senders, data.mapped_places(), {"in_reach": reach_km}).where("in_reach > 0")
+    needs = senders.withColumn("category", F.explode(F.lit(list(CATEGORIES))))
+    clients = materialize(needs.join(served, ["geoid", "category"], "left_anti").withColumnRenamed("geoid", "client"))
+    in_reach = sites_in_reach(clients, centres.withColumnRenamed("geoid", "site"), reach_km, ["msa"])
+    with staged(in_reach.select(*problem, "site", "client", "demand")) as offers:
+        chosen = greedy_cover(offers, problem, n_sites)
+
+    gained_so_far = F.sum("gained").over(Window.partitionBy(*problem).orderBy("site_rank"))
+    return chosen.join(clients.groupBy(*problem).agg(F.sum("demand").alias("demand")), problem).select(
+        *problem,
+        "site_rank",
+        padded(F.col("site")).alias("geoid"),
+        "gained",
+        (F.col("demand") - gained_so_far).alias("unserved"),
+    )
+
+
 def place_clusters(spark: SparkSession, data_dir: str, radius_km: float = 0.25, min_places: int = 4) -> DataFrame:
     """Commercial districts, as dense clusters of current places regardless of census borders.
 
