@@ -22,6 +22,7 @@ from blockflow.plans.dataset import DAYTIME_MONTHS, HOME_MONTHS, Dataset
 from blockflow.plans.mobility import stages
 from blockflow.plans.mobility.flat_files import stored_flows
 from blockflow.plans.mobility.refresh import MonthlyFlowStore
+from blockflow.plans.mobility.resume import ConflictingFlows, resume_home_chain
 from blockflow.plans.mobility.run import MobilityRun, StageFailed
 from blockflow.plans.places.boundaries import boundaries_table
 from blockflow.plans.places.counts import run_place_counts
@@ -52,7 +53,7 @@ def main(arguments: Sequence[str] | None = None) -> None:
     logging.getLogger("blockflow").setLevel(logging.INFO)
     try:
         options.run(SparkSession.getActiveSession() or build_session(options.master), options)
-    except (FileExistsError, FileNotFoundError, StageFailed, UnreadableFile) as error:
+    except (ConflictingFlows, FileExistsError, FileNotFoundError, StageFailed, UnreadableFile) as error:
         raise SystemExit(f"blockflow: {error}") from None
 
 
@@ -93,6 +94,13 @@ def _metro_flows(spark: SparkSession, options: argparse.Namespace) -> None:
     stages.keep_metro_flows(source, output, _metro_lookup(spark, options), Period(options.first, options.last), origins)
 
 
+def _resume(spark: SparkSession, options: argparse.Namespace) -> None:
+    if not options.per_file + options.monthly:
+        raise SystemExit("resume needs --per-file or --monthly")
+    folders = options.per_file, options.monthly, options.output
+    resume_home_chain(_metro_lookup(spark, options), *folders, Period(options.first, options.last))
+
+
 def _metro_lookup(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
     return county_lookup(Dataset(spark, options.data).metro_counties(options.metros, options.exclude_states))
 
@@ -206,7 +214,10 @@ def _parser() -> argparse.ArgumentParser:
     for stage in (roll_up, metro_flows):
         stage.add_argument("--input", required=True, help="the earlier stage's output, or a flat folder of CSV files")
         stage.add_argument("--origins", choices=ORIGINS, default="home")
-    for by_metro in (mobility, metro_flows):
+    resume = command("resume", _resume, "roll up and filter an archive of home flow files", "--data", *span)
+    resume.add_argument("--per-file", nargs="+", default=[], help="flat folders of per-file flows")
+    resume.add_argument("--monthly", nargs="+", default=[], help="flat folders of monthly flows, named by their year")
+    for by_metro in (mobility, metro_flows, resume):
         by_metro.add_argument("--metros", type=int, default=TOP_METROS, help="how many of the largest metros to keep")
         by_metro.add_argument("--exclude-states", type=int, nargs="*", default=OFF_MAINLAND)
 

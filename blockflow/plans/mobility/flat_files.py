@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import date
 from functools import reduce
@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 
 from blockflow.functions.geoid import flow_id, padded, parse_geoid
 from blockflow.functions.months import month_of_name
+from blockflow.sources import filesystem
 from blockflow.sources.csv_files import CsvFile, UnreadableFile, list_csv_files, read_csv_files
 from blockflow.sources.partitioned import Key, PartitionedTable
 from blockflow.sources.schemas import empty_frame
 
 _MONTH_NUMBER_AT_END = r"(?<![0-9])(0[1-9]|1[0-2])\.csv(\.\w+)?$"
+_YEAR_IN_LAST_NAME = r"(?<![0-9A-Za-z])([0-9]{4})(?![0-9A-Za-z])[^/]*/*$"
 
 
 @dataclass(frozen=True)
@@ -62,18 +64,33 @@ FlowSource = PartitionedTable | FlatFlowFiles
 
 
 def stored_flows(table: PartitionedTable, origins: str, year: int | None = None) -> FlowSource:
-    """``table`` if a stage has written it, and otherwise the CSV files that lie in its folder.
+    """``table`` if a stage has written it, and otherwise the :func:`flat_flow_files` that lie in its folder."""
+    return table if table.keys() else flat_flow_files(table, [table.path], origins, year)
 
-    A file's month is the ``yyyy-MM-01`` in its name or, with ``year``, the number that its name ends in.
-    """
-    if table.keys():
-        return table
 
-    def month_of(name: str) -> date | None:
-        number = year and re.search(_MONTH_NUMBER_AT_END, name)
-        return month_of_name(name) or (date(year, int(number[1]), 1) if number else None)
+def flat_flow_files(
+    like: PartitionedTable, folders: Sequence[str], origins: str, year: int | None = None
+) -> FlatFlowFiles:
+    """The CSV files of ``folders``, each of which must have at least one that has a month and is not blank.
 
-    files = list_csv_files(table.spark, table.path)
-    if months := {file: month for file in files if (month := month_of(file.name))}:
-        return FlatFlowFiles(table, origins, months)
-    raise UnreadableFile(f"{table.path} has no file with a month in its name; give the year if names end in a number")
+    A file's month is the ``yyyy-MM-01`` in its name, or else the number that its name ends in. That is a month of
+    ``year``, by default the year in the folder's name.
+    """
+    months = {}
+    for folder in folders:
+        named = re.search(_YEAR_IN_LAST_NAME, folder)
+        own_year = year or (int(named[1]) if named else None)
+        dated = {file: month for file in list_csv_files(like.spark, folder) if (month := _month_of(file, own_year))}
+        if not dated:
+            raise UnreadableFile(
+                f"{folder} has no file with a month in its name; give the year if names end in a number"
+            )
+        if not any(filesystem.total_size(like.spark, file.entry) for file in dated):
+            raise UnreadableFile(f"{folder} has only blank flow files")
+        months |= dated
+    return FlatFlowFiles(like, origins, months)
+
+
+def _month_of(file: CsvFile, year: int | None) -> date | None:
+    number = year and re.search(_MONTH_NUMBER_AT_END, file.name)
+    return month_of_name(file.name) or (date(year, int(number[1]), 1) if number else None)

@@ -20,6 +20,7 @@ from blockflow.plans.mobility.run import MobilityRun
 from blockflow.scratch import materialize, scratch_folder, staging_folder
 from blockflow.session import run_together
 from blockflow.sources.landing import landed_files
+from blockflow.sources.named_files import write_named_files
 from blockflow.sources.replay import restored_landing
 from blockflow.sources.schemas import PATTERNS
 
@@ -127,6 +128,23 @@ def run_mobility_stages(spark: SparkSession, data_dir: str, output: str | None =
         return MobilityRun(spark, landing, output or scratch_folder(spark), data.metro_lookup()).run()
 
 
+def run_home_chain(
+    spark: SparkSession, data_dir: str, period: Period = HOME_MONTHS, output: str | None = None
+) -> DataFrame:
+    """Run the home chain alone, from files without daytime origins, and return the stored intra-metro flows.
+
+    The files have an industry code, a block group and a home map, and no line number: a line's position in its file
+    decides which count is last. Each of the three stages is stored in a folder of its own under ``output``.
+    """
+    data = Dataset(spark, data_dir)
+    with staging_folder(spark) as landing:
+        write_named_files(data.table("patterns"), landing, ["naics_code", "poi_cbg", HOME], ["row_seq"])
+        run = MobilityRun(spark, landing, output or scratch_folder(spark), data.metro_lookup(), period, origins=(HOME,))
+        run.run()
+    table = run.table("intra_metro_flows")
+    return table.read(stages.stored_months(table, period))
+
+
 def _file_flows(data: Dataset, origins: str, output: str) -> DataFrame:
     table = stages.file_flows_table(data.spark, output, origins)
     with restored_landing(data.table("patterns"), PATTERNS) as landing:

@@ -88,11 +88,17 @@ def first_line(spark: SparkSession, path: str) -> str:
 
 def publish_line(spark: SparkSession, path: str, line: str) -> None:
     """Create a file of one line that appears whole or not at all. It must not exist yet."""
-    system, location = _locate(spark, path)
-    _, draft = _locate(spark, join(parent(path), f".{uuid.uuid4().hex}"))
-    with closing(system.create(draft, False)) as stream:
+    draft = join(parent(path), f".{uuid.uuid4().hex}")
+    system, location = _locate(spark, draft)
+    with closing(system.create(location, False)) as stream:
         stream.write(f"{line}\n".encode())
-    if system.exists(location) or not system.rename(draft, location):
+    publish(spark, draft, path)
+
+
+def publish(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished ``draft`` its final ``path``, which must not exist yet."""
+    system, location = _locate(spark, path)
+    if system.exists(location) or not system.rename(_locate(spark, draft)[1], location):
         raise FileExistsError(f"{path} exists already; is another run writing there?")
 
 

@@ -75,7 +75,8 @@ def test_later_stages_start_from_flat_folders_with_an_index_column(folders, tmp_
     with pytest.raises(SystemExit, match="give the year"):
         folders("metro-flows --input {0}/flat --data {0}/data --output {0}/from_flat")
     folders("metro-flows --input {0}/flat --data {0}/data --output {0}/from_flat --year 2024")
-    for output in ("from_stage", "from_flat"):
+    folders("resume --per-file {0}/shards --data {0}/data --output {0}/resumed")
+    for output in ("from_stage", "from_flat", "resumed/intra_metro_flows"):
         assert lines_in(tmp_path / output / "month=2024-01-01")[1:] == [METRO_FLOW]
 
 
@@ -99,6 +100,7 @@ def test_streams_and_the_list_of_queries(folders, capsys):
     [
         ("stream metro-totals --landing {0}/patterns --output {0}/totals", "needs --data"),
         ("query flow_summary --data {0}/data --store {0}/store", "stores no tables"),
+        ("resume --data {0}/data --output {0}/resumed", "needs --per-file"),
         ("export {0}/data", "holds no table"),
         ("ingest places --landing {0}/typo --table {0}/table", "typo does not exist"),
         ("query top_metro_counties --data {0}/data --output {0}/data", "exists already"),
