@@ -60,15 +60,18 @@ def compact_districts(max_size: int) -> MergeRule:
     return MergeRule(F.when(fits, density), ("size", "degree"))
 
 
-def agglomerate(links: DataFrame, rule: MergeRule) -> DataFrame:
+def agglomerate(links: DataFrame, rule: MergeRule, start: DataFrame | None = None) -> DataFrame:
     """Each ``node`` with its ``graph`` and the smallest node of its ``group``, once no merge has any merit.
 
     ``links`` is a stored table with one row per ``graph`` and pair of nodes ``a < b``, with a whole-number ``weight``
-    and ``contact``. No node is in two graphs.
+    and ``contact``. No node is in two graphs. Nodes begin on their own, or in the groups of ``start``: a stored table
+    of nodes, each with the smallest node of its group.
     """
     links = links.selectExpr("graph", "a", "b", "double(weight) AS weight", "double(contact) AS contact")
     ends = links.selectExpr("graph", "explode(array(a, b)) AS node", "weight")
     nodes = ends.groupBy("graph", "node").agg(F.sum("weight").alias("degree")).withColumn("group", F.col("node"))
+    if start is not None:
+        nodes, links = relabel(nodes, "group", start), _links_after(links, start)
     member_table, link_table, choice_table, merge_table = (LoopTable() for _ in range(4))
     members = member_table.replace(with_group_figures(nodes, ["graph"], total=F.sum("degree") / 2))
     while True:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from blockflow.functions.expressions import ratio, sum_where
 from blockflow.functions.geoid import padded
 from blockflow.functions.months import Period
-from blockflow.operators.agglomeration import agglomerate, compact_districts, modularity_gain
+from blockflow.operators.agglomeration import agglomerate, modularity_gain
+from blockflow.operators.districts import draw_districts
 from blockflow.operators.flows import links
 from blockflow.operators.graphs import connected_components
 from blockflow.operators.joins import join_figures, with_group_figures
@@ -78,7 +79,8 @@ def contiguous_flow_regions(
 
     Every block group of a metro is in exactly one district, named by its smallest id. Districts grow by merging
     the neighbours that exchange most visits per pair of members, for as long as two that share an edge fit
-    together. ``containment`` is the share of its residents' visits within the metro that a district keeps.
+    together. Block groups then cross borders where that keeps more visits inside and cuts no district in two.
+    ``containment`` is the share of its residents' visits within the metro that a district keeps.
     """
     data = Dataset(spark, data_dir)
     lookup, flows, neighbours = materialize_all(data.metro_lookup(), links(data.flow_parts(period)), data.neighbours())
@@ -87,7 +89,7 @@ def contiguous_flow_regions(
     )
     pairs = materialize(_undirected(within_one_metro(flows.withColumn("contact", F.lit(0)).union(borders), lookup)))
 
-    merged = agglomerate(pairs, compact_districts(max_size)).withColumnRenamed("node", "geoid")
+    merged = draw_districts(pairs, max_size).withColumnRenamed("node", "geoid")
     in_metros = with_metro(data.centres(), lookup, "geoid").dropna(subset="msa").join(merged, "geoid", "left")
     members = materialize(in_metros.select("geoid", "msa", F.coalesce("group", "geoid").alias("region")))
     regions = members.select("geoid", "region")

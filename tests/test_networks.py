@@ -11,6 +11,7 @@ import pytest
 
 from blockflow.operators import similarity
 from blockflow.operators.agglomeration import agglomerate, compact_districts, modularity_gain
+from blockflow.operators.districts import draw_districts
 from blockflow.operators.graphs import climb_to_roots, connected_components, hops_to_sources
 from blockflow.operators.propagation import embed, pagerank
 from blockflow.operators.similarity import most_similar
@@ -270,10 +271,31 @@ def check_districts(district_of, borders, max_size):
     )
 
 
-def test_districts_fill_up_and_their_passes_leave_no_tables_behind(spark):
+def bordering_pairs():
     weights = {(a, b): weight for a, b, weight in planted_pairs(random.Random(11))}
     borders = {(a, a + step) for a in range(235) for step in (1, 5)}
-    pairs = [("metro", *pair, weights.get(pair, 0), int(pair in borders)) for pair in borders | weights.keys()]
+    return [("metro", *pair, weights.get(pair, 0), int(pair in borders)) for pair in borders | weights.keys()], borders
+
+
+def test_redrawn_borders_keep_more_weight_whatever_the_partitioning(spark):
+    pairs, borders = bordering_pairs()
+
+    def draw(border_passes, partitions):
+        with temporary_settings(spark, {"spark.sql.shuffle.partitions": str(partitions)}):
+            links = materialize(frame(spark, pairs, **PAIRS).repartition(partitions))
+            return dict(rows_of(draw_districts(links, 6, border_passes), "node", "group"))
+
+    def kept(district_of):
+        return sum(weight for _, a, b, weight, _ in pairs if district_of[a] == district_of[b])
+
+    redrawn = draw(2, 5)
+    check_districts(redrawn, borders, 6)
+    assert kept(redrawn) > kept(draw(0, 1))
+    assert draw(2, 1) == redrawn
+
+
+def test_districts_fill_up_and_their_passes_leave_no_tables_behind(spark):
+    pairs, borders = bordering_pairs()
     before = set(Path(shared_root(spark)).iterdir())
     members = agglomerate(frame(spark, pairs, **PAIRS), compact_districts(6))
     assert len(set(Path(shared_root(spark)).iterdir()) - before) == 1
