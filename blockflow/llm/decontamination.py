@@ -85,9 +85,12 @@ def _leaks(documents: DataFrame, items: DataFrame, min_containment: float, shing
         .where("count >= needed_hits")
         .select("document", "item")
     )
-    shared = F.size(F.array_intersect(shingles, "shingles")).alias("shared_shingles")
+    candidates = broadcast_if_small(candidates, measured["rows"] * _BYTES_PER_JOIN_ROW)
+    # A document is shingled once, even if it quotes a whole benchmark.
+    suspects = texts.join(candidates, "document", "left_semi").select("document", shingles.alias("own_shingles"))
+    shared = F.size(F.array_intersect("own_shingles", "shingles")).alias("shared_shingles")
     checked = materialize(
-        texts.join(broadcast_if_small(candidates, measured["rows"] * _BYTES_PER_JOIN_ROW), "document")
+        suspects.join(candidates, "document")
         .join(broadcast_if_small(items, item_bytes), "item")
         .select("document", "item", "item_shingles", "needed", shared)
     )

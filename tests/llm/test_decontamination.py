@@ -56,6 +56,13 @@ def test_a_benchmark_too_large_to_broadcast(spark, without_broadcasts):
     check_search(spark, 0.5)
 
 
+def test_a_document_that_quotes_a_whole_benchmark(spark):
+    items = [(n, prose(f"question {n}", 40)) for n in range(500)]
+    rows = [(1, "\n".join(text for _, text in items)), (2, prose("clean", 400))]
+    found = find_leaks(documents(spark, rows), frame(spark, items, **ITEMS))
+    assert rows_of(found, "doc_id", "item_id", "containment") == [(1, item_id, 1.0) for item_id, _ in items]
+
+
 def test_only_the_leaking_rows_are_dropped(spark):
     leak = prose("before") + " " + TEST_ITEMS[5][1]
     corpus = documents(spark, [*odd_documents(), (11, leak), (None, leak), (50, leak), (50, leak)])
