@@ -1,40 +1,90 @@
-"""Top-k cosine similarity between destinations' catchments, in work that is linear in their entries."""
+"""Exact top-k cosine similarity between destinations' catchments, without forming pairs that bounds rule out."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from blockflow.operators.joins import join_figures, with_group_figures
-from blockflow.scratch import materialize
+from blockflow.operators.joins import join_figures, spread_by, with_group_figures
+from blockflow.scratch import materialize, materialize_all
 
 CHAMPIONS_PER_ORIGIN = 64
-_CANDIDATES_PER_RESULT = 8
+_ENTRIES_PER_BLOCK = 256
+_ROUNDING = 1e-12
 
 
 def most_similar(links: DataFrame, k: int, champions_per_origin: int = CHAMPIONS_PER_ORIGIN) -> DataFrame:
-    """For each ``destination``, ``k`` ``other`` ones with very similar ``visitors`` per ``origin``, by ``rank``.
+    """For each ``destination``, the ``k`` ``other`` ones most similar in ``visitors`` per ``origin``, by ``rank``.
 
-    An origin's champions are the destinations in whose catchments it weighs most. Each destination meets the champions
-    of all its origins, and the few that it has most in common with there get their exact ``similarity``, from both
-    whole catchments. An origin that visits everything thus costs no more per destination than any other.
+    An origin's champions are the destinations in whose catchments it weighs most; the rest are its tail. Each
+    destination first meets the champions of all its origins, which puts a floor under its k-th best ``similarity``.
+    It then meets the tails too, except the longest ones as far as they cannot together lift a stranger above that
+    floor. Every partner that those skipped tails could still lift to the floor gets its share of them added.
 
-    The search is exact while no origin has more destinations than champions. Beyond that it can miss a partner for
-    which the shared origins all matter less than they do for many others.
+    The result is exact up to ties, and ``champions_per_origin`` only steers the work. The tail of a single origin that
+    visits everything is always skipped. Several heavy ones can leave all pairs to compare, which is done in blocks.
     """
     links = with_group_figures(materialize(links), ["destination"], length=F.sqrt(F.sum(F.pow("visitors", 2))))
     entries = materialize(links.selectExpr("origin", "destination", "visitors / length AS value"))
     theirs = entries.toDF("origin", "other", "other_value")
 
-    def cosines(matched: DataFrame) -> DataFrame:
-        cosine = F.least(F.sum(F.col("value") * F.col("other_value")), F.lit(1.0))
-        return matched.groupBy("destination", "other").agg(cosine.alias("similarity"))
+    champions = materialize(_best(theirs, "origin", "other_value", max(champions_per_origin, k + 1)).drop("rank"))
+    tails, partial = materialize_all(
+        theirs.join(champions, ["origin", "other"], "left_anti"), _summed(_products(entries.join(champions, "origin")))
+    )
+    best = _best(partial, "destination", "similarity", k)
+    floors = materialize(best.groupBy("destination").agg(F.min("similarity").alias("floor")))
+    bounded = materialize(_with_tail_bounds(entries, tails, floors))
+    skipped = bounded.where("skipped")
 
-    champions = _best(theirs, "origin", "other_value", max(champions_per_origin, k + 1))
-    partial = cosines(join_figures(entries, champions, ["origin"]).where("destination != other"))
-    candidates = _best(partial, "destination", "similarity", _CANDIDATES_PER_RESULT * k).select("destination", "other")
-    exact = cosines(entries.join(materialize(candidates), "destination").join(theirs, ["other", "origin"]))
-    return _best(exact, "destination", "similarity", k)
+    met = _summed(partial.unionByName(_products(_join_in_blocks(bounded.where("NOT skipped"), tails))))
+    candidates = materialize(_within_reach(met, floors, skipped, tails))
+    rest = candidates.join(skipped, "destination").join(tails, ["other", "origin"])
+    return _best(_summed(candidates.unionByName(_products(rest))), "destination", "similarity", k)
+
+
+def _with_tail_bounds(entries: DataFrame, tails: DataFrame, floors: DataFrame) -> DataFrame:
+    """The entries whose origin has a tail, and whether that can be ``skipped``.
+
+    This tail and the destination's longer ones add at most ``slack`` to a cosine; its entries there have that ``norm``.
+    """
+    figures = tails.groupBy("origin").agg(F.count("*").alias("tail_size"), F.max("other_value").alias("heaviest"))
+    longest_first = Window.partitionBy("destination").orderBy(F.desc("tail_size"), "origin")
+    norm = F.sqrt(F.sum(F.pow("value", 2)).over(longest_first))
+    slack = F.least(F.sum(F.col("value") * F.col("heaviest")).over(longest_first), norm)
+    return (
+        join_figures(entries, figures, ["origin"])
+        .withColumns({"norm": norm, "slack": slack})
+        .join(floors, "destination")
+        .withColumn("skipped", F.col("slack") <= F.col("floor") + _ROUNDING)
+    )
+
+
+def _join_in_blocks(entries: DataFrame, tails: DataFrame) -> DataFrame:
+    """Pair each entry with its origin's whole tail, such that a long tail is shared between tasks."""
+    n_blocks, keys = F.ceil(F.col("tail_size") / _ENTRIES_PER_BLOCK), ["origin", "block"]
+    seekers = entries.select("origin", "destination", "value", F.explode(F.sequence(F.lit(1), n_blocks)).alias("block"))
+    sized = with_group_figures(tails, ["origin"], tail_size=F.count("*"))
+    blocks = sized.select(*tails.columns, (F.pmod(F.xxhash64("other"), n_blocks) + 1).alias("block"))
+    return spread_by(seekers, *keys).join(spread_by(blocks, *keys), keys)
+
+
+def _within_reach(met: DataFrame, floors: DataFrame, skipped: DataFrame, tails: DataFrame) -> DataFrame:
+    """The pairs that reach their destination's floor if the skipped tails add the most that they can."""
+    own = skipped.groupBy("destination").agg(F.max("slack").alias("slack"), F.max("norm").alias("norm"))
+    theirs = tails.groupBy("other").agg(F.sqrt(F.sum(F.pow("other_value", 2))).alias("other_norm"))
+    pairs = join_figures(met, floors.join(own, "destination", "left"), ["destination"])
+    pairs = join_figures(pairs, theirs, ["other"], "left").fillna(0, ["slack", "norm", "other_norm"])
+    ceiling = F.col("similarity") + F.least("slack", F.col("norm") * F.col("other_norm"))
+    return pairs.where(ceiling >= F.col("floor") - _ROUNDING).select(*met.columns)
+
+
+def _products(matched: DataFrame) -> DataFrame:
+    return matched.where("destination != other").selectExpr("destination", "other", "value * other_value AS similarity")
+
+
+def _summed(products: DataFrame) -> DataFrame:
+    return products.groupBy("destination", "other").agg(F.least(F.sum("similarity"), F.lit(1.0)).alias("similarity"))
 
 
 def _best(rows: DataFrame, group: str, score: str, n: int) -> DataFrame:

@@ -16,8 +16,8 @@ from blockflow.plans.dataset import STUDY_MONTHS, Dataset
 def similar_catchments(spark: SparkSession, data_dir: str, period: Period = STUDY_MONTHS, k: int = 5) -> DataFrame:
     """For each destination, the ``k`` others that draw on the most similar mix of home block groups, by cosine.
 
-    Only destinations that share an origin are compared, so one may have fewer than ``k`` rows. Cosines are exact;
-    :func:`most_similar` says when the search can miss a partner.
+    Only destinations that share an origin are compared, so one may have fewer than ``k`` rows. The search and the
+    cosines are exact.
     """
     return most_similar(links(Dataset(spark, data_dir).flow_parts(period)), k).select(
         padded(F.col("destination")).alias("poi_cbg"),

@@ -162,6 +162,23 @@ def test_few_champions_find_most_partners_and_give_exact_cosines(spark):
     assert sum(similarity >= fifth_best[place] - 1e-9 for place, _, similarity, _ in found) >= 0.9 * 5 * 800
 
 
+@pytest.mark.parametrize("hub_shares", [[1 / 10], [1 / 3], [1 / 10, 1 / 10, 1 / 5]])
+def test_heavy_hubs_crowd_out_no_partner(spark, hub_shares):
+    chance, links = random.Random(3), []
+    for place in range(400):
+        homes = {(place // 2 + int(chance.gauss(0, 25))) % 600 for _ in range(20)}
+        own = [(home, place, int(4 * chance.paretovariate(2))) for home in homes]
+        total = sum(visitors for _, _, visitors in own) / (1 - sum(hub_shares))
+        links += own + [(1000 + hub, place, round(share * total)) for hub, share in enumerate(hub_shares)]
+    check_best_partners(rows_of(most_similar(frame(spark, links, **LINKS), 5)), links, 5)
+
+
+def test_partners_that_are_no_origins_champion_are_found(spark):
+    chance = random.Random(5)
+    links = [(home, place, chance.randint(1, 99)) for place in range(600) for home in chance.sample(range(6), 4)]
+    check_best_partners(rows_of(most_similar(frame(spark, links, **LINKS), 5)), links, 5)
+
+
 def test_the_pairs_met_through_a_hub_grow_in_step_with_the_destinations(spark):
     def pairs_met(n_places):
         links = [(origin, place, 4 + place % 7) for place in range(n_places) for origin in (0, 1 + place // 3)]
