@@ -31,7 +31,7 @@ from blockflow.llm.corpus import ids_and_texts, whole_text
 from blockflow.operators.joins import spread_by
 from blockflow.scratch import materialize, materialize_measured
 
-CONTEXT_BYTES = 3
+CONTEXT_BYTES = 5
 MAX_BROADCAST_ENTRIES = 400_000
 
 _END_BYTE = "\n"

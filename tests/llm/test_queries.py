@@ -42,6 +42,14 @@ def test_the_held_out_fold_is_not_learnt_from(spark, tmp_path):
     ]
 
 
+def test_held_out_text_scores_above_the_base_line_when_a_word_foretells_the_next(spark, tmp_path):
+    # Words made up for the test, which differ only in the fifth byte before the next word.
+    words = [f"{letter}ing" for letter in "bcdfghjk"]
+    rows = [(doc_id, " ".join(words[(doc_id + at) % 8] for at in range(60))) for doc_id in range(40)]
+    held_out = queries.language_model_scores(spark, write_corpus(tmp_path, documents=rows)).where("held_out").collect()
+    assert held_out and all(row.score > row.base_score / 2 for row in held_out)
+
+
 def test_each_stage_of_the_pipeline_takes_out_its_own_cases(spark, tmp_path):
     item = prose("item", 25)
     clean = [(100 + n, prose(n, 100 + n)) for n in range(120)]
