@@ -1,8 +1,9 @@
 """Finding benchmark items inside documents: size-partitioned MinHash containment search, then an exact check.
 
 An item's containment in a document is the share of its distinct word shingles that the document has. Words are runs
-of letters and digits in lower case, so case, punctuation and line breaks do not hide a leak. A text with fewer words
-than a shingle is one shingle, and a text without words has none and matches nothing.
+of letters and digits in lower case, so case, punctuation and line breaks do not hide a leak. An item with fewer words
+than a shingle is one narrower shingle, and documents are shingled at every width that an item has, so it is found
+wherever its words stand in a row. A text without words has no shingle and matches nothing.
 
 A signature of one fixed length cannot find a short item in a long document, since their resemblance is almost nil. So
 both sides are partitioned by size, in powers of two, and each partition gets bottom-k MinHash signatures of its own:
@@ -16,6 +17,9 @@ Every match then shares a known number of signature hashes, so the search loses
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,16 +35,17 @@ _N_PARTITIONS = 32
 _BYTES_PER_JOIN_ROW = 256
 
 
-def shingle_hashes(text: Column, shingle_words: int = SHINGLE_WORDS) -> Column:
-    """A 64-bit hash for each shingle of a text, repeats included."""
+def shingle_hashes(text: Column, widths: Sequence[int] = (SHINGLE_WORDS,)) -> Column:
+    """A 64-bit hash for each shingle of a text at each of the ``widths`` in words, repeats included."""
 
-    def hash_all(words: Column) -> Column:
+    def hash_all(words: Column, width: int) -> Column:
         def hash_from(word: Column, at: Column) -> Column:
-            return F.xxhash64(word, *[F.get(words, at + ahead) for ahead in range(1, shingle_words)])
+            # Nulls leave a hash as it is, so a text shorter than the width hashes as a shingle of its own length.
+            return F.xxhash64(word, *[F.get(words, at + ahead) for ahead in range(1, width)])
 
-        return F.transform(F.slice(words, 1, F.greatest(F.size(words) - shingle_words + 1, F.lit(1))), hash_from)
+        return F.transform(F.slice(words, 1, F.greatest(F.size(words) - width + 1, F.lit(1))), hash_from)
 
-    return let(F.regexp_extract_all(F.lower(whole_text(text)), F.lit(r"[\p{L}\p{N}]+"), 0), hash_all)
+    return let(_words(text), lambda words: reduce(F.concat, [hash_all(words, width) for width in widths]))
 
 
 def find_leaks(
@@ -74,7 +79,8 @@ def _leaks(documents: DataFrame, items: DataFrame, min_containment: float, shing
     )
     item_bytes = (measured["shingles"] or 0) * _BYTES_PER_JOIN_ROW
     texts = documents.select(document_key().alias("document"), "text")
-    shingles = shingle_hashes(F.col("text"), shingle_words)
+    widths = sorted(width for (width,) in items.select("width").distinct().collect())
+    shingles = shingle_hashes(F.col("text"), widths or [shingle_words])
 
     index = items.select("item", "needed_hits", F.explode("signature").alias("hash"))
     candidates, measured = materialize_measured(
@@ -110,7 +116,8 @@ def _signed_items(items: DataFrame, min_containment: float, shingle_words: int)
         .distinct()
         .select(
             F.struct("item_id", F.xxhash64("text").alias("text_hash")).alias("item"),
-            F.sort_array(F.array_distinct(shingle_hashes(F.col("text"), shingle_words))).alias("shingles"),
+            F.sort_array(F.array_distinct(shingle_hashes(F.col("text"), [shingle_words]))).alias("shingles"),
+            F.least(F.size(_words(F.col("text"))), F.lit(shingle_words)).alias("width"),
         )
         .withColumn("item_shingles", F.size("shingles"))
         .where(size > 0)
@@ -135,6 +142,10 @@ def _document_signature(shingles: Column, items: DataFrame) -> Column:
     return let(shingles, smallest)
 
 
+def _words(text: Column) -> Column:
+    return F.regexp_extract_all(F.lower(whole_text(text)), F.lit(r"[\p{L}\p{N}]+"), 0)
+
+
 def _size_partition(size: Column) -> Column:
     """Partition p holds the sizes from 2^p to 2^(p+1) - 1."""
     return F.length(F.bin(size)) - 1

@@ -63,6 +63,21 @@ def test_a_document_that_quotes_a_whole_benchmark(spark):
     assert rows_of(found, "doc_id", "item_id", "containment") == [(1, item_id, 1.0) for item_id, _ in items]
 
 
+def test_items_shorter_than_a_shingle_are_found_inside_documents(spark):
+    short = [(30, "Quartz"), (31, "amber fjord"), (32, "cobalt, lynx 7"), (33, "jade wren\nELM yew")]
+    rows, expected = [], []
+    for item_id, item in short:
+        around = prose(item_id, 300)
+        for text in (item, f"{item} x", f"{item} {around}", f"{around} {item}", f"{around} {item.upper()}! {item} x"):
+            expected.append((len(rows), item_id, 1, 1, 1.0))
+            rows.append((len(rows), text))
+    near_misses = ("quartzite", "fjord amber", "amberfjord", "cobalt lynx x 7", "jade wren elm")
+    clean = [(100 + n, f"{prose(n)} {text}") for n, text in enumerate(near_misses)] + [(200, None), (201, "amber")]
+    corpus = documents(spark, rows + clean)
+    assert rows_of(find_leaks(corpus, frame(spark, short + TEST_ITEMS, **ITEMS))) == expected
+    assert rows_of(drop_contaminated(corpus, frame(spark, short, **ITEMS)), "doc_id", "text") == clean
+
+
 def test_only_the_leaking_rows_are_dropped(spark):
     leak = prose("before") + " " + TEST_ITEMS[5][1]
     corpus = documents(spark, [*odd_documents(), (11, leak), (None, leak), (50, leak), (50, leak)])
