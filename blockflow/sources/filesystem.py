@@ -11,6 +11,8 @@ from py4j.java_gateway import JavaClass, JavaObject
 from pyspark import SparkContext
 from pyspark.sql import SparkSession
 
+_COPY_BUFFER_BYTES = 1 << 18
+
 
 @dataclass(frozen=True)
 class Entry:
@@ -86,6 +88,17 @@ def first_line(spark: SparkSession, path: str) -> str:
             return lines.readLine() or ""
 
 
+def concatenate(spark: SparkSession, parts: list[str], path: str) -> None:
+    """Create a file from the bytes of ``parts``, streamed in that order. It must not exist yet."""
+    system, location = _locate(spark, path)
+    copy = _java(spark.sparkContext, "org.apache.hadoop.io.IOUtils").copyBytes
+    with closing(system.create(location, False)) as whole:
+        for part in parts:
+            part_system, part_location = _locate(spark, part)
+            with closing(part_system.open(part_location)) as stream:
+                copy(stream, whole, _COPY_BUFFER_BYTES)
+
+
 def publish_line(spark: SparkSession, path: str, line: str) -> None:
     """Create a file of one line that appears whole or not at all. It must not exist yet."""
     draft = join(parent(path), f".{uuid.uuid4().hex}")

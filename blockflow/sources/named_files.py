@@ -4,15 +4,19 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from blockflow.scratch import LoopTable
 from blockflow.sources import filesystem
-from blockflow.sources.csv_files import WRITE_OPTIONS, list_csv_files
+from blockflow.sources.csv_files import WRITE_OPTIONS, CsvFile, list_csv_files
 
 # Hadoop hides a name that starts with one of these, and reads a colon or a slash as part of the path.
 _PLAIN_NAME = re.compile(r"[^_.:/][^:/]*")
+_JOINING_THREADS = 16
 
 
 def write_named_files(
@@ -20,21 +24,58 @@ def write_named_files(
 ) -> None:
     """Add one file with a header to ``folder`` for each ``source_file``, compressed if that name ends in ``.gz``.
 
-    It holds ``columns``, sorted by ``order``. With ``index``, an unnamed first column numbers its lines from 0. One
-    task streams each file, since a file has one writer. A name that no file can have becomes a folder
-    ``source_file=<name>`` with one part, which the readers take for that file. No existing file is replaced.
+    It holds ``columns``, sorted by ``order``. With ``index``, an unnamed first column numbers its lines from 0. Tasks
+    sort, format and compress ranges of a file side by side, and only the joining of their bytes has one writer. A name
+    that no file can have becomes a folder ``source_file=<name>`` with one part, which the readers take for that file.
+    No existing file is replaced.
     """
-    spark, compressed = rows.sparkSession, F.col("source_file").endswith(".gz")
-    line_number = F.row_number().over(Window.partitionBy("source_file").orderBy("source_file", *order)) - 1
-    cells = [line_number.alias(""), *columns] if index else columns
-    with filesystem.TemporaryFolder(spark, folder) as draft:
-        for files, codec in ((compressed, "gzip"), (~compressed, "none")):
-            lines = rows.where(files).repartition("source_file").sortWithinPartitions("source_file", *order)
-            writer = lines.select(*cells, "source_file").write.options(**WRITE_OPTIONS)
-            writer.save(draft, "csv", "append", "source_file", compression=codec, maxRecordsPerFile="0")
-        for file in list_csv_files(spark, draft):
-            if _PLAIN_NAME.fullmatch(file.name):
-                (part,) = filesystem.list_folder(spark, file.entry.path)
-                filesystem.publish(spark, part.path, filesystem.join(folder, file.name))
-            else:
-                filesystem.publish(spark, file.entry.path, filesystem.join(folder, file.entry.name))
+    spark, compressed, table = rows.sparkSession, F.col("source_file").endswith(".gz"), LoopTable()
+    # The hash lets a file be cut into ranges also where its order ties, or where it has none.
+    rows = rows.select(*dict.fromkeys(["source_file", *order, *columns]), F.xxhash64(*columns).alias("_scatter"))
+    order, cells = [*order, "_scatter"], list(columns)
+    if index:
+        rows, order, cells = _numbered(rows, order, table), ["_line"], [F.col("_line").alias(""), *columns]
+    for files, codec in ((compressed, "gzip"), (~compressed, "none")):
+        with filesystem.TemporaryFolder(spark, folder) as draft:
+            lines = _in_ranges(rows.where(files), order).select(*cells, "source_file")
+            for finished, name in _write_drafts(lines, draft, codec):
+                filesystem.publish(spark, finished, filesystem.join(folder, name))
+    table.release()
+
+
+def _in_ranges(rows: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Sorted by file and ``order``, in partitions of about equal size however large a file is."""
+    n_ranges = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return rows.repartitionByRange(n_ranges, "source_file", *order).sortWithinPartitions("source_file", *order)
+
+
+def _numbered(rows: DataFrame, order: Sequence[str], table: LoopTable) -> DataFrame:
+    """Add each row's ``_line`` in its file. Ranges come from a sample, so ``table`` keeps them for both readings."""
+    places = {"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()}
+    placed = table.replace(_in_ranges(rows, order).withColumns(places))
+    ranges = placed.groupBy("source_file", "_range").agg(F.count("*").alias("size"), F.min("_place").alias("first"))
+    before = F.sum("size").over(Window.partitionBy("source_file").orderBy("_range")) - F.col("size")
+    offsets = ranges.select("source_file", "_range", (before - F.col("first")).alias("_offset"))
+    return placed.join(F.broadcast(offsets), ["source_file", "_range"]).withColumn("_line", F.expr("_place + _offset"))
+
+
+def _write_drafts(lines: DataFrame, draft: str, codec: str) -> list[tuple[str, str]]:
+    """Write whole files below ``draft``, and give each one's path and final name."""
+    spark, options = lines.sparkSession, WRITE_OPTIONS | {"compression": codec, "maxRecordsPerFile": "0"}
+    parts, headers, joined = (filesystem.join(draft, name) for name in ("parts", "header", "joined"))
+    lines.write.options(**options).save(parts, "csv", "append", "source_file", header="false")
+    files = list_csv_files(spark, parts)
+    if not files:
+        return []
+    lines.drop("source_file").limit(0).write.options(**options).save(headers, "csv", "append")
+    (header,) = filesystem.list_folder(spark, headers)
+    with ThreadPoolExecutor(_JOINING_THREADS) as pool:
+        return list(pool.map(partial(_join_parts, spark, header, joined), files))
+
+
+def _join_parts(spark: SparkSession, header: filesystem.Entry, joined: str, file: CsvFile) -> tuple[str, str]:
+    """Gzip streams in a row are one valid gzip file, so nothing is decompressed."""
+    parts = sorted(filesystem.list_folder(spark, file.entry.path), key=lambda part: int(part.name.split("-")[1]))
+    whole = filesystem.join(joined, file.entry.name, header.name)
+    filesystem.concatenate(spark, [part.path for part in (header, *parts)], whole)
+    return (whole, file.name) if _PLAIN_NAME.fullmatch(file.name) else (filesystem.parent(whole), file.entry.name)

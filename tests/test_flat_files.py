@@ -1,6 +1,9 @@
 """Writing single named files, and continuing from flat folders of flow files."""
 
+import csv
 import gzip
+import io
+import zlib
 from datetime import date
 
 import pytest
@@ -46,6 +49,32 @@ def test_each_name_becomes_one_file_in_line_order(spark, tmp_path):
     assert rows_of(read, "source_file", "cell") == rows_of(lines, "source_file", "cell")
 
 
+def gzip_members(data):
+    while data:
+        member = zlib.decompressobj(wbits=31)
+        yield member.decompress(data)
+        data = member.unused_data
+
+
+@pytest.mark.parametrize(("order", "index"), [(["row_seq"], True), (["row_seq"], False), ([], True)])
+def test_a_large_file_is_written_by_several_tasks(spark, tmp_path, order, index):
+    sizes = {"large.csv.gz": 6000, "large.csv": 3000, "small.csv.gz": 2, "odd:name.csv.gz": 1500}
+    cells = {name: [f'é "{at}",\n' for at in range(size)] for name, size in sizes.items()}
+    rows = [(name, at * at - 50, cell) for name in cells for at, cell in enumerate(cells[name])]
+    write_named_files(frame(spark, rows, **LINES).repartition(5), str(tmp_path), ["cell"], order, index)
+
+    shares = [len(member) for member in gzip_members((tmp_path / "large.csv.gz").read_bytes())]
+    assert max(shares) < sum(shares) / 3
+    for name, unpack in (("large.csv.gz", gzip.decompress), ("large.csv", bytes)):
+        header, *lines = csv.reader(io.StringIO(unpack((tmp_path / name).read_bytes()).decode()))
+        written = [line[-1] for line in lines]
+        assert header == (["", "cell"] if index else ["cell"])
+        assert written == cells[name] if order else sorted(written) == sorted(cells[name])
+        assert not index or [int(line[0]) for line in lines] == list(range(sizes[name]))
+    read = read_csv_files(spark, list_csv_files(spark, str(tmp_path)), {"cell": "string"})
+    assert rows_of(read, "source_file", "cell") == sorted((name, cell) for name, _, cell in rows)
+
+
 def test_an_existing_file_is_not_replaced(spark, tmp_path):
     (tmp_path / "b.csv").write_text("earlier")
     with pytest.raises(FileExistsError):
