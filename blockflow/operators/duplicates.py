@@ -16,6 +16,8 @@ from blockflow.scratch import materialize, materialize_measured
 from blockflow.session import run_together
 
 PLACES_PER_RANGE = 20_000
+# A name is then looked for in 3.4 cubes on average, where the narrowest cubes take 8.
+_REACHES_PER_CUBE = 4
 
 
 def comparable_name(name: Column) -> Column:
@@ -60,8 +62,8 @@ def earlier_matches(
 def _similar_units(units: DataFrame, reach_km: float, max_chord: float, max_edits: int) -> DataFrame:
     """The pairs of different units with similar names whose boxes are in reach."""
     named = units.select("unit", "name", "sample")
-    a = tiles.with_cubes_near(tiles.suffixed(named, "a"), "sample_a", reach_km)
-    b = tiles.with_own_cube(tiles.suffixed(named, "b"), "sample_b", reach_km)
+    a = tiles.with_cubes_near(tiles.suffixed(named, "a"), "sample_a", reach_km, _REACHES_PER_CUBE)
+    b = tiles.with_own_cube(tiles.suffixed(named, "b"), "sample_b", reach_km, _REACHES_PER_CUBE)
     one_way = F.expr("length_a < length_b OR unit_a < unit_b")
     similar = join_similar_names(a, b, "cube", (chord("sample_a", "sample_b") <= reach_km) & one_way, max_edits)
     pairs = similar.select("unit_a", "unit_b")

@@ -34,11 +34,18 @@ def join_similar_names(
     max_edits: int,
     max_comparisons_per_row: int = MAX_COMPARISONS_PER_ROW,
 ) -> DataFrame:
-    """The distinct pairs of :func:`candidate_pairs` whose ``name_a`` and ``name_b`` are within ``max_edits``."""
-    candidates = candidate_pairs(a, b, key, condition, max_edits, max_comparisons_per_row).distinct()
+    """The distinct pairs of :func:`candidate_pairs` whose ``name_a`` and ``name_b`` are within ``max_edits``.
+
+    Candidates grow with the square of the names per key, so they are compared where they meet and only the close ones
+    are shuffled. Long names are too costly to copy into every bucket, and are looked up and compared afterwards.
+    """
+    may_be_close = F.coalesce(F.levenshtein("short_name_a", "short_name_b", max_edits) >= 0, F.lit(True))
+    candidates = candidate_pairs(a, b, key, condition & may_be_close, max_edits, max_comparisons_per_row).distinct()
     for side, rows in (("a", a), ("b", b)):
-        names = rows.select(_name_id(side).alias(f"name_id_{side}"), f"name_{side}").distinct()
-        candidates = join_figures(candidates, names, [f"name_id_{side}"])
+        name, name_id, short_name = f"name_{side}", f"name_id_{side}", f"short_name_{side}"
+        long_names = rows.where(_is_long(side)).withColumns(_stand_ins(side)).select(name_id, name).distinct()
+        candidates = join_figures(candidates, long_names, [name_id], "left")
+        candidates = candidates.withColumn(name, F.coalesce(short_name, name)).drop(name_id, short_name)
     return candidates.where(_is_close(F.col("name_a"), F.col("name_b"), max_edits))
 
 
@@ -53,14 +60,14 @@ def candidate_pairs(
     """Pairs of rows with the same ``key`` that meet ``condition``, once for each bucket that they share.
 
     Only pairs in which ``name_a`` is not the longer one are found. In place of the names, they and the condition have
-    ``length_a``, ``length_b``, ``name_id_a`` and ``name_id_b``.
+    each side's ``length`` and its ``short_name`` or, for a long one, ``name_id``, with the suffixes ``_a`` and ``_b``.
     """
 
     def start(rows: DataFrame, side: str, surpluses: list[int]) -> DataFrame:
         name = F.col(f"name_{side}")
         return (
             rows.withColumn("surplus", F.explode(F.lit(surpluses)))
-            .withColumns({"rest": name, f"length_{side}": F.length(name), f"name_id_{side}": _name_id(side)})
+            .withColumns({"rest": name, f"length_{side}": F.length(name), **_stand_ins(side)})
             .withColumns({"in_a": F.lit(side == "a"), "bucket": F.xxhash64(key, F.length(name) - F.col("surplus"))})
             .drop(key, f"name_{side}")
         )
@@ -103,8 +110,13 @@ def _is_close(a: Column, b: Column, max_edits: int) -> Column:
     return F.when(F.octet_length(a) > _SHORT_NAME, let(ends, between)).otherwise(F.levenshtein(a, b, max_edits)) >= 0
 
 
-def _name_id(side: str) -> Column:
-    return F.unhex(F.md5(f"name_{side}"))
+def _is_long(side: str) -> Column:
+    return F.octet_length(f"name_{side}") > _SHORT_NAME
+
+
+def _stand_ins(side: str) -> dict[str, Column]:
+    name, is_long = F.col(f"name_{side}"), _is_long(side)
+    return {f"short_name_{side}": F.when(~is_long, name), f"name_id_{side}": F.when(is_long, F.unhex(F.md5(name)))}
 
 
 def _without_a_segment(rows: DataFrame, max_edits: int) -> DataFrame:

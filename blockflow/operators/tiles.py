@@ -59,9 +59,12 @@ def cube_at(position: str, side_km: float) -> Column:
     return _cube_number(*[f"floor({position}.{axis} / {side_km}D)" for axis in AXES])
 
 
-def with_cubes_near(frame: DataFrame, position: str, reach_km: float) -> DataFrame:
-    """Repeat each row for the up to eight values of ``cube`` that :func:`with_own_cube` gives positions in reach."""
-    side_km = _search_cube_km(reach_km)
+def with_cubes_near(frame: DataFrame, position: str, reach_km: float, reaches_per_cube: int = 2) -> DataFrame:
+    """Repeat each row for the up to eight values of ``cube`` that :func:`with_own_cube` gives positions in reach.
+
+    Wider cubes take fewer repeats, and bring more positions together that are out of reach.
+    """
+    side_km = _search_cube_km(reach_km, reaches_per_cube)
     indexes = [f"cube_{axis}" for axis in AXES]
     for axis, index in zip(AXES, indexes):
         first, last = (f"floor(({position}.{axis} {sign} {reach_km}D) / {side_km}D)" for sign in "-+")
@@ -69,9 +72,9 @@ def with_cubes_near(frame: DataFrame, position: str, reach_km: float) -> DataFra
     return frame.withColumn("cube", _cube_number(*indexes)).drop(*indexes)
 
 
-def with_own_cube(frame: DataFrame, position: str, reach_km: float) -> DataFrame:
+def with_own_cube(frame: DataFrame, position: str, reach_km: float, reaches_per_cube: int = 2) -> DataFrame:
     """Add ``cube``. Joined on it with :func:`with_cubes_near`, each pair in reach meets exactly once."""
-    return frame.withColumn("cube", cube_at(position, _search_cube_km(reach_km)))
+    return frame.withColumn("cube", cube_at(position, _search_cube_km(reach_km, reaches_per_cube)))
 
 
 def suffixed(frame: DataFrame, side: str, except_for: Sequence[str] = ()) -> DataFrame:
@@ -94,8 +97,8 @@ def split_pairs(pairs: DataFrame, sites: DataFrame, parent: Column, level: int,
     )
 
 
-def _search_cube_km(reach_km: float) -> float:
-    return max(2 * reach_km, _MIN_CUBE_KM)
+def _search_cube_km(reach_km: float, reaches_per_cube: int) -> float:
+    return max(reaches_per_cube * reach_km, _MIN_CUBE_KM)
 
 
 def _cube_number(x: str, y: str, z: str) -> Column:

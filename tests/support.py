@@ -77,6 +77,21 @@ def rows_of(result, *columns):
     return sorted((tuple(row) for row in rows), key=lambda row: [(cell is not None, cell) for cell in row])
 
 
+def shuffled_rows(result):
+    """Compute a result, and return how many rows each of its shuffles wrote."""
+
+    def below(node):
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from below(node.plan())
+        for index in range(node.children().size()):
+            yield from below(node.children().apply(index))
+
+    result.collect()
+    return list(below(result._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def file_states(folder):
     """Each data file below ``folder`` with the time it was written, to see which ones a job touches."""
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("part-*")}

@@ -14,7 +14,7 @@ from blockflow.operators.clusters import density_clusters
 from blockflow.operators.duplicates import earlier_matches
 from blockflow.operators.similar_names import candidate_pairs, join_similar_names
 from blockflow.plans.places.access import place_clusters
-from tests.support import by_sql, components_of, frame, haversine_km, rows_of
+from tests.support import by_sql, components_of, frame, haversine_km, rows_of, shuffled_rows
 
 
 def scatter(chance, n, x, y, spread_x, spread_y):
@@ -180,3 +180,19 @@ def test_a_crowd_of_close_names_is_not_multiplied(spark, padding):
     places = frame(spark, rows, place_id="bigint", name="string", longitude="double", latitude="double")
     earlier = {i: [j for j in range(i) if edits(suites[i], suites[j]) <= 2] for i in range(1, 300)}
     assert rows_of(earlier_matches(places, 0.1, 2)) == [(i, others[0], len(others)) for i, others in earlier.items()]
+
+
+def test_names_that_only_share_a_word_are_not_shuffled_as_pairs(spark):
+    chance = random.Random(17)
+    names = ["".join(chance.choices("abcdefghijklmnop", k=12)) + "market" for _ in range(150)]
+    a, b = (frame(spark, [(1, name) for name in names], key="int", **{f"name_{side}": "string"}) for side in "ab")
+    pairs = join_similar_names(a, b, "key", F.lit(True), 2)
+    assert sum(shuffled_rows(pairs)) < 25 * len(names)
+    assert rows_of(pairs, "name_a", "name_b") == sorted(zip(names, names))
+
+
+def test_short_and_long_names_match_one_another(spark):
+    names = ["m" * length for length in range(126, 132)]
+    a, b = (frame(spark, [(1, name) for name in names], key="int", **{f"name_{side}": "string"}) for side in "ab")
+    expected = [(short, long) for short in names for long in names if 0 <= len(long) - len(short) <= 2]
+    assert rows_of(join_similar_names(a, b, "key", F.lit(True), 2), "name_a", "name_b") == expected
