@@ -76,6 +76,7 @@ def _mobility(spark: SparkSession, options: argparse.Namespace) -> None:
         on_duplicate=options.on_duplicate,
         strict=options.strict,
         origins=tuple(ORIGINS[name] for name in options.origins),
+        compression=options.compression,
     )
     _show(run.run().orderBy("stage", "month"), 1000)
 
@@ -205,6 +206,7 @@ def _parser() -> argparse.ArgumentParser:
     mobility.add_argument("--daytime-months", type=int, nargs="+", default=DAYTIME_MONTHS.months_of_year)
     mobility.add_argument("--origins", choices=ORIGINS, nargs="+", default=list(ORIGINS), help="the chains to run")
     mobility.add_argument("--on-duplicate", choices=("last", "sum"), default="last")
+    mobility.add_argument("--compression", choices=["none", "gzip"], default="none", help="of the stages' CSV parts")
     mobility.add_argument("--strict", action="store_true", help="fail on a malformed id or map")
 
     span = "--output", "--first", "--last"

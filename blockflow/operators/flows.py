@@ -6,6 +6,7 @@ is keyed by origin as well as destination, so one busy destination or one huge f
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from typing import Literal
 
 from pyspark.sql import Column, DataFrame
@@ -70,16 +71,19 @@ def last_count(among: Column | None = None) -> Column:
     return F.max_by("visitors", order if among is None else F.when(among, order))
 
 
-def merge_entries(entries: DataFrame, on_duplicate: DuplicateRule = "last") -> DataFrame:
+def merge_entries(entries: DataFrame, on_duplicate: DuplicateRule = "last", placed_by: Sequence[str] = ()) -> DataFrame:
     """One count per file, category, destination and key.
 
     The published tables keep only the ``"last"`` count where places of a group share an origin. ``"sum"`` adds
     them up, does not depend on the order of lines or their split into files, and is the better rule for new work.
+
+    Entries that have been shuffled by the columns ``placed_by`` are merged where they lie, and keep those columns.
+    They must be the same for all entries of one count.
     """
     rules = {"last": last_count(), "sum": F.sum("visitors")}
     if on_duplicate not in rules:
         raise ValueError(f"on_duplicate must be 'last' or 'sum', not {on_duplicate!r}")
-    return entries.groupBy(*FILE_GROUP, "key").agg(rules[on_duplicate].alias("visitors"))
+    return entries.groupBy(*dict.fromkeys([*FILE_GROUP, "key", *placed_by])).agg(rules[on_duplicate].alias("visitors"))
 
 
 def with_silent_destinations(lines: DataFrame, origins: str = HOME) -> DataFrame:
@@ -107,9 +111,9 @@ def domestic(keyed: DataFrame, *, strict: bool = False, counters: Counters | Non
     return keyed.withColumn("origin", if_geoid(key))
 
 
-def roll_up(parts: DataFrame) -> DataFrame:
+def roll_up(parts: DataFrame, *also_by: str) -> DataFrame:
     """Add up each month's flows over files, places and spellings of the origin."""
-    return parts.groupBy(*FLOW_KEY).agg(F.sum("visitors").alias("visitors"))
+    return parts.groupBy(*FLOW_KEY, *also_by).agg(F.sum("visitors").alias("visitors"))
 
 
 def links(parts: DataFrame, *also_by: str) -> DataFrame:

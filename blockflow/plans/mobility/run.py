@@ -6,7 +6,7 @@ import hashlib
 import logging
 from collections import defaultdict
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date
 from functools import reduce
 from typing import Any
@@ -53,6 +53,8 @@ class MobilityRun:
 
     A marker under ``_stages`` records the files and settings with which a stage finished each month. The next run
     does only the months that are unfinished or for which those have changed, so a late file costs just its month.
+
+    The outputs are CSV, packed with the codec ``compression``. With ``"none"`` they take ten times the delivery's room.
     """
 
     spark: SparkSession
@@ -65,6 +67,7 @@ class MobilityRun:
     on_duplicate: DuplicateRule = "last"
     strict: bool = False
     origins: tuple[str, ...] = (HOME, DAYTIME)
+    compression: str = "gzip"
 
     def run(self) -> DataFrame:
         """Bring all outputs up to date and return their :meth:`reconciliation`. A failed chain stops no other."""
@@ -87,7 +90,8 @@ class MobilityRun:
     def table(self, stage: str) -> PartitionedTable:
         """A stage's stored output."""
         open_table, origins = STAGES[stage]
-        return open_table(self.spark, filesystem.join(self.output, stage), origins)
+        table = open_table(self.spark, filesystem.join(self.output, stage), origins)
+        return replace(table, compression=self.compression)
 
     def marker(self, stage: str) -> dict[str, Any]:
         """What the last attempt at a stage left: its ``state``, and its report or error. Empty if there was none."""

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Container, Sequence
 from datetime import date
 from typing import Any
@@ -10,13 +11,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blockflow.counters import Counters
-from blockflow.functions.geoid import padded
+from blockflow.functions.geoid import COUNTY, enclosing, padded
 from blockflow.functions.months import month_of_name
 from blockflow.functions.taxonomy import PUBLISHED, Taxonomy
 from blockflow.operators import flows
 from blockflow.operators.flows import HOME, DuplicateRule
 from blockflow.operators.metros import within_one_metro
 from blockflow.plans.mobility.flat_files import FlowSource
+from blockflow.sizing import spread_by_file, spread_by_size, text_bytes
+from blockflow.sources import filesystem
 from blockflow.sources.csv_files import CsvFile
 from blockflow.sources.landing import read_lines_spread
 from blockflow.sources.partitioned import PartitionedTable
@@ -95,10 +98,15 @@ def extract_file_flows(
     strict: bool = False,
 ) -> dict[str, Any]:
     """Turn each foot-traffic file into its flows, and report the lines dropped for a malformed id or map."""
-    counters = Counters()
+    counters, sizes = Counters(), Counter()
+    for file in files:
+        sizes[file.name] += text_bytes(file.name, filesystem.total_size(output.spark, file.entry))
     lines = read_lines_spread(output.spark, files, PATTERNS, ["naics_code", "poi_cbg", origins])
     entries = flows.map_entries(lines, origins, taxonomy, strict=strict, counters=counters)
-    output.replace(as_file_flows(flows.merge_entries(entries, on_duplicate), origins), [file.name for file in files])
+    merged = flows.merge_entries(spread_by_file(entries, sizes, "destination", "key"), on_duplicate, ["share"])
+    # Neighbouring rows are then alike, which makes them small both in compressed files and in the next shuffle.
+    in_order = merged.sortWithinPartitions("source_file", "destination", "category", "key")
+    output.replace(as_file_flows(in_order, origins), sizes.keys(), arranged=True)
     return output.record({"files": len(files), **counters.values()})
 
 
@@ -116,7 +124,11 @@ def roll_up_months(
         F.col("visitor_count").alias("visitors"),
     )
     counters = Counters()
-    monthly = flows.roll_up(flows.domestic(keyed, strict=strict, counters=counters))
+    parts = flows.domestic(keyed, strict=strict, counters=counters)
+    # A file has one row per flow, so a destination's rows from one county are few enough to stay together.
+    parts = parts.withColumn("county", enclosing(F.col("origin"), COUNTY))
+    monthly = flows.roll_up(spread_by_size(parts, "month", "destination", "category", "county"), "county")
+    monthly = monthly.sortWithinPartitions("month", "destination", "category", "origin")
     output.replace(flows.published(monthly, origins), {month_of_name(name) for name in files})
     return output.record({"files": len(files), **counters.values()})
 

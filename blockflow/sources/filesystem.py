@@ -69,6 +69,12 @@ def list_folder(spark: SparkSession, folder: str) -> list[Entry]:
     return [_entry(path, by_path[path]) for path in sorted(by_path) if not _name(path).startswith(("_", "."))]
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    """The bytes of the file at ``path``."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).getLen()
+
+
 def total_size(spark: SparkSession, entry: Entry) -> int:
     """The bytes of a file, or of all files in a folder."""
     if not entry.is_folder:

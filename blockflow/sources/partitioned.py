@@ -30,21 +30,29 @@ _RESERVED = re.compile(r"""[\x01-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
 _EMPTY_WRITES_AT_ONCE = 32
 
 
-def replace_partitions(frame: DataFrame, path: str, columns: list[str], file_format: str = "parquet") -> None:
+def replace_partitions(
+    frame: DataFrame, path: str, columns: list[str], file_format: str = "parquet", compression: str | None = None
+) -> None:
     """Write ``frame`` by ``columns``, replacing the partitions for which it has rows."""
     options = WRITE_OPTIONS if file_format == "csv" else {}
+    if compression:
+        options = {**options, "compression": compression, "zlib.compress.level": "BEST_SPEED"}
     frame.write.save(path, file_format, "overwrite", columns, partitionOverwriteMode="dynamic", **options)
 
 
 @dataclass(frozen=True)
 class PartitionedTable:
-    """A CSV or Parquet table with a folder ``<key>=<value>`` for each value of one column."""
+    """A CSV or Parquet table with a folder ``<key>=<value>`` for each value of one column.
+
+    ``compression`` is the codec of the parts written from now on, by default the format's own. Any can be read.
+    """
 
     spark: SparkSession
     path: str
     schema: Schema
     key: str
     file_format: str = "csv"
+    compression: str | None = None
 
     @property
     def reports(self) -> Journal:
@@ -69,16 +77,19 @@ class PartitionedTable:
         reader = self.spark.read.format(self.file_format).schema(ddl(self.schema)).options(**options)
         return reader.load([filesystem.literal(path) for path in paths], basePath=self.path).select(*self.schema)
 
-    def replace(self, frame: DataFrame, keys: Collection[Key] = ()) -> None:
-        """Replace the folders for which ``frame`` has rows. Those of ``keys`` without any are left empty."""
+    def replace(self, frame: DataFrame, keys: Collection[Key] = (), *, arranged: bool = False) -> None:
+        """Replace the folders for which ``frame`` has rows. Those of ``keys`` without any are left empty.
+
+        Rows that are ``arranged`` already lie in the tasks that are to write them.
+        """
         counters = Counters()
         rows = frame.select(*self.schema)
-        if self.key == "source_file":
+        if self.key == "source_file" and not arranged:
             # Input files are many. This gives a small one a single part, and still splits a large one over tasks.
             rows = rows.hint("rebalance", self.key)
         if keys:
             rows = counters.attach(rows, written=F.collect_set(self.key))
-        replace_partitions(rows, self.path, [self.key], self.file_format)
+        replace_partitions(rows, self.path, [self.key], self.file_format, self.compression)
         for some in batched(set(keys).difference(counters.values().get("written", ())), _EMPTY_WRITES_AT_ONCE):
             run_together(self.spark, *[partial(self._write_empty, key) for key in some])
 
@@ -90,7 +101,8 @@ class PartitionedTable:
 
     def _write_empty(self, key: Key) -> None:
         nothing = empty_frame(self.spark, self.schema).drop(self.key)
-        nothing.write.save(self._folder(key), self.file_format, "overwrite", header="true")
+        codec = {"compression": self.compression} if self.compression else {}
+        nothing.write.save(self._folder(key), self.file_format, "overwrite", header="true", **codec)
 
     def _folder(self, key: Key) -> str:
         escaped = _RESERVED.sub(lambda found: f"%{ord(found.group()):02X}", str(key))

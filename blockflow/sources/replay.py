@@ -14,6 +14,7 @@ from blockflow.sources.csv_files import WRITE_OPTIONS
 from blockflow.sources.schemas import Feed
 
 WAVES = 3
+_MIN_LINES_PER_PART = 500
 _PART_OPTIONS = {"maxRecordsPerFile": "25000", "zlib.compress.level": "BEST_SPEED"}
 
 
@@ -24,9 +25,10 @@ def restore_files(archive: DataFrame, feed: Feed, folder: str) -> None:
     parts carry ``row_seq``, since their order no longer tells it.
     """
     lines = archive.select(*feed.columns, "row_seq", "source_file")
-    compressed = F.col("source_file").endswith(".gz")
+    compressed, is_scattered = F.col("source_file").endswith(".gz"), _is_scattered(archive)
     for files, codec in ((compressed, "gzip"), (~compressed, "none")):
-        writer = lines.where(files).hint("rebalance", "source_file").write.options(**WRITE_OPTIONS)
+        chosen = lines.where(files)
+        writer = (chosen.hint("rebalance", "source_file") if is_scattered else chosen).write.options(**WRITE_OPTIONS)
         writer.save(folder, "csv", "append", "source_file", compression=codec, **_PART_OPTIONS)
 
 
@@ -55,3 +57,9 @@ def out_of_order(archive: DataFrame, waves: int = WAVES) -> list[DataFrame]:
     """Deal the lines out to waves regardless of their file and order. Every line is in exactly one."""
     wave_of_line = F.pmod(F.xxhash64("source_file", "row_seq"), waves)
     return [archive.where(wave_of_line == wave) for wave in range(waves)]
+
+
+def _is_scattered(archive: DataFrame) -> bool:
+    """Whether writing the lines where they lie would make such small parts that gathering them is worth a shuffle."""
+    parts = archive.select("source_file", F.spark_partition_id().alias("task")).groupBy("source_file", "task").count()
+    return (parts.agg(F.avg("count")).first()[0] or 0) < _MIN_LINES_PER_PART

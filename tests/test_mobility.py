@@ -1,5 +1,6 @@
 """The mobility chain on a hand-worked delivery. The corrupted lines and files are made up for the tests."""
 
+import gzip
 from dataclasses import replace
 from datetime import date, datetime
 
@@ -86,6 +87,27 @@ def test_the_chain_from_files_to_metro_flows(run):
     assert {(JANUARY, B, "Dining", A, 22), (JANUARY, B, "Maintenance", A, 9)} <= set(corrected)
 
 
+@pytest.mark.parametrize(("settings", "open_part"), [({}, gzip.open), ({"compression": "none"}, open)])
+def test_a_run_packs_its_csv_parts_unless_told_otherwise(run, settings, open_part):
+    replace(run, **settings).run()
+    parts = [path for path in file_states(run.output) if "2019-01-01" in path.parent.name]
+    assert len({path.parent.parent for path in parts}) == 5
+    for path in parts:
+        with open_part(path, "rt") as part:
+            assert "visitor_count" in part.readline()
+
+
+def test_a_large_file_is_merged_and_written_in_shares_and_a_small_one_whole(spark, run, landing, monkeypatch):
+    monkeypatch.setattr("blockflow.sizing.TEXT_BYTES_PER_TASK", 20_000)
+    large = "Foot-7-2019-03-01.csv"
+    write_csv(landing / large, HEADER, *[[722511, A, f'{{"{line % 500}":{line + 1}}}', ""] for line in range(3000)])
+    table = run.table("od_home")
+    stages.extract_file_flows(landed_files(spark, str(landing), PATTERNS), table)
+    folders = [path.parent.name for path in file_states(table.path)]
+    assert folders.count(f"source_file={large}") > 4 and folders.count("source_file=Foot-0-2019-01-01.csv.gz") == 1
+    assert rows_of(table.read([large]), HOME, "visitor_count") == sorted((str(key), key + 2501) for key in range(500))
+
+
 def test_a_late_file_costs_only_its_own_month(run, landing):
     run.run()
     before = file_states(run.output)

@@ -9,6 +9,7 @@ from blockflow.plans.travel.origins import top_origins_per_destination
 from blockflow.session import temporary_settings
 from blockflow.sources.landing import landed_files, read_lines_spread
 from blockflow.sources.partitioned import PartitionedTable
+from blockflow.sources.replay import restore_files
 from blockflow.sources.schemas import PLACES
 from tests.support import file_states, write_csv
 
@@ -63,6 +64,15 @@ def test_lines_are_dealt_out_only_if_one_file_dwarfs_the_others(spark, tmp_path,
     assert is_shuffled()
 
 
+def test_archived_lines_are_gathered_only_if_their_parts_would_be_small(spark, tmp_path):
+    cells = [f"CAST(id AS {kind}) AS {name}" for name, kind in PLACES.columns.items()]
+    for n_lines, n_parts in ((40, 1), (4000, 4)):
+        archive = spark.range(0, n_lines, numPartitions=4).selectExpr(*cells, "id AS row_seq", "'a.csv' AS source_file")
+        restore_files(archive, PLACES, folder := str(tmp_path / str(n_lines)))
+        assert len(file_states(folder)) == n_parts
+        assert read_lines_spread(spark, landed_files(spark, folder, PLACES), PLACES, ["place_id"]).count() == n_lines
+
+
 def test_top_origins_are_thinned_out_before_the_shuffle(spark, odd_dir):
     assert "row_number(), 10, Partial" in final_plan(top_origins_per_destination(spark, odd_dir))
 
