@@ -25,6 +25,7 @@ HOME = "visitor_home_cbgs"
 DAYTIME = "visitor_daytime_cbgs"
 FILE_GROUP = ["source_file", "month", "category", "destination"]
 FLOW_KEY = ["month", "origin", "category", "destination"]
+LINK = ["origin", "destination"]
 
 DuplicateRule = Literal["last", "sum"]
 

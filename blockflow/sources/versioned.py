@@ -78,17 +78,20 @@ class VersionedTable:
     def manifests(self) -> Journal:
         return Journal(self.spark, filesystem.join(self.path, "manifests"))
 
-    def read(self, months: Collection[date] | None = None, matching: DataFrame | None = None) -> DataFrame:
+    def read(
+        self, months: Collection[date] | None = None, matching: DataFrame | None = None, *, merged: bool = True
+    ) -> DataFrame:
         """The current rows, of all months or only of ``months``.
 
         ``matching`` has some of the key columns. Rows that match none of its rows are dropped before any are merged.
+        Unless ``merged``, a key has a row for each layer that holds it.
         """
         _, parts = self._current()
         wanted = sorted(parts.keys() if months is None else parts.keys() & {str(month) for month in months})
         rows = self._scan([folder for part in wanted for folder, _ in parts[part]])
         if matching is not None:
             rows = rows.join(matching, matching.columns, "left_semi").select(*self.schema)
-        return self.merge(rows) if any(len(parts[part]) > 1 for part in wanted) else rows
+        return self.merge(rows) if merged and any(len(parts[part]) > 1 for part in wanted) else rows
 
     def update(self, frame: DataFrame, months: Collection[date] = (), version: int | None = None) -> None:
         """Make ``frame`` the content of the table or, if that is divided by month, of ``months``.
@@ -101,15 +104,17 @@ class VersionedTable:
             untouched = {part: layers for part, layers in parts.items() if part not in map(str, months)}
             self._publish(untouched | self._write(frame, version), version)
 
-    def append(self, changes: DataFrame, version: int | None = None) -> None:
+    def append(self, changes: DataFrame, version: int | None = None, *, merged: bool = False) -> None:
         """Add ``changes`` as a layer, which readers combine with the earlier ones by the table's ``merge``.
 
         Layers of about equal size are compacted once there are a few. So a row is rewritten only as often as the rows
         after it double, and a small change leaves a large month alone. ``version`` works as in :meth:`update`.
+        Changes that are ``merged`` already have one row per key, and are stored without a shuffle.
         """
         if begun := self._begin(version):
             version, parts = begun
-            for part, layer in self._write(self.merge(changes.select(*self.schema)), version).items():
+            rows = changes.select(*self.schema)
+            for part, layer in self._write(rows if merged else self.merge(rows), version).items():
                 parts[part] = self._compacted(part, parts.get(part, []) + layer, version)
             self._publish(parts, version)
 

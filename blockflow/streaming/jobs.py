@@ -6,24 +6,29 @@ appends only its own changes to them, and its number makes each change happen on
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from blockflow.functions.geoid import padded
 from blockflow.functions.months import Period
 from blockflow.operators import flows
-from blockflow.operators.flows import FILE_GROUP, FLOW_KEY, HOME
+from blockflow.operators.flows import FILE_GROUP, FLOW_KEY, HOME, LINK
 from blockflow.operators.place_counts import COUNTS_SCHEMA, count_places, locate_places
 from blockflow.operators.records import RECENCY, classified
 from blockflow.operators.shapes import ShapeIndex
 from blockflow.plans.dataset import HOME_MONTHS
 from blockflow.plans.mobility.stages import monthly_flows_schema
 from blockflow.scratch import staged
+from blockflow.sizing import spread_by_size
 from blockflow.sources import filesystem
 from blockflow.sources.landing import feed_lines
 from blockflow.sources.schemas import PATTERNS, Schema
 from blockflow.sources.versioned import Merge, VersionedTable, months_in
 from blockflow.streaming.feeds import STATE_PARTITIONS, for_each_batch, for_each_total
 
+# Up to this many lines, a batch's destinations are broadcast, so that the stored counts of all others stay in place.
+_SMALL_BATCH = 100_000
+
 _FLOW = ["month", HOME, "category", "poi_cbg"]
 _FLOWS = {"month": "date", HOME: "string", "category": "string", "poi_cbg": "string", "visitor_count": "bigint"}
 _METRO_TOTALS = {"month": "date", "msa": "string", "category": "string", "n_flows": "bigint", "visitors": "bigint"}
@@ -79,18 +84,15 @@ def keep_metro_totals(lines: DataFrame, folder: str, lookup: DataFrame, period:
     last_counts = _table(lines, folder, "last_counts", _LAST_COUNTS, latest)
     totals = _table(lines, folder, "totals", _METRO_TOTALS, Merge(group))
 
-    def as_totals(counts: DataFrame, sign: int) -> DataFrame:
-        signed = {"n_flows": F.lit(sign).cast("long"), "visitors": sign * F.col("visitors")}
-        return flows.links(counts, *group).withColumns(signed)
-
     def merge(batch: DataFrame, number: int) -> None:
-        last_entry = flows.last_count().alias("visitors"), F.max("row_seq").alias("row_seq")
-        with staged(flows.metro_entries(batch, lookup).groupBy(*latest.key).agg(*last_entry)) as arrived:
-            before = last_counts.read(months_in(arrived), matching=arrived.select(*FLOW_KEY))
-            after = latest(before.unionByName(arrived))
+        measures = F.collect_set("month"), F.count("*"), F.sum(F.octet_length(HOME))
+        months, n_lines, map_bytes = batch.agg(*measures).first()
+        visited = classified(batch).select("month", "category", "destination")
+        stored = last_counts.read(months, F.broadcast(visited) if n_lines <= _SMALL_BATCH else None, merged=False)
+        with staged(_changed_counts(stored, flows.metro_entries(batch, lookup), map_bytes or 0)) as changes:
             # The totals go first: if the batch comes again, they are either done or still see the earlier counts.
-            totals.append(as_totals(after, 1).unionByName(as_totals(before, -1)), number)
-            last_counts.append(arrived, number)
+            totals.append(changes.selectExpr(*group, "bigint(opens_flow) AS n_flows", "gain AS visitors"), number)
+            last_counts.append(changes, number, merged=True)
 
     for_each_batch(feed_lines(lines, PATTERNS, period), folder, merge)
     return totals
@@ -148,6 +150,36 @@ def keep_delivery_report(lines: DataFrame, folder: str, state_partitions: int =
     return table
 
 
+def _changed_counts(stored: DataFrame, entries: DataFrame, map_bytes: int) -> DataFrame:
+    """The last counts that ``entries`` have a part in, found in one shuffle with all layers of the ``stored`` ones.
+
+    Each has its ``gain`` over the stored count. Of a flow with no stored counts, exactly one ``opens_flow``.
+    """
+    is_stored, usual_key = F.col("is_stored"), padded(F.col("origin"))
+    old = stored.withColumns({"at": F.lit(0), "is_stored": F.lit(True)})
+    both = old.unionByName(entries.withColumn("is_stored", F.lit(False)).select(*old.columns))
+    # Nearly every key just spells out its origin, and need not be shuffled beside it.
+    both = both.withColumn("key", F.nullif("key", usual_key))
+    counts = (
+        spread_by_size(both, *LINK, more_bytes=map_bytes)
+        .groupBy(*FILE_GROUP, "key", "origin", "msa")
+        .agg(
+            flows.last_count().alias("visitors"),
+            flows.last_count(among=is_stored).alias("before"),
+            F.max("row_seq").alias("row_seq"),
+            F.bool_or(is_stored).alias("known"),
+            F.bool_or(~is_stored).alias("touched"),
+        )
+    )
+    known_first = Window.partitionBy(*reversed(FLOW_KEY)).orderBy(F.desc("known"))
+    figures = {
+        "key": F.coalesce("key", usual_key),
+        "gain": F.zeroifnull("visitors") - F.zeroifnull("before"),
+        "opens_flow": (F.row_number().over(known_first) == 1) & ~F.col("known"),
+    }
+    return counts.withColumns(figures).where("touched").select(*_LAST_COUNTS, "gain", "opens_flow")
+
+
 def _changed_records(stored: DataFrame, arrived: DataFrame) -> DataFrame:
     """The arrived records that win, with ``sign`` 1, and the stored ones that they replace, with ``sign`` -1."""
 

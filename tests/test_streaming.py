@@ -78,6 +78,26 @@ def test_a_later_line_can_lower_a_metro_total(spark, deliver):
     assert rows_of(table.read()) == [(JANUARY, "13820", "Dining", 2, 17)]
 
 
+def test_a_batch_of_metro_counts_is_shuffled_once(spark, deliver, without_broadcasts):
+    def rows_by_stage():
+        context = spark.sparkContext
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        no_quantiles = context._gateway.new_array(context._jvm.double, 0)
+        newest = context._jsc.sc().statusStore().stageList(None, False, False, no_quantiles, None).take(100)
+        return {stage.stageId(): stage.shuffleWriteRecords() for stage in map(newest.apply, range(newest.size()))}
+
+    def lines(first_row, visitors, digits):
+        homes = {f"{10730000000 + number:0{digits}d}": visitors for number in range(50)}
+        return [pattern(FILE, first_row + n, "722", f"01073{n:07d}", homes) for n in range(40)]
+
+    job = partial(jobs.keep_metro_totals, lookup=frame(spark, [("01073", "13820")], countyfips="string", msa="string"))
+    deliver(job, *lines(0, 9, 12))
+    last_stage = max(rows_by_stage())
+    table = deliver(job, *lines(100, 4, 12), *lines(200, 1, 11))
+    assert 0 < sum(rows for stage, rows in rows_by_stage().items() if stage > last_stage) < 1.1 * 3 * 2000
+    assert rows_of(table.read(), "n_flows", "visitors") == [(2000, 2000 * (4 + 1))]
+
+
 @pytest.mark.parametrize("writes_before_the_stop", [0, 1])
 def test_a_restated_record_withdraws_the_earlier_one(deliver, writes_before_the_stop):
     job = jobs.keep_restated_flows
