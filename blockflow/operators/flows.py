@@ -20,6 +20,7 @@ from blockflow.operators.maps import all_entries, distinct_entries, with_pieces
 from blockflow.operators.metros import with_metro
 from blockflow.operators.records import classified
 from blockflow.scratch import materialize
+from blockflow.sizing import spread_by_size
 
 HOME = "visitor_home_cbgs"
 DAYTIME = "visitor_daytime_cbgs"
@@ -112,6 +113,11 @@ def domestic(keyed: DataFrame, *, strict: bool = False, counters: Counters | Non
     return keyed.withColumn("origin", if_geoid(key))
 
 
+def by_link(entries: DataFrame) -> DataFrame:
+    """Shuffle domestic entries into tasks of bounded size, in which they can be merged, rolled up and linked."""
+    return spread_by_size(entries, *LINK)
+
+
 def roll_up(parts: DataFrame, *also_by: str) -> DataFrame:
     """Add up each month's flows over files, places and spellings of the origin."""
     return parts.groupBy(*FLOW_KEY, *also_by).agg(F.sum("visitors").alias("visitors"))

@@ -41,14 +41,13 @@ def last_wins_undercount(spark: SparkSession, data_dir: str) -> DataFrame:
 
     ``n_changed`` counts the flows on which the two rules disagree, and ``lost_share`` is the loss over the full sum.
     """
-    entries = flows.map_entries(Dataset(spark, data_dir).pattern_lines(HOME_MONTHS))
-    per_file = entries.groupBy(*FILE_GROUP, "key").agg(
+    entries = flows.by_link(flows.domestic(flows.map_entries(Dataset(spark, data_dir).pattern_lines(HOME_MONTHS))))
+    per_file = entries.groupBy(*FILE_GROUP, "key", "origin").agg(
         flows.last_count().alias("last"), F.sum("visitors").alias("summed")
     )
     last, summed = F.sum("last"), F.sum("summed")
     return (
-        flows.domestic(per_file)
-        .groupBy(*FLOW_KEY)
+        per_file.groupBy(*FLOW_KEY)
         .agg(last.alias("last"), summed.alias("summed"))
         .groupBy("month", enclosing(F.col("destination"), COUNTY).alias("county"), "category")
         .agg(
@@ -82,13 +81,12 @@ def taxonomy_fix_impact(
     lines = Dataset(spark, data_dir).pattern_lines(HOME_MONTHS)
     lines = lines.withColumns({f"in_{side}": member for side, member in membership.items()})
     per_file = (
-        flows.map_entries(lines, taxonomy=Taxonomy(either, (category,)))
-        .groupBy(*FILE_GROUP, "key")
+        flows.by_link(flows.domestic(flows.map_entries(lines, taxonomy=Taxonomy(either, (category,)))))
+        .groupBy(*FILE_GROUP, "key", "origin")
         .agg(*[flows.last_count(among=F.col(f"in_{side}")).alias(side) for side in membership])
     )
     return (
-        flows.domestic(per_file)
-        .groupBy("month", "origin", "destination")
+        per_file.groupBy("month", "origin", "destination")
         .agg(*[F.coalesce(F.sum(side), F.lit(0)).alias(side) for side in membership])
         .where(F.col("count_after") != F.col("count_before"))
         .select(
