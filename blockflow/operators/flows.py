@@ -2,6 +2,7 @@
 
 The steps are ``map_entries`` -> ``merge_entries`` -> ``domestic`` -> ``roll_up`` -> ``published``. Each aggregation
 is keyed by origin as well as destination, so one busy destination or one huge file still spreads over all tasks.
+Few entries share such a key, so they are shuffled before they are aggregated, into tasks of bounded size.
 """
 
 from __future__ import annotations
@@ -85,9 +86,16 @@ def merge_entries(entries: DataFrame, on_duplicate: DuplicateRule = "last", plac
     rules = {"last": last_count(), "sum": F.sum("visitors")}
     if on_duplicate not in rules:
         raise ValueError(f"on_duplicate must be 'last' or 'sum', not {on_duplicate!r}")
+    if not placed_by:
+        entries = spread_by_size(entries, *FILE_GROUP, "key")
     return entries.groupBy(*dict.fromkeys([*FILE_GROUP, "key", *placed_by])).agg(rules[on_duplicate].alias("visitors"))
 
 
+def domestic_parts(entries: DataFrame) -> DataFrame:
+    """Each file's last counts of the domestic entries, placed such that adding them up takes no second shuffle."""
+    return merge_entries(by_link(domestic(entries)), placed_by=LINK)
+
+
 def with_silent_destinations(lines: DataFrame, origins: str = HOME) -> DataFrame:
     """The lines' merged entries, plus one row without a key for each group whose maps are all empty."""
     merged = materialize(merge_entries(all_entries(parse_lines(lines, origins), keep_empty=True)))

@@ -60,7 +60,7 @@ class Dataset:
 
     def flow_parts(self, period: Period = HOME_MONTHS, origins: str = HOME) -> DataFrame:
         """Each file's contribution to the monthly flows. Reports that only add up visitors start here."""
-        return flows.domestic(flows.merge_entries(flows.map_entries(self.pattern_lines(period), origins)))
+        return flows.domestic_parts(flows.map_entries(self.pattern_lines(period), origins))
 
     def flows(self, period: Period = HOME_MONTHS, origins: str = HOME) -> DataFrame:
         """The monthly flows: ``visitors`` per ``month``, ``origin``, ``category`` and ``destination``."""
@@ -79,7 +79,7 @@ class Dataset:
 
     def metro_flow_parts(self, period: Period = HOME_MONTHS) -> DataFrame:
         """The :meth:`flow_parts` that stay inside one metro, with their ``msa``. The others go before the shuffle."""
-        entries = flows.metro_entries(self.pattern_lines(period), self.metro_lookup())
+        entries = flows.by_link(flows.metro_entries(self.pattern_lines(period), self.metro_lookup()))
         return entries.groupBy(*flows.FILE_GROUP, "key", "origin", "msa").agg(flows.last_count().alias("visitors"))
 
     def centres(self) -> DataFrame:

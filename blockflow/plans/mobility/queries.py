@@ -79,7 +79,7 @@ def monthly_od_home_summed(
     Every entry counts, so neither the order of lines nor their split into files matters. Use this for new analysis.
     """
     table = stages.monthly_flows_table(spark, output or scratch_folder(spark), file_format="parquet")
-    monthly = flows.roll_up(Dataset(spark, data_dir).visits(period))
+    monthly = flows.roll_up(flows.by_link(Dataset(spark, data_dir).visits(period)))
     table.replace(flows.published(monthly), stages.stored_months(table, period))
     return table.read()
 

@@ -51,7 +51,7 @@ class MonthlyFlowStore:
         touched = sorted(measured["months"])
         if touched:
             entries = flows.map_entries(lines.where(F.col("month").isin(touched)))
-            self.flows.replace(flows.published(flows.roll_up(flows.domestic(flows.merge_entries(entries)))), touched)
+            self.flows.replace(flows.published(flows.roll_up(flows.domestic_parts(entries))), touched)
             self.ledger.update(self.ledger.read().unionByName(new))
         return touched
 

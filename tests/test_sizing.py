@@ -4,11 +4,17 @@ import re
 
 import pytest
 
+from blockflow.catalog import queries
+from blockflow.operators import flows
+from blockflow.plans.dataset import Dataset
 from blockflow.plans.quality.rules import last_wins_undercount
-from tests.support import pattern, rows_of, shuffled_rows, write_tables
+from tests.support import Stopped, pattern, rows_of, shuffled_rows, write_tables
 
 N_DESTINATIONS, N_HOMES = 200, 20
 N_FLOWS = N_DESTINATIONS * N_HOMES
+FLOW_QUERIES = [
+    "approx_distance_quantiles",
+]
 
 
 @pytest.fixture
@@ -36,3 +42,33 @@ def test_both_rules_are_compared_in_tasks_of_bounded_size(spark, large_dir):
     assert tasks_of_the_first_aggregation(result) > 16
     assert sum(shuffled_rows(result)) < 2.2 * N_FLOWS
     assert rows_of(result, "n_changed", "last_visitors", "summed_visitors") == [(N_FLOWS, 4 * N_FLOWS, 13 * N_FLOWS)]
+
+
+@pytest.mark.parametrize(
+    "view",
+    [
+        Dataset.flow_parts,
+        Dataset.flows,
+        lambda data: flows.links(data.flow_parts()),
+        lambda data: flows.merge_entries(flows.map_entries(data.pattern_lines())),
+    ],
+    ids=["parts", "monthly", "links", "per file"],
+)
+def test_flows_are_shuffled_once_into_tasks_of_bounded_size(spark, large_dir, view):
+    result = view(Dataset(spark, large_dir))
+    assert tasks_of_the_first_aggregation(result) > 16
+    assert sum(shuffled_rows(result)) < 2.2 * N_FLOWS
+    assert rows_of(result, "visitors") == [(4,)] * N_FLOWS
+
+
+@pytest.mark.parametrize("name", FLOW_QUERIES)
+def test_a_query_merges_its_entries_in_tasks_of_bounded_size(spark, large_dir, monkeypatch, name):
+    merge_entries = flows.merge_entries
+
+    def stop_once_merged(*arguments, **options):
+        raise Stopped(tasks_of_the_first_aggregation(merge_entries(*arguments, **options)))
+
+    monkeypatch.setattr(flows, "merge_entries", stop_once_merged)
+    with pytest.raises(Stopped) as stop:
+        queries()[name](spark, large_dir)
+    assert stop.value.args[0] > 16
