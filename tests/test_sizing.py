@@ -14,6 +14,7 @@ N_DESTINATIONS, N_HOMES = 200, 20
 N_FLOWS = N_DESTINATIONS * N_HOMES
 FLOW_QUERIES = [
     "approx_distance_quantiles",
+    "balance_od_matrix",
 ]
 
 
