@@ -15,6 +15,7 @@ N_FLOWS = N_DESTINATIONS * N_HOMES
 FLOW_QUERIES = [
     "approx_distance_quantiles",
     "balance_od_matrix",
+    "block_group_embeddings",
 ]
 
 
