@@ -16,6 +16,7 @@ FLOW_QUERIES = [
     "approx_distance_quantiles",
     "balance_od_matrix",
     "block_group_embeddings",
+    "block_group_pagerank",
 ]
 
 
