@@ -18,6 +18,7 @@ FLOW_QUERIES = [
     "block_group_embeddings",
     "block_group_pagerank",
     "contiguous_flow_regions",
+    "destination_choice_model",
 ]
 
 
