@@ -19,6 +19,7 @@ FLOW_QUERIES = [
     "block_group_pagerank",
     "contiguous_flow_regions",
     "destination_choice_model",
+    "distance_decay",
 ]
 
 
