@@ -20,6 +20,7 @@ FLOW_QUERIES = [
     "contiguous_flow_regions",
     "destination_choice_model",
     "distance_decay",
+    "flow_components",
 ]
 
 
