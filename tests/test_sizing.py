@@ -21,6 +21,7 @@ FLOW_QUERIES = [
     "destination_choice_model",
     "distance_decay",
     "flow_components",
+    "flow_summary",
 ]
 
 
