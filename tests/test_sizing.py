@@ -22,6 +22,7 @@ FLOW_QUERIES = [
     "distance_decay",
     "flow_components",
     "flow_summary",
+    "inflow_hot_spots",
 ]
 
 
