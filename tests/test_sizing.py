@@ -23,6 +23,7 @@ FLOW_QUERIES = [
     "flow_components",
     "flow_summary",
     "inflow_hot_spots",
+    "inter_metro_flows",
 ]
 
 
