@@ -25,6 +25,7 @@ FLOW_QUERIES = [
     "inflow_hot_spots",
     "inter_metro_flows",
     "intra_metro_flows",
+    "lookup_metro",
 ]
 
 
