@@ -26,6 +26,7 @@ FLOW_QUERIES = [
     "inter_metro_flows",
     "intra_metro_flows",
     "lookup_metro",
+    "metro_self_containment",
 ]
 
 
