@@ -27,6 +27,7 @@ FLOW_QUERIES = [
     "intra_metro_flows",
     "lookup_metro",
     "metro_self_containment",
+    "monthly_inflow_change",
 ]
 
 
