@@ -28,6 +28,7 @@ FLOW_QUERIES = [
     "lookup_metro",
     "metro_self_containment",
     "monthly_inflow_change",
+    "monthly_od_home",
 ]
 
 
