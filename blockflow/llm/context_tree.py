@@ -12,68 +12,75 @@ that bit over its Pw without. That works out as a blend of the nodes' estimates
 takes the share ``Pe / (2 Pw)`` and leaves the rest to the deeper ones.
 
 A gram is a byte and its context as one number: the byte lowest, the byte before it next, and so on.
+
+The deep nodes outnumber the grams many times, so they are neither stored nor shuffled. Instead the grams are shuffled
+by *branch*, the nearest bytes of their context, and a task works out the nodes of its branches as it needs them. Only
+the shallow nodes above all branches, the *trunk*, are tables.
 """
 
 from __future__ import annotations
 
 import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import mul
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from blockflow.operators.joins import broadcast_if_small
+from blockflow.operators.joins import broadcast_if_small, spread_by
 from blockflow.scratch import materialize_measured
 
 MAX_DEPTH = 6
 
 _NODE = ["context", "decision"]
 _BYTES_PER_NODE = 256
+_ROOTS = "context long, decision long, zeros long, ones long, log_pw double"
+_PROBABILITIES = "gram long, decision long, bit long, probability double"
+
+_Numbers = Column | np.ndarray
 
 
 @dataclass(frozen=True)
 class ContextTree:
-    """One table of nodes for each depth, from 0 on, with their ``zeros``, ``ones`` and ``own_share``."""
+    """The ``count`` of each ``gram`` with ``depth`` bytes of context, and the trunk that stands on them.
 
-    levels: tuple[DataFrame, ...]
+    The trunk has one table of nodes for each depth, from 0 on, with their ``zeros``, ``ones`` and ``own_share``.
+    """
+
+    gram_counts: DataFrame
+    depth: int
+    trunk: tuple[DataFrame, ...]
 
     @classmethod
     def fit(cls, gram_counts: DataFrame, depth: int) -> ContextTree:
         """Build the trees from the ``count`` of each ``gram`` with ``depth`` bytes of context, from the leaves up."""
-        below = _decisions(gram_counts).selectExpr(
-            "shiftright(gram, 8) AS context",
-            "decision",
-            "count * (1 - bit) AS zeros",
-            "count * bit AS ones",
-            "0D AS log_pw",
-        )
-        levels = []
-        for level in range(depth, -1, -1):
+        gram_counts = gram_counts.select("gram", "count")
+        below, trunk = _by_branch(gram_counts, depth).mapInArrow(partial(_branch_roots, depth), _ROOTS), []
+        for level in reversed(range(_branch_depth(depth))):
             sums = below.groupBy(_last_bytes(F.col("context"), level).alias("context"), "decision").agg(
                 F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("log_pw").alias("log_children")
             )
             log_pe, log_children = F.col("log_pe"), F.col("log_children")
             log_sum = F.greatest(log_pe, log_children) + F.log1p(F.exp(-F.abs(log_pe - log_children)))
             weighted = {"log_pw": log_sum - math.log(2), "own_share": F.exp(log_pe - log_sum)}
-            leaf = {"log_pw": log_pe, "own_share": F.lit(1.0)}
-            nodes = sums.withColumn("log_pe", _log_estimate()).withColumns(leaf if level == depth else weighted)
+            estimate = _log_estimate(F.col("zeros").cast("double"), F.col("ones").cast("double"), F.log)
+            nodes = sums.withColumn("log_pe", estimate).withColumns(weighted)
             below, measured = materialize_measured(nodes.drop("log_pe", "log_children"))
-            levels.append(broadcast_if_small(below.drop("log_pw"), measured["rows"] * _BYTES_PER_NODE))
-        return cls(tuple(reversed(levels)))
-
-    @property
-    def depth(self) -> int:
-        """The bytes of context."""
-        return len(self.levels) - 1
+            trunk.append(broadcast_if_small(below.drop("log_pw"), measured["rows"] * _BYTES_PER_NODE))
+        return cls(gram_counts, depth, tuple(reversed(trunk)))
 
     def log_probabilities(self, grams: DataFrame) -> DataFrame:
         """Each of the distinct ``gram`` values, seen or not, with the ``log10`` probability of its last byte."""
-        decisions = _decisions(grams.select("gram")).withColumn("probability", F.lit(0.5))
+        wanted = grams.selectExpr("gram", "0L AS count", "true AS wanted")
+        rows = _by_branch(self.gram_counts.withColumn("wanted", F.lit(False)).unionByName(wanted), self.depth)
+        decisions = rows.mapInArrow(partial(_branch_probabilities, self.depth), _PROBABILITIES)
         estimate = (F.expr("IF(bit = 1, ones, zeros)") + 0.5) / (F.col("zeros") + F.col("ones") + 1)
         blend = F.col("own_share") * estimate + (1 - F.col("own_share")) * F.col("probability")
-        for level, nodes in reversed(list(enumerate(self.levels))):
+        for level, nodes in reversed(list(enumerate(self.trunk))):
             decisions = (
                 decisions.withColumn("context", _last_bytes(F.shiftright("gram", 8), level))
                 .join(nodes, _NODE, "left")
@@ -82,25 +89,78 @@ class ContextTree:
         return decisions.groupBy("gram").agg(F.sum(F.log10("probability")).alias("log10"))
 
 
-def _decisions(grams: DataFrame) -> DataFrame:
-    """Eight rows per gram: each ``bit`` of its byte, and as its ``decision`` the higher bits behind a leading 1."""
-    return grams.withColumn("place", F.explode(F.lit(list(range(8))))).selectExpr(
-        *grams.columns, "shiftright(gram & 255 | 256, place + 1) AS decision", "shiftright(gram, place) & 1 AS bit"
-    )
+def _branch_depth(depth: int) -> int:
+    """Where the branches begin. They span three depths at most, so the alphabet bounds them and not the corpus."""
+    return max(depth - 2, min(depth, 3))
+
+
+def _by_branch(grams: DataFrame, depth: int) -> DataFrame:
+    branch = _last_bytes(F.shiftright("gram", 8), _branch_depth(depth))
+    return spread_by(grams, branch).withColumn("branch", branch).sortWithinPartitions("branch")
+
+
+def _whole_branches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The same sorted rows, cut only where a new branch begins."""
+    held = []
+    for batch in filter(len, batches):
+        branches = batch["branch"].to_numpy()
+        last_begins = int(np.searchsorted(branches, branches[-1]))
+        if last_begins or (held and held[-1]["branch"][-1].as_py() != branches[-1]):
+            yield pa.Table.from_batches([*held, batch[:last_begins]])
+            held = []
+        held.append(batch[last_begins:])
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def _branch_roots(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _whole_branches(batches):
+        yield pa.record_batch(_weigh_branches(rows, depth)[0])
+
+
+def _branch_probabilities(depth: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for rows in _whole_branches(batches):
+        yield pa.record_batch(_weigh_branches(rows, depth)[1]).filter(np.repeat(rows["wanted"].to_numpy(), 8))
+
+
+def _weigh_branches(rows: pa.Table, depth: int) -> tuple[dict[str, np.ndarray], dict[str, np.ndarray]]:
+    """The branches' topmost nodes, and each gram's eight bits with the probability that its branch gives them.
+
+    A bit's ``decision`` is the higher bits of its byte behind a leading 1. A gram counted 0 times changes no node.
+    """
+    grams, counts = (np.repeat(rows[name].to_numpy(), 8) for name in ("gram", "count"))
+    places = np.tile(np.arange(8), len(rows))
+    decisions, bits = (grams & 255 | 256) >> places + 1, grams >> places & 1
+    nodes, zeros, ones = grams & ~255 | decisions, counts * (1 - bits), counts * bits
+    own_node, log_pw, probabilities = np.arange(len(grams)), None, np.full(len(grams), 0.5)
+    for level in range(depth, _branch_depth(depth) - 1, -1):
+        nodes, parents = np.unique(nodes & (1 << 8 * (level + 1)) - 1, return_inverse=True)
+        zeros, ones, own_node = np.bincount(parents, zeros), np.bincount(parents, ones), parents[own_node]
+        log_pe = np.where(zeros + ones > 0, _log_estimate(zeros, ones, np.log), 0.0)
+        if level == depth:
+            log_pw, own_share = log_pe, 1.0
+        else:
+            log_sum = np.logaddexp(log_pe, np.bincount(parents, log_pw))
+            log_pw, own_share = log_sum - math.log(2), np.exp(log_pe - log_sum)[own_node]
+        estimates = (np.where(bits, ones[own_node], zeros[own_node]) + 0.5) / (zeros + ones + 1)[own_node]
+        probabilities = own_share * estimates + (1 - own_share) * probabilities
+    counted = {"zeros": zeros.astype(np.int64), "ones": ones.astype(np.int64)}
+    roots = {"context": nodes >> 8, "decision": nodes & 255, **counted, "log_pw": log_pw}
+    return roots, {"gram": grams, "decision": decisions, "bit": bits, "probability": probabilities}
 
 
 def _last_bytes(context: Column, n_bytes: int) -> Column:
     return context.bitwiseAND((1 << 8 * n_bytes) - 1)
 
 
-def _log_estimate() -> Column:
-    zeros, ones = F.col("zeros").cast("double"), F.col("ones").cast("double")
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - _log_gamma(zeros + ones + 1) - math.log(math.pi)
+def _log_estimate(zeros: _Numbers, ones: _Numbers, log: Callable[[_Numbers], _Numbers]) -> _Numbers:
+    gammas = _log_gamma(zeros + 0.5, log) + _log_gamma(ones + 0.5, log) - _log_gamma(zeros + ones + 1, log)
+    return gammas - math.log(math.pi)
 
 
-def _log_gamma(x: Column) -> Column:
+def _log_gamma(x: _Numbers, log: Callable[[_Numbers], _Numbers]) -> _Numbers:
     """Stirling's series at x + 8, where it is good to 1e-12, brought back down by the recurrence."""
     z = x + 8
     series = (1 / 12 - (1 / 360 - (1 / 1260 - 1 / (1680 * z * z)) / (z * z)) / (z * z)) / z
     rising = reduce(mul, [x + step for step in range(8)])
-    return (z - 0.5) * F.log(z) - z + math.log(2 * math.pi) / 2 + series - F.log(rising)
+    return (z - 0.5) * log(z) - z + math.log(2 * math.pi) / 2 + series - log(rising)

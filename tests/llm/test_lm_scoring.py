@@ -9,8 +9,9 @@ from functools import cache
 import pytest
 
 from blockflow.llm.lm_scoring import CorpusModel
+from blockflow.session import temporary_settings
 from tests.llm.support import documents, in_order, odd_documents, prose
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, shuffled_rows
 
 
 def tokens_of(text):
@@ -94,6 +95,20 @@ def test_the_bytes_after_any_context_have_a_total_probability_of_one(spark, mode
     assert totals == pytest.approx(dict.fromkeys(contexts, 1))
 
 
+def test_deep_nodes_are_not_shuffled(spark, monkeypatch):
+    # Random letters, made up for the test, give few shallow nodes and very many deep ones.
+    text = "".join(random.Random(9).choices("abcdefgh", k=20_000))
+    monkeypatch.setattr("blockflow.operators.joins.MAX_BROADCAST_BYTES", 1 << 20)
+    model = CorpusModel.fit(documents(spark, [(1, text)]))
+    assert sum(shuffled_rows(model.tree.log_probabilities(model.grams))) <= 3 * model.grams.count()
+
+
+def test_probabilities_do_not_depend_on_where_batches_end(spark, model):
+    whole = dict(model.tree.log_probabilities(model.grams).collect())
+    with temporary_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "7"}):
+        assert dict(model.tree.log_probabilities(model.grams).collect()) == pytest.approx(whole, rel=1e-12)
+
+
 def test_held_out_prose_costs_fewer_bits_than_its_shuffled_letters(spark, model):
     text = prose("held out")
     # Deliberately corrupted text, made up for the test.
