@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from blockflow.operators.agglomeration import agglomerate, compact_districts
-from blockflow.operators.joins import spread_by
+from blockflow.operators.joins import broadcast_if_small, spread_by
 from blockflow.scratch import LoopTable
 
 BORDER_PASSES = 4
+_PLACED_NODE_BYTES = 128
 
 
 def draw_districts(links: DataFrame, max_size: int, border_passes: int = BORDER_PASSES) -> DataFrame:
@@ -38,9 +39,9 @@ def draw_districts(links: DataFrame, max_size: int, border_passes: int = BORDER_
 
     arcs = links.selectExpr("stack(2, a, b, b, a) AS (node, other)", "weight", "contact")
     rule, table = compact_districts(max_size), LoopTable()
-    members = table.replace(agglomerate(links, rule).select("node", "group"))
+    members, measured = table.replace_measured(agglomerate(links, rule).select("node", "group"))
     for seed in range(border_passes):
-        patches = spread_by(_in_patches(arcs, members, seed), "patch").groupBy("patch")
+        patches = spread_by(_in_patches(arcs, members, measured["rows"], seed), "patch").groupBy("patch")
         moved = members.join(patches.applyInArrow(redraw, "node long, moved_to long"), "node", "left")
         members = table.replace(moved.select("node", F.coalesce("moved_to", "group").alias("group")))
     # Districts that have shrunk may fit together now.
@@ -49,11 +50,13 @@ def draw_districts(links: DataFrame, max_size: int, border_passes: int = BORDER_
     return merged
 
 
-def _in_patches(arcs: DataFrame, members: DataFrame, seed: int) -> DataFrame:
+def _in_patches(arcs: DataFrame, members: DataFrame, n_nodes: int, seed: int) -> DataFrame:
     """The arcs within each ``patch``. A district goes to the patch of the least hash among it and its neighbours."""
     touching = arcs.where("contact > 0").join(members, "node").join(members.toDF("other", "beside"), "other")
     least_hash = F.min(F.least(F.xxhash64("group", F.lit(seed)), F.xxhash64("beside", F.lit(seed))))
     placed = members.join(touching.groupBy("group").agg(least_hash.alias("patch")), "group")
+    # Spark overrates the size of a join's result. Left to itself, it broadcasts all arcs and joins them in one task.
+    placed = broadcast_if_small(placed, n_nodes * _PLACED_NODE_BYTES)
     return arcs.join(placed, "node").join(placed.selectExpr("node AS other", "patch"), ["other", "patch"])
 
 

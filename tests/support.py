@@ -79,10 +79,18 @@ def rows_of(result, *columns):
 
 def shuffled_rows(result):
     """Compute a result, and return how many rows each of its shuffles wrote."""
+    return _step_metrics(result, "Exchange", "shuffleRecordsWritten")
 
+
+def broadcast_rows(result):
+    """Compute a result, and return how many rows each of its broadcasts held."""
+    return _step_metrics(result, "BroadcastExchange", "numOutputRows")
+
+
+def _step_metrics(result, step, metric):
     def below(node):
-        if node.nodeName() == "Exchange":
-            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName() == step:
+            yield node.metrics().apply(metric).value()
         if node.nodeName().endswith("QueryStage"):
             yield from below(node.plan())
         for index in range(node.children().size()):

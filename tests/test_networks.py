@@ -21,7 +21,7 @@ from blockflow.plans.networks.regions import contiguous_flow_regions, flow_commu
 from blockflow.plans.places.access import hops_to_health_care
 from blockflow.scratch import materialize, shared_root
 from blockflow.session import temporary_settings
-from tests.support import by_sql, components_of, frame, rows_of
+from tests.support import Stopped, broadcast_rows, by_sql, components_of, frame, rows_of
 
 LINKS = {"origin": "bigint", "destination": "bigint", "visitors": "bigint"}
 PAIRS = {"graph": "string", "a": "bigint", "b": "bigint", "weight": "bigint", "contact": "bigint"}
@@ -311,6 +311,14 @@ def test_redrawn_borders_keep_more_weight_whatever_the_partitioning(spark):
     assert draw(2, 1) == redrawn
 
 
+def test_links_reach_their_patches_without_being_broadcast(spark):
+    n_nodes = 40
+    pairs = [("town", a, b, 1, int(b == a + 1)) for b in range(n_nodes) for a in range(b)]
+    with patch("blockflow.operators.districts.spread_by", side_effect=Stopped) as spread, pytest.raises(Stopped):
+        draw_districts(materialize(frame(spark, pairs, **PAIRS)), max_size=1)
+    assert max(broadcast_rows(spread.call_args.args[0])) <= n_nodes
+
+
 def test_districts_fill_up_and_their_passes_leave_no_tables_behind(spark):
     pairs, borders = bordering_pairs()
     before = set(Path(shared_root(spark)).iterdir())
