@@ -15,6 +15,8 @@ METRO_FLOW = f"{A},Dining,{B},7,13820,11170000001Dining10730000003"
 
 @pytest.fixture
 def folders(spark, odd_dir, tmp_path):
+    # The command line runs in the active session, which is the one that last created a frame.
+    spark.createDataFrame([], "id int")
     shutil.copytree(odd_dir, tmp_path / "data", ignore=shutil.ignore_patterns("patterns*", "places*"))
     write_csv(
         tmp_path / "patterns/Foot-0-2024-01-01.csv.gz",
